@@ -23,7 +23,9 @@ RESENT_TABLES = frozenset(
     }
 )
 
-# The mark of a store whose tables were copied from an export without being validated.
+# A store of model tables has one of two marks: its rows all passed the rules on their way in, or
+# they were taken as they are from the export that the mark names.
+VALIDATED_MARK = "validated"
 EXPORT_MARK = "export"
 
 
@@ -31,14 +33,14 @@ EXPORT_MARK = "export"
 class Database:
     """An immutable set of model tables, opened on first use. A write returns a new one.
 
-    ``Database(spark)`` is empty. ``validated`` tells that every row passed the rules on its way
-    in, and ``with_copies`` names the tables that may still hold a row more than once.
+    ``Database(spark)`` is empty. ``export`` is the folder that unvalidated rows came from, if
+    any, and ``with_copies`` names the tables that may still hold a row more than once.
     """
 
     spark: SparkSession
     readers: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
     with_copies: frozenset[str] = frozenset()
-    validated: bool = True
+    export: str | None = None
 
     @classmethod
     def of_export(cls, spark: SparkSession, data_dir: str, by_position: bool = False) -> "Database":
@@ -46,7 +48,7 @@ class Database:
             name: cache(partial(read_table, spark, data_dir, table, by_position))
             for name, table in TABLES.items()
         }
-        return cls(spark, readers, RESENT_TABLES, validated=False)
+        return cls(spark, readers, RESENT_TABLES, str(data_dir))
 
     @classmethod
     def of_store(cls, store: Store) -> "Database":
@@ -58,6 +60,11 @@ class Database:
             {name: cache(partial(store.read, written)) for name, written in stored.items()}
         )
 
+    @property
+    def validated(self) -> bool:
+        """Whether every row passed the rules on its way in."""
+        return self.export is None
+
     def __contains__(self, name: str) -> bool:
         return name in self.readers
 
@@ -86,6 +93,15 @@ class Database:
         """A database in which the given tables, which must hold no copies, take over."""
         return self._with_readers({name: lambda rows=rows: rows for name, rows in tables.items()})
 
+    def save(self, output_dir: str, *names: str) -> "Database":
+        """Write some tables, by default all, as one new version of a store, and open that."""
+        store = Store(self.spark, output_dir)
+        store.commit(
+            replace={name: self[name] for name in names or self.readers},
+            marks={VALIDATED_MARK: True} if self.validated else {EXPORT_MARK: self.export},
+        )
+        return Database.of_store(store)
+
     def _with_readers(self, readers: dict[str, Callable[[], DataFrame]]) -> "Database":
         return replace(
             self,

@@ -1,4 +1,4 @@
--- Terms that the statements share.
+-- Terms that the plain SQL of all queries shares.
 WITH RECURSIVE
 -- The model tables that need their copies dropped, or splitting from a shared input.
 exercise_rows AS (SELECT DISTINCT * FROM exercises),

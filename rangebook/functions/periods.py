@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # The SQL condition that both times are known and in the right order.
 IS_PERIOD = "end_time > start_time"
+# SQL for the last instant that belongs to a period.
+LAST_INSTANT = "end_time - INTERVAL 1 MICROSECOND"
 
 
 def length() -> Column:

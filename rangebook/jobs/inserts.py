@@ -16,7 +16,7 @@ from rangebook.model import TABLES
 from rangebook.operators.admission import refused_claims
 from rangebook.operators.grading import add_early_point, early_exercises
 from rangebook.operators.relational import lookup, union_all
-from rangebook.operators.scans import by_number, with_new_ids
+from rangebook.operators.scans import Order, by_number, with_new_ids
 from rangebook.operators.validation import judge_rows, refuse_taken_slots, with_defaults
 from rangebook.operators.verdicts import (
     ACCEPTED,
@@ -155,9 +155,8 @@ def award_missing_bonuses(
     pair = ["exercise_id", "student_id"]
     claims = db.submitted(table.name)
     due = lookup(early_exercises(db), group_members(db), "group_id").select(pair)
-    *exercise_blocks, exercise = by_number("exercise_id")
-    *_, student_block, student = by_number("student_id")
-    order = [*exercise_blocks, F.struct(exercise, student_block), student]
+    some_members = F.struct("exercise_id", F.shiftright("student_id", 16))
+    order = Order(pair, [*by_number("exercise_id").blocks, some_members])
     with concurrently(spark) as submit:
         stored = submit(work.stored_copy, table.name)
         missing = materialize(due.join(claims.select(pair).distinct(), pair, "left_anti"))

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rangebook.database import EXPORT_MARK, Database
-from rangebook.jobs.workspace import LOADED_MARK, in_parent_order
+from rangebook.database import EXPORT_MARK, VALIDATED_MARK, Database
+from rangebook.jobs.workspace import in_parent_order
 from rangebook.model import TABLES, Table
 from rangebook.operators import validation
 from rangebook.operators.relational import union_all
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
 from rangebook.operators.writes import OnError
+from rangebook.sources.export import describe_input
 from rangebook.sources.scratch import materialize
-from rangebook.sources.store import Store, open_store
+from rangebook.sources.store import Store, Written, open_store
+
+_VERDICT_SCHEMA = "table_name string, reason string, copies bigint"
 
 
 def load_dataset(
@@ -25,44 +29,66 @@ def load_dataset(
 
     Every constraint and business rule applies, ids are kept, and the lower id wins a contested
     value or lab. Rejected rows go to ``<table>_quarantine`` with their reason. In abort mode, one
-    bad row keeps its table's whole batch out. With ``by_position``, the inputs' column names are
+    bad row keeps its table's whole batch out: the batch goes to ``<table>_aborted`` with its
+    reasons, and the next run tries it again. With ``by_position``, the inputs' column names are
     ignored in favour of their order.
 
-    Each table is committed together with its quarantine and its counts, so a restart redoes only
-    the unfinished ones. The result has ``input_rows``, ``accepted`` and ``rejected`` per table.
+    Each table is committed together with its quarantine, so a restart redoes only the unfinished
+    ones. The result has ``input_rows``, ``accepted`` and ``rejected`` per table.
     """
     store = open_store(spark, output_dir)
-    counts = load_export(store, data_dir, OnError(on_error), by_position)
-    rows = (
-        f"('{name}', {kept + lost}L, {kept}L, {lost}L)" for name, (kept, lost) in counts.items()
+    verdicts = store.read(load_export(store, data_dir, OnError(on_error), by_position))
+    every_table = spark.range(1).select(
+        F.explode(F.lit(list(TABLES))).alias("table_name"), F.expr("0L AS copies")
+    )
+    return (
+        union_all([verdicts, every_table])
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(copies) AS input_rows"),
+            F.expr(f"sum(if({ACCEPTED}, copies, 0)) AS accepted"),
+            F.expr(f"sum(if({REJECTED}, copies, 0)) AS rejected"),
+        )
     )
-    return spark.sql(f"VALUES {', '.join(rows)} AS load(table_name, input_rows, accepted, rejected)")
 
 
 def load_export(
     store: Store, data_dir: str, on_error: OnError = OnError.QUARANTINE, by_position: bool = False
-) -> dict[str, list[int]]:
-    """Load each table as soon as its parents are in, and count its accepted and rejected rows."""
+) -> Written:
+    """Load each table as soon as its parents are in, and return where the verdicts lie."""
     if EXPORT_MARK in store.marks:
         raise ValueError(f"{store.root} holds tables that were never validated; load elsewhere")
     export = Database.of_export(store.spark, data_dir, by_position)
+    steps = load_steps(store.spark, data_dir)
+
+    def load_table(name: str) -> list[str]:
+        if steps[name] in store.marks:
+            return store.marks[steps[name]]
+        judged = _judge(Database.of_store(store), TABLES[name], export.submitted(name))
+        if on_error is OnError.ABORT:
+            judged = materialize(judged)
+            if not judged.where(REJECTED).isEmpty():
+                return _abort(store, TABLES[name], judged)
+        return _commit(store, TABLES[name], judged, steps[name])
 
-    def load_table(name: str) -> list[int]:
-        step = f"load {name} from {str(data_dir).rstrip('/')}"
-        if step not in store.marks:
-            judged = _judge(Database.of_store(store), TABLES[name], export.submitted(name))
-            if on_error is OnError.ABORT:
-                judged = _all_or_nothing(judged)
-            _commit(store, TABLES[name], judged, step)
-        return store.marks[step]
+    per_table = in_parent_order(store.spark, TABLES, load_table).values()
+    folders = tuple(folder for of_table in per_table for folder in of_table)
+    return Written(folders, StructType.fromDDL(_VERDICT_SCHEMA))
 
-    return in_parent_order(store.spark, TABLES, load_table)
+
+def load_steps(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each table, the mark of a store that has loaded it from the files now in the export."""
+    return {
+        name: f"load {name} from {describe_input(spark, data_dir, table)}"
+        for name, table in TABLES.items()
+    }
 
 
 def _judge(db: Database, table: Table, submitted: DataFrame) -> DataFrame:
     """Each distinct row with its ``reason``, and one more row that stands for its extra copies."""
     typed = validation.coerce(_collapse_copies(submitted, table), table)
-    judged = validation.judge_rows(db, typed, table)
+    judged = validation.check_values(validation.apply_rule(db, typed, table), table)
+    judged = validation.check_parents_by_key(db, judged, table, submitted)
     is_first_load = table.name not in db
     unique = ([] if is_first_load else [table.key]) + validation.unique_columns(table)
     judged = validation.refuse_repeats(judged, db[table.name], unique, table.key[0])
@@ -70,7 +96,7 @@ def _judge(db: Database, table: Table, submitted: DataFrame) -> DataFrame:
         judged = validation.admit_bookings(judged, None if is_first_load else db[table.name], "id")
     others = [name for name in judged.columns if name not in ("reason", "copies")]
     verdicts = "stack(2, reason, 1L, 'repeated_row', copies - 1) AS (reason, copies)"
-    return judged.selectExpr(*others, verdicts).where("copies > 0")
+    return judged.selectExpr(*others, f"'{table.name}' AS table_name", verdicts).where("copies > 0")
 
 
 def _collapse_copies(submitted: DataFrame, table: Table) -> DataFrame:
@@ -81,29 +107,35 @@ def _collapse_copies(submitted: DataFrame, table: Table) -> DataFrame:
     """
     values = [field.name for field in table.supplied if field.name not in table.key]
     content = F.xxhash64(*table.key, *values, *map(F.isnull, values))
-    collapsed = submitted.groupBy(*table.key).agg(
-        *(F.expr(f"first({name}) AS {name}") for name in values),
-        F.expr("count(*) AS copies"),
-        (F.min(content) != F.max(content)).alias("differ"),
+    collapsed = (
+        submitted.withColumn("_content", content)
+        .groupBy(*table.key)
+        .agg(
+            *(F.expr(f"first({name}) AS {name}") for name in values),
+            F.expr("count(*) AS copies"),
+            F.expr("min(_content) <> max(_content) AS differ"),
+        )
     )
     has_no_key = " OR ".join(f"{name} IS NULL" for name in table.key)
     rules = [("missing_value", has_no_key), ("repeated_key", "differ")]
     return refuse(collapsed, rules).drop("differ")
 
 
-def _all_or_nothing(judged: DataFrame) -> DataFrame:
-    judged = materialize(judged)
-    is_clean = judged.where(REJECTED).isEmpty()
-    return judged if is_clean else refuse(judged, [("batch_aborted", "true")])
-
-
-def _commit(store: Store, table: Table, judged: DataFrame, step: str) -> None:
+def _commit(store: Store, table: Table, judged: DataFrame, step: str) -> list[str]:
     accepted, rejected = store.write_split(table.name, judged, ACCEPTED)
-    written = union_all([store.read(accepted), store.read(rejected)])
-    counts = written.selectExpr(
-        f"count_if({ACCEPTED})", f"coalesce(sum(if({REJECTED}, copies, 0)), 0)"
-    ).first()
+    folders = list((accepted + rejected).folders)
     store.commit(
         append={table.name: accepted.select(table.columns), f"{table.name}_quarantine": rejected},
-        marks={LOADED_MARK: True, step: list(counts)},
+        marks={VALIDATED_MARK: True, step: folders},
+    )
+    return folders
+
+
+def _abort(store: Store, table: Table, judged: DataFrame) -> list[str]:
+    batch = store.write(f"{table.name}_aborted", refuse(judged, [("batch_aborted", "true")]))
+    store.commit(
+        replace={f"{table.name}_aborted": batch},
+        append={table.name: Written((), batch.schema).select(table.columns)},
+        marks={VALIDATED_MARK: True},
     )
+    return list(batch.folders)

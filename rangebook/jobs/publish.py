@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rangebook.database import Database
+from rangebook.database import VALIDATED_MARK, Database
 from rangebook.functions.marks import TOTAL
-from rangebook.jobs.load import load_export
+from rangebook.jobs.load import load_export, load_steps
 from rangebook.operators.relational import union_all
 from rangebook.plans.results import leaderboards, students
 from rangebook.plans.results.views import register_views
@@ -44,15 +44,24 @@ def load_and_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load an export, then publish both views and write the eight reports from the accepted rows.
 
     The result has a ``row_count`` and a control total, ``measure_sum``, for each of the ten.
+
+    An interrupted load of the same files is resumed. Whatever else the store holds is replaced,
+    and stays readable as an earlier version. To report on a store as it is, use
+    ``refresh_reports``.
     """
     store = open_store(spark, output_dir)
+    if store.marks.keys() - {VALIDATED_MARK, *load_steps(spark, data_dir).values()}:
+        store.start_over(keep=REPORTS)
     load_export(store, data_dir)
-    return publish_reports(store)
+    return refresh_reports(spark, store.root)
 
 
-def publish_reports(store: Store) -> DataFrame:
-    """Publish the views over a store's tables and replace its reports, all in one commit."""
-    spark, db = store.spark, Database.of_store(store)
+def refresh_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Publish the views over a store's tables, and replace its eight reports in one commit."""
+    store = Store(spark, output_dir)
+    if not store.version:
+        raise FileNotFoundError(f"{output_dir} is not a store")
+    db = Database.of_store(store)
 
     def write(name: str) -> Written:
         return store.write(name, REPORTS[name](spark, db))

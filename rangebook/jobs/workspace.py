@@ -6,7 +6,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rangebook.database import EXPORT_MARK, Database
+from rangebook.database import EXPORT_MARK, VALIDATED_MARK, Database
 from rangebook.model import TABLES
 from rangebook.operators.relational import union_all
 from rangebook.session import concurrently
@@ -15,9 +15,6 @@ from rangebook.sources.store import Written, open_store
 
 T = TypeVar("T")
 
-# The mark of a store whose tables were validated by a load.
-LOADED_MARK = "loaded"
-
 
 class Workspace:
     """A store's tables, and the requests that have not been applied to them yet.
@@ -31,7 +28,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.store = open_store(spark, output_dir)
-        if not {LOADED_MARK, EXPORT_MARK} & self.store.marks.keys():
+        if not {VALIDATED_MARK, EXPORT_MARK} & self.store.marks.keys():
             self.store.commit(marks={EXPORT_MARK: self.data_dir})
 
     @property

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.operators.components import connected_components
-from rangebook.operators.intervals import lowest_overlapping, only_periods, overlap_links
+from rangebook.operators.intervals import only_periods, overlap_links
 from rangebook.operators.kernels import refuse_latecomers
+from rangebook.operators.overlaps import lowest_overlapping
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.scans import by_number, by_time, with_preceding
 from rangebook.session import group_limit
@@ -31,9 +32,8 @@ def refused_bookings(bookings: DataFrame, order: str) -> DataFrame:
     ``blocked_by``, the lowest granted booking that overlaps. Rows without a lab or without a
     valid period never conflict.
     """
-    queued = materialize(
-        only_periods(bookings, ["lab_id"]).selectExpr("lab_id AS queue", f"{order} AS claim", *_SLOT)
-    )
+    valid = only_periods(bookings, ["lab_id"])
+    queued = materialize(valid.selectExpr("lab_id AS queue", f"{order} AS claim", *_SLOT))
     if not _has_long_queue(queued):
         return _settle(queued).withColumnRenamed("claim", order)
     # A crowded lab is mostly asked for the same slots, and only a slot's first claim can win it.
@@ -78,7 +78,8 @@ def _self_overlapping(wanted: DataFrame) -> DataFrame:
     starts = wanted.groupBy(*keys, "start_time").agg(
         F.expr("count(*) AS together"), F.expr("max(end_time) AS end_time")
     )
-    reached = with_preceding(starts, keys, by_time("start_time"), maxima={"reach": "end_time"})
+    order = by_time("start_time").cut_for_hot_keys(wanted, keys)
+    reached = with_preceding(starts, keys, order, maxima={"reach": "end_time"})
     return reached.where("together > 1 OR reach > start_time").select("claim").distinct()
 
 

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.functions.periods import IS_PERIOD
-from rangebook.operators.intervals import (
-    lowest_overlapping,
-    only_periods,
-    with_overlap_count,
-    with_overlap_flag,
-)
+from rangebook.operators.intervals import only_periods, with_overlap_count, with_overlap_flag
+from rangebook.operators.overlaps import lowest_overlapping
 from rangebook.operators.relational import lookup, with_match
 
 

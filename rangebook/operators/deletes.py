@@ -54,8 +54,11 @@ def existing_targets(
     db: Database, targets: DataFrame, tables: Iterable[str]
 ) -> dict[str, DataFrame]:
     """Per table, the rows that a frame of ``target_table`` and ``target_id`` names."""
-    named = {t: targets.where(f"target_table = '{t}'").selectExpr("target_id AS id") for t in tables}
-    return {name: select_rows(db.submitted(name), ids.distinct()) for name, ids in named.items()}
+
+    def named_in(table: str) -> DataFrame:
+        return targets.where(f"target_table = '{table}'").selectExpr("target_id AS id").distinct()
+
+    return {table: select_rows(db.submitted(table), named_in(table)) for table in tables}
 
 
 def trace_deletes(db: Database, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,13 +99,13 @@ def _children(db: Database, table: Table, field: Field, parents: DataFrame) -> D
         f"'{field.name}' AS column_name",
         f"{field.name} AS old_value",
     )
-    return rows.join(parents.selectExpr(*TARGET, "row_id AS old_value"), "old_value")
+    return lookup(rows, parents.selectExpr(*TARGET, "row_id AS old_value"), "old_value")
 
 
 def with_blocked(effects: DataFrame) -> DataFrame:
     """Add ``blocked``: whether the effect belongs to a target that something blocks."""
     blocked = effects.where("effect = 'blocking'").select(TARGET).distinct()
-    return with_match(effects, blocked, "blocked")
+    return with_match(effects, materialize(blocked), "blocked")
 
 
 def reachable_tables(targets: Iterable[str]) -> list[Table]:
@@ -137,4 +140,5 @@ def _apply(rows: DataFrame, table: Table, effects: DataFrame) -> DataFrame:
     equals = "<=>" if len(identity) > 1 else "="
     same_row = " AND ".join(f"{key} {equals} {name}" for key, name in identity.items())
     columns = (f"if(clear_{c}, NULL, {c}) AS {c}" if c in clearable else c for c in rows.columns)
-    return rows.join(fates, F.expr(same_row), "left").where("deleted IS NOT TRUE").selectExpr(*columns)
+    kept = rows.join(fates, F.expr(same_row), "left").where("deleted IS NOT TRUE")
+    return kept.selectExpr(*columns)

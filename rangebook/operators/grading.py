@@ -15,6 +15,9 @@ EARLY_POINT = 1
 
 _IN_MARK_RANGE = "BETWEEN {} AND {}".format(*MARK_BOUNDS)
 
+# The SQL condition that an exercise, joined to ``scenario_budgets``, beat its budget.
+IS_EARLY = f"{IS_PERIOD} AND end_time - start_time < budget"
+
 # SQL conditions on a grade. A null report mark is legal, but gives no final grade.
 HAS_FINAL = f"exercise_grade {_IN_MARK_RANGE} AND report_grade {_IN_MARK_RANGE}"
 VALID_MARKS = (
@@ -61,13 +64,14 @@ def scenario_budgets(db: Database, *columns: str) -> DataFrame:
     scenarios = db["attack_scenarios"]
     as_text = dict(scenarios.dtypes)["needed_time"] == TEXT
     budget = read_text("needed_time", DURATION) if as_text else F.col("needed_time")
-    return scenarios.select(F.expr("id AS attack_scenario_id"), budget.alias("budget"), *columns)
+    budgeted = scenarios.withColumn("budget", budget)
+    return budgeted.selectExpr("id AS attack_scenario_id", "budget", *columns)
 
 
 def early_exercises(db: Database) -> DataFrame:
     """``exercise_id`` and ``group_id`` of the exercises strictly shorter than their budget."""
     timed = lookup(db.table("exercises", IS_PERIOD), scenario_budgets(db), "attack_scenario_id")
-    return timed.where("end_time - start_time < budget").selectExpr("id AS exercise_id", "group_id")
+    return timed.where(IS_EARLY).selectExpr("id AS exercise_id", "group_id")
 
 
 def can_gain_point(bonus: str) -> str:
@@ -98,6 +102,20 @@ def apply_bonus_rule(db: Database, claims: DataFrame) -> DataFrame:
     return add_early_point(timed, "_early").drop("_early")
 
 
+def possible_bonuses(db: Database) -> DataFrame:
+    """The bonuses that count if their exercise was early, with the point in ``bonus_grade``.
+
+    A bonus that got its point when it was stored ``is_awarded``, and counts in any case.
+    """
+    is_awarded = "claimed_bonus IS NOT NULL"
+    return db.table("bonus_grades", f"{is_awarded} OR {can_gain_point('bonus_grade')}").selectExpr(
+        "student_id",
+        "exercise_id",
+        f"bonus_grade + if({is_awarded}, 0, {EARLY_POINT}) AS bonus_grade",
+        f"{is_awarded} AS is_awarded",
+    )
+
+
 def awarded_bonuses(db: Database) -> DataFrame:
     """The bonuses that count. Claims get their point here unless they got it when stored."""
     if db.validated:

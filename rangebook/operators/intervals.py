@@ -1,8 +1,8 @@
 """Questions about overlapping periods, answered without ever pairing periods up.
 
 A join on the lab alone is quadratic in a busy lab, and time bins do not help once the calendar
-is crowded. These operators reduce periods to one row per key and instant, and scan those in
-order, hour by hour. The work is near linear however dense or long the periods are.
+is crowded. These operators sweep over each key's starts and ends in time order, a hot key hour by
+hour. The work is near linear however dense or long the periods are.
 
 A period includes its start and excludes its end, so periods that touch do not overlap. Unless
 stated otherwise, inputs must have non-null keys and end after they start.
@@ -10,18 +10,26 @@ stated otherwise, inputs must have non-null keys and end after they start.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangebook.functions.periods import IS_PERIOD
+from rangebook.functions.periods import IS_PERIOD, LAST_INSTANT
 from rangebook.operators.relational import lookup, union_all
-from rangebook.operators.scans import by_time, with_preceding
+from rangebook.operators.scans import by_shared_time, by_time, with_preceding
 from rangebook.sources.scratch import materialize
 
 
 def only_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that can overlap anything: they end after they start, and no key is null."""
-    return rows.where(" AND ".join([IS_PERIOD, *(f"{key} IS NOT NULL" for key in keys)]))
+    return rows.where(_can_overlap(keys))
+
+
+def _without_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(f"({_can_overlap(keys)}) IS NOT TRUE")
+
+
+def _can_overlap(keys: Sequence[str]) -> str:
+    return " AND ".join([IS_PERIOD, *(f"{key} IS NOT NULL" for key in keys)])
 
 
 def near(
@@ -35,11 +43,17 @@ def near(
     return within.drop("_from", "_until")
 
 
-def _endpoints(periods: DataFrame) -> DataFrame:
+def endpoints(periods: DataFrame) -> DataFrame:
     """Each period twice: ``at`` its start with ``step`` 1, and at its end with ``step`` -1."""
     return periods.selectExpr("*", "stack(2, start_time, 1, end_time, -1) AS (at, step)")
 
 
+def count_endpoints(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and instant ``at`` which anything happens, the number of ``starts`` and ``ends``."""
+    counts = [F.expr("count_if(step = 1) AS starts"), F.expr("count_if(step = -1) AS ends")]
+    return endpoints(periods).groupBy(*keys, "at").agg(*counts)
+
+
 def occupancy(periods: DataFrame, keys: Sequence[str], layers: Mapping[str, str]) -> DataFrame:
     """Cut each key's time at every start and end, and count what runs during each piece.
 
@@ -47,73 +61,79 @@ def occupancy(periods: DataFrame, keys: Sequence[str], layers: Mapping[str, str]
     result has the keys, the counts, and each piece's ``start_time`` and ``end_time``.
     """
     changes = (
-        _endpoints(periods)
+        endpoints(periods)
         .groupBy(*keys, "at")
         .agg(*(F.expr(f"sum(if({test}, step, 0)) AS {name}") for name, test in layers.items()))
     )
-    pieces = with_preceding(
-        changes, keys, by_time("at"), {name: name for name in layers}, {"start_time": "at"}
-    )
+    order = by_time("at").cut_for_hot_keys(periods, keys)
+    pieces = with_preceding(changes, keys, order, {n: n for n in layers}, {"start_time": "at"})
     return pieces.where("start_time IS NOT NULL").withColumnRenamed("at", "end_time")
 
 
-def with_reach(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], **instants: str
+def with_history(
+    rows: DataFrame,
+    instant: str,
+    events: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, str] | None = None,
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """For each named instant of a row, add the latest end of the periods started by then.
+    """An as-of join: add sums and maxima over the events of a row's key up to its ``instant``.
 
-    ``instants`` are SQL expressions over ``rows``. The reach is null if no period of the row's
-    key has started, or if the key or the instant is null.
+    ``events`` have a time ``at``; those at the very instant count. ``instant`` is a SQL expression
+    over ``rows``, and ``sums`` and ``maxima`` map new columns to SQL expressions over ``events``.
+    Keys and times must not be null.
     """
-    starts = only_periods(periods, keys).selectExpr(*keys, "start_time AS _at", "end_time")
-    asked = rows.selectExpr(*keys, f"explode(array({', '.join(instants.values())})) AS _at")
-    ends = (
-        union_all([starts, asked.dropna()])
-        .groupBy(*keys, "_at")
-        .agg(F.expr("max(end_time) AS end_time"))
+    sums, maxima = sums or {}, maxima or {}
+    per_instant = events.groupBy(*keys, F.expr("at AS _at")).agg(
+        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
+        *(F.expr(f"max({value}) AS {name}") for name, value in maxima.items()),
+    )
+    # Events have no salt, which puts them ahead of the rows that ask about the same instant.
+    asking = rows.withColumns({"_at": F.expr(instant), "_salt": F.xxhash64(*rows.columns)})
+    order = by_shared_time("_at", F.col("_salt"), "_salt").cut_for_hot_keys(
+        rows.select(*keys).union(events.select(*keys)), keys
     )
-    reach = with_preceding(ends, keys, by_time("_at"), maxima={"earlier": "end_time"})
-    for name, instant in instants.items():
-        answers = reach.selectExpr(*keys, "_at", f"greatest(earlier, end_time) AS {name}")
-        rows = lookup(rows.withColumn("_at", F.expr(instant)), answers, [*keys, "_at"], "left")
-    return rows.drop("_at")
+    answered = with_preceding(
+        union_all([asking, per_instant]), keys, order, {n: n for n in sums}, {n: n for n in maxima}
+    )
+    return answered.where("_salt IS NOT NULL").drop("_at", "_salt")
 
 
-# The last instant that belongs to a period.
-LAST_INSTANT = "end_time - INTERVAL 1 MICROSECOND"
+def with_reach(
+    rows: DataFrame, instant: str, periods: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add the latest end of the ``periods`` that have started by a row's ``instant``, if any."""
+    starts = only_periods(periods, keys).withColumnRenamed("start_time", "at")
+    return with_history(rows, instant, starts, keys, maxima={name: "end_time"})
 
 
 def with_overlap_flag(
     rows: DataFrame, periods: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:
     """Add ``flag``: whether a row overlaps one of ``periods``. Any row is allowed on both sides."""
-    reached = with_reach(rows, periods, keys, **{flag: LAST_INSTANT})
-    return reached.withColumn(flag, F.expr(f"({IS_PERIOD} AND {flag} > start_time) IS TRUE"))
+    reached = with_reach(only_periods(rows, keys), LAST_INSTANT, periods, keys, flag)
+    everything = union_all([reached, _without_periods(rows, keys)])
+    return everything.withColumn(flag, F.expr(f"({flag} > start_time) IS TRUE"))
 
 
 def with_overlap_count(
     rows: DataFrame, periods: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
-    """Add how many ``periods`` a row overlaps. Any row is allowed on both sides.
+    """Add how many ``periods`` a row overlaps. Any row is allowed, but ``rows`` must be distinct.
 
     They are those that start before the row ends, less those that are over when it starts.
     """
-    stored = _endpoints(only_periods(periods, keys)).select(*keys, "at", "step")
-    asked = _endpoints(only_periods(rows, keys)).select(*keys, "at")
-    changes = (
-        union_all([stored, asked])
-        .groupBy(*keys, "at")
-        .agg(F.expr("count_if(step = 1) AS starts"), F.expr("count_if(step = -1) AS ends"))
+    both_ends = only_periods(rows, keys).selectExpr(
+        "*", f"stack(2, {LAST_INSTANT}, true, start_time, false) AS (_instant, _is_last)"
     )
-    totals = materialize(
-        with_preceding(changes, keys, by_time("at"), {"started": "starts", "ended": "ends"})
+    sums = {"_started": "if(step = 1, 1, 0)", "_over": "if(step = -1, 1, 0)"}
+    counted = (
+        with_history(both_ends, "_instant", endpoints(only_periods(periods, keys)), keys, sums)
+        .groupBy(rows.columns)
+        .agg(F.expr(f"sum(if(_is_last, _started, -_over)) AS {name}"))
     )
-    over = totals.selectExpr(*keys, "at AS start_time", "ended + ends AS _over")
-    started = totals.selectExpr(*keys, "at AS end_time", "started AS _started")
-    rows = lookup(rows, over, [*keys, "start_time"], "left")
-    rows = lookup(rows, started, [*keys, "end_time"], "left")
-    count = F.expr(f"if({IS_PERIOD}, coalesce(_started - _over, 0), 0)")
-    return rows.withColumn(name, count).drop("_over", "_started")
+    return union_all([counted, _without_periods(rows, keys).withColumn(name, F.lit(0))])
 
 
 def merge_periods(periods: DataFrame, keys: Sequence[str], gap: str, weight: str) -> DataFrame:
@@ -123,9 +143,11 @@ def merge_periods(periods: DataFrame, keys: Sequence[str], gap: str, weight: str
     ``weight``. Merging merged periods with new ones equals merging everything at once.
     """
     totals = [F.expr("max(end_time) AS end_time"), F.expr(f"sum({weight}) AS {weight}")]
-    order = by_time("start_time")
+    order = by_time("start_time").cut_for_hot_keys(periods, keys)
     starts = periods.groupBy(*keys, "start_time").agg(*totals)
-    reached = materialize(with_preceding(starts, keys, order, maxima={"reach": "end_time"}))
+    reached = with_preceding(starts, keys, order, maxima={"reach": "end_time"})
+    if order.blocks:
+        reached = materialize(reached)
     opening = f"if(start_time <= reach + {gap}, NULL, start_time)"
     return (
         with_preceding(reached, keys, order, maxima={"opened": opening})
@@ -138,120 +160,13 @@ def merge_periods(periods: DataFrame, keys: Sequence[str], gap: str, weight: str
 def overlap_links(periods: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Edges ``(a, b)`` between ``node`` values that connect exactly what overlaps connect.
 
-    Each period gets at most one edge: to the earlier period that reaches furthest if that one is
-    still running, and otherwise to the longest of those that start at the same instant.
+    Each period gets at most one edge: to the earlier period that reaches furthest, if that one is
+    still running.
     """
-    longest = periods.groupBy(*keys, "start_time").agg(
-        F.expr(f"max(struct(end_time, {node})) AS longest")
-    )
-    partners = with_preceding(
-        longest, keys, by_time("start_time"), maxima={"earlier": "longest"}
-    ).selectExpr(
-        *keys,
-        "start_time",
-        f"if(earlier.end_time > start_time, earlier.{node}, longest.{node}) AS b",
-    )
-    own = periods.selectExpr(*keys, "start_time", f"{node} AS a")
-    return lookup(own, partners, [*keys, "start_time"]).where("a <> b").select("a", "b")
-
-
-def _with_start_ranks(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number each key's distinct starts from 0, and place every period among them.
-
-    A period holds the starts ``_own`` to ``_past - 1``. ``_inside`` tells whether it starts
-    while an earlier one is running.
-    """
-    changes = (
-        _endpoints(periods)
-        .groupBy(*keys, "at")
-        .agg(F.expr("count_if(step = 1) AS starts"), F.expr("count_if(step = -1) AS ends"))
-    )
-    sums = {"rank": "if(starts > 0, 1, 0)", "running": "starts - ends"}
-    ranks = materialize(with_preceding(changes, keys, by_time("at"), sums))
-    own = ranks.selectExpr(*keys, "at AS start_time", "rank AS _own", "running > ends AS _inside")
-    past = ranks.selectExpr(*keys, "at AS end_time", "rank AS _past")
-    return lookup(lookup(periods, own, [*keys, "start_time"]), past, [*keys, "end_time"])
-
-
-def _with_cells(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each period into O(log n) cells, so that two periods overlap if and only if they meet.
-
-    Two periods overlap if they start together or one starts inside the other. The starts inside
-    a period form a range of ranks, which is tiled by aligned blocks of 2^level ranks (role 1).
-    A start lies in one such block per level (role -1). Periods meet where they hold the same
-    ``_cell`` in opposite ``_role``s, role 0 being its own opposite, and they meet there only.
-    So an aggregate over overlapping periods is an aggregate per cell, followed by a lookup.
-    """
-    levels = _with_start_ranks(periods, keys).selectExpr(
-        "*",
-        """explode(sequence(0, length(bin(greatest(if(_inside, _own, 0), _past - _own - 1))) - 1))
-           AS _level""",
-    )
-    first, past = "(shiftright(_own, _level) + 1)", "shiftright(_past, _level)"
-    cells = levels.selectExpr(
-        "*",
-        f"""stack(4,
-             0, if(_level = 0, _own, NULL),
-            -1, if(_inside, shiftright(_own, _level), NULL),
-             1, if({first} < {past} AND {first} & 1 = 1, {first}, NULL),
-             1, if({first} < {past} AND {past} & 1 = 1, {past} - 1, NULL)
-        ) AS (_role, _block)""",
-    )
-    kept = [name for name in periods.columns if name not in ("start_time", "end_time")]
-    return materialize(
-        cells.where("_block IS NOT NULL").selectExpr(*kept, "_role", "_block * 64 + _level AS _cell")
-    )
-
-
-def _facing(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("_role", F.negative("_role"))
-
-
-def lowest_overlapping(periods: DataFrame, keys: Sequence[str], by: str, value: str) -> DataFrame:
-    """For each ``by``, the ``lowest`` value among the periods it overlaps, its own included.
-
-    Null values are skipped, and a ``by`` that finds nothing has no row.
-    """
-    narrow = periods.selectExpr(*keys, by, f"{value} AS lowest", "start_time", "end_time")
-    cells, cell = _with_cells(narrow, keys), [*keys, "_cell", "_role"]
-    lowest = F.expr("min(lowest) AS lowest")
-    per_cell = _facing(cells).where("lowest IS NOT NULL").groupBy(cell).agg(lowest)
-    return lookup(cells.drop("lowest"), per_cell, cell).groupBy(by).agg(lowest)
-
-
-def overlaps_elsewhere(periods: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
-    """For each period's ``id``, the periods of its key that overlap it in another ``place``.
-
-    The result has ``id``, the keys, the number of ``overlaps`` and the lowest of their ids as
-    ``first_id``. Periods without any have no row.
-    """
-    cells = _with_cells(periods.select(*keys, "id", place, "start_time", "end_time"), keys)
-    cell = [*keys, "_cell", "_role"]
-    per_place = (
-        _facing(cells)
-        .groupBy(*cell, place)
-        .agg(F.expr("count(*) AS here"), F.expr("min(id) AS first_id"))
-    )
-    # Of the two places with the lowest ids in a cell, at least one differs from the asker's.
-    standing = F.row_number().over(Window.partitionBy(cell).orderBy("first_id"))
-    leaders = per_place.withColumn("standing", standing).where("standing <= 2")
-    per_cell = (
-        union_all([per_place.select(*cell, "here"), leaders.drop("here")])
-        .groupBy(cell)
-        .agg(
-            F.expr("sum(here) AS anywhere"),
-            F.expr(f"min_by({place}, first_id) AS first_place"),
-            F.expr("min(first_id) AS first_id"),
-            F.expr("max(first_id) AS second_id"),
-        )
-    )
-    met = lookup(lookup(cells, per_cell, cell), per_place.drop("first_id"), [*cell, place], "left")
-    return (
-        met.withColumn("overlaps", F.expr("anywhere - coalesce(here, 0)"))
-        .where("`overlaps` > 0")
-        .groupBy("id", *keys)
-        .agg(
-            F.sum("overlaps").alias("overlaps"),
-            F.expr(f"min(if({place} = first_place, second_id, first_id)) AS first_id"),
-        )
+    own = periods.selectExpr(*keys, "start_time", "end_time", f"{node} AS a")
+    order = by_shared_time("start_time", F.xxhash64("a", "end_time"), "a", "end_time")
+    linked = with_preceding(
+        own, keys, order.cut_for_hot_keys(own, keys), maxima={"earlier": "struct(end_time, a)"}
     )
+    overlapping = linked.where("earlier.end_time > start_time AND earlier.a <> a")
+    return overlapping.selectExpr("a", "earlier.a AS b")

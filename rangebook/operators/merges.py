@@ -49,9 +49,12 @@ def judge_bonus_updates(updates: DataFrame, takes_effect: str = "true") -> DataF
     Updates that fail ``takes_effect`` are judged like the rest, but change nothing. Those that
     already have a ``reason`` are passed through.
     """
-    order = by_number("request_id")
+    readable = updates.where(ACCEPTED)
+    order = by_number("request_id").cut_for_hot_keys(readable, ["id"])
     blank = f"if({takes_effect} AND NOT sets_bonus_grade, 1, 0)"
-    counted = materialize(with_preceding(updates.where(ACCEPTED), ["id"], order, {"_blanks": blank}))
+    counted = with_preceding(readable, ["id"], order, {"_blanks": blank})
+    if order.blocks:
+        counted = materialize(counted)
     reset = f"""if({takes_effect} AND {can_gain_point("bonus_grade")},
                    struct(request_id, bonus_grade + {EARLY_POINT} AS value, _blanks), NULL)"""
     base = "coalesce(_reset.value, initial)"

@@ -6,12 +6,12 @@ aggregate, where a global window would pass every row through one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.model import MARK_BOUNDS
 from rangebook.operators.relational import lookup
-from rangebook.operators.scans import with_preceding
+from rangebook.operators.scans import Order, with_preceding
 
 
 def with_dense_rank(
@@ -35,18 +35,15 @@ def with_dense_rank(
 def with_rank(rows: DataFrame, mark: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Rank by a mark, highest first: ties share a rank and leave a gap. A null has no rank."""
     counts = rows.dropna(subset=[*within, mark]).groupBy(*within, mark).count()
-    better = with_preceding(counts, within, [F.negative(mark)], sums={"better": "count"})
+    better = with_preceding(counts, within, Order([F.negative(mark)]), sums={"better": "count"})
     ranks = better.selectExpr(*within, mark, f"better + 1 AS {name}")
     return lookup(rows, ranks, [*within, mark], "left")
 
 
-def lower_median(
-    counts: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column]
-) -> DataFrame:
+def lower_median(counts: DataFrame, keys: Sequence[str], value: str, order: Order) -> DataFrame:
     """Each key's middle ``value``, the lower of the two for an even number of rows.
 
-    ``counts`` has one row per key and value, with its ``count``. ``order`` sorts the values, as
-    in ``with_preceding``.
+    ``counts`` has one row per key and value, with its ``count``. ``order`` sorts the values.
     """
     middle = counts.groupBy(*keys).agg(F.expr("(sum(count) + 1) div 2 AS middle"))
     placed = with_preceding(counts, keys, order, sums={"below": "count"})

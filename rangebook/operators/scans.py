@@ -1,4 +1,4 @@
-"""Running totals and consecutive numbers in which no task sorts a whole key.
+"""Running totals and consecutive numbers in which no task sorts a hot key.
 
 A plain window sends all rows of a key to one task. Here the order is cut into blocks instead.
 Each block is scanned alone, the block totals are scanned the same way one level up, and what
@@ -7,72 +7,131 @@ gives the same answer.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebook.functions.periods import hour_number
+from rangebook.session import window_limit
+
+# Beyond this many hot keys, every key is treated as hot.
+MAX_LISTED_KEYS = 1000
+# How often a key that is just too large shows up in the sample, on average.
+_SIGHTINGS = 200
+# The number of blocks over which the rows of a single instant are spread.
+_SALTS = 4096
+
+
+@dataclass(frozen=True)
+class Order:
+    """A sort order, with the ever finer ``blocks`` into which it can be cut."""
+
+    columns: Sequence[Column | str]
+    blocks: Sequence[Column] = ()
+
+    def cut_for_hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> "Order":
+        """Keep the blocks only for the keys that have too many ``rows`` for one window.
+
+        Blocks cost several shuffles, and most keys need none. The hot keys are spotted in a
+        sample, which thus decides how the work is divided, and never the result.
+        """
+        limit = window_limit(rows.sparkSession)
+        fraction, key = min(1.0, _SIGHTINGS / limit), F.xxhash64(*keys)
+        sightings = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+        hot = sightings.where(F.col("count") > limit * fraction / 2).take(MAX_LISTED_KEYS + 1)
+        if not hot:
+            return Order(self.columns)
+        if len(hot) > MAX_LISTED_KEYS:
+            return self
+        is_hot = key.isin([row.key for row in hot])
+        return Order(self.columns, [F.when(is_hot, block) for block in self.blocks])
+
+
+def by_number(column: str) -> Order:
+    """The order of a 64-bit integer, in blocks of at most 2^24 entries however values spread."""
+    return Order([column], [F.shiftright(column, 40), F.shiftright(column, 16)])
 
 
-def by_number(column: str) -> list[Column]:
-    """The order of a 64-bit integer, in blocks of at most 2^24 entries however values spread."""
-    return [F.shiftright(column, 40), F.shiftright(column, 16), F.expr(column)]
+def by_time(column: str) -> Order:
+    """The order of a timestamp that is unique within its key, in blocks of one hour."""
+    return Order([column], [hour_number(column)])
 
 
-def by_time(column: str) -> list[Column]:
-    """The order of a timestamp, in blocks of one hour."""
-    return [hour_number(column), F.expr(column)]
+def by_shared_time(column: str, salt: Column, *then: str) -> Order:
+    """The order of a timestamp that any number of rows may share.
+
+    The rows of one instant are spread over blocks by ``salt``, an integer, and those whose salt is
+    null come first. Within a block, the ``then`` columns break ties.
+    """
+    part_of_instant = F.struct(column, F.pmod(salt, F.lit(_SALTS)))
+    return Order([column, *then], [hour_number(column), part_of_instant])
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Order,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the rows of the same key that come strictly before each row.
 
     ``sums`` and ``maxima`` map new column names to SQL expressions; with nothing before, a sum
-    is 0 and a maximum is null. ``order`` lists sort expressions from the coarsest block to the
-    position within the finest, and must tell the rows of a key apart. Neither it nor the keys
-    may be null.
+    is 0 and a maximum is null. Neither the keys nor the leading sort column may be null.
     """
     sums, maxima = sums or {}, maxima or {}
-    steps = [f"_step{depth}" for depth in range(len(order))]
+    blocks = {f"_block{depth}": block for depth, block in enumerate(order.blocks)}
+    sort = {f"_sort{place}": _column(column) for place, column in enumerate(order.columns)}
     values = {name: F.expr(value) for name, value in {**sums, **maxima}.items()}
-    prepared = rows.withColumns(dict(zip(steps, order)) | values)
-    return _scan(prepared, list(keys), steps, list(sums), list(maxima)).drop(*steps)
+    prepared = rows.withColumns(blocks | sort | values)
+    scanned = _scan(prepared, list(keys), list(blocks), list(sort), list(sums), list(maxima))
+    return scanned.drop(*blocks, *sort)
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], steps: list[str], sums: list[str], maxima: list[str]
+    rows: DataFrame,
+    keys: list[str],
+    blocks: list[str],
+    sort: list[str],
+    sums: list[str],
+    maxima: list[str],
 ) -> DataFrame:
-    block = keys + steps[:-1]
-    others = [f"`{name}`" for name in rows.columns if name not in sums + maxima]
-    partition = f"PARTITION BY {', '.join(block)}" if block else ""
-    before = f"({partition} ORDER BY {steps[-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    within = rows.selectExpr(
+    block = keys + blocks
+    others = [name for name in rows.columns if name not in sums + maxima]
+    before = Window.partitionBy(block).orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.select(
         *others,
-        *(f"coalesce(sum({name}) OVER {before}, 0) AS {name}" for name in sums),
-        *(f"max({name}) OVER {before} AS {name}" for name in maxima),
+        *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums),
+        *(F.max(name).over(before).alias(name) for name in maxima),
     )
-    if len(steps) == 1:
+    if not blocks:
         return within
-    totals = rows.groupBy(block).agg(
-        *(F.expr(f"sum({name}) AS _{name}") for name in sums),
-        *(F.expr(f"max({name}) AS _{name}") for name in maxima),
+    *coarser, finest = blocks
+    totals = (
+        rows.where(F.isnotnull(finest))
+        .groupBy(block)
+        .agg(
+            *(F.sum(name).alias(f"_{name}") for name in sums),
+            *(F.max(name).alias(f"_{name}") for name in maxima),
+        )
+    )
+    carried = _scan(
+        totals, keys, coarser, [finest], [f"_{n}" for n in sums], [f"_{n}" for n in maxima]
     )
-    carried = _scan(totals, keys, steps[:-1], [f"_{n}" for n in sums], [f"_{n}" for n in maxima])
-    return within.join(carried, block).selectExpr(
+    return within.join(carried, block, "left").select(
         *others,
-        *(f"{name} + _{name} AS {name}" for name in sums),
-        *(f"greatest({name}, _{name}) AS {name}" for name in maxima),
+        *(F.expr(f"{name} + coalesce(_{name}, 0) AS {name}") for name in sums),
+        *(F.expr(f"greatest({name}, _{name}) AS {name}") for name in maxima),
     )
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, where: str = "true"
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, where: str = "true"
 ) -> DataFrame:
     """Number the rows of each key that meet ``where`` from 1, without gaps; others get null."""
     counted = with_preceding(rows, keys, order, sums={name: f"if({where}, 1, 0)"})
@@ -85,7 +144,7 @@ def highest_id(stored: DataFrame) -> Column:
 
 
 def with_new_ids(
-    rows: DataFrame, stored: DataFrame, order: Sequence[Column], where: str = "true"
+    rows: DataFrame, stored: DataFrame, order: Order, where: str = "true"
 ) -> DataFrame:
     """Add ``id``: consecutive numbers in the given order that continue those of ``stored``."""
     numbered = with_position(rows, [], order, "id", where)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rangebook.database import Database
 from rangebook.functions.literals import read_text
-from rangebook.model import TEXT, Table
+from rangebook.model import TEXT, Field, Table
 from rangebook.operators import constraints
 from rangebook.operators.admission import refused_bookings
 from rangebook.operators.grading import apply_bonus_rule, with_final_grade
@@ -77,7 +77,7 @@ def check_parents(
     db: Database, rows: DataFrame, table: Table, only: Collection[str] | None = None
 ) -> DataFrame:
     """Refuse the rows that point to a parent which ``db`` lacks."""
-    for field in table.foreign_keys:
+    for field in _unchecked_keys(table):
         if only is None or field.name in only:
             rows = with_match(rows, db.keyed(field.parent, field.name), "_known")
             unknown = f"{field.name} IS NOT NULL AND NOT _known"
@@ -85,6 +85,39 @@ def check_parents(
     return rows
 
 
+def check_parents_by_key(
+    db: Database, rows: DataFrame, table: Table, submitted: DataFrame
+) -> DataFrame:
+    """``check_parents`` for rows that have their key and were grouped by it from ``submitted``.
+
+    Only ids travel to the parents, so long texts are not shuffled again for each foreign key.
+    """
+    orphans = [
+        constraints.orphans(submitted, field.name, db[field.parent]).select(*table.key)
+        for field in _unchecked_keys(table)
+    ]
+    if not orphans:
+        return rows
+    keys = union_all(orphans).distinct().withColumn("_orphan", F.lit(True))
+    flagged = rows.join(keys, list(table.key), "left")
+    return refuse(flagged, [("unknown_parent", "_orphan")]).drop("_orphan")
+
+
+def _unchecked_keys(table: Table) -> list[Field]:
+    """The foreign keys left after ``apply_rule``, which refuses bonuses on unknown exercises."""
+    settled = ("bonus_grades", "exercise_id")
+    return [field for field in table.foreign_keys if (table.name, field.name) != settled]
+
+
+def apply_rule(db: Database, rows: DataFrame, table: Table) -> DataFrame:
+    """Apply the business rule that computes a table's values, if it has one."""
+    if table.name == "grades":
+        return with_final_grade(rows)
+    if table.name == "bonus_grades":
+        return apply_bonus_rule(db, rows)
+    return rows
+
+
 def judge_rows(
     db: Database, rows: DataFrame, table: Table, changed: Collection[str] | None = None
 ) -> DataFrame:
@@ -94,12 +127,10 @@ def judge_rows(
     """
     affected = set(table.columns if changed is None else changed)
     affected |= {field.name for field in table.fields if field.after in affected}
-    if table.name == "grades":
-        rows = with_final_grade(rows)
-    elif table.name == "bonus_grades":
-        rows = apply_bonus_rule(db, rows)
+    if table.name == "bonus_grades":
         affected.add("bonus_grade")
-    return check_parents(db, check_values(rows, table, affected), table, affected)
+    checked = check_values(apply_rule(db, rows, table), table, affected)
+    return check_parents(db, checked, table, affected)
 
 
 def refuse_repeats(

@@ -31,7 +31,7 @@ class WriteRejected(Exception):
     """An all-or-nothing write changed nothing. ``rejected`` holds the rows that stopped it."""
 
     def __init__(self, table: str, rejected: DataFrame):
-        super().__init__(f"The write to {table} was rejected; see the 'rejected' attribute")
+        super().__init__(f"The write to {table} was rejected, and nothing was changed")
         self.rejected = rejected
 
 

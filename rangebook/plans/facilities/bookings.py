@@ -7,7 +7,8 @@ from rangebook.database import Source, open_database
 from rangebook.functions.periods import IS_PERIOD
 from rangebook.operators.components import with_component
 from rangebook.operators.conflicts import with_conflicts, with_reschedule_conflicts
-from rangebook.operators.intervals import only_periods, overlap_links, overlaps_elsewhere
+from rangebook.operators.intervals import only_periods, overlap_links
+from rangebook.operators.overlaps import overlaps_elsewhere
 from rangebook.operators.relational import lookup, union_all, with_match
 from rangebook.sources.requests import read_log, select_requests, typed_inserts, typed_updates
 from rangebook.sources.scratch import materialize
@@ -72,7 +73,7 @@ def instructor_double_bookings(spark: SparkSession, source: Source) -> DataFrame
     Each has the number of bookings it clashes with and the lowest of their ids.
     """
     known = f"{IS_PERIOD} AND lab_id IS NOT NULL AND instructor_id IS NOT NULL"
-    bookings = open_database(spark, source).table(_BOOKINGS, known)
+    bookings = materialize(open_database(spark, source).table(_BOOKINGS, known))
     clashes = overlaps_elsewhere(bookings, ["instructor_id"], "lab_id")
     return clashes.toDF("id", "instructor_id", "clashes", "first_clash_id")
 

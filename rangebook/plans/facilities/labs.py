@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebook.database import Database, Source, open_database
-from rangebook.functions.periods import IS_PERIOD, length, month_of, whole_seconds
-from rangebook.operators.intervals import LAST_INSTANT, occupancy, only_periods, with_reach
+from rangebook.functions.periods import IS_PERIOD, LAST_INSTANT, length, month_of, whole_seconds
+from rangebook.operators.intervals import occupancy, only_periods, with_reach
 from rangebook.operators.relational import lookup, union_all
 from rangebook.sources.scratch import materialize
 
@@ -22,27 +22,30 @@ def exercise_booking_coverage(spark: SparkSession, source: Source) -> DataFrame:
     does. ``partial``: bookings only overlap it. ``none``: not even that.
     """
     db = open_database(spark, source)
-    bookings = db.submitted("lab_reservations")
     groups = db.keyed("student_groups", "group_id", "instructor_id")
-    exercises = materialize(
-        lookup(with_lab(db, db.table("exercises", IS_PERIOD)), groups, "group_id", "left").select(
-            "id", "lab_id", "instructor_id", "start_time", "end_time"
-        )
+    exercises = lookup(with_lab(db, db.table("exercises", IS_PERIOD)), groups, "group_id", "left")
+    exercises = materialize(exercises.drop("group_id", "attack_scenario_id", "vm_id"))
+
+    # A lab has a calendar of all its bookings, and one for each instructor. Every exercise asks
+    # three questions of them: does a booking that has started by one instant last until another?
+    calendar = ["lab_id", "is_personal", "holder"]
+    entries = db.submitted("lab_reservations").selectExpr(
+        "*", "stack(2, true, instructor_id, false, 0L) AS (is_personal, holder)"
     )
-    in_lab = with_reach(exercises, bookings, ["lab_id"], at_start="start_time", at_end=LAST_INSTANT)
-    in_lab = materialize(
-        in_lab.selectExpr(
-            *exercises.columns,
-            """CASE WHEN at_start >= end_time THEN 'other'
-                    WHEN at_end > start_time THEN 'partial'
-                    ELSE 'none' END AS coverage""",
-        )
+    questions = exercises.selectExpr(
+        "id AS exercise_id",
+        "lab_id",
+        f"""stack(3,
+            1, true, instructor_id, start_time, end_time,
+            2, false, 0L, start_time, end_time,
+            3, false, 0L, {LAST_INSTANT}, start_time + INTERVAL 1 MICROSECOND
+        ) AS (question, is_personal, holder, started_by, lasts_until)""",
+    )
+    answers = with_reach(questions.dropna(), "started_by", entries, calendar, "reach")
+    first_yes = "min(if(reach >= lasts_until, question, 4))"
+    return answers.groupBy("exercise_id", "lab_id").agg(
+        F.expr(f"elt({first_yes}, 'own', 'other', 'partial', 'none') AS coverage")
     )
-    covered = with_reach(
-        in_lab.where("coverage = 'other'"), bookings, ["lab_id", "instructor_id"], own="start_time"
-    ).withColumn("coverage", F.expr("if(own >= end_time, 'own', coverage)"))
-    judged = union_all([covered, in_lab.where("coverage <> 'other'")])
-    return judged.selectExpr("id AS exercise_id", "lab_id", "coverage")
 
 
 def lab_utilization(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rangebook.database import Database, Source, open_database
 from rangebook.operators.relational import lookup, union_all
-from rangebook.operators.scans import with_position
+from rangebook.operators.scans import Order, with_position
 from rangebook.plans.learning.forecasts import TRAINING_END, starts_before
 from rangebook.sources.scratch import materialize
 
@@ -45,7 +45,8 @@ def recommend_scenarios(
     history = lookup(history, db.keyed("student_groups", "group_id", "instructor_id"), "group_id")
     history = materialize(history)
 
-    groups = history.groupBy("group_id", "instructor_id").agg(F.expr(f"count(*) + {count} AS depth"))
+    depth = F.expr(f"count(*) + {count:d} AS depth")
+    groups = history.groupBy("group_id", "instructor_id").agg(depth)
     pages = f"explode(sequence(0, (depth - 1) div {_PAGE_SIZE})) AS page"
     wanted = union_all(
         groups.selectExpr("group_id", "depth", *kind, pages) for kind in (_FOR_ALL, _FOR_PEERS)
@@ -85,5 +86,6 @@ def _ranked_lists(db: Database, history: DataFrame) -> DataFrame:
             ),
         ]
     )
-    order = [F.negative("score"), F.shiftright(_SCENARIO, 16), F.expr(_SCENARIO)]
-    return with_position(materialize(lists), _LIST, order, "place")
+    lists, best_first = materialize(lists), F.negative("score")
+    order = Order([best_first, _SCENARIO], [best_first, F.shiftright(_SCENARIO, 16)])
+    return with_position(lists, _LIST, order.cut_for_hot_keys(lists, _LIST), "place")

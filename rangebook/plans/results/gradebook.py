@@ -7,19 +7,45 @@ and a student with bonuses gets a correction to those totals, so the work does n
 group's exercises by its members.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebook.database import Database, Source, open_database
 from rangebook.functions.marks import TOTAL, clamp_to_mark, from_cents, rounded_mean, to_cents
-from rangebook.operators.grading import awarded_bonuses, graded_exercises, sum_totals, valid_grades
-from rangebook.operators.relational import lookup
+from rangebook.operators.grading import (
+    IS_EARLY,
+    graded_exercises,
+    possible_bonuses,
+    scenario_budgets,
+    valid_grades,
+)
+from rangebook.operators.relational import lookup, union_all
 from rangebook.sources.scratch import materialize
 
 _PAIR = ["group_id", "attack_scenario_id"]
-_CORRECTIONS = ("extra_finals", "extra_cents", "bonus_cents")
+_CATEGORY = ["scenario_type", "scenario_level"]
+_SUMS = ["finals", "cents", "bonus_cents"]
+
+
+def student_scenario_final_grades(spark: SparkSession, source: Source) -> DataFrame:
+    """Each student's mean grade, bonus total and final result per scenario, sorted by name.
+
+    The final result is the sum of the other two, bounded to 0..20. It is 0 while none of the
+    scenario's grades has a report mark. The plan reads each table once and stores nothing.
+    """
+    db = open_database(spark, source)
+    # A member takes the group's tallies, which name no student, and those in their own name.
+    members = group_members(db).selectExpr("*", "explode(array(NULL, student_id)) AS takes")
+    row = ["attack_scenario_id", "student_id", "first_name", "last_name", *_CATEGORY]
+    names = [F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")]
+    return (
+        _hand_out(_tallies(db), members, "takes")
+        .groupBy(row)
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .select(*row, *_results("cents", "finals"))
+        # The ids keep a common name from filling one range of the sort.
+        .orderBy(*names, "student_id", "attack_scenario_id")
+    )
 
 
 def group_members(db: Database) -> DataFrame:
@@ -28,104 +54,113 @@ def group_members(db: Database) -> DataFrame:
     return lookup(students, db.keyed("student_groups", "group_id"), "group_id", "left_semi")
 
 
-class Gradebook:
-    """The results of a database, on all scenarios or on those of one ``level``."""
+class CompactGradebook:
+    """The gradebook, on all scenarios or those of one ``level``, before it is spelt out.
+
+    All members of a group who have no bonus on a scenario share one row, so the size of this form
+    does not depend on that of the groups. Reports aggregate it, and ``expand`` only the rows that
+    they return.
+    """
 
     def __init__(self, db: Database, level: str | None = None):
-        scenarios = db.keyed(
-            "attack_scenarios",
-            "attack_scenario_id",
-            "type AS scenario_type",
-            "level AS scenario_level",
+        self._members = group_members(db)
+        keys = ["group_id", "student_id"]
+        takers = self._members.groupingSets([keys, ["group_id"]], *keys).agg(
+            F.expr("count(*) AS students")
         )
-        if level is not None:
-            scenarios = scenarios.where(F.col("scenario_level") == level)
-        graded = graded_exercises(db, valid_grades(db))
-        bonuses = (
-            awarded_bonuses(db)
-            .groupBy("exercise_id", "student_id")
-            .agg(F.expr("count(*) AS bonuses"), F.sum(to_cents("bonus_grade")).alias("bonus_cents"))
-        )
-        self.members = group_members(db)
-        self._totals = lookup(sum_totals(graded, *_PAIR), scenarios, "attack_scenario_id")
-        self._corrections = (
-            lookup(bonuses, graded, "exercise_id")
-            .groupBy(*_PAIR, "student_id")
-            .agg(
-                F.expr("sum((bonuses - 1) * finals) AS extra_finals"),
-                F.expr("sum((bonuses - 1) * cents) AS extra_cents"),
-                F.expr("sum(bonus_cents * grades) AS bonus_cents"),
-            )
+        self._tallies = materialize(_hand_out(_tallies(db, level), takers, "student_id"))
+        self._totals = self._tallies.where("student_id IS NULL")
+        self._corrections = self._tallies.where("student_id IS NOT NULL")
+
+    def group_results(self) -> DataFrame:
+        """Per group and scenario, the result without a bonus and how many ``students`` have it."""
+        totals = (F.expr(f"sum(if(student_id IS NULL, {name}, 0)) AS {name}") for name in _SUMS)
+        return (
+            self._tallies.groupBy(*_PAIR, *_CATEGORY)
+            .agg(F.expr("sum(if(student_id IS NULL, students, -1)) AS students"), *totals)
+            .select(*_PAIR, *_CATEGORY, "students", *_results("cents", "finals"))
         )
 
-    def rows(self) -> DataFrame:
-        """One row per student and scenario, unsorted and not stored anywhere."""
-        everyone = lookup(self._totals, self.members, "group_id")
-        corrected = everyone.join(self._corrections, [*_PAIR, "student_id"], "left")
-        return corrected.select(
-            "attack_scenario_id",
+    def own_results(self) -> DataFrame:
+        """The results that have a bonus, each with the ``group_result`` that it replaces."""
+        totals = self._totals.selectExpr(*_PAIR, "cents AS group_cents", "finals AS group_finals")
+        return lookup(self._corrections, totals, _PAIR).select(
+            *_PAIR,
+            *_CATEGORY,
             "student_id",
-            "first_name",
-            "last_name",
-            "scenario_type",
-            "scenario_level",
-            *_results(),
+            "students",
+            *_results("group_cents + cents", "group_finals + finals"),
+            clamp_to_mark(rounded_mean("group_cents", "group_finals")).alias("group_result"),
         )
 
-    @cached_property
-    def compact(self) -> DataFrame:
-        """The same results, with a single row for all members of a group who have no bonus.
-
-        That row has a null ``student_id``. ``students`` tells how many gradebook rows a row stands
-        for, possibly none, and ``group_result`` is the final grade of a member without bonuses.
-        Reports aggregate this form, and ``expand`` only the rows that they return.
-        """
-        own = self._corrections.join(self.members, ["student_id", "group_id"], "left_semi")
-        personal = own.selectExpr("*", "1L AS students")
-        left_out = own.groupBy(_PAIR).agg(F.expr("-count(*) AS students"))
-        sizes = self.members.groupBy("group_id").agg(F.expr("count(*) AS members"))
-        sized = lookup(self._totals, sizes, "group_id")
-        corrections = personal.unionByName(left_out, allowMissingColumns=True)
-        return materialize(
-            lookup(sized, corrections, _PAIR, "left").select(
-                *_PAIR,
-                "student_id",
-                "scenario_type",
-                "scenario_level",
-                F.expr("coalesce(students, 0) + if(student_id IS NULL, members, 0) AS students"),
-                clamp_to_mark(rounded_mean("cents", "finals")).alias("group_result"),
-                *_results(),
-            )
-        )
+    def results(self) -> DataFrame:
+        """The results of both kinds that at least one student has."""
+        return union_all([self.group_results().where("students > 0"), self.own_results()])
 
     def expand(self, selected: DataFrame) -> DataFrame:
-        """The gradebook rows that some ``compact`` rows stand for, with the students' names."""
-        personal = "student_id IS NOT NULL"
-        shared = selected.where(f"NOT ({personal})").drop("student_id")
-        corrected = self.compact.where(personal).select("student_id", "attack_scenario_id")
-        everyone = lookup(shared, self.members, "group_id")
-        return lookup(everyone, corrected, corrected.columns, "left_anti").unionByName(
-            lookup(selected.where(personal), self.members, ["student_id", "group_id"])
+        """The gradebook rows that some of the ``results`` stand for, with the students' names."""
+        shared = selected.where("student_id IS NULL").drop("student_id")
+        everyone = lookup(shared, self._members, "group_id")
+        plain = everyone.join(self._corrections, ["student_id", "attack_scenario_id"], "left_anti")
+        own = selected.where("student_id IS NOT NULL")
+        return plain.unionByName(lookup(own, self._members, ["student_id", "group_id"]))
+
+
+def _hand_out(tallies: DataFrame, takers: DataFrame, student: str) -> DataFrame:
+    """Give each taker the tallies of their ``group_id`` and ``student``; null matches null."""
+    addressed = tallies.withColumnsRenamed({"group_id": "to_group", "student_id": "to_student"})
+    matches = F.expr(f"group_id = to_group AND {student} <=> to_student")
+    return takers.join(addressed, matches).drop("to_group", "to_student")
+
+
+def _tallies(db: Database, level: str | None = None) -> DataFrame:
+    """Per group and scenario, the totals of its grades and what each student's bonuses add.
+
+    The totals are the row whose ``student_id`` is null. Whether a student belongs to the group
+    is not checked yet.
+    """
+    scenarios = scenario_budgets(db, "type AS scenario_type", "level AS scenario_level")
+    if level is not None:
+        scenarios = scenarios.where(F.col("scenario_level") == level)
+    graded = lookup(graded_exercises(db, valid_grades(db)), scenarios, "attack_scenario_id")
+    timed = graded.withColumn("is_early", F.expr(IS_EARLY))
+    weight = "if(student_id IS NULL, 1, earned.bonuses - 1)"
+    return (
+        lookup(timed, _bonus_totals(db), "exercise_id", "left")
+        .withColumn("earned", F.expr("if(is_early, if_early, if_late)"))
+        .where("student_id IS NULL OR earned.bonuses > 0")
+        .groupBy(*_PAIR, *_CATEGORY, "student_id")
+        .agg(
+            F.expr(f"sum({weight} * finals) AS finals"),
+            F.expr(f"sum({weight} * coalesce(cents, 0)) AS cents"),
+            F.expr("sum(if(student_id IS NULL, 0, earned.cents * grades)) AS bonus_cents"),
+        )
+    )
+
+
+def _bonus_totals(db: Database) -> DataFrame:
+    """What each student earns on an exercise, ``if_early`` and ``if_late``.
+
+    Each exercise also gets a subtotal row. After a left join, every exercise thus has exactly one
+    row without a student, whether or not it has bonuses, and that row carries the group's totals.
+    """
+    bonuses = possible_bonuses(db).where("student_id IS NOT NULL")
+    keys = ["exercise_id", "student_id"]
+    return (
+        bonuses.withColumn("cents", to_cents("bonus_grade"))
+        .withColumn("awarded", F.expr("if(is_awarded, cents, NULL)"))
+        .groupingSets([keys, ["exercise_id"]], *keys)
+        .agg(
+            F.expr("struct(count(cents) AS bonuses, sum(cents) AS cents) AS if_early"),
+            F.expr("struct(count(awarded) AS bonuses, sum(awarded) AS cents) AS if_late"),
         )
+    )
 
 
-def _results() -> list[Column]:
-    grade = rounded_mean("cents + coalesce(extra_cents, 0)", "finals + coalesce(extra_finals, 0)")
-    bonus = from_cents("coalesce(bonus_cents, 0)", TOTAL)
+def _results(cents: str, finals: str) -> list[Column]:
+    grade, bonus = rounded_mean(cents, finals), from_cents("bonus_cents", TOTAL)
     return [
         grade.alias("scenario_grade"),
         bonus.alias("total_bonus"),
         clamp_to_mark(grade + bonus).alias("final_scenario_grade"),
     ]
-
-
-def student_scenario_final_grades(spark: SparkSession, source: Source) -> DataFrame:
-    """Each student's mean grade, bonus total and final result per scenario, sorted by name.
-
-    The final result is the sum of the other two, bounded to 0..20. It is 0 while none of the
-    scenario's grades has a report mark.
-    """
-    rows = Gradebook(open_database(spark, source)).rows()
-    # The ids keep a common name from filling one range of the sort.
-    names = (F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name"))
-    return rows.orderBy(*names, "student_id", "attack_scenario_id")

@@ -8,7 +8,7 @@ from rangebook.functions.marks import TOTAL, mean_exceeds, rounded_mean, to_cent
 from rangebook.functions.text import full_name
 from rangebook.operators.ranking import with_rank
 from rangebook.operators.relational import covers_all, lookup, overall
-from rangebook.plans.results.gradebook import Gradebook, group_members
+from rangebook.plans.results.gradebook import CompactGradebook, group_members
 from rangebook.sources.scratch import materialize
 
 _STUDENT_ON_SCENARIO = ("attack_scenario_id", "student_id", "first_name", "last_name")
@@ -21,9 +21,9 @@ def top_students(
 
     Ties go to the lower scenario id, then to the lower student id.
     """
-    book = Gradebook(open_database(spark, source), level)
+    book = CompactGradebook(open_database(spark, source), level)
     best_first = [F.desc("final_scenario_grade"), "attack_scenario_id"]
-    results = book.compact.where("students > 0")
+    results = book.results()
     leading = results.orderBy(best_first).select("final_scenario_grade", "attack_scenario_id")
     contenders = results.join(F.broadcast(leading.limit(k)), leading.columns, "left_semi")
     return (
@@ -40,19 +40,21 @@ def hard_scenario_masters(spark: SparkSession, source: Source) -> DataFrame:
     A scenario is hard if some student's mean grade on it is below the exact mean over the whole
     gradebook, in which larger groups weigh more.
     """
-    book = Gradebook(open_database(spark, source))
-    results = book.compact.where("students > 0").withColumn("cents", to_cents("scenario_grade"))
-    everyone = overall(
-        results.where("cents IS NOT NULL"),
-        cents=F.expr("sum(cents * students)"),
-        students=F.sum("students"),
+    book = CompactGradebook(open_database(spark, source))
+    results = book.results().withColumn("cents", to_cents("scenario_grade"))
+    per_scenario = materialize(
+        results.groupBy("attack_scenario_id").agg(
+            F.expr("min(cents) AS lowest"),
+            F.expr("max(final_scenario_grade) AS final_scenario_grade"),
+            F.expr("sum(cents * students) AS cents"),
+            F.expr("sum(if(cents IS NULL, 0, students)) AS students"),
+        )
     )
+    everyone = overall(per_scenario, cents=F.sum("cents"), students=F.sum("students"))
     best_of_hard = (
-        results.groupBy("attack_scenario_id")
-        .agg(F.expr("min(cents) AS lowest"), F.expr("max(final_scenario_grade) AS best"))
-        .withColumn("everyone", everyone)
+        per_scenario.withColumn("everyone", everyone)
         .where(mean_exceeds("everyone.cents", "everyone.students", "lowest", "1"))
-        .selectExpr("attack_scenario_id", "best AS final_scenario_grade")
+        .select("attack_scenario_id", "final_scenario_grade")
     )
     return (
         book.expand(lookup(results, best_of_hard, best_of_hard.columns, "left_semi"))
@@ -76,18 +78,18 @@ def student_transcripts(spark: SparkSession, source: Source) -> DataFrame:
     Students without results have zero counts, and neither a mean nor a rank.
     """
     db = open_database(spark, source)
-    results = Gradebook(db).compact
+    book = CompactGradebook(db)
     of_group = (
-        results.where("student_id IS NULL")
+        book.group_results()
         .groupBy("group_id")
         .agg(
             F.expr("count(*) AS scenarios"),
             F.expr("count_if(scenario_level = 'advanced') AS advanced_scenarios"),
-            F.sum(to_cents("group_result")).alias("cents"),
+            F.sum(to_cents("final_scenario_grade")).alias("cents"),
         )
     )
     of_student = (
-        results.where("student_id IS NOT NULL")
+        book.own_results()
         .groupBy("student_id")
         .agg(
             F.expr("sum(total_bonus) AS total_bonus"),

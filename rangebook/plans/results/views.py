@@ -46,6 +46,14 @@ def register_tables(db: Database) -> None:
     db["student_groups"].createOrReplaceTempView("groups")
 
 
+def sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """Run a Spark SQL query over the 14 tables and both views."""
+    db = open_database(spark, source)
+    register_tables(db)
+    register_views(db)
+    return spark.sql(query)
+
+
 def named_views(spark: SparkSession, source: Source) -> DataFrame:
     """Publish both views, and read from them each group's standing and its members' results."""
     db = open_database(spark, source)

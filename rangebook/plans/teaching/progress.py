@@ -38,9 +38,9 @@ def group_course_progress(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Complementing the ids reverses their order, which turns "next" into a running maximum.
     mirrored = scenarios.selectExpr("*", "~attack_scenario_id AS mirrored")
-    steps = with_preceding(
-        mirrored, ["instructor_id"], by_number("mirrored"), maxima={"later": "mirrored"}
-    ).selectExpr("instructor_id", "attack_scenario_id", "~later AS candidate")
+    order = by_number("mirrored").cut_for_hot_keys(mirrored, ["instructor_id"])
+    linked = with_preceding(mirrored, ["instructor_id"], order, maxima={"later": "mirrored"})
+    steps = linked.selectExpr("instructor_id", "attack_scenario_id", "~later AS candidate")
     attempts = lookup(attempted_scenarios(db), groups, "group_id")
     done = materialize(lookup(attempts, steps, ["instructor_id", "attack_scenario_id"]))
 

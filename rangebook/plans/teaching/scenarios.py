@@ -9,6 +9,7 @@ from rangebook.functions.periods import IS_PERIOD, length, whole_seconds
 from rangebook.operators.grading import HAS_FINAL, scenario_budgets, valid_grades
 from rangebook.operators.ranking import lower_median
 from rangebook.operators.relational import lookup
+from rangebook.operators.scans import Order
 from rangebook.plans.teaching.catalogue import classified_scenarios
 from rangebook.sources.scratch import materialize
 
@@ -46,7 +47,7 @@ def grade_summary_by_category(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(_CATEGORY)
         .agg(F.expr("count(DISTINCT group_id) AS group_count"))
     )
-    medians = lower_median(counts, _CATEGORY, "cents", [F.expr("cents")])
+    medians = lower_median(counts, _CATEGORY, "cents", Order(["cents"]))
     median = from_cents("cents").alias("median_grade")
     summary = means.join(groups, _CATEGORY).join(medians, _CATEGORY)
     return summary.select(*_CATEGORY, "grade_count", "group_count", "average_grade", median)
@@ -68,7 +69,7 @@ def scenario_time_budgets(spark: SparkSession, source: Source) -> DataFrame:
     attempts = db.table("exercises", f"{IS_PERIOD} AND attack_scenario_id IS NOT NULL")
     # Budgets are whole seconds, so a count per second and of its exact hits loses nothing.
     counts = materialize(
-        attempts.select(*scenario, length().alias("length"), whole_seconds(length()).alias("seconds"))
+        attempts.withColumns({"length": length(), "seconds": whole_seconds(length())})
         .groupBy(*scenario, "seconds")
         .agg(
             F.expr("count(*) AS count"),
@@ -87,7 +88,7 @@ def scenario_time_budgets(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sum(if(seconds = budget_seconds, exact, 0)) AS on_budget"),
         )
     )
-    order = [F.shiftright("seconds", 16), F.expr("seconds")]
+    order = Order(["seconds"], [F.shiftright("seconds", 12)]).cut_for_hot_keys(counts, scenario)
     medians = lower_median(counts, scenario, "seconds", order)
     return (
         budgets.join(compared, scenario, "left")

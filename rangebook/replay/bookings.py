@@ -17,10 +17,10 @@ from rangebook.operators.merges import merge_latest
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.validation import refuse_taken_slots
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
-from rangebook.replay.lifetimes import ALWAYS, NEVER, Lifetimes, of_kind
+from rangebook.replay.lifetimes import ALWAYS, NEVER, Lifetimes
 from rangebook.replay.values import judge_inserts, settle_statements
 from rangebook.session import group_limit
-from rangebook.sources.requests import typed_updates
+from rangebook.sources.requests import of_kind, typed_updates
 from rangebook.sources.scratch import materialize
 
 _TABLE = TABLES["lab_reservations"]

@@ -24,6 +24,7 @@ from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import REJECTED
 from rangebook.session import in_parallel
 from rangebook.sources import requests
+from rangebook.sources.requests import of_kind
 from rangebook.sources.scratch import materialize, materialize_all
 
 # The turns at which a stored row was born, and at which a lasting row dies.
@@ -48,10 +49,6 @@ class Lifetimes:
     effects: DataFrame
 
 
-def of_kind(log: DataFrame, verb: str, table: str) -> DataFrame:
-    return log.where(f"verb = '{verb}' AND target_table = '{table}'")
-
-
 def settle_lifetimes(db: Database, log: DataFrame) -> Lifetimes:
     """Judge the inserts and deletes of ``log``, whose requests have ``turn`` and ``new_id``."""
     inserts = {
@@ -164,6 +161,7 @@ def _blocked(
     lives = grades.selectExpr(*TARGET, "born AS turn", f"coalesce(died, {NEVER}) AS died")
     moments = union_all([lives, deletes.select(*TARGET, "turn")]).groupBy(*TARGET, "turn")
     moments = materialize(moments.agg(F.expr("max(died) AS died")))
-    held = with_preceding(moments, TARGET, by_number("turn"), maxima={"held_until": "died"})
+    order = by_number("turn").cut_for_hot_keys(moments, TARGET)
+    held = with_preceding(moments, TARGET, order, maxima={"held_until": "died"})
     held = held.where("held_until >= turn").select(*TARGET, "turn")
     return materialize(lookup(deletes, held, held.columns).select("request_id", "turn"))

@@ -10,8 +10,7 @@ from rangebook.operators.grading import add_early_point, early_exercises, with_f
 from rangebook.operators.relational import lookup, same_rows, union_all, with_match
 from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import ACCEPTED, refuse
-from rangebook.replay.lifetimes import of_kind
-from rangebook.sources.requests import UPDATABLE, typed_inserts, typed_updates
+from rangebook.sources.requests import UPDATABLE, of_kind, typed_inserts, typed_updates
 from rangebook.sources.scratch import materialize
 
 # As in SQL, an update or a delete that finds no row does nothing, and that is no error.

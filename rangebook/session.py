@@ -12,12 +12,19 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 GROUP_LIMIT_SETTING = "spark.rangebook.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 500_000
+WINDOW_LIMIT_SETTING = "spark.rangebook.maxRowsPerWindow"
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # In standard SQL, double quotes enclose a name.
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # Streams remember every id that they have seen, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a replay compiles more classes than the default cache of 100 holds.
@@ -34,7 +41,12 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold in memory; larger groups are split."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, "500000"))
+
+
+def window_limit(spark: SparkSession) -> int:
+    """The most rows of one key that a task may sort for a running total; larger keys are split."""
+    return int(spark.conf.get(WINDOW_LIMIT_SETTING, "50000"))
 
 
 @contextmanager

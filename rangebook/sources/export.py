@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rangebook.model import Table
+from rangebook.sources.filesystem import Folder
 
 SCHEMAS = {
     "instructors": "id bigint, first_name string, last_name string, date_birth date",
@@ -64,11 +65,19 @@ def read_input(
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """One input as a stream of the files that appear in it."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet")
     # The braces make the path a glob, the only form in which a file stream takes a single file.
     path = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
+def describe_input(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """A text that tells the files behind a model table from any that replace them later."""
+    name, _ = SHARED_INPUTS.get(table.name, (table.name, None))
+    return Folder(spark, data_dir).describe(f"{name}.parquet")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, by_position: bool = False
 ) -> DataFrame:

@@ -23,6 +23,12 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._locate(pattern)) or ())
 
+    def describe(self, name: str) -> str:
+        """The address, size and age of a file or folder; the text changes when its files do."""
+        status = self._fs.getFileStatus(self._locate(name))
+        size = self._fs.getContentSummary(self._locate(name)).getLength()
+        return f"{status.getPath().toString()} ({size} bytes at {status.getModificationTime()})"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

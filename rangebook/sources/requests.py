@@ -57,10 +57,14 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "write_requests")
 
 
+def of_kind(log: DataFrame, verb: str, *tables: str) -> DataFrame:
+    """The rows of a log that have one verb and are meant for some tables."""
+    return log.where(f"verb = '{verb}' AND {is_one_of('target_table', tables)}")
+
+
 def select_requests(log: DataFrame, verb: str, *tables: str) -> DataFrame:
-    """The requests with one verb for some tables, each once. The log may be a stream."""
-    wanted = log.where(f"verb = '{verb}' AND {is_one_of('target_table', tables)}")
-    return wanted.dropDuplicates(["request_id"])
+    """The requests ``of_kind``, each once."""
+    return of_kind(log, verb, *tables).dropDuplicates(["request_id"])
 
 
 def typed_inserts(requests: DataFrame, table: str, *extra: str) -> DataFrame:
@@ -92,7 +96,10 @@ def named_targets(requests: DataFrame) -> DataFrame:
 def _typed(requests: DataFrame, fields: list[Field], *extra: str) -> DataFrame:
     """Read the fields' literals. ``typed_in`` keeps the text, and ``reason`` flags bad text."""
     parsed = [field.name for field in fields if field.type not in (ID, TEXT)]
-    values = [f.name if f.type == ID else read_literal(f.name, f.type).alias(f.name) for f in fields]
+    values = [
+        field.name if field.type == ID else read_literal(field.name, field.type).alias(field.name)
+        for field in fields
+    ]
     kept = [F.struct(*parsed).alias("typed_in")] if parsed else []
     unreadable = " OR ".join(is_unreadable(f"typed_in.{name}", name) for name in parsed) or "false"
     return requests.select(*_HEADER, *map(F.expr, extra), *values, *kept).withColumn(

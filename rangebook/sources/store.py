@@ -7,7 +7,7 @@ A store takes one writing application at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -110,6 +110,11 @@ class Store:
                 tables[name] = tables[name] + rows if name in tables else rows
             self._publish(tables, self.marks | dict(marks or {}))
 
+    def start_over(self, keep: Collection[str] = ()) -> None:
+        """Publish a version without any mark or table, except the tables to ``keep``."""
+        with self._lock:
+            self._publish({name: self.tables[name] for name in keep if name in self}, {})
+
     def _publish(self, tables: dict[str, Written], marks: dict) -> None:
         listing = {
             name: {"folders": table.folders, "schema": table.schema.jsonValue()}

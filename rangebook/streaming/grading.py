@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rangebook.database import Database
 from rangebook.functions.marks import TOTAL
-from rangebook.model import TABLES
+from rangebook.model import TABLES, Table
 from rangebook.operators.grading import VALID_MARKS, apply_bonus_rule, with_final_grade
 from rangebook.operators.validation import check_parents, check_values, judge_rows
 from rangebook.operators.verdicts import ACCEPTED, OUTCOME, REJECTED
 from rangebook.plans.results.leaderboards import group_totals, rank_groups
-from rangebook.sources.requests import select_requests, typed_inserts
+from rangebook.sources.requests import of_kind, typed_inserts
 from rangebook.sources.store import open_store
-from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, run_stream
+from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_arrivals, run_stream
 
 DAILY_INTAKE = KeyedTable("daily_grade_intake", ("issue_day", "outcome"))
 GROUP_TOTALS = KeyedTable("group_totals", ("group_id",))
@@ -26,11 +26,11 @@ def stream_grade_intake(
 
     Each request goes once to ``accepted_grades``, with its final grade, or to ``rejected_grades``.
     """
-    store = open_store(spark, output_dir)
-    requests = select_requests(pace.read(store, data_dir, "write_requests"), "insert", "grades")
+    store, table = open_store(spark, output_dir), TABLES["grades"]
+    requests = of_kind(pace.read(store, data_dir, "write_requests"), "insert", "grades")
 
     def process(grades: DataFrame, batch: Batch) -> None:
-        judged = judge_rows(Database.of_export(spark, data_dir), grades, TABLES["grades"])
+        judged = judge_rows(_parents_of(grades, table, data_dir), grades, table)
         figures = (
             _sort_out(judged, "grades", batch)
             .groupBy(F.expr("CAST(issued_at AS date) AS issue_day"), F.expr(OUTCOME))
@@ -38,7 +38,8 @@ def stream_grade_intake(
         )
         batch.accumulate(DAILY_INTAKE, figures)
 
-    run_stream(store, typed_inserts(requests, "grades"), process, pace)
+    arriving = typed_inserts(first_arrivals(requests, "request_id"), "grades")
+    run_stream(store, arriving, process, pace)
     return DAILY_INTAKE.read(store)
 
 
@@ -50,12 +51,14 @@ def stream_group_leaderboard(
     One grade can shift every rank, so ranks are worked out on reading and only totals are stored.
     """
     store = open_store(spark, output_dir)
-    grades = pace.read(store, data_dir, "grades").where(VALID_MARKS).dropDuplicates(["id"])
+    grades = with_final_grade(pace.read(store, data_dir, "grades").where(VALID_MARKS))
+    arriving = first_arrivals(grades.select("id", "exercise_id", "final_grade"), "id")
 
     def process(new_grades: DataFrame, batch: Batch) -> None:
-        batch.accumulate(GROUP_TOTALS, group_totals(Database.of_export(spark, data_dir), new_grades))
+        db = _parents_of(new_grades, TABLES["grades"], data_dir)
+        batch.accumulate(GROUP_TOTALS, group_totals(db, new_grades))
 
-    run_stream(store, with_final_grade(grades).select("exercise_id", "final_grade"), process, pace)
+    run_stream(store, arriving.drop("id"), process, pace)
     return rank_groups(GROUP_TOTALS.read(store))
 
 
@@ -69,7 +72,7 @@ def stream_bonus_totals(
     store, table = open_store(spark, output_dir), TABLES["bonus_grades"]
 
     def process(claims: DataFrame, batch: Batch) -> None:
-        db = Database.of_export(spark, data_dir)
+        db = _parents_of(claims, table, data_dir)
         judged = check_values(apply_bonus_rule(db, claims), table)
         totals = (
             _sort_out(check_parents(db, judged, table, only=["student_id"]), "bonuses", batch)
@@ -80,12 +83,28 @@ def stream_bonus_totals(
                 _accepted_total("bonus_grade").alias("total_bonus"),
             )
         )
-        batch.accumulate(BONUS_TOTALS, totals.join(db.keyed("students", "student_id"), "student_id"))
+        students = db.keyed("students", "student_id")
+        batch.accumulate(BONUS_TOTALS, totals.join(students, "student_id"))
 
-    run_stream(store, pace.read(store, data_dir, table.name).dropDuplicates(["id"]), process, pace)
+    run_stream(store, first_arrivals(pace.read(store, data_dir, table.name), "id"), process, pace)
     return BONUS_TOTALS.read(store)
 
 
+def _parents_of(rows: DataFrame, table: Table, data_dir: str) -> Database:
+    """The export, with its large tables cut down to the rows that a batch points to.
+
+    If the batch is small enough to broadcast, Spark applies the cut at the scan, and so does not
+    shuffle a whole table for every batch just to drop its copies.
+    """
+    db = Database.of_export(rows.sparkSession, data_dir)
+    wanted = {
+        field.parent: rows.selectExpr(f"{field.name} AS id").distinct()
+        for field in table.foreign_keys
+        if field.name in rows.columns and field.parent in db.with_copies
+    }
+    return db.with_tables(**{t: db[t].join(ids, "id", "left_semi") for t, ids in wanted.items()})
+
+
 def _sort_out(judged: DataFrame, name: str, batch: Batch) -> DataFrame:
     """Append the accepted and the rejected rows to their tables, and read both back."""
     accepted, rejected = batch.store.write_split(f"judged_{name}", judged, ACCEPTED)

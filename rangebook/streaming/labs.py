@@ -12,7 +12,7 @@ from rangebook.operators.verdicts import ACCEPTED, refuse
 from rangebook.plans.facilities.labs import with_lab
 from rangebook.sources.scratch import materialize
 from rangebook.sources.store import open_store
-from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, run_stream
+from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_arrivals, run_stream
 
 DECISIONS = "booking_decisions"
 VISITS = "lab_visits"
@@ -38,8 +38,9 @@ def stream_reservation_admit(
         judged = admit_bookings(checked, calendar, "id")
         batch.append(DECISIONS, judged.selectExpr("*", f"{ACCEPTED} AS accepted"))
 
-    bookings = pace.read(store, data_dir, "lab_reservations").dropDuplicates(["id"])
-    run_stream(store, bookings.selectExpr("*", f"({IS_PERIOD}) IS TRUE AS valid_period"), process, pace)
+    arriving = first_arrivals(pace.read(store, data_dir, "lab_reservations"), "id")
+    flagged = arriving.selectExpr("*", f"({IS_PERIOD}) IS TRUE AS valid_period")
+    run_stream(store, flagged, process, pace)
     return store[DECISIONS].select("id", "lab_id", "valid_period", "accepted")
 
 
@@ -86,9 +87,9 @@ def stream_lab_activity(
         batch.append(VISITS, written)
         batch.accumulate(LAB_WINDOWS, gains)
 
-    exercises = pace.read(store, data_dir, "exercises").where(IS_PERIOD).dropDuplicates(["id"])
-    starts = exercises.selectExpr("vm_id", "group_id", "CAST(start_time AS date) AS day")
-    run_stream(store, starts, process, pace)
+    arriving = pace.read(store, data_dir, "exercises").where(IS_PERIOD)
+    starts = arriving.selectExpr("id", "vm_id", "group_id", "CAST(start_time AS date) AS day")
+    run_stream(store, first_arrivals(starts, "id").drop("id"), process, pace)
     return LAB_WINDOWS.read(store)
 
 
@@ -118,7 +119,7 @@ def stream_group_sessions(
         merged = materialize(merge_periods(both, group, gap, "exercise_count"))
         batch.upsert(SESSIONS, merged, touched.join(merged, list(SESSIONS.key), "left_anti"))
 
-    exercises = only_periods(pace.read(store, data_dir, "exercises"), group).dropDuplicates(["id"])
-    periods = exercises.selectExpr(*group, "start_time", "end_time", "1L AS exercise_count")
+    arriving = first_arrivals(only_periods(pace.read(store, data_dir, "exercises"), group), "id")
+    periods = arriving.selectExpr(*group, "start_time", "end_time", "1L AS exercise_count")
     run_stream(store, periods, process, pace)
     return SESSIONS.read(store).toDF("group_id", "session_start", "session_end", "exercise_count")

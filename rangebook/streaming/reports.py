@@ -9,9 +9,9 @@ from rangebook.functions.text import is_one_of
 from rangebook.model import STATUSES
 from rangebook.operators.relational import union_all, with_match
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
-from rangebook.sources.requests import select_requests
+from rangebook.sources.requests import of_kind
 from rangebook.sources.store import open_store
-from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, run_stream
+from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_arrivals, run_stream
 
 REPORT_STATUS = KeyedTable("report_status", ("report_id",))
 UNREPORTED = KeyedTable("exercises_without_timely_report", ("exercise_id",))
@@ -55,8 +55,9 @@ def stream_report_status(
             ),
         )
 
-    requests = select_requests(pace.read(store, data_dir, "write_requests"), "update", "reports")
-    run_stream(store, requests.select("request_id", "report_id", "status"), process, pace)
+    requests = of_kind(pace.read(store, data_dir, "write_requests"), "update", "reports")
+    changes = first_arrivals(requests.select("request_id", "report_id", "status"), "request_id")
+    run_stream(store, changes, process, pace)
     return REPORT_STATUS.read(store)
 
 
@@ -99,5 +100,5 @@ def stream_overdue_reports(
         withdrawn = UNREPORTED.read(store, timely) if UNREPORTED.name in store else None
         batch.upsert(UNREPORTED, unreported.drop("clock"), withdrawn)
 
-    run_stream(store, matched, process, pace, output_mode="update")
+    run_stream(store, matched, process, pace)
     return UNREPORTED.read(store).where(F.col("due_at") < store[CLOCK].scalar())

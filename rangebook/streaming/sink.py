@@ -111,14 +111,27 @@ class Batch:
         return name in self.store and len(self.store.tables[name].folders) >= MAX_FOLDERS
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, in the batch that first brings its ``key``.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. An aggregate
+    collapses them before the shuffle. A key is new if it has been seen in one batch only, and
+    batches are told apart by their time, which Spark restores when it repeats one.
+    """
+    values = [F.first(name).alias(name) for name in stream.columns if name != key]
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(*values, F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .select(stream.columns)
+    )
+
+
 def run_stream(
-    store: Store,
-    stream: DataFrame,
-    process: Callable[[DataFrame, Batch], None],
-    pace: Pace,
-    output_mode: str = "append",
+    store: Store, stream: DataFrame, process: Callable[[DataFrame, Batch], None], pace: Pace
 ) -> None:
-    """Hand each micro-batch to ``process`` as a batch DataFrame, and commit what it gathers."""
+    """Hand the rows that each micro-batch updates to ``process``, and commit what it gathers."""
 
     def deliver(rows: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
@@ -131,7 +144,7 @@ def run_stream(
                 batch.commit({_BATCH_MARK: number})
 
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/stream")
         .trigger(**pace.trigger)
         .foreachBatch(deliver)

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rangebook.plain_sql import plain_sql_of, with_definitions
 from rangebook.sources.export import SCHEMAS
-from rangebook.statements import statement_of, with_definitions
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -92,7 +92,7 @@ def select(data_dir: str, sql: str) -> list[tuple]:
 
 def assert_matches_statement(result: DataFrame, query, data_dir: str) -> None:
     """Compare column names, types and rows with those of the query's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement_of(query))
+    actual, expected = result.toArrow(), run_sql(data_dir, plain_sql_of(query))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not missing, f"surplus {list(surplus)[:5]}, missing {list(missing)[:5]}"
