@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -48,6 +49,12 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def request(request_id: int, verb: str, table: str, statement: int | None = None, **given) -> dict:
+    """A row of the request log, by default a statement of its own."""
+    header = {"request_id": request_id, "statement_id": statement or request_id, "issued_at": at(0)}
+    return header | {"verb": verb, "target_table": table} | given
+
+
 def write_export(folder: Path, **inputs: list) -> str:
     """Write an export with the given rows; the other inputs are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -72,6 +79,12 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plain(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of the rows, in order, with decimals as floats so that they read like marks."""
+    rows = tuples(result.selectExpr(*columns) if columns else result)
+    return [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows]
+
+
 def bag(result: DataFrame | pa.Table | list) -> Counter:
     """Rows without their order."""
     return Counter(result if isinstance(result, list) else tuples(result))
@@ -90,9 +103,10 @@ def select(data_dir: str, sql: str) -> list[tuple]:
     return tuples(run_sql(data_dir, with_definitions(sql)))
 
 
-def assert_matches_statement(result: DataFrame, query, data_dir: str) -> None:
-    """Compare column names, types and rows with those of the query's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, plain_sql_of(query))
+def assert_matches_plain_sql(result: DataFrame | pa.Table, query: Callable, data_dir: str) -> None:
+    """Compare column names, types and rows with those of the query's plain SQL."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, plain_sql_of(query))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not missing, f"surplus {list(surplus)[:5]}, missing {list(missing)[:5]}"
