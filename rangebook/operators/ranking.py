@@ -19,8 +19,8 @@ def with_dense_rank(
 ) -> DataFrame:
     """Rank by a mark, highest first and without gaps. Null marks share the very first rank.
 
-    The ranks are broadcast: 2,002 rows at most for each value of ``within``, which is therefore
-    meant for short lists such as months or grading weights.
+    A single ranking has at most 2,002 entries and is broadcast. Rankings ``within`` some columns
+    are written down, so that Spark picks the join by their true size.
     """
     sortable = rows.withColumn("_mark", F.expr(f"coalesce({mark}, {MARK_BOUNDS[1] + 1})"))
     ranks = (
@@ -29,7 +29,8 @@ def with_dense_rank(
         .selectExpr(*within, "posexplode(marks) AS (better, _mark)")
         .selectExpr(*within, "_mark", f"better + 1L AS {name}")
     )
-    return sortable.join(F.broadcast(ranks), [*within, "_mark"]).select(*rows.columns, name)
+    sized = materialize(ranks) if within else F.broadcast(ranks)
+    return lookup(sortable, sized, [*within, "_mark"]).drop("_mark")
 
 
 def with_rank(rows: DataFrame, mark: str, name: str, within: Sequence[str] = ()) -> DataFrame:

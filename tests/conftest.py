@@ -23,6 +23,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
