@@ -18,6 +18,7 @@ from rangebook.streaming.sink import Pace
 _FOLDERS = {
     "data_dir": "folder of an export",
     "source": "folder of an export or of a store",
+    "store_dir": "folder of a store",
     "output_dir": "folder of the store to write to; it is created if absent",
 }
 

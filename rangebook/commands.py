@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from rangebook.jobs import deletes, inserts, intake, load, publish, rules, updates
+from rangebook.jobs import browse, deletes, inserts, intake, load, publish, rules, updates
 from rangebook.plans.facilities import bookings, labs, machines
 from rangebook.plans.learning import forecasts, profiles, recommendations
 from rangebook.plans.listings import activity, assets, marks, people
@@ -19,7 +19,7 @@ from rangebook.streaming import labs as lab_streams
 from rangebook.streaming import reports as report_streams
 
 _MODULES = (
-    *(publish, load, rules, intake, inserts, updates, deletes, replay),
+    *(publish, load, rules, intake, inserts, updates, deletes, replay, browse),
     *(grading_streams, report_streams, lab_streams),
     *(gradebook, leaderboards, students, views),
     *(catalogue, instructors, progress, scenarios),

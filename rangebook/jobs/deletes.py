@@ -1,8 +1,8 @@
 """Apply the log's deletes, following every foreign key.
 
 Each target is judged alone against the tables as they stand. All surviving tables are published
-in one commit, with every affected row in ``delete_effects``; the rows there whose effect is
-``blocking`` are the grades that held a target back.
+in one commit, with every affected row in ``delete_effects``. ``browse.blocking_grades`` lists the
+grades that held each refused request back.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +20,11 @@ from rangebook.operators.deletes import (
 )
 from rangebook.operators.relational import lookup
 from rangebook.sources.requests import named_targets
-from rangebook.sources.scratch import materialize
+from rangebook.sources.scratch import scratch_scope
+
+# Every request handled and every row affected, with the store version of its ``run``.
+HANDLED = "delete_requests"
+EFFECTS = "delete_effects"
 
 _BLOCKING_GRADES = "count_if(effect = 'blocking') AS blocking_grades"
 _OUTCOME = "if(any(blocked), 'blocked', 'deleted') AS outcome"
@@ -123,18 +127,17 @@ def _delete_requests(
     """Apply the pending deletes of some tables, and return the ``account`` of all runs so far."""
     store, db = work.store, work.db
     journal = f"{'_and_'.join(tables)}_deletes"
-    pending = work.pending("delete", tables, ["delete_requests"])
+    pending = work.pending("delete", tables, [HANDLED])
     if not work.is_done(pending, journal):
-        requests = materialize(named_targets(pending))
-        effects = with_blocked(trace_deletes(db, existing_targets(db, requests, tables)))
-        written = store.write("delete_effects", effects)
-        effects = store.read(written)
-        store.commit(
-            replace=survivors(db, effects.where("NOT blocked"), tables),
-            append={
-                "delete_requests": requests,
-                "delete_effects": written,
-                journal: account(effects, requests),
-            },
-        )
+        with scratch_scope(work.spark):
+            run = F.lit(store.version + 1)
+            handled = store.write(HANDLED, named_targets(pending).withColumn("run", run))
+            requests = store.read(handled)
+            traced = with_blocked(trace_deletes(db, existing_targets(db, requests, tables)))
+            written = store.write(EFFECTS, traced.withColumn("run", run))
+            effects = store.read(written)
+            store.commit(
+                replace=survivors(db, effects.where("NOT blocked"), tables),
+                append={HANDLED: handled, EFFECTS: written, journal: account(effects, requests)},
+            )
     return store[journal]

@@ -15,7 +15,7 @@ from rangebook.jobs.workspace import Workspace, in_parent_order
 from rangebook.model import TABLES
 from rangebook.operators.admission import refused_claims
 from rangebook.operators.grading import add_early_point, early_exercises
-from rangebook.operators.relational import lookup, union_all
+from rangebook.operators.relational import fan_out, lookup, union_all
 from rangebook.operators.scans import Order, by_number, with_new_ids
 from rangebook.operators.validation import judge_rows, refuse_taken_slots, with_defaults
 from rangebook.operators.verdicts import (
@@ -28,7 +28,7 @@ from rangebook.operators.verdicts import (
 from rangebook.plans.results.gradebook import group_members
 from rangebook.session import concurrently
 from rangebook.sources.requests import INSERTABLE, typed_inserts
-from rangebook.sources.scratch import materialize
+from rangebook.sources.scratch import materialize, scratch_scope
 
 _BAD_ROW = "reason NOT IN ('statement_failed', 'overlap')"
 
@@ -121,7 +121,7 @@ def _insert_requests(work: Workspace, name: str) -> DataFrame:
     journals = (f"{name}_inserts", f"{name}_inserts_quarantine")
     pending = work.pending("insert", [name], journals)
     if not work.is_done(pending, journals[0]):
-        with concurrently(work.spark) as submit:
+        with scratch_scope(work.spark), concurrently(work.spark) as submit:
             stored = submit(work.stored_copy, name)
             judged = materialize(judge_rows(db, typed_inserts(pending, name), table))
             if name == "exercises":
@@ -154,10 +154,10 @@ def award_missing_bonuses(
     db, store, table = work.db, work.store, TABLES["bonus_grades"]
     pair = ["exercise_id", "student_id"]
     claims = db.submitted(table.name)
-    due = lookup(early_exercises(db), group_members(db), "group_id").select(pair)
+    due = fan_out(early_exercises(db), group_members(db), ["group_id"]).select(pair)
     some_members = F.struct("exercise_id", F.shiftright("student_id", 16))
     order = Order(pair, [*by_number("exercise_id").blocks, some_members])
-    with concurrently(spark) as submit:
+    with scratch_scope(spark), concurrently(spark) as submit:
         stored = submit(work.stored_copy, table.name)
         missing = materialize(due.join(claims.select(pair).distinct(), pair, "left_anti"))
         numbered = with_defaults(with_new_ids(missing, claims, order), table)

@@ -76,9 +76,9 @@ def assign_ids(spark: SparkSession, data_dir: str, against: Source | None = None
     requests = select_requests(read_log(spark, data_dir), "insert", *INSERTABLE)
     requests = requests.select("request_id", "target_table")
     numbered = with_position(requests, ["target_table"], by_number("request_id"), "position")
+    highest = "coalesce(max(id), 0) AS highest"
     one_per_table = union_all(
-        db.submitted(name).selectExpr(f"'{name}' AS target_table", "coalesce(max(id), 0) AS highest")
-        for name in INSERTABLE
+        db.submitted(name).selectExpr(f"'{name}' AS target_table", highest) for name in INSERTABLE
     )
     return numbered.join(F.broadcast(one_per_table), "target_table").selectExpr(
         "request_id", "target_table", "highest + position AS new_id"

@@ -12,7 +12,7 @@ from rangebook.plans.results import leaderboards, students
 from rangebook.plans.results.views import register_views
 from rangebook.plans.teaching import catalogue
 from rangebook.session import in_parallel
-from rangebook.sources.store import Store, Written, open_store
+from rangebook.sources.store import Written, existing_store, open_store
 
 REPORTS = {
     "top_students": students.top_students,
@@ -56,11 +56,9 @@ def load_and_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return refresh_reports(spark, store.root)
 
 
-def refresh_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, store_dir: str) -> DataFrame:
     """Publish the views over a store's tables, and replace its eight reports in one commit."""
-    store = Store(spark, output_dir)
-    if not store.version:
-        raise FileNotFoundError(f"{output_dir} is not a store")
+    store = existing_store(spark, store_dir)
     db = Database.of_store(store)
 
     def write(name: str) -> Written:

@@ -27,7 +27,7 @@ from rangebook.operators.writes import (
 from rangebook.plans.results.leaderboards import group_totals, rank_groups
 from rangebook.session import in_parallel
 from rangebook.sources.requests import UPDATABLE, typed_updates
-from rangebook.sources.scratch import materialize
+from rangebook.sources.scratch import materialize, scratch_scope
 
 # The default moderation: a point and a half more for the exercise.
 RAISE_EXERCISE_MARK = {"exercise_grade": "exercise_grade + 1.50"}
@@ -56,11 +56,14 @@ def update_rows(
     The result has every valid grade as it then stands: ``untouched``, ``updated``, or ``rejected``
     and unchanged. Refused changes go to ``<name>_quarantine``; in abort mode one of them stops
     the job with ``WriteRejected`` and nothing changes. A store applies each ``name`` only once,
-    so give every new moderation a name of its own.
+    which makes a rerun safe, so every new moderation needs a name of its own.
     """
     work = Workspace(spark, data_dir, output_dir)
     store, journals = work.store, (f"{name}_changes", f"{name}_quarantine")
-    if journals[0] not in store:
+    mark, terms = f"moderation {name}", f"{assignments} where {getattr(where, '__name__', where)}"
+    if store.marks.get(mark, terms) != terms:
+        raise ValueError(f"The name {name} was already used for {store.marks[mark]}")
+    if mark not in store.marks:
         db = work.db.with_tables(grades=valid_grades(work.db))
         selection = where if isinstance(where, Selection) else where(db)
         judged = judge_update(db, "grades", selection, assignments)
@@ -68,7 +71,8 @@ def update_rows(
         if OnError(on_error) is OnError.ABORT and rejected.folders:
             raise WriteRejected("grades", store.read(rejected))
         changed = apply_changes(db["grades"], store.read(accepted.select(TABLES["grades"].columns)))
-        store.commit(replace={"grades": changed, **dict(zip(journals, (accepted, rejected)))})
+        tables = {"grades": changed, **dict(zip(journals, (accepted, rejected)))}
+        store.commit(replace=tables, marks={mark: terms})
     verdicts = union_all(store[journal] for journal in journals).selectExpr(
         "id", f"if({ACCEPTED}, 'updated', 'rejected') AS outcome"
     )
@@ -114,6 +118,9 @@ def leaderboard_after_corrections(
     db, grades = work.db, valid_grades(work.db)
     pending = typed_updates(work.pending("update", ["grades"], _journals("grades")), "grades")
 
+    def total_grades() -> DataFrame:
+        return materialize(group_totals(db, grades))
+
     def total_changes() -> DataFrame:
         applied = materialize(check_given_values(pending, TABLES["grades"])).where(ACCEPTED)
         before = materialize(grades.join(applied.select("id").distinct(), "id", "left_semi"))
@@ -122,14 +129,16 @@ def leaderboard_after_corrections(
         )
         return materialize(union_all([taken_back, group_totals(db, _correct(before, applied))]))
 
-    totals, changes = in_parallel(spark, [lambda: materialize(group_totals(db, grades)), total_changes])
+    totals, changes = in_parallel(spark, [total_grades, total_changes])
     refreshed = rank_groups(sum_totals(union_all([totals, changes]), "group_id"))
     work.store.commit(replace={"corrected_leaderboard": refreshed})
-    old, new = (
-        board.selectExpr("group_id", f"average_grade AS {age}_average", f"rank AS {age}_rank")
-        for age, board in (("old", rank_groups(totals)), ("new", work.store["corrected_leaderboard"]))
-    )
-    return old.join(new, "group_id").where("NOT (old_average <=> new_average AND old_rank = new_rank)")
+    old = _standings(rank_groups(totals), "old")
+    both = old.join(_standings(work.store["corrected_leaderboard"], "new"), "group_id")
+    return both.where("NOT (old_average <=> new_average AND old_rank = new_rank)")
+
+
+def _standings(board: DataFrame, age: str) -> DataFrame:
+    return board.selectExpr("group_id", f"average_grade AS {age}_average", f"rank AS {age}_rank")
 
 
 def _journals(name: str) -> tuple[str, str]:
@@ -150,17 +159,17 @@ def _merge_feed(
     store, journals = work.store, _journals(name)
     pending = work.pending("update", [name], journals)
     if not work.is_done(pending, journals[0]):
-        rows = stored_rows(work.db)
-        judged = judge(rows, typed_updates(pending, name))
-        applied, rejected = store.write_split(journals[0], judged, ACCEPTED)
-        store.commit(
-            replace={name: merge(rows, store.read(applied))},
-            append=dict(zip(journals, (applied, rejected))),
-        )
-    counts = (
-        union_all(store[journal] for journal in journals)
-        .groupBy("id")
-        .agg(F.expr(f"count_if({ACCEPTED}) AS applied"), F.expr(f"count_if({REJECTED}) AS rejected"))
+        with scratch_scope(work.spark):
+            rows = stored_rows(work.db)
+            judged = judge(rows, typed_updates(pending, name))
+            applied, rejected = store.write_split(journals[0], judged, ACCEPTED)
+            store.commit(
+                replace={name: merge(rows, store.read(applied))},
+                append=dict(zip(journals, (applied, rejected))),
+            )
+    per_row = union_all(store[journal] for journal in journals).groupBy("id")
+    counts = per_row.agg(
+        F.expr(f"count_if({ACCEPTED}) AS applied"), F.expr(f"count_if({REJECTED}) AS rejected")
     )
     return store[name].join(counts, "id", "left").fillna(0, ["applied", "rejected"])
 

@@ -68,7 +68,8 @@ def _has_long_queue(queued: DataFrame) -> bool:
 def _with_place_in_queue(queued: DataFrame) -> DataFrame:
     """Add the number of rows ``ahead`` of each claim, and whether it ``fits`` in with them."""
     sizes = queued.groupBy("queue", "claim").count()
-    places = with_preceding(sizes, ["queue"], by_number("claim"), sums={"ahead": "count"})
+    order = by_number("claim").cut_for_hot_keys(queued, ["queue"])
+    places = with_preceding(sizes, ["queue"], order, sums={"ahead": "count"})
     fits = f"ahead + count <= {group_limit(queued.sparkSession)} AS fits"
     return materialize(lookup(queued, places.selectExpr("claim", "ahead", fits), "claim"))
 

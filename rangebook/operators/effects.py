@@ -47,9 +47,8 @@ def fit_effects(
     rows, the model predicts ``default``.
     """
     columns = sorted({column for factor in factors for column in factor})
-    cells = materialize(
-        rows.groupBy(columns).agg(F.expr("count(*) AS n"), F.sum(value).cast("double").alias("total"))
-    )
+    total = F.sum(value).cast("double").alias("total")
+    cells = materialize(rows.groupBy(columns).agg(F.expr("count(*) AS n"), total))
     (mean,) = cells.agg(F.coalesce(F.expr("sum(total) / sum(n)"), F.lit(default))).first()
     effects: dict[Factor, DataFrame] = {}
     for factor in list(factors) * sweeps:

@@ -5,10 +5,10 @@ Each needs random access to state that earlier rows built, which no Spark expres
 
 import sys
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,124 +19,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_ROWS = 10_000
 
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Rows as tuples of integers; timestamps become microseconds."""
-    for batch in batches:
-        yield from zip(*(column.cast(pa.int64()).to_pylist() for column in batch.columns))
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
-
-
-class _Calendar:
-    """One lab's periods, which never overlap, in time order, each with its holder."""
-
-    def __init__(self):
-        self.starts, self.ends, self.holders = [], [], []
-
-    def overlapping(self, start: int, end: int) -> list:
-        return self.holders[bisect_right(self.ends, start) : bisect_left(self.starts, end)]
-
-    def add(self, start: int, end: int, holder) -> None:
-        at = bisect_left(self.starts, start)
-        self.starts.insert(at, start)
-        self.ends.insert(at, end)
-        self.holders.insert(at, holder)
-
-    def remove(self, start: int) -> None:
-        at = bisect_left(self.starts, start)
-        del self.starts[at], self.ends[at], self.holders[at]
+# A booking lasts until the turn at which its lab or its instructor is deleted.
+Booking = namedtuple("Booking", "lab_id start_time end_time lab_dies instructor_dies")
 
 
 def refuse_latecomers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted ``(queue, claim, lab, start, end)``, find each ``(claim, blocked_by)``."""
+    """From bookings sorted by ``queue`` and ``claim``, find each ``(claim, blocked_by)``."""
 
     def refusals():
-        for _, queue in groupby(_rows(batches), itemgetter(0)):
-            calendars = defaultdict(_Calendar)
-            for claim, rows in groupby(queue, itemgetter(1)):
-                wanted = [(calendars[lab], start, end) for _, _, lab, start, end in rows]
-                blockers = [h for lab, start, end in wanted for h in lab.overlapping(start, end)]
+        for _, queue in groupby(_rows(batches), attrgetter("queue")):
+            labs = defaultdict(_Calendar)
+            for claim, rows in groupby(queue, attrgetter("claim")):
+                wanted = list(rows)
+                blockers = [holder for row in wanted for holder in labs[row.lab_id].holders(row)]
                 if blockers:
                     yield claim, min(blockers)
                     continue
-                for lab, start, end in wanted:
-                    lab.add(start, end, claim)
+                for row in wanted:
+                    labs[row.lab_id].add(row, claim)
 
     return _batches(refusals(), pa.schema({"claim": pa.int64(), "blocked_by": pa.int64()}))
 
 
-class _Bookings:
-    """The bookings of one queue, each as ``(lab, start, end, *turns at which it dies)``."""
-
-    def __init__(self):
-        self._by_id: dict[int, tuple] = {}
-        self._labs = defaultdict(_Calendar)
-
-    def get(self, booking_id: int, turn: int) -> tuple | None:
-        booking = self._by_id.get(booking_id)
-        if booking and min(booking[3:]) < turn:
-            self.put(booking_id, None)
-        return self._by_id.get(booking_id)
-
-    def put(self, booking_id: int, booking: tuple | None) -> None:
-        old = self._by_id.get(booking_id)
-        if old and old[0] is not None:
-            self._labs[old[0]].remove(old[1])
-        if booking and booking[0] is not None:
-            self._labs[booking[0]].add(booking[1], booking[2], booking_id)
-        self._by_id[booking_id] = booking
-
-    def fault(self, booking: tuple, turn: int, lacks_parent: bool) -> str | None:
-        lab, start, end = booking[:3]
-        if start is None or end is None:
-            return "missing_value"
-        if end <= start:
-            return "bad_period"
-        if lacks_parent:
-            return "unknown_parent"
-        holders = self._labs[lab].overlapping(start, end)
-        return "overlap" if any(self.get(holder, turn) for holder in holders) else None
-
-
 def refuse_calendar_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run queues of booking statements, and find each ``(request_id, reason)``.
+    """From booking requests sorted by ``queue`` and ``turn``, find each ``(request_id, reason)``.
 
-    Sorted rows are ``(queue, turn, request_id, id, is_new, lacks_parent)``, then a booking's five
-    values, then whether each is given. Stored bookings come first and have no ``request_id``.
-    A statement stops at its first error, and is undone.
+    A row has ``id``, ``is_new``, ``lacks_parent``, and the fields of a ``Booking`` with their
+    ``sets_<field>`` flags. Stored bookings come first in their queue and have no ``request_id``.
     """
 
     def refusals():
-        for _, queue in groupby(_rows(batches), itemgetter(0)):
-            bookings = _Bookings()
-            for turn, statement in groupby(queue, itemgetter(1)):
-                yield from _run_statement(bookings, turn, statement)
+        for _, queue in groupby(_rows(batches), attrgetter("queue")):
+            bookings = _MovableBookings()
+            for _, statement in groupby(queue, attrgetter("turn")):
+                yield from bookings.apply(statement)
 
     return _batches(refusals(), pa.schema({"request_id": pa.int64(), "reason": pa.string()}))
 
 
-def _run_statement(bookings: _Bookings, turn: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    undo = []
-    for _, _, request_id, booking_id, is_new, lacks_parent, *rest in rows:
-        old, new, given = bookings.get(booking_id, turn), tuple(rest[:5]), rest[5:]
-        if request_id is not None and not is_new:
-            if old is None:
-                yield request_id, "not_found"
-                continue
-            new = tuple(value if is_given else kept for value, is_given, kept in zip(new, given, old))
-        if request_id is not None and (fault := bookings.fault(new, turn, lacks_parent)):
-            for change in reversed(undo):
-                bookings.put(*change)
-            yield request_id, fault
-            return
-        undo.append((booking_id, old))
-        bookings.put(booking_id, new)
-
-
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges ``(a, b)``, give every node the lowest node that it is connected to."""
     edges = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
@@ -150,3 +70,95 @@ def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         while (root[root] != root).any():
             root = root[root]
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows as named tuples of integers; timestamps become microseconds."""
+    for batch in batches:
+        columns = (column.cast(pa.int64()).to_pylist() for column in batch.columns)
+        yield from map(namedtuple("Row", batch.column_names), *columns)
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+
+class _Calendar:
+    """One lab's periods, which never overlap, in time order, each with its holder."""
+
+    def __init__(self):
+        self._starts, self._ends, self._holders = [], [], []
+
+    def holders(self, period) -> list[int]:
+        """Who has the lab at any time during a period."""
+        first = bisect_right(self._ends, period.start_time)
+        return self._holders[first : bisect_left(self._starts, period.end_time)]
+
+    def add(self, period, holder: int) -> None:
+        at = bisect_left(self._starts, period.start_time)
+        self._starts.insert(at, period.start_time)
+        self._ends.insert(at, period.end_time)
+        self._holders.insert(at, holder)
+
+    def remove(self, period) -> None:
+        at = bisect_left(self._starts, period.start_time)
+        del self._starts[at], self._ends[at], self._holders[at]
+
+
+class _MovableBookings:
+    """The bookings of one queue, by id and in the calendars of their labs."""
+
+    def __init__(self):
+        self._by_id: dict[int, Booking | None] = {}
+        self._labs = defaultdict(_Calendar)
+
+    def apply(self, statement: Iterable[tuple]) -> Iterator[tuple[int, str]]:
+        """Apply rows and yield their refusals. The first error stops and undoes the statement."""
+        replaced = []
+        for row in statement:
+            old = self._alive(row.id, row.turn)
+            is_request = row.request_id is not None
+            if is_request and not row.is_new and old is None:
+                yield row.request_id, "not_found"
+                continue
+            new = _changed(old, row)
+            if is_request and (fault := self._fault(new, row)):
+                for booking_id, booking in reversed(replaced):
+                    self._put(booking_id, booking)
+                yield row.request_id, fault
+                return
+            replaced.append((row.id, old))
+            self._put(row.id, new)
+
+    def _alive(self, booking_id: int, turn: int) -> Booking | None:
+        booking = self._by_id.get(booking_id)
+        if booking and min(booking.lab_dies, booking.instructor_dies) < turn:
+            self._put(booking_id, None)
+            return None
+        return booking
+
+    def _put(self, booking_id: int, booking: Booking | None) -> None:
+        old = self._by_id.get(booking_id)
+        if old and old.lab_id is not None:
+            self._labs[old.lab_id].remove(old)
+        if booking and booking.lab_id is not None:
+            self._labs[booking.lab_id].add(booking, booking_id)
+        self._by_id[booking_id] = booking
+
+    def _fault(self, booking: Booking, request) -> str | None:
+        if booking.start_time is None or booking.end_time is None:
+            return "missing_value"
+        if booking.end_time <= booking.start_time:
+            return "bad_period"
+        if request.lacks_parent:
+            return "unknown_parent"
+        holders = self._labs[booking.lab_id].holders(booking)
+        return "overlap" if any(self._alive(holder, request.turn) for holder in holders) else None
+
+
+def _changed(old: Booking | None, row) -> Booking:
+    """A booking with the values that a row sets; without an ``old`` one, with all of them."""
+    given = (name for name in Booking._fields if old is None or getattr(row, f"sets_{name}"))
+    values = {name: getattr(row, name) for name in given}
+    return old._replace(**values) if old else Booking(**values)

@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangebook.operators.skew import find_hot_keys
+
+# A key that multiplies rows by more than this is cut into as many slices as there are salts.
+FAN_OUT_LIMIT = 2000
+_FAN_OUT_SALTS = 128
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A missing column is null."""
@@ -29,6 +35,22 @@ def lookup(
     return joined.drop(*names)
 
 
+def fan_out(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that multiplies each row by the ``many`` of its key, such as a group's members.
+
+    Adaptive execution sizes tasks by what they read, so it misses a key whose output is huge.
+    Such keys are salted here: their ``many`` are cut into slices, and each row visits every slice.
+    """
+    hot = find_hot_keys(many, keys, FAN_OUT_LIMIT)
+    if hot is None:
+        return lookup(rows, many, keys)
+    salts = F.when(hot.is_hot, _FAN_OUT_SALTS).otherwise(1)
+    visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    slices = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
+    # A broadcast would leave all visits of a row in the task that made them.
+    return lookup(visits, slices.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def with_match(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether a row equals one of the distinct ``keys`` in all their columns."""
     matched = lookup(rows, keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left")

@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebook.functions.periods import hour_number
+from rangebook.operators.skew import find_hot_keys
 from rangebook.session import window_limit
 
-# Beyond this many hot keys, every key is treated as hot.
-MAX_LISTED_KEYS = 1000
-# How often a key that is just too large shows up in the sample, on average.
-_SIGHTINGS = 200
 # The number of blocks over which the rows of a single instant are spread.
 _SALTS = 4096
 
@@ -33,19 +30,14 @@ class Order:
     def cut_for_hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> "Order":
         """Keep the blocks only for the keys that have too many ``rows`` for one window.
 
-        Blocks cost several shuffles, and most keys need none. The hot keys are spotted in a
-        sample, which thus decides how the work is divided, and never the result.
+        Blocks cost several shuffles, and most keys need none.
         """
-        limit = window_limit(rows.sparkSession)
-        fraction, key = min(1.0, _SIGHTINGS / limit), F.xxhash64(*keys)
-        sightings = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-        hot = sightings.where(F.col("count") > limit * fraction / 2).take(MAX_LISTED_KEYS + 1)
-        if not hot:
+        hot = find_hot_keys(rows, keys, window_limit(rows.sparkSession))
+        if hot is None:
             return Order(self.columns)
-        if len(hot) > MAX_LISTED_KEYS:
+        if not hot.complete:
             return self
-        is_hot = key.isin([row.key for row in hot])
-        return Order(self.columns, [F.when(is_hot, block) for block in self.blocks])
+        return Order(self.columns, [F.when(hot.is_hot, block) for block in self.blocks])
 
 
 def by_number(column: str) -> Order:

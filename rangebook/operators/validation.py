@@ -7,7 +7,7 @@ range-checked with its point added.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.database import Database
@@ -45,10 +45,7 @@ def coerce(batch: DataFrame, table: Table) -> DataFrame:
     fields = [f for f in table.supplied if given.get(f.name, f.type) != f.type]
     if not fields:
         return refuse(batch, []).withColumn("unreadable_values", F.expr("CAST(NULL AS string)"))
-    converted = {
-        f.name: read_text(f.name, f.type) if given[f.name] == TEXT else batch[f.name].try_cast(f.type)
-        for f in fields
-    }
+    converted = {field.name: _convert(field, given[field.name]) for field in fields}
     lost = " OR ".join(f"(_given.{name} IS NOT NULL AND {name} IS NULL)" for name in converted)
     typed = batch.withColumns(converted | {"_given": F.struct(*converted)})
     return (
@@ -58,6 +55,12 @@ def coerce(batch: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _convert(field: Field, given_type: str) -> Column:
+    if given_type == TEXT:
+        return read_text(field.name, field.type)
+    return F.col(field.name).try_cast(field.type)
+
+
 def check_values(rows: DataFrame, table: Table, only: Collection[str] | None = None) -> DataFrame:
     """Apply the constraints that need nothing but the row, on all columns or ``only`` some."""
     checks = [

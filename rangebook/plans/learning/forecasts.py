@@ -83,7 +83,8 @@ def predict_final_grade(
     exercises = db.table("exercises", "start_time IS NOT NULL").selectExpr(
         "id AS exercise_id", *_GROUP, *_SCENARIO, f"{starts_before(training_end)} AS is_past"
     )
-    exercises = lookup(exercises, db.keyed("attack_scenarios", *_SCENARIO, "type"), _SCENARIO, "left")
+    categories = db.keyed("attack_scenarios", *_SCENARIO, "type")
+    exercises = lookup(exercises, categories, _SCENARIO, "left")
     grades = valid_grades(db, HAS_FINAL).selectExpr("id AS grade_id", "exercise_id", "final_grade")
     finals = materialize(lookup(grades, exercises, "exercise_id"))
     lowest, highest = MARK_BOUNDS
@@ -95,5 +96,7 @@ def predict_final_grade(
         default=(lowest + highest) / 2,
     )
     return model.with_prediction(finals.where("NOT is_past"), "forecast").selectExpr(
-        "grade_id", "final_grade", f"least(greatest(forecast, {lowest}), {highest}) AS predicted_grade"
+        "grade_id",
+        "final_grade",
+        f"least(greatest(forecast, {lowest}), {highest}) AS predicted_grade",
     )

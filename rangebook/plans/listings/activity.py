@@ -44,7 +44,8 @@ def exercise_pace(spark: SparkSession, source: Source) -> DataFrame:
 def scenarios_tried_per_group(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of different scenarios on each group's exercises."""
     exercises = open_database(spark, source).submitted("exercises").where("group_id IS NOT NULL")
-    return exercises.groupBy("group_id").agg(F.expr("count(DISTINCT attack_scenario_id) AS scenarios"))
+    tried = F.count_distinct("attack_scenario_id").alias("scenarios")
+    return exercises.groupBy("group_id").agg(tried)
 
 
 def monthly_scenario_runs(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,8 +77,9 @@ def report_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def reports_to_follow_up(spark: SparkSession, source: Source) -> DataFrame:
     """The reports that lack a status, or that are still open and have no text to grade."""
-    unusable = """status IS NULL
-                  OR (status IN ('submitted', 'under_review') AND (content IS NULL OR content = ''))"""
+    status, content = F.col("status"), F.col("content")
+    is_blank = content.isNull() | (content == "")
+    unusable = status.isNull() | (status.isin("submitted", "under_review") & is_blank)
     reports = open_database(spark, source).table("reports", unusable)
     return reports.selectExpr("id AS report_id", "submitted_by AS student_id", "status")
 
@@ -85,7 +87,9 @@ def reports_to_follow_up(spark: SparkSession, source: Source) -> DataFrame:
 def reports_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """The number of reports under each status as spelt, and how many of them name an author."""
     by_status = open_database(spark, source)["reports"].groupBy("status")
-    return by_status.agg(F.expr("count(*) AS reports"), F.expr("count(submitted_by) AS with_author"))
+    return by_status.agg(
+        F.expr("count(*) AS reports"), F.expr("count(submitted_by) AS with_author")
+    )
 
 
 def author_bonus_claims(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rangebook.database import Source, open_database
 from rangebook.functions.text import full_name
-from rangebook.operators.relational import covers_all, lookup
+from rangebook.operators.relational import covers_all
 
 
 def instructor_names(spark: SparkSession, source: Source) -> DataFrame:

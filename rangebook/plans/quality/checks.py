@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rangebook.database import Database, Source, open_database
-from rangebook.model import TABLES, Table
+from rangebook.model import TABLES, Field, Table
 from rangebook.operators import constraints
 from rangebook.operators.constraints import Check, row_identity, violations
 from rangebook.operators.relational import union_all
@@ -71,34 +71,40 @@ def check_enum(spark: SparkSession, source: Source) -> DataFrame:
     return found.selectExpr("id", "column_name", "value AS bad_value")
 
 
-def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Every key that has a null or is held by several rows. Here each copy of a row counts."""
-    db = open_database(spark, source)
-    keys = union_all(db.submitted(t.name).selectExpr(*row_identity(t)) for t in _tables_keyed_by(1))
-    pairs = union_all(db.submitted(t.name).selectExpr(*row_identity(t)) for t in _tables_keyed_by(2))
-    return union_all(
-        [
-            constraints.key_violations(pairs, ["table_name", "row_id", "asset_id"]),
-            constraints.key_violations(keys, ["table_name", "row_id"]),
-        ]
-    )
+def check_primary_key(
+    spark: SparkSession, source: Source, against: Source | None = None
+) -> DataFrame:
+    """Every key that has a null or is held by several rows. Here each copy of a row counts.
+
+    If ``source`` is a new batch, the rows already stored in ``against`` count as holders too.
+    """
+
+    def keys_of(tables: Source, width: int) -> DataFrame:
+        db = open_database(spark, tables)
+        keyed = (table for table in TABLES.values() if len(table.key) == width)
+        return union_all(db.submitted(t.name).selectExpr(*row_identity(t)) for t in keyed)
 
+    def broken(*key: str) -> DataFrame:
+        stored = None if against is None else keys_of(against, len(key))
+        return constraints.key_violations(keys_of(source, len(key)), ["table_name", *key], stored)
 
-def _tables_keyed_by(columns: int) -> list[Table]:
-    return [table for table in TABLES.values() if len(table.key) == columns]
+    return union_all([broken("row_id", "asset_id"), broken("row_id")])
 
 
-def check_unique(spark: SparkSession, source: Source) -> DataFrame:
-    """Every row that repeats a unique value, with the lowest id that holds the value."""
+def check_unique(spark: SparkSession, source: Source, against: Source | None = None) -> DataFrame:
+    """Every row that repeats a unique value, with the lowest id that holds the value.
+
+    If ``source`` is a new batch, a row already stored in ``against`` keeps its value in any case.
+    """
     db = open_database(spark, source)
-    return union_all(
-        constraints.unique_violations(db[name], field).selectExpr(
+
+    def repeats(name: str, field: Field) -> DataFrame:
+        stored = None if against is None else open_database(spark, against)[name]
+        return constraints.unique_violations(db[name], field, stored).selectExpr(
             f"'{name}' AS table_name", "id AS row_id", f"'{field.name}' AS column_name", "first_id"
         )
-        for name, table in TABLES.items()
-        for field in table.fields
-        if field.unique
-    )
+
+    return union_all(repeats(t.name, f) for t in TABLES.values() for f in t.fields if f.unique)
 
 
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,12 +19,13 @@ from rangebook.operators.grading import (
     scenario_budgets,
     valid_grades,
 )
-from rangebook.operators.relational import lookup, union_all
+from rangebook.operators.relational import fan_out, lookup, union_all
 from rangebook.sources.scratch import materialize
 
 _PAIR = ["group_id", "attack_scenario_id"]
 _CATEGORY = ["scenario_type", "scenario_level"]
 _SUMS = ["finals", "cents", "bonus_cents"]
+_ADDRESS = ["group_id", "to_all", "to_student"]
 
 
 def student_scenario_final_grades(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,10 +37,11 @@ def student_scenario_final_grades(spark: SparkSession, source: Source) -> DataFr
     db = open_database(spark, source)
     # A member takes the group's tallies, which name no student, and those in their own name.
     members = group_members(db).selectExpr("*", "explode(array(NULL, student_id)) AS takes")
+    tallies = _addressed(_tallies(db), "student_id").drop("student_id")
     row = ["attack_scenario_id", "student_id", "first_name", "last_name", *_CATEGORY]
     names = [F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")]
     return (
-        _hand_out(_tallies(db), members, "takes")
+        fan_out(tallies, _addressed(members, "takes"), _ADDRESS)
         .groupBy(row)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .select(*row, *_results("cents", "finals"))
@@ -65,10 +67,10 @@ class CompactGradebook:
     def __init__(self, db: Database, level: str | None = None):
         self._members = group_members(db)
         keys = ["group_id", "student_id"]
-        takers = self._members.groupingSets([keys, ["group_id"]], *keys).agg(
-            F.expr("count(*) AS students")
-        )
-        self._tallies = materialize(_hand_out(_tallies(db, level), takers, "student_id"))
+        takers = self._members.groupingSets([keys, ["group_id"]], *keys).count()
+        takers = _addressed(takers, "student_id").selectExpr(*_ADDRESS, "count AS students")
+        taken = lookup(_addressed(_tallies(db, level), "student_id"), takers, _ADDRESS)
+        self._tallies = materialize(taken.drop("to_all", "to_student"))
         self._totals = self._tallies.where("student_id IS NULL")
         self._corrections = self._tallies.where("student_id IS NOT NULL")
 
@@ -100,17 +102,17 @@ class CompactGradebook:
     def expand(self, selected: DataFrame) -> DataFrame:
         """The gradebook rows that some of the ``results`` stand for, with the students' names."""
         shared = selected.where("student_id IS NULL").drop("student_id")
-        everyone = lookup(shared, self._members, "group_id")
+        everyone = fan_out(shared, self._members, ["group_id"])
         plain = everyone.join(self._corrections, ["student_id", "attack_scenario_id"], "left_anti")
         own = selected.where("student_id IS NOT NULL")
         return plain.unionByName(lookup(own, self._members, ["student_id", "group_id"]))
 
 
-def _hand_out(tallies: DataFrame, takers: DataFrame, student: str) -> DataFrame:
-    """Give each taker the tallies of their ``group_id`` and ``student``; null matches null."""
-    addressed = tallies.withColumnsRenamed({"group_id": "to_group", "student_id": "to_student"})
-    matches = F.expr(f"group_id = to_group AND {student} <=> to_student")
-    return takers.join(addressed, matches).drop("to_group", "to_student")
+def _addressed(rows: DataFrame, student: str) -> DataFrame:
+    """Add the join keys of ``_ADDRESS``: one ``student``, or the whole group if that is null."""
+    return rows.selectExpr(
+        "*", f"{student} IS NULL AS to_all", f"coalesce({student}, 0) AS to_student"
+    )
 
 
 def _tallies(db: Database, level: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rangebook.database import Database, Source, open_database
 from rangebook.functions.periods import hour_number
 from rangebook.operators.grading import HAS_FINAL, VALID_MARKS, with_final_grade
-from rangebook.operators.relational import lookup, union_all, with_match
+from rangebook.operators.relational import fan_out, lookup, union_all, with_match
 from rangebook.operators.scans import by_number, with_preceding
 from rangebook.plans.results.gradebook import group_members
 from rangebook.plans.teaching.catalogue import cve_links
@@ -123,7 +123,7 @@ def student_cve_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
     others = lookup(practice, richest, "group_id").where("attack_scenario_id <> richest")
     reached = (
-        lookup(others, links, "attack_scenario_id")
+        fan_out(others, links, ["attack_scenario_id"])
         .groupBy("group_id", "richest", "richest_graded", "cve_id")
         .agg(F.expr("any(graded) AS graded"))
     )

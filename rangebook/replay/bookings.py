@@ -12,7 +12,7 @@ from rangebook.database import Database
 from rangebook.model import TABLES
 from rangebook.operators.components import with_component
 from rangebook.operators.intervals import only_periods, overlap_links
-from rangebook.operators.kernels import refuse_calendar_changes
+from rangebook.operators.kernels import Booking, refuse_calendar_changes
 from rangebook.operators.merges import merge_latest
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.validation import refuse_taken_slots
@@ -69,16 +69,7 @@ def _apply(calendar: DataFrame, judged: DataFrame) -> DataFrame:
 def _settle(calendar: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests with their final ``reason``."""
     queued = _queue(calendar, requests)
-    midpoints = (
-        queued.groupBy("queue")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"min(nullif(turn, {ALWAYS})) AS first"),
-            F.expr("max(turn) AS last"),
-        )
-        .where(f"size > {group_limit(queued.sparkSession)} AND first < last")
-        .selectExpr("queue", "(first & last) + shiftright(first ^ last, 1) AS midpoint")
-    )
+    midpoints = _midpoints_of_long_queues(queued)
     if midpoints.isEmpty():
         return _run_queues(queued, requests)
 
@@ -88,16 +79,29 @@ def _settle(calendar: DataFrame, requests: DataFrame) -> DataFrame:
     placed = lookup(queued.where("request_id IS NOT NULL"), midpoints, "queue", "left")
     inserts = _conclude(materialize(refuse_taken_slots(placed.where("is_new"), fixed)))
     placed = materialize(union_all([inserts, placed.where("NOT is_new")]))
-    earlier, later = (
-        placed.where(f"{ACCEPTED} AND (turn > midpoint) IS {side} TRUE").select(requests.columns)
-        for side in ("NOT", "")
-    )
+    undecided = placed.where(ACCEPTED)
+    earlier = undecided.where("midpoint IS NULL OR turn <= midpoint").select(requests.columns)
+    later = undecided.where("turn > midpoint").select(requests.columns)
     first_half = _settle(calendar, earlier)
     second_half = _settle(materialize(_apply(calendar, first_half)), later)
     hopeless = placed.where(REJECTED).select(requests.columns)
     return materialize(union_all([hopeless, first_half, second_half]))
 
 
+def _midpoints_of_long_queues(queued: DataFrame) -> DataFrame:
+    """The turn halfway through each queue that is too long for a task and can still be halved."""
+    return (
+        queued.groupBy("queue")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr(f"min(nullif(turn, {ALWAYS})) AS first"),
+            F.expr("max(turn) AS last"),
+        )
+        .where(f"size > {group_limit(queued.sparkSession)} AND first < last")
+        .selectExpr("queue", "first + (CAST(last AS decimal(20)) - first) div 2 AS midpoint")
+    )
+
+
 def _queue(calendar: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests, and the stored bookings that they might meet, each with its ``queue``."""
     rows = union_all([requests, calendar.withColumn("turn", F.lit(ALWAYS))])
@@ -127,17 +131,17 @@ def _footprints(rows: DataFrame) -> DataFrame:
         F.expr("min(start_time) AS earliest"),
         F.expr("max(end_time) AS latest"),
     )
-    spans = reach.where("updates > 1").selectExpr("id", "earliest AS start_time", "latest AS end_time")
+    restless = reach.where("updates > 1")
+    spans = restless.selectExpr("id", "earliest AS start_time", "latest AS end_time")
     wide = lookup(history.select("id", "lab_id").distinct(), spans, "id")
     exact = reach.where("updates = 1").select("id", *_SLOT)
     return only_periods(union_all([original, exact, wide]), ["lab_id"])
 
 
 def _run_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:
-    values = [*_SLOT, *_EXPIRY.values()]
     header = ["queue", "turn", "request_id", "id", "is_new", "lacks_parent"]
     refusals = (
-        queued.select(*header, *values, *(f"sets_{name}" for name in values))
+        queued.select(*header, *Booking._fields, *(f"sets_{name}" for name in Booking._fields))
         .repartition("queue")
         .sortWithinPartitions("queue", "turn", "request_id")
         .mapInArrow(refuse_calendar_changes, "request_id bigint, reason string")

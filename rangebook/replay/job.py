@@ -135,8 +135,9 @@ def _run_step(store: Store, step: int) -> None:
         for judged in (*verdicts, deletes, requests.where(REJECTED))
     )
     headers = requests.select("request_id", "statement_id", "verb", "target_table", "new_id")
+    before_deletes = db.with_tables(**dict(zip(replays, tables)))
     store.commit(
-        replace=survivors(db.with_tables(**dict(zip(replays, tables))), lifetimes.effects, DELETABLE),
+        replace=survivors(before_deletes, lifetimes.effects, DELETABLE),
         append={VERDICTS: headers.join(reasons, "request_id")},
         marks={_DONE: step + 1},
     )

@@ -8,14 +8,15 @@ depends only on earlier ones, so repeating this ends at the serial result, after
 as the longest chain of statements that decide one another.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.database import Database
-from rangebook.functions.text import is_one_of
 from rangebook.model import TABLES
 from rangebook.operators.deletes import TARGET, existing_targets, trace_deletes
 from rangebook.operators.relational import lookup, same_rows, union_all, with_match
@@ -32,16 +33,27 @@ ALWAYS, NEVER = -(2**63) + 1, 2**63 - 1
 
 # The tables whose inserts can decide the fate of other tables' statements.
 _DECISIVE = ("students", "exercises", "reports", "grades")
+_BOOKINGS = "lab_reservations"
 _ROW = ["table_name", "row_id"]
 
 
+class _Pointer(NamedTuple):
+    """A column in which requests of one kind name a row of the table ``into``."""
+
+    verb: str
+    target: str
+    column: str
+    log_column: str
+    into: str
+
+
 @dataclass(frozen=True)
 class Lifetimes:
     """What the inserts and deletes of a stretch of the log come to.
 
     ``log`` has two more columns: ``absent`` lists the columns in which a request names a row that
     does not exist at its turn, and ``blocked`` flags the deletes that a grade holds back.
-    ``deaths`` has the turn at which each deleted target ``died``, and ``effects`` what went with it.
+    ``deaths`` has the turn at which each deleted target ``died``, and ``effects`` its casualties.
     """
 
     log: DataFrame
@@ -51,30 +63,18 @@ class Lifetimes:
 
 def settle_lifetimes(db: Database, log: DataFrame) -> Lifetimes:
     """Judge the inserts and deletes of ``log``, whose requests have ``turn`` and ``new_id``."""
-    inserts = {
-        name: requests.typed_inserts(of_kind(log, "insert", name), name, "turn", "new_id AS id")
-        for name in (*_DECISIVE, "bonus_grades")
-    }
-    # Bookings can move between labs and instructors, so their lifetimes are settled elsewhere.
-    possible = db.with_tables(
-        lab_reservations=db["lab_reservations"].limit(0),
-        **{name: union_all([db[name], rows]) for name, rows in inserts.items()},
-    )
+    possible = _with_all_inserts(db, log)
     deletes = requests.named_targets(log.where("verb = 'delete'"))
-    invalid = union_all(
-        check_values(inserts[name], TABLES[name]).where(REJECTED).select("turn") for name in _DECISIVE
-    )
+    targets = existing_targets(possible, deletes, requests.DELETABLE)
     mentions, effects, invalid = in_parallel(
         db.spark,
         [
-            lambda: materialize(_mentions(possible, log)),
-            lambda: trace_deletes(possible, existing_targets(possible, deletes, requests.DELETABLE)),
-            lambda: materialize(invalid.distinct()),
+            partial(_mentions, possible, log),
+            partial(trace_deletes, possible, targets),
+            partial(_with_bad_values, log),
         ],
     )
-    new_grades = of_kind(log, "insert", "grades").selectExpr("new_id AS row_id", "turn AS born")
-    threats = effects.where("effect = 'blocking'").join(new_grades, "row_id", "left")
-    threats = threats.withColumn("born", F.expr(f"coalesce(born, {ALWAYS})"))
+    threats = _threats(effects, log)
 
     failed = invalid
     while True:
@@ -83,45 +83,67 @@ def settle_lifetimes(db: Database, log: DataFrame) -> Lifetimes:
         absent, blocked = in_parallel(
             db.spark,
             [
-                partial(materialize, _absent(mentions, failed, row_deaths)),
+                partial(_absent, mentions, failed, row_deaths),
                 partial(_blocked, mentions, threats, failed, row_deaths),
             ],
         )
-        orphaned = absent.where(f"verb = 'insert' AND {is_one_of('target_table', _DECISIVE)}")
+        orphaned = of_kind(absent, "insert", *_DECISIVE)
         guessed = failed
         failed = materialize(union_all([invalid, orphaned, blocked]).select("turn").distinct())
         if same_rows(failed, guessed):
             break
 
-    per_request = absent.groupBy("request_id").agg(F.expr("collect_set(column_name) AS absent"))
-    annotated = log.join(per_request, "request_id", "left").withColumn(
-        "absent", F.expr("coalesce(absent, array())")
-    )
-    annotated = with_match(annotated, blocked.select("request_id"), "blocked")
-    annotated, deaths = materialize_all(annotated, deaths)
+    annotated, deaths = materialize_all(_annotate(log, absent, blocked), deaths)
     return Lifetimes(annotated, deaths, lookup(effects, deaths, TARGET, "left_semi"))
 
 
-def _mentions(possible: Database, log: DataFrame) -> DataFrame:
-    """Each row that a request names, with the turn at which it would be ``born``, if ever."""
-    named = [("delete", t, "id", t, requests.ROW_COLUMNS[t]) for t in requests.DELETABLE]
+def candidate_rows(log: DataFrame, name: str, *extra: str) -> DataFrame:
+    """The rows that the inserts into a table would add, each with its ``turn``."""
+    inserts = of_kind(log, "insert", name)
+    return requests.typed_inserts(inserts, name, "turn", "new_id AS id", *extra)
+
+
+def _with_all_inserts(db: Database, log: DataFrame) -> Database:
+    """Every row that can exist at some turn, except bookings, which move between their parents."""
+    grown = (name for name in requests.INSERTABLE if name != _BOOKINGS)
+    tables = {name: union_all([db[name], candidate_rows(log, name)]) for name in grown}
+    return db.with_tables(**tables, **{_BOOKINGS: db[_BOOKINGS].limit(0)})
+
+
+def _with_bad_values(log: DataFrame) -> DataFrame:
+    """The turns of the decisive inserts that fail whatever the tables hold."""
+    judged = (check_values(candidate_rows(log, name), TABLES[name]) for name in _DECISIVE)
+    return materialize(union_all(rows.where(REJECTED).select("turn") for rows in judged).distinct())
+
+
+def _pointers() -> Iterator[_Pointer]:
+    for name in requests.DELETABLE:
+        yield _Pointer("delete", name, "id", requests.ROW_COLUMNS[name], name)
+    for name in requests.UPDATABLE:
+        if name != _BOOKINGS:
+            yield _Pointer("update", name, "id", requests.ROW_COLUMNS[name], name)
     for name in requests.INSERTABLE:
         for field in TABLES[name].foreign_keys:
-            verbs = ["insert", "update"] if field.name in requests.UPDATABLE.get(name, ()) else ["insert"]
-            source = requests.LOG_COLUMNS.get(field.name, field.name)
-            named += [(verb, name, field.name, field.parent, source) for verb in verbs]
-        if name in requests.UPDATABLE and name != "lab_reservations":
-            named.append(("update", name, "id", name, requests.ROW_COLUMNS[name]))
+            in_log = requests.LOG_COLUMNS.get(field.name, field.name)
+            yield _Pointer("insert", name, field.name, in_log, field.parent)
+            if field.name in requests.UPDATABLE.get(name, ()):
+                yield _Pointer("update", name, field.name, in_log, field.parent)
+
+
+def _mentions(possible: Database, log: DataFrame) -> DataFrame:
+    """Each row that a request names, with the turn at which it would be ``born``, if ever."""
+    pointers = list(_pointers())
     cases = ", ".join(
-        f"'{column}', '{parent}', if(verb = '{verb}' AND target_table = '{table}', {source}, NULL)"
-        for verb, table, column, parent, source in named
+        f"'{p.column}', '{p.into}', "
+        f"if(verb = '{p.verb}' AND target_table = '{p.target}', {p.log_column}, NULL)"
+        for p in pointers
     )
     mentions = log.selectExpr(
         "request_id",
         "turn",
         "verb",
         "target_table",
-        f"stack({len(named)}, {cases}) AS (column_name, table_name, row_id)",
+        f"stack({len(pointers)}, {cases}) AS (column_name, table_name, row_id)",
     )
     births = union_all(
         possible[name].selectExpr(
@@ -129,9 +151,16 @@ def _mentions(possible: Database, log: DataFrame) -> DataFrame:
             "id AS row_id",
             f"coalesce({'turn' if 'turn' in possible[name].columns else 'NULL'}, {ALWAYS}) AS born",
         )
-        for name in sorted({parent for _, _, _, parent, _ in named})
+        for name in sorted({pointer.into for pointer in pointers})
     )
-    return lookup(mentions.where("row_id IS NOT NULL"), births, _ROW, "left")
+    return materialize(lookup(mentions.where("row_id IS NOT NULL"), births, _ROW, "left"))
+
+
+def _threats(effects: DataFrame, log: DataFrame) -> DataFrame:
+    """The grades that block a target while they live, with the turn at which they are ``born``."""
+    new_grades = of_kind(log, "insert", "grades").selectExpr("new_id AS row_id", "turn AS born")
+    blocking = effects.where("effect = 'blocking'").join(new_grades, "row_id", "left")
+    return blocking.withColumn("born", F.expr(f"coalesce(born, {ALWAYS})"))
 
 
 def _deaths(mentions: DataFrame, failed: DataFrame) -> DataFrame:
@@ -143,13 +172,15 @@ def _deaths(mentions: DataFrame, failed: DataFrame) -> DataFrame:
 
 
 def _row_deaths(effects: DataFrame, deaths: DataFrame) -> DataFrame:
+    """The turn at which each row goes, with the first of the targets that take it along."""
     doomed = lookup(effects.where("effect = 'deleted' AND asset_id IS NULL"), deaths, TARGET)
     return doomed.groupBy(_ROW).agg(F.expr("min(died) AS died"))
 
 
 def _absent(mentions: DataFrame, failed: DataFrame, row_deaths: DataFrame) -> DataFrame:
+    """The mentions of rows that do not exist at the turn of their request."""
     dated = lookup(with_match(mentions, failed.toDF("born"), "stillborn"), row_deaths, _ROW, "left")
-    return dated.where("born IS NULL OR born >= turn OR stillborn OR died < turn")
+    return materialize(dated.where("born IS NULL OR born >= turn OR stillborn OR died < turn"))
 
 
 def _blocked(
@@ -157,7 +188,8 @@ def _blocked(
 ) -> DataFrame:
     """The deletes at whose turn a grade that would block their target is alive."""
     deletes = mentions.where("verb = 'delete'").withColumnRenamed("row_id", "target_id")
-    grades = lookup(lookup(threats, failed.toDF("born"), "born", "left_anti"), row_deaths, _ROW, "left")
+    stored = lookup(threats, failed.toDF("born"), "born", "left_anti")
+    grades = lookup(stored, row_deaths, _ROW, "left")
     lives = grades.selectExpr(*TARGET, "born AS turn", f"coalesce(died, {NEVER}) AS died")
     moments = union_all([lives, deletes.select(*TARGET, "turn")]).groupBy(*TARGET, "turn")
     moments = materialize(moments.agg(F.expr("max(died) AS died")))
@@ -165,3 +197,11 @@ def _blocked(
     held = with_preceding(moments, TARGET, order, maxima={"held_until": "died"})
     held = held.where("held_until >= turn").select(*TARGET, "turn")
     return materialize(lookup(deletes, held, held.columns).select("request_id", "turn"))
+
+
+def _annotate(log: DataFrame, absent: DataFrame, blocked: DataFrame) -> DataFrame:
+    per_request = absent.groupBy("request_id").agg(F.expr("collect_set(column_name) AS absent"))
+    annotated = log.join(per_request, "request_id", "left").withColumn(
+        "absent", F.expr("coalesce(absent, array())")
+    )
+    return with_match(annotated, blocked.select("request_id"), "blocked")

@@ -10,7 +10,8 @@ from rangebook.operators.grading import add_early_point, early_exercises, with_f
 from rangebook.operators.relational import lookup, same_rows, union_all, with_match
 from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import ACCEPTED, refuse
-from rangebook.sources.requests import UPDATABLE, of_kind, typed_inserts, typed_updates
+from rangebook.replay.lifetimes import candidate_rows
+from rangebook.sources.requests import UPDATABLE, of_kind, typed_updates
 from rangebook.sources.scratch import materialize
 
 # As in SQL, an update or a delete that finds no row does nothing, and that is no error.
@@ -26,21 +27,18 @@ def settle_statements(judged: DataFrame) -> DataFrame:
 
 def judge_inserts(db: Database, log: DataFrame, name: str) -> DataFrame:
     """A table's insert requests as rows with a ``reason``; overlaps are not looked at yet."""
-    rows = _candidates(log, name)
+    rows = candidate_rows(log, name, "absent")
     if name == "grades":
         rows = with_final_grade(rows)
     elif name == "bonus_grades":
-        possible = db.with_tables(exercises=union_all([db["exercises"], _candidates(log, "exercises")]))
-        rows = with_match(rows, early_exercises(possible).select("exercise_id"), "is_early")
+        exercises = union_all([db["exercises"], candidate_rows(log, "exercises")])
+        early = early_exercises(db.with_tables(exercises=exercises))
+        rows = with_match(rows, early.select("exercise_id"), "is_early")
         rows = add_early_point(rows, "is_early AND NOT array_contains(absent, 'exercise_id')")
     judged = refuse(check_values(rows, TABLES[name]), [("unknown_parent", "size(absent) > 0")])
     return settle_statements(materialize(judged))
 
 
-def _candidates(log: DataFrame, name: str) -> DataFrame:
-    return typed_inserts(of_kind(log, "insert", name), name, "turn", "absent", "new_id AS id")
-
-
 def replay_table(db: Database, log: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """A table after its inserts and updates, deletes aside, and the verdicts on those requests."""
     inserts = judge_inserts(db, log, name)

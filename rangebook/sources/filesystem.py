@@ -19,9 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._fs.globStatus(self._locate(pattern)) or ())
+    def last(self, pattern: str) -> str | None:
+        """The alphabetically last name that matches a glob pattern, if any does."""
+        in_order = self._fs.globStatus(self._locate(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
 
     def describe(self, name: str) -> str:
         """The address, size and age of a file or folder; the text changes when its files do."""

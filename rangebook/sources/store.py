@@ -52,7 +52,7 @@ class Store:
         self._folder = Folder(spark, root)
         self._lock = Lock()
         self.root = self._folder.path
-        self.version = self._folder.count("commits/*.json") if version is None else version
+        self.version = self._latest_version() if version is None else version
         self.tables: dict[str, Written] = {}
         self.marks: dict = {}
         if self.version:
@@ -115,6 +115,10 @@ class Store:
         with self._lock:
             self._publish({name: self.tables[name] for name in keep if name in self}, {})
 
+    def _latest_version(self) -> int:
+        latest = self._folder.last("commits/*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
+
     def _publish(self, tables: dict[str, Written], marks: dict) -> None:
         listing = {
             name: {"folders": table.folders, "schema": table.schema.jsonValue()}
@@ -130,6 +134,14 @@ def open_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or scratch_path(spark))
 
 
+def existing_store(spark: SparkSession, folder: str, version: int | None = None) -> Store:
+    """The store in a folder that an earlier job must have written to."""
+    store = Store(spark, folder, version)
+    if not store.version:
+        raise FileNotFoundError(f"{folder} is not a store")
+    return store
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

@@ -64,7 +64,8 @@ def stream_lab_activity(
         # One shuffle by visitor, of at most a row per day each, also serves the grouping below.
         spread = visits.repartition(*visitor).selectExpr(*visitor, window, "exercises", "is_new")
         return spread.groupBy(*visitor, "window_start").agg(
-            F.expr("sum(if(is_new, exercises, 0)) AS exercises"), F.expr("every(is_new) AS is_first")
+            F.expr("sum(if(is_new, exercises, 0)) AS exercises"),
+            F.expr("every(is_new) AS is_first"),
         )
 
     def process(exercises: DataFrame, batch: Batch) -> None:

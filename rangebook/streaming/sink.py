@@ -19,6 +19,7 @@ from rangebook.sources.store import Store, Written
 MAX_FOLDERS = 32
 
 _BATCH_MARK = "last batch"
+_KEY_MARK = "key of {}"
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,12 @@ class KeyedTable:
         return changes.groupBy(*self.key).agg(*latest).select(changes.columns)
 
 
+def current_rows(store: Store, name: str) -> DataFrame:
+    """Any stored table as it stands, whether or not it is a ``KeyedTable``."""
+    key = store.marks.get(_KEY_MARK.format(name))
+    return KeyedTable(name, tuple(key)).read(store) if key else store[name]
+
+
 class Batch:
     """The changes of one micro-batch, gathered until they are committed."""
 
@@ -76,6 +83,7 @@ class Batch:
         self.store = store
         self._replace: dict[str, DataFrame] = {}
         self._append: dict[str, DataFrame | Written] = {}
+        self._marks = {}
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self._replace[name] = rows
@@ -93,6 +101,7 @@ class Batch:
         if self._is_fragmented(table.name):
             self._replace[table.name] = table.newest(self.store[table.name]).where("NOT _removed")
         self._append[table.name] = changes.withColumn("_version", F.lit(self.store.version))
+        self._marks[_KEY_MARK.format(table.name)] = table.key
 
     def accumulate(self, table: KeyedTable, partial: DataFrame) -> None:
         """Add one row of partial sums per key to the stored sums."""
@@ -105,7 +114,7 @@ class Batch:
         self.upsert(table, partial)
 
     def commit(self, marks: dict | None = None) -> None:
-        self.store.commit(self._replace, self._append, marks)
+        self.store.commit(self._replace, self._append, self._marks | (marks or {}))
 
     def _is_fragmented(self, name: str) -> bool:
         return name in self.store and len(self.store.tables[name].folders) >= MAX_FOLDERS

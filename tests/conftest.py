@@ -25,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -45,7 +45,8 @@ class _Generator:
         day = pick([datetime(2026, 3, 8), datetime(2026, 3, 8), datetime(2026, 4, 30)])
         start = day + timedelta(minutes=30 * self.random.randrange(pick([12, 100, 3000])))
         start += timedelta(microseconds=pick([0, 0, 0, 0, 1, 500_000]))
-        lengths = [timedelta(minutes=30 * n, microseconds=pick([0, 0, 0, -1, 1])) for n in range(1, 6)]
+        offsets = [0, 0, 0, -1, 1]
+        lengths = [timedelta(minutes=30 * n, microseconds=pick(offsets)) for n in range(1, 6)]
         end = start + self.mostly(lengths, [timedelta(hours=h) for h in (0, -1, 30, 30, 24 * 40)])
         return self.mostly([(start, end)], [(None, end), (start, None), (start, end)])
 
@@ -69,7 +70,9 @@ class _Generator:
     def tables(self) -> dict[str, list]:
         mostly, pointer, new_ids = self.mostly, self.pointer, self.new_ids
         rows = {"instructors": [(i, *self.person()) for i in new_ids("instructors", 12)]}
-        rows["student_groups"] = [(i, pointer("instructors")) for i in new_ids("student_groups", 14)]
+        rows["student_groups"] = [
+            (i, pointer("instructors")) for i in new_ids("student_groups", 14)
+        ]
         rows["students"] = [
             (i, *self.person(), pointer("student_groups")) for i in new_ids("students", 50)
         ]
@@ -95,8 +98,8 @@ class _Generator:
             for kind, ids in kinds.items()
             for i in ids
         ]
-        link_kinds = [mostly([("vm", "vms"), ("cve", "cves")], [("vm", "cves"), ("x", "vms")])
-                      for _ in range(45)]
+        right, wrong = [("vm", "vms"), ("cve", "cves")], [("vm", "cves"), ("x", "vms")]
+        link_kinds = [mostly(right, wrong) for _ in range(45)]
         resent = {
             "scenario_links": [(pointer("attack_scenarios"), k, pointer(t)) for k, t in link_kinds],
             "exercises": [

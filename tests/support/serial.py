@@ -87,7 +87,8 @@ def put(tables: Tables, name: str, row: dict) -> None:
             require(not field.parent or (value,) in tables[field.parent])
     if name == "grades":
         exercise, report = row["exercise_grade"], row["report_grade"]
-        row["final_grade"] = None if report is None else _two_places((3 * exercise + 2 * report) / 5)
+        final = None if report is None else _two_places((3 * exercise + 2 * report) / 5)
+        row["final_grade"] = final
     if name == "lab_reservations" and row["lab_id"] is not None:
         for other in tables[name].values():
             apart = other["end_time"] <= row["start_time"] or row["end_time"] <= other["start_time"]

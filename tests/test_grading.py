@@ -118,9 +118,10 @@ def test_hard_scenarios_weigh_students_but_top_groups_weigh_grades(spark, course
 
 def test_ties_for_the_top_go_to_lower_scenarios_then_lower_students(spark, course):
     for group, members in {1: (9, 2), 2: (8, 1)}.items():
-        course.group(group, *members).exercise(20, group=group).exercise(20, group=group, scenario=2)
-    best = students.top_students(spark, course.export())
-    assert plain(best, "attack_scenario_id", "student_id") == [(1, 1), (1, 2), (1, 8), (1, 9), (2, 1)]
+        course.group(group, *members)
+        course.exercise(20, group=group, scenario=1).exercise(20, group=group, scenario=2)
+    best = plain(students.top_students(spark, course.export()), "attack_scenario_id", "student_id")
+    assert best == [(1, 1), (1, 2), (1, 8), (1, 9), (2, 1)]
 
 
 def test_namesakes_who_attempted_everything_all_stay_even_ungraded(spark, course):

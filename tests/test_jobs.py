@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from rangebook import Store, WriteRejected, open_database
-from rangebook.jobs import deletes, inserts, intake, rules, updates
+from rangebook.jobs import browse, deletes, inserts, intake, rules, updates
 from rangebook.jobs.load import load_dataset
 from rangebook.plans.quality.checks import check_foreign_key
 from rangebook.plans.results.gradebook import student_scenario_final_grades
@@ -124,6 +124,16 @@ def test_a_moderation_can_be_all_or_nothing_and_applies_once(spark, classroom_di
         ]
     quarantine = Store(spark, store_dir)["moderation_quarantine"]
     assert plain(quarantine, "id", "reason") == [(1, "out_of_range")]
+    with pytest.raises(ValueError, match="already used"):
+        updates.update_rows(spark, classroom_dir, store_dir)
+
+
+def test_each_refused_delete_lists_its_blocking_grades(spark, tmp_path, store_dir):
+    log = [request(n, "delete", "students", student_id=s) for n, s in enumerate([1, 12, 1], 1)]
+    folder = write_export(tmp_path / "export", **classroom_inputs(), write_requests=log)
+    deletes.delete_set_default(spark, folder, store_dir)
+    blockers = plain(browse.blocking_grades(spark, store_dir), "request_id", "grade_id")
+    assert sorted(blockers) == [(1, 1), (1, 11), (3, 1), (3, 11)]
 
 
 def test_deletes_remove_what_they_list_and_leave_no_new_orphan(spark, messy_dir, store_dir):
@@ -159,7 +169,9 @@ def test_a_rule_stores_accepted_and_rejected_rows_apart(spark, messy_dir, store_
 
 
 def test_unreadable_requests_keep_their_text(spark, tmp_path, store_dir):
-    log = [request(n, "insert", "grades", exercise_grade=t) for n, t in enumerate(["12", " 12,5"], 1)]
+    # The decimal comma is a made-up typing error.
+    marks = {1: "12", 2: " 12,5"}
+    log = [request(n, "insert", "grades", exercise_grade=mark) for n, mark in marks.items()]
     intake.ingest_typed(spark, write_export(tmp_path / "export", write_requests=log), store_dir)
     quarantine = Store(spark, store_dir)["unreadable_requests"]
     assert plain(quarantine, "exercise_grade", "unreadable") == [(" 12,5", "exercise_grade")]

@@ -13,7 +13,9 @@ from tests.support.tables import frame, tuples
 # Made-up text that fits a format, or nearly does.
 NEAR_MISSES = st.one_of(
     st.from_regex(r" ?[+-]?[0-9]{0,3}([.,][0459]{0,5})?\s?", fullmatch=True),
-    st.from_regex(r" ?[02]0[02][04]-[01][02]-[0-3][019]( [0-2][034](:[056]9){0,2})?", fullmatch=True),
+    st.from_regex(
+        r" ?[02]0[02][04]-[01][02]-[0-3][019]( [0-2][034](:[056]9){0,2})?", fullmatch=True
+    ),
 )
 
 

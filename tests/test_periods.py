@@ -73,7 +73,8 @@ def test_overlaps_with_other_parties(spark):
     bookings = [b._replace(party=b.party % 3) for b in crowded_calendar(4) if b.is_valid]
     rivals = {b: [o.id for o in bookings if o.meets(b) and o.party != b.party] for b in bookings}
     found = overlaps.overlaps_elsewhere(frame(spark, SCHEMA, bookings), LAB, "party")
-    assert bag(found) == bag([(b.id, b.lab, len(ids), min(ids)) for b, ids in rivals.items() if ids])
+    expected = [(b.id, b.lab, len(ids), min(ids)) for b, ids in rivals.items() if ids]
+    assert bag(found) == bag(expected)
 
 
 def admitted_one_by_one(bookings: list[Booking]) -> list[tuple[int, int]]:

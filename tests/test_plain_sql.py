@@ -1,7 +1,9 @@
 """Every query that has plain SQL returns exactly what DuckDB makes of that SQL."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
+from functools import cache
+from typing import NamedTuple
 
 import pytest
 
@@ -32,36 +34,41 @@ SPLITTING = [
     "vm_sharing_clusters",
 ]
 
-# The data folder, the settings and the queries of each set of comparisons.
+
+class Case(NamedTuple):
+    folder_fixture: str
+    settings: dict[str, str]
+    queries: list[str]
+
+
 CASES = {
-    "sample": ("sample_dir", {}, WITH_SQL),
-    "messy": ("messy_dir", {}, WITH_SQL),
-    "empty": ("empty_dir", {}, WITH_SQL),
-    "hot_keys": ("messy_dir", TIGHT_LIMITS, SPLITTING),
+    "sample": Case("sample_dir", {}, WITH_SQL),
+    "messy": Case("messy_dir", {}, WITH_SQL),
+    "empty": Case("empty_dir", {}, WITH_SQL),
+    "hot_keys": Case("messy_dir", TIGHT_LIMITS, SPLITTING),
 }
 
 
 @pytest.fixture(scope="module")
-def case(request, spark) -> Iterator[tuple[str, dict[str, Future]]]:
-    """A case's folder and the results of its selected queries, which run side by side."""
-    folder_fixture, settings, _ = CASES[request.param]
-    folder = request.getfixturevalue(folder_fixture)
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
-    names = [params["name"] for params in selected if params["case"] == request.param]
-
-    def run(name: str):
+def results_of(request, spark) -> Callable[[str, str], dict[str, Future]]:
+    """Runs the selected queries of a case side by side, when the first of them is asked for."""
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+
+    def run(name: str, folder: str):
         return COMMANDS[name](spark, folder).toArrow()
 
-    with overridden(spark, settings), concurrently(spark) as submit:
-        results = {name: submit(run, name) for name in names}
-    yield folder, results
+    @cache
+    def results(case: str, folder: str) -> dict[str, Future]:
+        names = (params["name"] for params in selected if params["case"] == case)
+        with overridden(spark, CASES[case].settings), concurrently(spark) as submit:
+            return {name: submit(run, name, folder) for name in names}
+
+    return results
 
 
 @pytest.mark.parametrize(
-    ("case", "name"),
-    [(label, name) for label, (_, _, names) in CASES.items() for name in names],
-    indirect=["case"],
+    ("case", "name"), [(case, name) for case in CASES for name in CASES[case].queries]
 )
-def test_query_matches_its_plain_sql(case, name):
-    folder, results = case
-    assert_matches_plain_sql(results[name].result(), COMMANDS[name], folder)
+def test_query_matches_its_plain_sql(request, results_of, case, name):
+    folder = request.getfixturevalue(CASES[case].folder_fixture)
+    assert_matches_plain_sql(results_of(case, folder)[name].result(), COMMANDS[name], folder)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rangebook.commands import COMMANDS
-from rangebook.operators.relational import lookup
+from rangebook.operators.relational import FAN_OUT_LIMIT, fan_out, lookup
 from tests.support.settings import overridden
+from tests.support.tables import bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_TEXT = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -62,9 +63,24 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    numbers = spark.range(60_000, numPartitions=6)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     with overridden(spark, settings):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         total = joined.agg(F.max(F.xxhash64("*")))
         total.collect()
     assert "skew=true" in plan_of(total)
+
+
+def test_the_output_of_a_huge_group_is_spread_over_tasks(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    members = spark.range(4 * FAN_OUT_LIMIT).selectExpr("id", "if(id < 50, id div 5, 0) AS key")
+    rows = spark.sql("VALUES (0L), (3L), (99L), (NULL) AS rows(key)")
+    with overridden(spark, settings):
+        joined = fan_out(rows, members, ["key"])
+        per_task = bag(joined.select(F.spark_partition_id()))
+    assert bag(joined) == bag(rows.join(members, "key"))
+    assert max(per_task.values()) < per_task.total() / 4

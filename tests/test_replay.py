@@ -54,7 +54,8 @@ def test_statements_that_decide_one_another(spark, check):
         (True, [("delete", "students", {"student_id": 6})]),
         (False, [("insert", "reports", {"student_id": 6, **report})]),
         # A failed statement takes back the point of its good row, which leaves room for another.
-        (True, [("update", "bonus_grades", {"bonus_id": n, "bonus_grade": f"{2 + n}"}) for n in (1, 2)]),
+        (True, [("update", "bonus_grades", {"bonus_id": 1, "bonus_grade": "3"})]),
+        (True, [("update", "bonus_grades", {"bonus_id": 2, "bonus_grade": "4"})]),
         (False, [("update", "bonus_grades", {"bonus_id": n}) for n in (1, 2)]),
         (True, [("update", "bonus_grades", {"bonus_id": 1})]),
         # A slot becomes free when its booking moves, or when its instructor leaves.

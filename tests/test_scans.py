@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rangebook.operators import scans
+from rangebook.operators import skew
 from rangebook.operators.components import connected_components
 from rangebook.operators.scans import by_number, with_new_ids, with_preceding
 from tests.support.settings import TIGHT_LIMITS, overridden
@@ -45,11 +45,13 @@ def test_only_hot_keys_are_cut_into_blocks(spark, entries, monkeypatch):
     assert not by_number("number").cut_for_hot_keys(rows, ["key"]).blocks
     with overridden(spark, TIGHT_LIMITS):
         assert keys_with_blocks() == {0}
-        monkeypatch.setattr(scans, "MAX_LISTED_KEYS", 0)
+        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
         assert keys_with_blocks() == {0, 1, 2, 3, 4}
 
 
-@pytest.mark.parametrize(("stored", "first"), [([], 1), ([(-9,)], -8), ([(2**40,), (3,)], 2**40 + 1)])
+@pytest.mark.parametrize(
+    ("stored", "first"), [([], 1), ([(-9,)], -8), ([(2**40,), (3,)], 2**40 + 1)]
+)
 def test_new_ids_continue_the_stored_ones_without_gaps(spark, stored, first):
     rows = frame(spark, "number bigint", [(n,) for n in NUMBERS]).repartition(5)
     numbered = with_new_ids(rows, frame(spark, "id bigint", stored), by_number("number"))

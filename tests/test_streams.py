@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from rangebook import Store
+from rangebook.jobs.browse import stored_table
 from rangebook.streaming import grading, labs, reports, sink
 from rangebook.streaming.sink import Pace
 from tests.support.messy import messy_inputs
@@ -27,7 +28,7 @@ GRADE_INSERTS = "SELECT request_id FROM grade_inserts"
         (labs.stream_group_sessions, ["exercises"]),
     ],
 )
-def test_shuffled_files_with_a_stop_in_between(spark, tmp_path, store_dir, monkeypatch, job, streamed):
+def test_shuffled_files_and_a_stop(spark, tmp_path, store_dir, monkeypatch, job, streamed):
     monkeypatch.setattr(sink, "MAX_FOLDERS", 2)
     inputs, export = messy_inputs(seed=2), tmp_path / "export"
     parts = [{name: inputs[name][part::3] for name in streamed} for part in range(3)]
@@ -65,6 +66,7 @@ def test_a_late_exercise_bridges_two_sessions(spark, tmp_path, store_dir):
 
     assert sessions_after((1, 0, 1), (2, 4, 5)) == [(1, at(0), at(1), 1), (1, at(4), at(5), 1)]
     assert sessions_after((3, 2, 3), (1, 0, 1)) == [(1, at(0), at(5), 3)]
+    assert [stored_table(spark, store_dir, "group_sessions", v).count() for v in (1, 2)] == [2, 1]
 
 
 def test_a_timely_report_that_arrives_late_withdraws_the_entry(spark, tmp_path, store_dir):
@@ -92,7 +94,8 @@ def test_bookings_are_decided_batch_by_batch_and_for_good(spark, tmp_path, store
                 decisions[booking_id] = (booking_id, lab, is_valid, is_free)
                 calendar += [booking] * is_free
         folder = deliver(tmp_path / "export", lab_reservations=bookings[part::3])
-        assert bag(labs.stream_reservation_admit(spark, folder, store_dir)) == bag([*decisions.values()])
+        stored = labs.stream_reservation_admit(spark, folder, store_dir)
+        assert bag(stored) == bag(list(decisions.values()))
     assert not any(clash(a, b) for a, b in combinations(calendar, 2))
 
 

@@ -15,11 +15,11 @@ from rangebook import (
 )
 from rangebook.jobs.load import load_dataset
 from rangebook.model import TABLES
-from rangebook.operators.constraints import key_violations, unique_violations
 from rangebook.operators.deletes import reachable_tables
+from rangebook.plans.quality.checks import check_primary_key, check_unique
 from tests.support import serial
 from tests.support.classroom import CVE, VM
-from tests.support.tables import at, frame, plain
+from tests.support.tables import at, frame, plain, write_export
 
 BOOKING = "lab_id bigint, start_time timestamp_ntz, end_time timestamp_ntz"
 
@@ -111,7 +111,8 @@ def test_an_update_recomputes_final_grades_and_leaves_refused_rows_alone(db):
 
 def test_every_update_of_a_bonus_adds_the_point_again(db):
     changed = update(db, "bonus_grades", "id = 1", {"student_id": "student_id"}).db
-    assert dict(plain(changed.table("bonus_grades", "id <= 2"), "id", "bonus_grade")) == {1: 2, 2: 1}
+    bonuses = plain(changed.table("bonus_grades", "id <= 2"), "id", "bonus_grade")
+    assert dict(bonuses) == {1: 2, 2: 1}
 
 
 def test_an_update_keeps_unique_values_unique(db):
@@ -147,10 +148,10 @@ def test_a_graded_report_and_its_author_cannot_be_deleted(db, name, grades):
         delete(db, name, "id = 1")
 
 
-def test_a_batch_is_checked_against_stored_keys_and_unique_values(spark, db):
+def test_a_batch_is_checked_against_stored_keys_and_unique_values(spark, db, tmp_path):
     rooms = [(5, "new"), (-1, "room 3"), (7, "twin"), (8, "twin"), (None, "other")]
-    batch, stored = frame(spark, "id bigint, reference string", rooms), db["laboratories"]
-    keys = key_violations(batch, ["id"], stored)
-    assert set(plain(keys)) == {(5, "repeated_key", 2), (None, "null_key", 1)}
-    values = unique_violations(batch, TABLES["laboratories"]["reference"], stored)
-    assert dict(plain(values, "id", "first_id")) == {-1: 3, 8: 7}
+    batch = write_export(tmp_path, lab_assets=[(n, "laboratory", room) for n, room in rooms])
+    keys = plain(check_primary_key(spark, batch, against=db), "row_id", "problem", "occurrences")
+    assert set(keys) == {(5, "repeated_key", 2), (None, "null_key", 1)}
+    values = plain(check_unique(spark, batch, against=db), "row_id", "first_id")
+    assert dict(values) == {-1: 3, 8: 7}
