@@ -1,7 +1,7 @@
 """Feeds of single-row updates, folded into their tables as if applied one by one.
 
 The feeds come from ``typed_updates``. One row may draw any share of them, so nothing here
-gathers a row's updates in one place.
+gathers a row's updates in one place. ``order_by`` is the integer column that sorts them.
 """
 
 from collections.abc import Sequence
@@ -29,10 +29,12 @@ def check_given_values(updates: DataFrame, table: Table) -> DataFrame:
     return refuse(updates, ((c.reason, f"sets_{c.column} AND {c.broken}") for c in given))
 
 
-def merge_latest(rows: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+def merge_latest(
+    rows: DataFrame, updates: DataFrame, columns: Sequence[str], order_by: str = "request_id"
+) -> DataFrame:
     """Give each column of a row the value from the last of its ``updates`` that sets it."""
     latest = updates.groupBy("id").agg(
-        *(F.expr(f"max_by({c}, if(sets_{c}, request_id, NULL)) AS new_{c}") for c in columns),
+        *(F.expr(f"max_by({c}, if(sets_{c}, {order_by}, NULL)) AS new_{c}") for c in columns),
         *(F.expr(f"any(sets_{c}) AS sets_{c}") for c in columns),
     )
     return rows.join(latest, "id", "left").selectExpr(
@@ -40,7 +42,9 @@ def merge_latest(rows: DataFrame, updates: DataFrame, columns: Sequence[str]) ->
     )
 
 
-def judge_bonus_updates(updates: DataFrame, takes_effect: str = "true") -> DataFrame:
+def judge_bonus_updates(
+    updates: DataFrame, order_by: str = "request_id", takes_effect: str = "true"
+) -> DataFrame:
     """Run the early-finish rule over each bonus's updates, in order, from its ``initial`` value.
 
     An accepted update that gives a value resets the bonus, and each later one that gives none
@@ -50,13 +54,13 @@ def judge_bonus_updates(updates: DataFrame, takes_effect: str = "true") -> DataF
     already have a ``reason`` are passed through.
     """
     readable = updates.where(ACCEPTED)
-    order = by_number("request_id").cut_for_hot_keys(readable, ["id"])
+    order = by_number(order_by).cut_for_hot_keys(readable, ["id"])
     blank = f"if({takes_effect} AND NOT sets_bonus_grade, 1, 0)"
     counted = with_preceding(readable, ["id"], order, {"_blanks": blank})
     if order.blocks:
         counted = materialize(counted)
     reset = f"""if({takes_effect} AND {can_gain_point("bonus_grade")},
-                   struct(request_id, bonus_grade + {EARLY_POINT} AS value, _blanks), NULL)"""
+                   struct({order_by}, bonus_grade + {EARLY_POINT} AS value, _blanks), NULL)"""
     base = "coalesce(_reset.value, initial)"
     room = f"floor(({BONUS_BOUNDS[1]} - {base}) / {EARLY_POINT})"
     current = f"{base} + {EARLY_POINT} * least(_blanks - coalesce(_reset._blanks, 0), {room})"
@@ -67,9 +71,10 @@ def judge_bonus_updates(updates: DataFrame, takes_effect: str = "true") -> DataF
     return union_all([judged.drop("_blanks", "_reset"), updates.where(REJECTED)]).drop("initial")
 
 
-def merge_bonuses(bonuses: DataFrame, applied: DataFrame) -> DataFrame:
+def merge_bonuses(
+    bonuses: DataFrame, applied: DataFrame, order_by: str = "request_id"
+) -> DataFrame:
     """Give each bonus the value left by the last of its applied ``judge_bonus_updates``."""
     columns = ["bonus_grade", "claimed_bonus"]
-    return merge_latest(
-        bonuses, applied.withColumns({f"sets_{c}": F.lit(True) for c in columns}), columns
-    )
+    setting_both = applied.withColumns({f"sets_{c}": F.lit(True) for c in columns})
+    return merge_latest(bonuses, setting_both, columns, order_by)

@@ -2,7 +2,8 @@
 
 As in ``operators.admission``, requests that cannot affect each other go to separate queues,
 along with the stored bookings that they might meet. A queue that is too long for a task is
-halved in time: its earlier half is settled first, and usually falls apart into short queues.
+halved in time: its earlier half is settled first, and usually falls apart into short queues. A
+long queue that is down to one statement needs no loop, and is judged by joins and sweeps.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ from rangebook.operators.components import with_component
 from rangebook.operators.intervals import only_periods, overlap_links
 from rangebook.operators.kernels import Booking, refuse_calendar_changes
 from rangebook.operators.merges import merge_latest
+from rangebook.operators.overlaps import lowest_overlapping
 from rangebook.operators.relational import lookup, union_all
-from rangebook.operators.validation import refuse_taken_slots
-from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
+from rangebook.operators.validation import check_values, refuse_taken_slots
+from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse, refuse_matching
 from rangebook.replay.lifetimes import ALWAYS, NEVER, Lifetimes
 from rangebook.replay.values import judge_inserts, settle_statements
 from rangebook.session import group_limit
@@ -27,6 +29,7 @@ _TABLE = TABLES["lab_reservations"]
 _SLOT = ["lab_id", "start_time", "end_time"]
 # A booking lasts until its lab or its instructor is deleted; these columns hold the two turns.
 _EXPIRY = {"lab_id": "lab_dies", "instructor_id": "instructor_dies"}
+_DIES = f"least({', '.join(_EXPIRY.values())})"
 _VALUES = [*_SLOT, "instructor_id", *_EXPIRY.values()]
 
 
@@ -48,7 +51,7 @@ def replay_bookings(db: Database, lifetimes: Lifetimes) -> tuple[DataFrame, Data
     requests = materialize(requests.drop("typed_in", "absent"))
     calendar = _with_expiry(db[_TABLE.name], lifetimes.deaths)
     judged = _settle(calendar, requests.where(ACCEPTED))
-    lasting = _apply(calendar, judged).where(f"least({', '.join(_EXPIRY.values())}) = {NEVER}")
+    lasting = _apply(calendar, judged).where(f"{_DIES} = {NEVER}")
     return lasting.select(_TABLE.columns), union_all([judged, requests.where(REJECTED)])
 
 
@@ -63,33 +66,31 @@ def _with_expiry(rows: DataFrame, deaths: DataFrame) -> DataFrame:
 def _apply(calendar: DataFrame, judged: DataFrame) -> DataFrame:
     accepted = judged.where(ACCEPTED)
     grown = calendar.unionByName(accepted.where("is_new").select(calendar.columns))
-    return merge_latest(grown, accepted.where("NOT is_new"), _VALUES)
+    return merge_latest(grown, accepted.where("NOT is_new"), _VALUES, "turn")
 
 
 def _settle(calendar: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests with their final ``reason``."""
     queued = _queue(calendar, requests)
-    midpoints = _midpoints_of_long_queues(queued)
-    if midpoints.isEmpty():
-        return _run_queues(queued, requests)
-
-    # Most requests for a crowded lab hit a booking that nothing will ever move or remove.
-    moving = requests.where("NOT is_new").select("id").distinct()
-    fixed = calendar.where(f"instructor_dies = {NEVER}").join(moving, "id", "left_anti")
-    placed = lookup(queued.where("request_id IS NOT NULL"), midpoints, "queue", "left")
-    inserts = _conclude(materialize(refuse_taken_slots(placed.where("is_new"), fixed)))
-    placed = materialize(union_all([inserts, placed.where("NOT is_new")]))
-    undecided = placed.where(ACCEPTED)
-    earlier = undecided.where("midpoint IS NULL OR turn <= midpoint").select(requests.columns)
-    later = undecided.where("turn > midpoint").select(requests.columns)
-    first_half = _settle(calendar, earlier)
-    second_half = _settle(materialize(_apply(calendar, first_half)), later)
-    hopeless = placed.where(REJECTED).select(requests.columns)
-    return materialize(union_all([hopeless, first_half, second_half]))
-
-
-def _midpoints_of_long_queues(queued: DataFrame) -> DataFrame:
-    """The turn halfway through each queue that is too long for a task and can still be halved."""
+    long_queues = materialize(_long_queues(queued))
+    if long_queues.isEmpty():
+        return _conclude(_with_refusals(requests, _run_queues(queued)))
+
+    placed = materialize(lookup(queued, long_queues, "queue", "left"))
+    refusals = _run_queues(placed.where("midpoint IS NULL"))
+    if not long_queues.where("NOT can_halve").isEmpty():
+        refusals = refusals.unionByName(_judge_lone_statements(placed.where("NOT can_halve")))
+    asked = placed.where("request_id IS NOT NULL")
+    whole = asked.where("can_halve IS NOT TRUE").select(requests.columns)
+    settled = [_conclude(_with_refusals(whole, refusals))]
+    if not long_queues.where("can_halve").isEmpty():
+        nearby = placed.where("request_id IS NULL AND can_halve").select(calendar.columns)
+        settled += _settle_in_halves(nearby, asked.where("can_halve"), requests.columns)
+    return materialize(union_all(settled))
+
+
+def _long_queues(queued: DataFrame) -> DataFrame:
+    """The queues that are too long for a task, each with the turn halfway through it."""
     return (
         queued.groupBy("queue")
         .agg(
@@ -97,11 +98,29 @@ def _midpoints_of_long_queues(queued: DataFrame) -> DataFrame:
             F.expr(f"min(nullif(turn, {ALWAYS})) AS first"),
             F.expr("max(turn) AS last"),
         )
-        .where(f"size > {group_limit(queued.sparkSession)} AND first < last")
-        .selectExpr("queue", "first + (CAST(last AS decimal(20)) - first) div 2 AS midpoint")
+        .where(f"size > {group_limit(queued.sparkSession)}")
+        .selectExpr(
+            "queue",
+            "first + (CAST(last AS decimal(20)) - first) div 2 AS midpoint",
+            "first < last AS can_halve",
+        )
     )
 
 
+def _settle_in_halves(calendar: DataFrame, asked: DataFrame, columns: list[str]) -> list[DataFrame]:
+    # Most requests for a crowded lab hit a booking that nothing will ever move or remove.
+    updates = asked.where("NOT is_new")
+    lasting = calendar.where(f"instructor_dies = {NEVER}")
+    fixed = lasting.join(updates.select("id").distinct(), "id", "left_anti")
+    inserts = _conclude(materialize(refuse_taken_slots(asked.where("is_new"), fixed)))
+    sifted = materialize(union_all([inserts, updates]))
+
+    earlier = _settle(calendar, sifted.where(f"{ACCEPTED} AND turn <= midpoint").select(columns))
+    halfway = materialize(_apply(calendar, earlier))
+    later = _settle(halfway, sifted.where(f"{ACCEPTED} AND turn > midpoint").select(columns))
+    return [sifted.where(REJECTED).select(columns), earlier, later]
+
+
 def _queue(calendar: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests, and the stored bookings that they might meet, each with its ``queue``."""
     rows = union_all([requests, calendar.withColumn("turn", F.lit(ALWAYS))])
@@ -138,15 +157,50 @@ def _footprints(rows: DataFrame) -> DataFrame:
     return only_periods(union_all([original, exact, wide]), ["lab_id"])
 
 
-def _run_queues(queued: DataFrame, requests: DataFrame) -> DataFrame:
+def _run_queues(queued: DataFrame) -> DataFrame:
+    """The ``request_id`` and ``reason`` of each refusal in queues that fit into a task."""
     header = ["queue", "turn", "request_id", "id", "is_new", "lacks_parent"]
-    refusals = (
+    return (
         queued.select(*header, *Booking._fields, *(f"sets_{name}" for name in Booking._fields))
         .repartition("queue")
         .sortWithinPartitions("queue", "turn", "request_id")
         .mapInArrow(refuse_calendar_changes, "request_id bigint, reason string")
     )
-    return _conclude(materialize(requests.drop("reason").join(refusals, "request_id", "left")))
+
+
+def _judge_lone_statements(queued: DataFrame) -> DataFrame:
+    """``_run_queues`` for queues of any length that hold a single statement.
+
+    A booking holds its new period after the request that gives it, and its old one up to and
+    including that request.
+    """
+    asked = queued.where("request_id IS NOT NULL")
+    turns = asked.selectExpr("queue", "turn AS asked_at").distinct()
+    stored = lookup(queued.where("request_id IS NULL"), turns, "queue")
+    alive = stored.where(f"{_DIES} >= asked_at").select("queue", "id", *_SLOT)
+    old = alive.select("id", F.struct(*_SLOT).alias("old"))
+    changed = asked.join(old, "id", "left").selectExpr(
+        *("queue", "request_id", "id", "lacks_parent"),
+        *(f"if(sets_{name}, {name}, old.{name}) AS {name}" for name in _SLOT),
+        "if(is_new OR old IS NOT NULL, NULL, 'not_found') AS reason",
+    )
+    checked = check_values(changed, _TABLE, _SLOT)
+    judged = materialize(refuse(checked, [("unknown_parent", "lacks_parent")]))
+    movers, lab = only_periods(judged.where(ACCEPTED), ["lab_id"]), ["queue", "lab_id"]
+
+    # Complementing the ids makes the lowest value that of the period which is vacated last.
+    vacated = alive.join(asked.select("id", "request_id"), "id", "left").selectExpr(
+        "queue", *_SLOT, f"~coalesce(request_id, {NEVER}) AS vacated"
+    )
+    hits_new = lowest_overlapping(movers, lab, "request_id", "request_id")
+    hits_old = lowest_overlapping(union_all([movers, vacated]), lab, "request_id", "vacated")
+    hits = hits_new.where("lowest < request_id").union(hits_old.where("~lowest >= request_id"))
+    refused = refuse_matching(judged, hits.select("request_id").distinct(), "overlap")
+    return refused.where(REJECTED).select("request_id", "reason")
+
+
+def _with_refusals(requests: DataFrame, refusals: DataFrame) -> DataFrame:
+    return materialize(requests.drop("reason").join(refusals, "request_id", "left"))
 
 
 def _conclude(judged: DataFrame) -> DataFrame:

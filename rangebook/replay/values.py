@@ -49,10 +49,10 @@ def replay_table(db: Database, log: DataFrame, name: str) -> tuple[DataFrame, Da
     updates = refuse(updates, [("not_found", "id IS NULL OR size(absent) > 0")])
     if name == "bonus_grades":
         updates = settle_statements(_judge_bonus_statements(rows, updates))
-        rows = merges.merge_bonuses(rows, updates.where(ACCEPTED))
+        rows = merges.merge_bonuses(rows, updates.where(ACCEPTED), "turn")
     else:
         updates = settle_statements(materialize(merges.check_given_values(updates, TABLES[name])))
-        rows = merges.merge_latest(rows, updates.where(ACCEPTED), UPDATABLE[name])
+        rows = merges.merge_latest(rows, updates.where(ACCEPTED), UPDATABLE[name], "turn")
     verdicts = union_all(judged.select("request_id", "reason") for judged in (inserts, updates))
     return with_final_grade(rows) if name == "grades" else rows, verdicts
 
@@ -68,7 +68,7 @@ def _judge_bonus_statements(bonuses: DataFrame, updates: DataFrame) -> DataFrame
     undone = matched.select("turn").limit(0)
     while True:
         flagged = with_match(matched, undone, "is_undone")
-        judged = materialize(merges.judge_bonus_updates(flagged, "NOT is_undone"))
+        judged = materialize(merges.judge_bonus_updates(flagged, "turn", "NOT is_undone"))
         guessed = undone
         undone = (
             judged.groupBy("turn")

@@ -33,6 +33,15 @@ def slot(start: float, end: float) -> dict:
     return {"start_time": str(at(start)), "end_time": str(at(end))}
 
 
+def log_of(script: list[tuple[bool, list[tuple]]]) -> list[dict]:
+    """The requests of statements that are each given as an expected success and their rows."""
+    return [
+        request(100 * statement + place, verb, table, statement, **given)
+        for statement, (_, rows) in enumerate(script, 1)
+        for place, (verb, table, given) in enumerate(rows)
+    ]
+
+
 def test_a_random_log_that_is_interrupted_between_steps(check):
     def stop_and_resume(*arguments):
         with power_cut(after_commits=2):
@@ -69,11 +78,54 @@ def test_statements_that_decide_one_another(spark, check):
         (True, [("update", "grades", {"grade_id": 1, "exercise_grade": "99"})]),
         (False, [("delete", "vms", {"vm_id": 101}), ("delete", "students", {"student_id": 12})]),
     ]
+    with overridden(spark, {GROUP_LIMIT_SETTING: "5"}):
+        applied = check(classroom_inputs() | {"write_requests": log_of(script)})
+    assert list(applied.values()) == [succeeds for succeeds, _ in script]
+
+
+def test_of_two_interleaved_statements_the_one_that_began_first_goes_first(check):
+    def update(table: str, row: str, first: dict, second: dict) -> list[tuple]:
+        return [(table, 1, {}), (table, 2, {row: 1} | second), (table, 1, {row: 1} | first)]
+
+    rows = [
+        *update("grades", "grade_id", {"report_grade": "1"}, {"report_grade": "2"}),
+        *update("reports", "report_id", {"status": "submitted"}, {"status": "under_review"}),
+        *update("bonus_grades", "bonus_id", {}, {"bonus_grade": "4"}),
+        *update("lab_reservations", "reservation_id", slot(1, 2), slot(5, 6)),
+    ]
     log = [
-        request(10 * statement + place, verb, table, statement, **given)
-        for statement, (_, rows) in enumerate(script, 1)
-        for place, (verb, table, given) in enumerate(rows)
+        request(number, "update", table, number // 3 * 10 + statement, **given)
+        for number, (table, statement, given) in enumerate(rows)
+    ]
+    assert all(check(classroom_inputs() | {"write_requests": log}).values())
+
+
+def test_booking_statements_that_are_too_large_for_a_task(spark, check):
+    labs, hours = range(1, 8), range(6)
+
+    def book(lab: int, *starts: float) -> list[tuple]:
+        return [("insert", "lab_reservations", {"lab_id": lab, **slot(s, s + 1)}) for s in starts]
+
+    def delay(lab: int, *starts: int) -> list[tuple]:
+        moves = ({"reservation_id": 10 * lab + s, **slot(s + 1, s + 2)} for s in starts)
+        return [("update", "lab_reservations", move) for move in moves]
+
+    script = [
+        (True, [("delete", "instructors", {"instructor_id": 7})]),
+        # A row of bookings can only move back an hour if the last one goes first.
+        (True, delay(1, 5, 4, 3, 2, 1, 0, 9)),
+        (False, delay(2, 0, 1, 2, 3, 4, 5)),
+        (False, delay(3, 4, 3, 2, 1, 0)),
+        (True, book(4, 6, 7, 8, 9, 10, 11)),
+        (False, book(5, 6, 7, 8, 9, 10, 10.5)),
+        (False, book(6, 7, 8, 9, 10, 11, 5.5)),
+        (True, book(7, *hours)),
     ]
+    inputs = {
+        "instructors": [(lab, "A", "B") for lab in labs],
+        "lab_assets": [(lab, "laboratory", f"room {lab}") for lab in labs],
+        "lab_reservations": [(10 * n + h, n, n, at(h), at(h + 1)) for n in labs for h in hours],
+        "write_requests": log_of(script),
+    }
     with overridden(spark, {GROUP_LIMIT_SETTING: "5"}):
-        applied = check(classroom_inputs() | {"write_requests": log})
-    assert list(applied.values()) == [succeeds for succeeds, _ in script]
+        assert list(check(inputs).values()) == [succeeds for succeeds, _ in script]
