@@ -35,12 +35,15 @@ class Database:
 
     ``Database(spark)`` is empty. ``export`` is the folder that unvalidated rows came from, if
     any, and ``with_copies`` names the tables that may still hold a row more than once.
+    ``changed`` names those that differ from the store and version it was ``opened_at``.
     """
 
     spark: SparkSession
     readers: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
     with_copies: frozenset[str] = frozenset()
     export: str | None = None
+    opened_at: tuple[str, int] | None = None
+    changed: frozenset[str] = frozenset()
 
     @classmethod
     def of_export(cls, spark: SparkSession, data_dir: str, by_position: bool = False) -> "Database":
@@ -56,9 +59,8 @@ class Database:
         export = store.marks.get(EXPORT_MARK)
         base = cls.of_export(store.spark, export) if export else cls(store.spark)
         stored = {name: store.tables[name] for name in TABLES if name in store}
-        return base._with_readers(
-            {name: cache(partial(store.read, written)) for name, written in stored.items()}
-        )
+        readers = {name: cache(partial(store.read, written)) for name, written in stored.items()}
+        return replace(base._with_readers(readers), opened_at=(store.root, store.version))
 
     @property
     def validated(self) -> bool:
@@ -91,13 +93,22 @@ class Database:
 
     def with_tables(self, **tables: DataFrame) -> "Database":
         """A database in which the given tables, which must hold no copies, take over."""
-        return self._with_readers({name: lambda rows=rows: rows for name, rows in tables.items()})
+        readers = {name: lambda rows=rows: rows for name, rows in tables.items()}
+        return replace(self._with_readers(readers), changed=self.changed.union(tables))
+
+    def save(self) -> "Database":
+        """Commit the changed tables to their store, unless another writer has committed since."""
+        if self.opened_at is None:
+            raise ValueError("This database was not opened from a store; use save_as")
+        store = Store(self.spark, *self.opened_at)
+        store.commit(replace={name: self[name] for name in self.changed})
+        return Database.of_store(store)
 
-    def save(self, output_dir: str, *names: str) -> "Database":
-        """Write some tables, by default all, as one new version of a store, and open that."""
-        store = Store(self.spark, output_dir)
+    def save_as(self, output_dir: str) -> "Database":
+        """Write all tables to a new store."""
+        store = Store(self.spark, output_dir, version=0)
         store.commit(
-            replace={name: self[name] for name in names or self.readers},
+            replace={name: self[name] for name in self.readers},
             marks={VALIDATED_MARK: True} if self.validated else {EXPORT_MARK: self.export},
         )
         return Database.of_store(store)

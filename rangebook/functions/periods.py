@@ -32,6 +32,6 @@ def month_of(timestamp: str) -> Column:
     return F.expr(f"trunc(CAST({timestamp} AS date), 'month')")
 
 
-def hour_number(timestamp: str) -> Column:
-    """A number that is the same within an hour and never decreases as time passes."""
-    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL 1 HOUR")
+def ticks(timestamp: str, unit: str) -> Column:
+    """The whole number of a SQL time ``unit`` that has passed since the year 1."""
+    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL 1 {unit}")

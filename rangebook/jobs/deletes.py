@@ -1,6 +1,6 @@
 """Apply the log's deletes, following every foreign key.
 
-Each target is judged alone against the tables as they stand. All surviving tables are published
+Each target is judged alone against the tables as they stand. All changed tables are published
 in one commit, with every affected row in ``delete_effects``. ``browse.blocking_grades`` lists the
 grades that held each refused request back.
 """
@@ -137,7 +137,7 @@ def _delete_requests(
             written = store.write(EFFECTS, traced.withColumn("run", run))
             effects = store.read(written)
             store.commit(
-                replace=survivors(db, effects.where("NOT blocked"), tables),
+                replace=survivors(db, effects.where("NOT blocked")),
                 append={HANDLED: handled, EFFECTS: written, journal: account(effects, requests)},
             )
     return store[journal]

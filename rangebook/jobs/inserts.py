@@ -160,7 +160,8 @@ def award_missing_bonuses(
     with scratch_scope(spark), concurrently(spark) as submit:
         stored = submit(work.stored_copy, table.name)
         missing = materialize(due.join(claims.select(pair).distinct(), pair, "left_anti"))
-        numbered = with_defaults(with_new_ids(missing, claims, order), table)
-        awards = store.write(table.name, add_early_point(numbered, "true").select(table.columns))
+        numbered = with_new_ids(missing, claims, order.cut_for_hot_keys(missing, []))
+        raised = add_early_point(with_defaults(numbered, table), "true")
+        awards = store.write(table.name, raised.select(table.columns))
     store.commit(replace={table.name: stored.result() + awards}, append={"bonus_awards": awards})
     return store["bonus_awards"].selectExpr(*pair, "id AS new_id", "bonus_grade AS stored_bonus")

@@ -33,7 +33,7 @@ def delete(db: Database, name: str, where: Selection) -> Database:
     blockers = _blockers_of_statement(effects)
     if not blockers.isEmpty():
         raise WriteRejected(name, blockers)
-    return db.with_tables(**survivors(db, effects, [name]))
+    return db.with_tables(**survivors(db, effects))
 
 
 def delete_blockers(db: Database, name: str, where: Selection) -> DataFrame:
@@ -108,21 +108,11 @@ def with_blocked(effects: DataFrame) -> DataFrame:
     return with_match(effects, materialize(blocked), "blocked")
 
 
-def reachable_tables(targets: Iterable[str]) -> list[Table]:
-    """The tables that deletes from ``targets`` can change."""
-    shrinking, reached = set(targets), []
-    for table in TABLES.values():
-        actions = {field.on_delete for field in table.foreign_keys if field.parent in shrinking}
-        if OnDelete.CASCADE in actions:
-            shrinking.add(table.name)
-        if table.name in shrinking or OnDelete.SET_NULL in actions:
-            reached.append(table)
-    return reached
-
-
-def survivors(db: Database, effects: DataFrame, targets: Iterable[str]) -> dict[str, DataFrame]:
-    """The tables that deletes from ``targets`` reach, as they are once ``effects`` are applied."""
-    return {t.name: _apply(db[t.name], t, effects) for t in reachable_tables(targets)}
+def survivors(db: Database, effects: DataFrame) -> dict[str, DataFrame]:
+    """The tables that ``effects`` change, as they are afterwards."""
+    changing = effects.where("effect <> 'blocking'")
+    (changed,) = changing.agg(F.collect_set("table_name")).first()
+    return {name: _apply(db[name], TABLES[name], changing) for name in changed}
 
 
 def _apply(rows: DataFrame, table: Table, effects: DataFrame) -> DataFrame:

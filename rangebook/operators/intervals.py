@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rangebook.functions.periods import IS_PERIOD, LAST_INSTANT
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.scans import by_shared_time, by_time, with_preceding
+from rangebook.operators.skew import salt
 from rangebook.sources.scratch import materialize
 
 
@@ -65,7 +66,7 @@ def occupancy(periods: DataFrame, keys: Sequence[str], layers: Mapping[str, str]
         .groupBy(*keys, "at")
         .agg(*(F.expr(f"sum(if({test}, step, 0)) AS {name}") for name, test in layers.items()))
     )
-    order = by_time("at").cut_for_hot_keys(periods, keys)
+    order = by_time("at").cut_for_hot_keys(endpoints(periods), keys)
     pieces = with_preceding(changes, keys, order, {n: n for n in layers}, {"start_time": "at"})
     return pieces.where("start_time IS NOT NULL").withColumnRenamed("at", "end_time")
 
@@ -89,15 +90,14 @@ def with_history(
         *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
         *(F.expr(f"max({value}) AS {name}") for name, value in maxima.items()),
     )
-    # Events have no salt, which puts them ahead of the rows that ask about the same instant.
-    asking = rows.withColumns({"_at": F.expr(instant), "_salt": F.xxhash64(*rows.columns)})
-    order = by_shared_time("_at", F.col("_salt"), "_salt").cut_for_hot_keys(
-        rows.select(*keys).union(events.select(*keys)), keys
+    asking = rows.withColumns({"_at": F.expr(instant), "_part": salt(*rows.columns)})
+    # A negative part puts the events ahead of the rows that ask about the same instant.
+    both = union_all([asking, per_instant.withColumn("_part", F.lit(-1))])
+    order = by_shared_time("_at", F.col("_part"), "_part").cut_for_hot_keys(
+        asking.select(*keys, "_at").union(events.select(*keys, "at")), keys
     )
-    answered = with_preceding(
-        union_all([asking, per_instant]), keys, order, {n: n for n in sums}, {n: n for n in maxima}
-    )
-    return answered.where("_salt IS NOT NULL").drop("_at", "_salt")
+    answered = with_preceding(both, keys, order, {n: n for n in sums}, {n: n for n in maxima})
+    return answered.where("_part >= 0").drop("_at", "_part")
 
 
 def with_reach(
@@ -164,7 +164,7 @@ def overlap_links(periods: DataFrame, keys: Sequence[str], node: str) -> DataFra
     still running.
     """
     own = periods.selectExpr(*keys, "start_time", "end_time", f"{node} AS a")
-    order = by_shared_time("start_time", F.xxhash64("a", "end_time"), "a", "end_time")
+    order = by_shared_time("start_time", salt("a", "end_time"), "a", "end_time")
     linked = with_preceding(
         own, keys, order.cut_for_hot_keys(own, keys), maxima={"earlier": "struct(end_time, a)"}
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rangebook.operators.intervals import count_endpoints
+from rangebook.operators.intervals import count_endpoints, endpoints
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.scans import by_time, with_preceding
 from rangebook.sources.scratch import materialize
@@ -72,7 +72,7 @@ def _with_start_ranks(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     A period holds the starts ``_own`` to ``_past - 1``. ``_inside`` tells whether it starts
     while an earlier one is running.
     """
-    order = by_time("at").cut_for_hot_keys(periods, keys)
+    order = by_time("at").cut_for_hot_keys(endpoints(periods), keys)
     sums = {"rank": "if(starts > 0, 1, 0)", "running": "starts - ends"}
     ranks = materialize(with_preceding(count_endpoints(periods, keys), keys, order, sums))
     own = ranks.selectExpr(*keys, "at AS start_time", "rank AS _own", "running > ends AS _inside")

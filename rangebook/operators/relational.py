@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangebook.operators.skew import find_hot_keys
+from rangebook.operators.skew import find_hot_keys, salt
 
 # A key that multiplies rows by more than this is cut into as many slices as there are salts.
 FAN_OUT_LIMIT = 2000
@@ -46,7 +46,7 @@ def fan_out(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
         return lookup(rows, many, keys)
     salts = F.when(hot.is_hot, _FAN_OUT_SALTS).otherwise(1)
     visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    slices = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
+    slices = many.withColumn("_salt", salt(*many.columns, salts=salts))
     # A broadcast would leave all visits of a row in the task that made them.
     return lookup(visits, slices.hint("merge"), [*keys, "_salt"]).drop("_salt")
 

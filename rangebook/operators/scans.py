@@ -12,32 +12,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rangebook.functions.periods import hour_number
+from rangebook.functions.periods import ticks
 from rangebook.operators.skew import find_hot_keys
 from rangebook.session import window_limit
 
-# The number of blocks over which the rows of a single instant are spread.
-_SALTS = 4096
-
 
 @dataclass(frozen=True)
 class Order:
-    """A sort order, with the ever finer ``blocks`` into which it can be cut."""
+    """A sort order, and the ever finer ``blocks`` into which the keys that are ``cut`` fall."""
 
     columns: Sequence[Column | str]
     blocks: Sequence[Column] = ()
+    cut: Column | bool = True
 
     def cut_for_hot_keys(self, rows: DataFrame, keys: Sequence[str]) -> "Order":
-        """Keep the blocks only for the keys that have too many ``rows`` for one window.
+        """Use each level of blocks only where ``rows`` crowd a window.
 
-        Blocks cost several shuffles, and most keys need none.
+        Blocks cost several shuffles. Most keys need none, and few blocks need finer ones.
         """
-        hot = find_hot_keys(rows, keys, window_limit(rows.sparkSession))
-        if hot is None:
-            return Order(self.columns)
-        if not hot.complete:
-            return self
-        return Order(self.columns, [F.when(hot.is_hot, block) for block in self.blocks])
+        limit, blocks, crowded = window_limit(rows.sparkSession), [], []
+        for block in self.blocks:
+            hot = find_hot_keys(rows, [*keys, *blocks], limit)
+            if hot is None:
+                break
+            above = crowded[-1] if crowded else F.lit(True)
+            crowded.append(above & hot.is_hot if hot.complete else above)
+            # Elsewhere the block is null; inside a struct, that still matches itself in a join.
+            blocks.append(F.struct(F.when(crowded[-1], block)))
+        return Order(self.columns, blocks, crowded[0] if crowded else False)
 
 
 def by_number(column: str) -> Order:
@@ -46,18 +48,16 @@ def by_number(column: str) -> Order:
 
 
 def by_time(column: str) -> Order:
-    """The order of a timestamp that is unique within its key, in blocks of one hour."""
-    return Order([column], [hour_number(column)])
+    """The order of a timestamp that is unique within its key, in blocks of hours and seconds."""
+    return Order([column], [ticks(column, "HOUR"), ticks(column, "SECOND")])
 
 
-def by_shared_time(column: str, salt: Column, *then: str) -> Order:
-    """The order of a timestamp that any number of rows may share.
+def by_shared_time(column: str, part: Column, *then: str) -> Order:
+    """The order of a timestamp that any number of rows may share, and ``then`` of other columns.
 
-    The rows of one instant are spread over blocks by ``salt``, an integer, and those whose salt is
-    null come first. Within a block, the ``then`` columns break ties.
+    The rows of a crowded instant are further cut into blocks by ``part``, an integer.
     """
-    part_of_instant = F.struct(column, F.pmod(salt, F.lit(_SALTS)))
-    return Order([column, *then], [hour_number(column), part_of_instant])
+    return Order([column, *then], [*by_time(column).blocks, F.struct(column, part)])
 
 
 def with_preceding(
@@ -76,9 +76,9 @@ def with_preceding(
     blocks = {f"_block{depth}": block for depth, block in enumerate(order.blocks)}
     sort = {f"_sort{place}": _column(column) for place, column in enumerate(order.columns)}
     values = {name: F.expr(value) for name, value in {**sums, **maxima}.items()}
-    prepared = rows.withColumns(blocks | sort | values)
+    prepared = rows.withColumns({"_cut": F.lit(order.cut)} | blocks | sort | values)
     scanned = _scan(prepared, list(keys), list(blocks), list(sort), list(sums), list(maxima))
-    return scanned.drop(*blocks, *sort)
+    return scanned.drop("_cut", *blocks, *sort)
 
 
 def _column(column: Column | str) -> Column:
@@ -105,8 +105,8 @@ def _scan(
         return within
     *coarser, finest = blocks
     totals = (
-        rows.where(F.isnotnull(finest))
-        .groupBy(block)
+        rows.where("_cut")
+        .groupBy("_cut", *block)
         .agg(
             *(F.sum(name).alias(f"_{name}") for name in sums),
             *(F.max(name).alias(f"_{name}") for name in maxima),
@@ -115,7 +115,7 @@ def _scan(
     carried = _scan(
         totals, keys, coarser, [finest], [f"_{n}" for n in sums], [f"_{n}" for n in maxima]
     )
-    return within.join(carried, block, "left").select(
+    return within.join(carried.drop("_cut"), block, "left").select(
         *others,
         *(F.expr(f"{name} + coalesce(_{name}, 0) AS {name}") for name in sums),
         *(F.expr(f"greatest({name}, _{name}) AS {name}") for name in maxima),

@@ -19,13 +19,18 @@ class HotKeys(NamedTuple):
     complete: bool
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys | None:
+def salt(*columns: str, salts: Column | int = 4096) -> Column:
+    """A number below ``salts`` that spreads rows by their values, and so survives a retry."""
+    return F.pmod(F.hash(*columns), F.lit(salts))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> HotKeys | None:
     """The keys with more than about ``limit`` rows, or None if there are none.
 
     Sizes are estimated from a sample, and err towards calling a key hot. They are only fit to
     decide how work is divided, never what is in a result.
     """
-    fraction, key = min(1.0, _SIGHTINGS / limit), F.xxhash64(*keys)
+    fraction, key = min(1.0, _SIGHTINGS / limit), F.xxhash64(F.struct(*keys))
     sightings = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     frequent = sightings.where(F.col("count") > limit * fraction / 2)
     largest = [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_LISTED_KEYS)]

@@ -15,6 +15,12 @@ def with_lab(db: Database, exercises: DataFrame) -> DataFrame:
     return lookup(exercises, db.keyed("vms", "vm_id", "lab_id").dropna(), "vm_id")
 
 
+def periods_in_use(db: Database) -> DataFrame:
+    """The ``lab_id`` and period of the exercises, with those that coincide on a machine as one."""
+    timed = db.submitted("exercises").where(IS_PERIOD).select("vm_id", "start_time", "end_time")
+    return materialize(with_lab(db, timed.distinct()).drop("vm_id"))
+
+
 def exercise_booking_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each exercise whether its lab was booked while it ran.
 
@@ -58,7 +64,7 @@ def lab_utilization(spark: SparkSession, source: Source) -> DataFrame:
     periods = union_all(
         [
             db.submitted("lab_reservations").selectExpr(*slot, "true AS is_booking"),
-            with_lab(db, db.submitted("exercises")).selectExpr(*slot, "false AS is_booking"),
+            periods_in_use(db).selectExpr(*slot, "false AS is_booking"),
         ]
     )
     layers = {"bookings": "is_booking", "exercises": "NOT is_booking"}

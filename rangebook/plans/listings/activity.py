@@ -8,7 +8,7 @@ from rangebook.functions.periods import IS_PERIOD, exact_seconds, length, month_
 from rangebook.operators.grading import scenario_budgets
 from rangebook.operators.intervals import with_overlap_flag
 from rangebook.operators.relational import lookup
-from rangebook.plans.facilities.labs import with_lab
+from rangebook.plans.facilities.labs import periods_in_use
 
 
 def exercise_log(spark: SparkSession, source: Source) -> DataFrame:
@@ -119,6 +119,5 @@ def booked_hours_per_lab(spark: SparkSession, source: Source) -> DataFrame:
 def used_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings during which at least one exercise ran in the booked lab."""
     db = open_database(spark, source)
-    exercises = with_lab(db, db.submitted("exercises"))
-    flagged = with_overlap_flag(db["lab_reservations"], exercises, ["lab_id"], "is_used")
+    flagged = with_overlap_flag(db["lab_reservations"], periods_in_use(db), ["lab_id"], "is_used")
     return flagged.where("is_used").drop("is_used")

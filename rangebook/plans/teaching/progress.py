@@ -1,13 +1,12 @@
 """How groups and students advance: through a course, over retakes, and across vulnerabilities."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebook.database import Database, Source, open_database
-from rangebook.functions.periods import hour_number
 from rangebook.operators.grading import HAS_FINAL, VALID_MARKS, with_final_grade
 from rangebook.operators.relational import fan_out, lookup, union_all, with_match
-from rangebook.operators.scans import by_number, with_preceding
+from rangebook.operators.scans import by_number, by_shared_time, with_preceding
 from rangebook.plans.results.gradebook import group_members
 from rangebook.plans.teaching.catalogue import cve_links
 from rangebook.sources.scratch import materialize
@@ -62,8 +61,7 @@ def retake_improvement(spark: SparkSession, source: Source) -> DataFrame:
     """For each group and scenario with several graded attempts, whether the scores went up.
 
     An attempt scores the final grade of its latest marking. ``improved`` counts the attempts that
-    beat the one before. Attempts are summarised hour by hour first, so that no task sorts all
-    those of a busy group.
+    beat the one before.
     """
     db = open_database(spark, source)
     scores = (
@@ -73,30 +71,20 @@ def retake_improvement(spark: SparkSession, source: Source) -> DataFrame:
     )
     known = "group_id IS NOT NULL AND attack_scenario_id IS NOT NULL AND start_time IS NOT NULL"
     attempts = db.table("exercises", known).join(scores, "id")
-    singles = attempts.withColumn("hour", hour_number("start_time")).selectExpr(
-        "*",
-        "1L AS attempts",
-        "score AS first_score",
-        "score AS last_score",
-        "score AS best_score",
-        "0L AS improved",
-    )
-    hourly = _join_runs(singles, [*_PAIR, "hour"], ["start_time", "id"])
-    return _join_runs(hourly, _PAIR, ["hour"]).where("attempts > 1")
-
-
-def _join_runs(runs: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Combine the summaries of consecutive runs of attempts into one summary per key."""
-    window = Window.partitionBy(keys).orderBy(order)
-    placed = runs.withColumns(
-        {"place": F.row_number().over(window), "before": F.lag("last_score").over(window)}
-    )
-    return placed.groupBy(keys).agg(
-        F.expr("sum(attempts) AS attempts"),
-        F.expr("min_by(first_score, place) AS first_score"),
-        F.expr("max_by(last_score, place) AS last_score"),
-        F.expr("max(best_score) AS best_score"),
-        F.expr("sum(improved) + count_if(first_score > before) AS improved"),
+    order = by_shared_time("start_time", F.shiftright("id", 16), "id")
+    order = order.cut_for_hot_keys(db.submitted("exercises").where(known), _PAIR)
+    attempt = "struct(start_time, id, score)"
+    return (
+        with_preceding(attempts, _PAIR, order, maxima={"previous": attempt})
+        .groupBy(_PAIR)
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr(f"min({attempt}).score AS first_score"),
+            F.expr(f"max({attempt}).score AS last_score"),
+            F.expr("max(score) AS best_score"),
+            F.expr("count_if(score > previous.score) AS improved"),
+        )
+        .where("attempts > 1")
     )
 
 

@@ -123,7 +123,8 @@ def _with_new_ids(store: Store, requests: DataFrame) -> DataFrame:
 def _run_step(store: Store, step: int) -> None:
     db, requests = Database.of_store(store), store[QUEUE].where(f"step = {step}")
     lifetimes = settle_lifetimes(db, requests.where(ACCEPTED).drop("reason"))
-    replays = {name: partial(replay_table, db, lifetimes.log, name) for name in INSERTABLE}
+    (targets,) = lifetimes.log.where("verb <> 'delete'").agg(F.collect_set("target_table")).first()
+    replays = {name: partial(replay_table, db, lifetimes.log, name) for name in targets}
     replays["lab_reservations"] = partial(replay_bookings, db, lifetimes)
     tables, verdicts = zip(*in_parallel(store.spark, replays.values()))
 
@@ -135,9 +136,9 @@ def _run_step(store: Store, step: int) -> None:
         for judged in (*verdicts, deletes, requests.where(REJECTED))
     )
     headers = requests.select("request_id", "statement_id", "verb", "target_table", "new_id")
-    before_deletes = db.with_tables(**dict(zip(replays, tables)))
+    written = dict(zip(replays, tables))
     store.commit(
-        replace=survivors(before_deletes, lifetimes.effects, DELETABLE),
+        replace=written | survivors(db.with_tables(**written), lifetimes.effects),
         append={VERDICTS: headers.join(reasons, "request_id")},
         marks={_DONE: step + 1},
     )

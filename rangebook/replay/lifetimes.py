@@ -93,8 +93,8 @@ def settle_lifetimes(db: Database, log: DataFrame) -> Lifetimes:
         if same_rows(failed, guessed):
             break
 
-    annotated, deaths = materialize_all(_annotate(log, absent, blocked), deaths)
-    return Lifetimes(annotated, deaths, lookup(effects, deaths, TARGET, "left_semi"))
+    casualties = lookup(effects, deaths, TARGET, "left_semi")
+    return Lifetimes(*materialize_all(_annotate(log, absent, blocked), deaths, casualties))
 
 
 def candidate_rows(log: DataFrame, name: str, *extra: str) -> DataFrame:

@@ -14,9 +14,16 @@ T = TypeVar("T")
 GROUP_LIMIT_SETTING = "spark.rangebook.maxRowsPerGroup"
 WINDOW_LIMIT_SETTING = "spark.rangebook.maxRowsPerWindow"
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that must be in place when the session starts.
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a replay compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.ui.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # In standard SQL, double quotes enclose a name.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -25,18 +32,22 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A load or a replay compiles more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start a session with ``SETTINGS``. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("rangebook").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session that suits the jobs. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("rangebook")
+    builder = builder.config(map=STARTUP_SETTINGS | (settings or {}))
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a running session those ``DEFAULTS`` that neither its user nor its cluster has set."""
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def group_limit(spark: SparkSession) -> int:

@@ -133,6 +133,6 @@ def test_reports_come_from_the_accepted_rows_of_the_latest_export(spark, tmp_pat
 
 
 def test_a_store_of_unvalidated_rows_cannot_be_loaded_into(spark, classroom_dir, store_dir):
-    assert not open_database(spark, classroom_dir).save(store_dir, "grades").validated
+    assert not open_database(spark, classroom_dir).save_as(store_dir).validated
     with pytest.raises(ValueError, match="never validated"):
         load_dataset(spark, classroom_dir, store_dir)

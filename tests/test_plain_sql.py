@@ -27,6 +27,7 @@ SPLITTING = [
     "reservation_conflict_clusters",
     "reservation_conflicts",
     "reservation_reschedule",
+    "retake_improvement",
     "scenario_time_budgets",
     "stream_group_sessions",
     "used_bookings",

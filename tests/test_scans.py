@@ -3,12 +3,19 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rangebook.operators import skew
 from rangebook.operators.components import connected_components
-from rangebook.operators.scans import by_number, with_new_ids, with_preceding
+from rangebook.operators.scans import (
+    by_number,
+    by_shared_time,
+    with_new_ids,
+    with_position,
+    with_preceding,
+)
 from tests.support.settings import TIGHT_LIMITS, overridden
-from tests.support.tables import bag, frame, tuples
+from tests.support.tables import at, bag, frame, tuples
 
 # Numbers on both sides of every block boundary, and at both ends of the 64-bit range.
 NUMBERS = [edge + step for edge in (-(2**40), 0, 2**16, 2**40, 2**62) for step in range(-8, 8)]
@@ -39,8 +46,8 @@ def test_only_hot_keys_are_cut_into_blocks(spark, entries, monkeypatch):
     rows = frame(spark, "key bigint, number bigint, value bigint", entries)
 
     def keys_with_blocks() -> set:
-        block = by_number("number").cut_for_hot_keys(rows, ["key"]).blocks[0]
-        return {key for (key,) in tuples(rows.where(block.isNotNull()).select("key"))}
+        order = by_number("number").cut_for_hot_keys(rows, ["key"])
+        return {key for (key,) in tuples(rows.where(order.cut).select("key"))}
 
     assert not by_number("number").cut_for_hot_keys(rows, ["key"]).blocks
     with overridden(spark, TIGHT_LIMITS):
@@ -49,6 +56,19 @@ def test_only_hot_keys_are_cut_into_blocks(spark, entries, monkeypatch):
         assert keys_with_blocks() == {0, 1, 2, 3, 4}
 
 
+@pytest.mark.parametrize(("step_hours", "levels"), [(1, 1), (1e-3, 2), (1e-9, 3), (0, 3)])
+def test_a_burst_is_cut_as_finely_as_it_needs(spark, step_hours, levels):
+    burst = [(0, at(step_hours * place), number) for place, number in enumerate(NUMBERS)]
+    moments = burst + [(0, at(-5), 1000), (0, at(500), 1001), (1, at(0), 7), (1, at(0), 6)]
+    rows = frame(spark, "key bigint, moment timestamp_ntz, id bigint", moments)
+    with overridden(spark, TIGHT_LIMITS):
+        order = by_shared_time("moment", F.shiftright("id", 2), "id")
+        order = order.cut_for_hot_keys(rows, ["key"])
+    assert len(order.blocks) == levels
+    places = [(*row, sum(o[0] == row[0] and o <= row for o in moments)) for row in moments]
+    assert bag(with_position(rows, ["key"], order, "place")) == bag(places)
+
+
 @pytest.mark.parametrize(
     ("stored", "first"), [([], 1), ([(-9,)], -8), ([(2**40,), (3,)], 2**40 + 1)]
 )

@@ -6,6 +6,7 @@ import pytest
 
 from rangebook import (
     Database,
+    Store,
     WriteRejected,
     delete,
     delete_blockers,
@@ -15,7 +16,6 @@ from rangebook import (
 )
 from rangebook.jobs.load import load_dataset
 from rangebook.model import TABLES
-from rangebook.operators.deletes import reachable_tables
 from rangebook.plans.quality.checks import check_primary_key, check_unique
 from tests.support import serial
 from tests.support.classroom import CVE, VM
@@ -41,7 +41,7 @@ def test_an_empty_database_is_filled_from_text_and_saved(spark, store_dir):
     batch = frame(spark, "first_name string, last_name string, date_birth string", people)
     db = insert(Database(spark), "instructors", batch).db
     scenario = spark.sql("VALUES (7, 'beginner', 'web', '', '1:30', 2)")
-    saved = insert(db, "attack_scenarios", scenario, by_position=True).db.save(store_dir)
+    saved = insert(db, "attack_scenarios", scenario, by_position=True).db.save_as(store_dir)
     assert saved.validated
     assert sorted(plain(saved["instructors"])) == [
         (1, "Zed".ljust(32), "Z", date(1990, 1, 2)),
@@ -50,6 +50,16 @@ def test_an_empty_database_is_filled_from_text_and_saved(spark, store_dir):
     assert plain(saved["attack_scenarios"], "id", "needed_time") == [(7, timedelta(minutes=90))]
 
 
+def test_saving_rewrites_the_changed_tables_and_never_overwrites_another_save(spark, db, store_dir):
+    opened = db.save_as(store_dir)
+    saved = delete(opened, "cves", f"id = {CVE + 1}").save()
+    old, new = (Store(spark, store_dir, version).tables for version in (1, 2))
+    assert {name for name in new if new[name] != old[name]} == {"cves", "attack_scenario_cves"}
+    assert saved["attack_scenario_cves"].count() == 7
+    with pytest.raises(FileExistsError):
+        opened.save()
+
+
 def test_an_omitted_report_mark_is_zero_but_a_null_one_stays_null(spark, db):
     omitted = spark.sql("SELECT 1 AS exercise_id, 1 AS report_id, 10 AS exercise_grade")
     given = omitted.selectExpr("*", "NULL AS report_grade", "20 AS final_grade")
@@ -137,8 +147,7 @@ def test_an_update_keeps_unique_values_unique(db):
 )
 def test_a_delete_follows_every_foreign_key(db, before, name, ids):
     after = delete(db, name, f"{TABLES[name].key[0]} IN ({', '.join(map(str, ids))})")
-    changed = serial.snapshot(after, [table.name for table in reachable_tables([name])])
-    assert before | changed == serial.without(before, name, ids) != before
+    assert serial.snapshot(after) == serial.without(before, name, ids) != before
 
 
 @pytest.mark.parametrize(("name", "grades"), [("reports", [1]), ("students", [1, 11])])
