@@ -22,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
