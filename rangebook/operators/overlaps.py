@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rangebook.operators.intervals import count_endpoints, endpoints
-from rangebook.operators.relational import lookup, union_all
+from rangebook.operators.intervals import count_endpoints, endpoints, with_overlap_count
+from rangebook.operators.relational import lookup
 from rangebook.operators.scans import by_time, with_preceding
 from rangebook.sources.scratch import materialize
 
@@ -33,39 +33,42 @@ def overlaps_elsewhere(periods: DataFrame, keys: Sequence[str], place: str) -> D
 
     The result has ``id``, the keys, the number of ``overlaps`` and the lowest of their ids as
     ``first_id``. Periods without any have no row.
+
+    The number is the difference of two sweeps. For the lowest id, identical periods are asked
+    about as one: of the two places with the lowest ids, at least one differs from the asker's.
     """
-    cells = _with_cells(periods.select(*keys, "id", place, "start_time", "end_time"), keys)
-    cell = [*keys, "_cell", "_role"]
-    per_place = (
-        _facing(cells)
-        .groupBy(*cell, place)
-        .agg(F.expr("count(*) AS here"), F.expr("min(id) AS first_id"))
-    )
-    # Of the two places with the lowest ids in a cell, at least one differs from the asker's.
-    standing = F.row_number().over(Window.partitionBy(cell).orderBy("first_id"))
-    leaders = per_place.withColumn("standing", standing).where("standing <= 2")
-    per_cell = (
-        union_all([per_place.select(*cell, "here"), leaders.drop("here")])
-        .groupBy(cell)
+    own = periods.select(*keys, "id", place, "start_time", "end_time")
+    contested = materialize(with_overlap_count(own, own, keys, "anywhere").where("anywhere > 1"))
+    counted = with_overlap_count(contested, contested, [*keys, place], "here")
+    clashing = materialize(counted.where("anywhere > here"))
+
+    slot, cell = [*keys, "start_time", "end_time"], [*keys, "_cell", "_role"]
+    cells = _with_cells(materialize(_two_lowest(clashing, slot, place)), keys)
+    per_cell = _two_lowest(_facing(cells), cell, place)
+    per_slot = (
+        _two_lowest(lookup(cells.drop("id", place), per_cell, cell), slot, place)
+        .groupBy(slot)
         .agg(
-            F.expr("sum(here) AS anywhere"),
-            F.expr(f"min_by({place}, first_id) AS first_place"),
-            F.expr("min(first_id) AS first_id"),
-            F.expr("max(first_id) AS second_id"),
+            F.expr(f"min_by({place}, id) AS first_place"),
+            F.expr("min(id) AS first_id"),
+            F.expr("max(id) AS second_id"),
         )
     )
-    met = lookup(lookup(cells, per_cell, cell), per_place.drop("first_id"), [*cell, place], "left")
-    return (
-        met.withColumn("overlaps", F.expr("anywhere - coalesce(here, 0)"))
-        .where("`overlaps` > 0")
-        .groupBy("id", *keys)
-        .agg(
-            F.sum("overlaps").alias("overlaps"),
-            F.expr(f"min(if({place} = first_place, second_id, first_id)) AS first_id"),
-        )
+    return lookup(clashing, per_slot, slot).selectExpr(
+        "id",
+        *keys,
+        "anywhere - here AS `overlaps`",
+        f"if({place} = first_place, second_id, first_id) AS first_id",
     )
 
 
+def _two_lowest(rows: DataFrame, by: Sequence[str], place: str) -> DataFrame:
+    """For each ``by``, the lowest ``id`` in each of the two places whose ids are lowest."""
+    per_place = rows.groupBy(*by, place).agg(F.expr("min(id) AS id"))
+    standing = F.row_number().over(Window.partitionBy(*by).orderBy("id"))
+    return per_place.withColumn("standing", standing).where("standing <= 2").drop("standing")
+
+
 def _with_start_ranks(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each key's distinct starts from 0, and place every period among them.
 
@@ -104,9 +107,8 @@ def _with_cells(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
              1, if({first} < {past} AND {past} & 1 = 1, {past} - 1, NULL)
         ) AS (_role, _block)""",
     )
-    kept = [name for name in periods.columns if name not in ("start_time", "end_time")]
     held = cells.where("_block IS NOT NULL")
-    return materialize(held.selectExpr(*kept, "_role", "_block * 64 + _level AS _cell"))
+    return materialize(held.selectExpr(*periods.columns, "_role", "_block * 64 + _level AS _cell"))
 
 
 def _facing(cells: DataFrame) -> DataFrame:
