@@ -53,12 +53,12 @@ def _blockers_of_statement(effects: DataFrame) -> DataFrame:
 def existing_targets(
     db: Database, targets: DataFrame, tables: Iterable[str]
 ) -> dict[str, DataFrame]:
-    """Per table, the rows that a frame of ``target_table`` and ``target_id`` names."""
+    """Per table, the existing ids that a frame of ``target_table`` and ``target_id`` names."""
 
     def named_in(table: str) -> DataFrame:
         return targets.where(f"target_table = '{table}'").selectExpr("target_id AS id").distinct()
 
-    return {table: select_rows(db.submitted(table), named_in(table)) for table in tables}
+    return {table: db.keyed(table, "id").join(named_in(table), "id", "semi") for table in tables}
 
 
 def trace_deletes(db: Database, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,19 +87,21 @@ def trace_deletes(db: Database, targets: Mapping[str, DataFrame]) -> DataFrame:
             if field.on_delete is not OnDelete.CASCADE:
                 if name in deleted:
                     rows = rows.join(deleted[name], [*TARGET, "row_id"], "left_anti")
-                touched.append(rows.distinct())
+                touched.append(rows)
     blank = db.spark.range(0).selectExpr("CAST(NULL AS string) AS column_name", "id AS old_value")
     return materialize(union_all([*deleted.values(), blank, *touched]))
 
 
 def _children(db: Database, table: Table, field: Field, parents: DataFrame) -> DataFrame:
-    rows = db.submitted(table.name).selectExpr(
-        *row_identity(table),
-        f"'{_EFFECTS[field.on_delete]}' AS effect",
-        f"'{field.name}' AS column_name",
-        f"{field.name} AS old_value",
+    """The rows whose ``field`` points to a deleted parent, once for each target behind that."""
+    causes = parents.selectExpr(*TARGET, "row_id AS old_value")
+    rows = db.submitted(table.name).selectExpr(*row_identity(table), f"{field.name} AS old_value")
+    if table.name in db.with_copies:
+        # Spark filters at the scan if it can broadcast the parents; otherwise the copies go first.
+        rows = lookup(rows.distinct(), causes, "old_value", "left_semi")
+    return lookup(rows, causes, "old_value").selectExpr(
+        "*", f"'{_EFFECTS[field.on_delete]}' AS effect", f"'{field.name}' AS column_name"
     )
-    return lookup(rows, parents.selectExpr(*TARGET, "row_id AS old_value"), "old_value")
 
 
 def with_blocked(effects: DataFrame) -> DataFrame:
