@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rangebook.operators.skew import find_hot_keys, salt
+from rangebook.operators.skew import salt
 
-# A key that multiplies rows by more than this is cut into as many slices as there are salts.
-FAN_OUT_LIMIT = 2000
-_FAN_OUT_SALTS = 128
+# A key that multiplies rows by more than this is cut into slices of about this size.
+FAN_OUT_LIMIT = 200
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,14 +40,23 @@ def fan_out(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes tasks by what they read, so it misses a key whose output is huge.
     Such keys are salted here: their ``many`` are cut into slices, and each row visits every slice.
     """
-    hot = find_hot_keys(many, keys, FAN_OUT_LIMIT)
-    if hot is None:
-        return lookup(rows, many, keys)
-    salts = F.when(hot.is_hot, _FAN_OUT_SALTS).otherwise(1)
-    visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    slices = many.withColumn("_salt", salt(*many.columns, salts=salts))
+    salts = salts_per_key(many, keys)
+    every_salt = F.expr("explode(sequence(0, _salts - 1))")
+    visits = with_salts(rows, salts).withColumn("_salt", every_salt).drop("_salts")
+    slices = with_salts(many, salts).withColumn("_salt", salt(*many.columns, salts=F.col("_salts")))
     # A broadcast would leave all visits of a row in the task that made them.
-    return lookup(visits, slices.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return lookup(visits, slices.hint("merge"), [*keys, "_salt"]).drop("_salt", "_salts")
+
+
+def salts_per_key(many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key with more than ``FAN_OUT_LIMIT`` rows, and the number of ``_salts`` it needs."""
+    large = many.groupBy(*keys).count().where(F.col("count") > FAN_OUT_LIMIT)
+    return large.select(*keys, F.ceil(F.col("count") / FAN_OUT_LIMIT).cast("int").alias("_salts"))
+
+
+def with_salts(rows: DataFrame, salts: DataFrame) -> DataFrame:
+    """Add the ``_salts`` of each row's key: 1 unless ``salts_per_key`` lists it."""
+    return lookup(rows, salts, salts.columns[:-1], "left").fillna(1, ["_salts"])
 
 
 def with_match(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

@@ -19,7 +19,8 @@ from rangebook.operators.grading import (
     scenario_budgets,
     valid_grades,
 )
-from rangebook.operators.relational import fan_out, lookup, union_all
+from rangebook.operators.relational import fan_out, lookup, salts_per_key, union_all, with_salts
+from rangebook.operators.skew import salt
 from rangebook.sources.scratch import materialize
 
 _PAIR = ["group_id", "attack_scenario_id"]
@@ -32,17 +33,24 @@ def student_scenario_final_grades(spark: SparkSession, source: Source) -> DataFr
     """Each student's mean grade, bonus total and final result per scenario, sorted by name.
 
     The final result is the sum of the other two, bounded to 0..20. It is 0 while none of the
-    scenario's grades has a report mark. The plan reads each table once and stores nothing.
+    scenario's grades has a report mark. The plan stores nothing, and only its sort moves all rows.
     """
     db = open_database(spark, source)
-    # A member takes the group's tallies, which name no student, and those in their own name.
-    members = group_members(db).selectExpr("*", "explode(array(NULL, student_id)) AS takes")
-    tallies = _addressed(_tallies(db), "student_id").drop("student_id")
+    # Large groups are cut into slices of students. A group's totals go to every slice, and a
+    # student's corrections to their own, so each result is complete where it is joined.
+    salts = salts_per_key(db.submitted("students"), ["group_id"])
+    own_slice = salt("student_id", salts=F.col("_salts"))
+    every_slice = F.sequence(F.lit(0), F.col("_salts") - 1)
+    addressed = F.when(F.col("student_id").isNull(), every_slice).otherwise(F.array(own_slice))
+    tallies = with_salts(_tallies(db), salts).withColumn("slice", F.explode(addressed))
+    members = with_salts(group_members(db), salts).withColumn("slice", own_slice)
     row = ["attack_scenario_id", "student_id", "first_name", "last_name", *_CATEGORY]
     names = [F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")]
     return (
-        fan_out(tallies, _addressed(members, "takes"), _ADDRESS)
-        .groupBy(row)
+        tallies.withColumnRenamed("student_id", "only_for")
+        .join(members.hint("shuffle_hash"), ["group_id", "slice"])
+        .where("only_for IS NULL OR only_for = student_id")
+        .groupBy("group_id", "slice", *row)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .select(*row, *_results("cents", "finals"))
         # The ids keep a common name from filling one range of the sort.
