@@ -96,7 +96,9 @@ def _numbered(messages: DataFrame) -> DataFrame:
     ).withColumn("tie", F.xxhash64("role", "text", "tool_calls", "tool_call_id"))
     blocks = [F.shiftright("turn", 32), F.shiftright("turn", 12)]
     order = Order(["turn", "tie"], [*blocks, F.struct("turn", F.shiftright("tie", 48))])
-    return with_position(rows.distinct(), ["chat"], order.cut_for_hot_keys(rows, ["chat"]), "position")
+    return with_position(
+        rows.distinct(), ["chat"], order.cut_for_hot_keys(rows, ["chat"]), "position"
+    )
 
 
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:

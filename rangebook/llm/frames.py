@@ -47,7 +47,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def document_key() -> dict[str, Column]:
-    """What tells documents apart, and their order: by id, nulls last, then by a hash of the text."""
+    """What tells documents apart and orders them: the id, nulls last, then a hash of the text."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     return dict(zip(KEY, [doc, F.xxhash64(F.coalesce("text", F.lit("")))]))
 
@@ -107,7 +107,8 @@ def in_place(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataF
 
     The other columns keep their values, even those that are named like a finding.
     """
-    others = F.struct(F.lit(0), *columns_except(docs, ["doc_id", "text"]))
+    filler = F.lit(0).alias(unused_name(docs.columns))
+    others = F.struct(filler, *columns_except(docs, ["doc_id", "text"]))
     changed = change(docs.select("doc_id", "text", others.alias("others")))
     return changed.select("doc_id", "text", "others.*").select(columns_of(docs))
 

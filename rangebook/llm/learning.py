@@ -24,7 +24,9 @@ def training_sample(
     the first of its texts in code point order.
     """
     known = (
-        labels.select(F.col("doc_id").cast("long").alias("doc_id"), label.cast("int").alias("label"))
+        labels.select(
+            F.col("doc_id").cast("long").alias("doc_id"), label.cast("int").alias("label")
+        )
         .dropna()
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))

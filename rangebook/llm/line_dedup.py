@@ -49,7 +49,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, line_width: int =
         stretches.groupBy("symbols").agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
     )
     repeats = _repeats(lcp_array(suffix_array(sequences)), min_lines)
-    described = stretches.join(sequences.drop("symbols"), "seq", "left").join(repeats, "seq", "left")
+    counted = stretches.join(sequences.drop("symbols"), "seq", "left")
+    described = counted.join(repeats, "seq", "left")
     attached = attach(docs, staged(_by_document(described, min_lines)))
     return with_fields(attached, bind(F.split(whole_text(), "\n"), _without_removed_lines))
 
@@ -125,11 +126,15 @@ def _repeats(neighbours: DataFrame, min_lines: int) -> DataFrame:
     members = staged(
         with_preceding(neighbours, [], order, maxima=opening)
         .where(F.col("lcp") >= min_lines)
-        .selectExpr("coalesce(opened, 0) AS opened", "lcp", "explode(array(suffix, previous)) AS at")
+        .selectExpr(
+            "coalesce(opened, 0) AS opened", "lcp", "explode(array(suffix, previous)) AS at"
+        )
     )
     earliest = members.groupBy("opened").agg(F.min("at").alias("earliest"))
     run = F.struct("at.pos", "lcp", (F.col("at") != F.col("earliest")).alias("is_later"))
-    return lookup(members, earliest, "opened").groupBy("at.seq").agg(F.collect_list(run).alias("runs"))
+    return lookup(members, earliest, "opened").groupBy("at.seq").agg(
+        F.collect_list(run).alias("runs")
+    )
 
 
 def _by_document(stretches: DataFrame, min_lines: int) -> DataFrame:

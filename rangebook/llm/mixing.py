@@ -42,10 +42,14 @@ def source_rates(
     if not values or min(*values, budget, max_rate) < 0:
         raise ValueError("weights must be given, and no weight, budget or rate may be negative")
     sizes = staged(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")))
-    sources = _with_weight(sizes, weights).withColumn("most", F.col("source_size") * float(max_rate))
+    sources = _with_weight(sizes, weights).withColumn(
+        "most", F.col("source_size") * float(max_rate)
+    )
     target = F.least("most", F.col("weight") * _words_per_weight(sources, budget))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
-    return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    return sources.select(
+        "source", "source_size", "weight", target.alias("target"), rate.alias("rate")
+    )
 
 
 def plan_mix(
@@ -96,7 +100,9 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     while True:
         is_full = F.col("most") <= F.col("weight") * level
         left, weight = sources.agg(
-            F.sum("source_size") * float(budget) - F.sum(F.when(is_full, F.col("most")).otherwise(0)),
+            F.sum("source_size") * float(budget) - F.sum(
+                F.when(is_full, F.col("most")).otherwise(0)
+            ),
             F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if not weight or left / weight <= level * (1 + 1e-12):

@@ -38,7 +38,7 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """The words of each document that lie in ten-word windows of benchmark items."""
     docs, items = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
     names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(docs, items, window=10).select(
@@ -50,7 +50,7 @@ def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def mixing_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 1, 2, 3, ... and repeat thrice at most."""
+    """The words taken from each document under ``SOURCE_WEIGHTS``, three times over at most."""
     planned = plan_mix(read_table(spark, corpus_dir, "documents"), SOURCE_WEIGHTS, max_rate=3)
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"

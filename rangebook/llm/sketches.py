@@ -48,7 +48,9 @@ class Likeness:
 
         The lowest k values of both sketches are the sketch of the union, a random sample of it.
         """
-        union = F.slice(F.sort_array(F.array_union(first.sketch, second.sketch)), 1, self.sketch_size)
+        union = F.slice(
+            F.sort_array(F.array_union(first.sketch, second.sketch)), 1, self.sketch_size
+        )
         agreement = F.size(F.array_intersect(union, F.array_intersect(first.sketch, second.sketch)))
         sizes = first["size"], second["size"]
         return (100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)) & (

@@ -52,7 +52,9 @@ class GramFeatures:
         row, bucket, count = _count_grams(texts, is_wanted)
         column = np.searchsorted(self.buckets, bucket)
         density = np.minimum(1, count * SATURATION_CHARS / np.asarray(pc.utf8_length(texts))[row])
-        return SparseRows(row, column, density * self.ratios[column], (len(texts), len(self.ratios)))
+        return SparseRows(
+            row, column, density * self.ratios[column], (len(texts), len(self.ratios))
+        )
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,8 @@ def _count_grams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[
     data, _ = arrays.flat_bytes(lowered)
     spaced = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
     characters = np.frombuffer(data.tobytes().translate(spaced).decode().encode("utf-32-le"), "<u4")
-    owners, in_word = arrays.owners_of(np.asarray(pc.utf8_length(lowered)) + 2), characters != ord(" ")
+    owners = arrays.owners_of(np.asarray(pc.utf8_length(lowered)) + 2)
+    in_word = characters != ord(" ")
     hashes, unbroken, found = characters * 0x9E3779B1, np.ones(len(characters), bool), []
     for length in range(2, max(GRAM_LENGTHS) + 1):
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ characters[length - 1 :]) * 0x9E3779B1

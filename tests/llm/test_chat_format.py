@@ -82,7 +82,9 @@ def test_every_problem_is_named_and_no_message_is_lost(spark, tools):
 
 def test_a_long_conversation_comes_in_parts_and_links_across_them(spark, tools, either_path):
     rows = [say(1, turn // 3 * 5000, "user", f"turn {turn}") for turn in range(3, 300)]
-    rows += [say(1, 0, "assistant", "y" * 200_000, [call("a")]), say(1, None, "tool", "late", None, "a")]
+    rows += [
+        say(1, 0, "assistant", "y" * 200_000, [call("a")]), say(1, None, "tool", "late", None, "a")
+    ]
     chats = format_chats(spark.createDataFrame(rows, MESSAGES), tools, part_size=100)
     parts = [json.loads(chat.json)["messages"] for chat in chats.orderBy("part").collect()]
     assert [len(part) for part in parts] == [101, 100, 98] and parts[0][1]["content"] == "late"

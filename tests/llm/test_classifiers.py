@@ -1,7 +1,6 @@
 """The toxicity and quality classifiers on held-out labels, known models and odd rows."""
 
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,8 +17,8 @@ TOXIC, GRADES = "doc_id bigint, toxic bigint", "doc_id bigint, grade bigint"
 
 
 @pytest.fixture(scope="module")
-def corpus_dir(sample_dir) -> str:
-    return str(Path(sample_dir).with_name("sf0.1"))
+def corpus_dir(samples) -> str:
+    return str(samples / "sf0.1")
 
 
 def test_toxicity_on_held_out_labels(spark, corpus_dir):
@@ -35,7 +34,9 @@ def test_toxicity_on_held_out_labels(spark, corpus_dir):
 def test_toxicity_reads_whole_texts_and_survives_odd_rows(spark):
     # "Zorgwit" is an insult made up for the test.
     rows = [(at, prose(at, 30) + " zorgwit" * (at % 4 == 0)) for at in range(200)]
-    labels = [(at, int(at % 4 == 0)) for at in range(200)] + [(0, 1), (None, 1), (1, None), (9001, 0)]
+    labels = [(at, int(at % 4 == 0)) for at in range(200)] + [
+        (0, 1), (None, 1), (1, None), (9001, 0)
+    ]
     rows += [(500, prose(500, 5000) + " ZORGWITS!" * 60), *odd_rows()]
     docs = documents(spark, rows, "toxicity", "label")
     model = fit_toxicity(docs, frame(spark, TOXIC, labels))

@@ -8,7 +8,15 @@ import pytest
 from rangebook.llm import frames
 from rangebook.llm.decontamination import find_contamination, winnow
 from rangebook.llm.queries import contamination_report
-from tests.llm.support import digest, documents, in_order, lower_a_to_z, odd_rows, prose, sample_rows
+from tests.llm.support import (
+    digest,
+    documents,
+    in_order,
+    lower_a_to_z,
+    odd_rows,
+    prose,
+    sample_rows,
+)
 from tests.support.tables import bag, frame
 
 BENCHMARK = "item_id bigint, text string"

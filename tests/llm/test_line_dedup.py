@@ -22,7 +22,9 @@ def common_prefix(first: list, second: list) -> int:
 def brute_force(rows: list[tuple], min_lines: int, width: int = 50) -> list[tuple]:
     ordered = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
     split = {row: (row[1] or "").split("\n") for row in ordered}
-    numbers = {row: [n for n, line in enumerate(split[row]) if line.strip(SPACE)] for row in ordered}
+    numbers = {
+        row: [n for n, line in enumerate(split[row]) if line.strip(SPACE)] for row in ordered
+    }
     lines = {row: [split[row][n].strip(SPACE) for n in numbers[row]] for row in ordered}
     seen, removed, longest = defaultdict(list), defaultdict(set), defaultdict(int)
     for row in ordered:
@@ -43,7 +45,9 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark):
     sequences += [[1] * 15, [1] * 7 + [2], sequences[3][10:]]
     table = spark.createDataFrame(list(enumerate(sequences)), "seq int, symbols array<long>")
     found = lcp_array(suffix_array(table, head=2)).orderBy("place").collect()
-    expected = sorted((s[pos:], seq, pos) for seq, s in enumerate(sequences) for pos in range(len(s)))
+    expected = sorted(
+        (s[pos:], seq, pos) for seq, s in enumerate(sequences) for pos in range(len(s))
+    )
     assert [(row.place, tuple(row.previous), tuple(row.suffix), row.lcp) for row in found] == [
         (place, before[1:], after[1:], common_prefix(before[0], after[0]))
         for place, (before, after) in enumerate(zip(expected, expected[1:]), 1)

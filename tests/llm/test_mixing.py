@@ -43,7 +43,9 @@ def test_copies_are_the_whole_rate_and_a_coin(spark, monkeypatch, broadcast_byte
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows()
     planned = in_order(plan_mix(documents(spark, rows, "size", source=[None] * len(rows)), [1]))
-    assert [(r["size"], r["copies"]) for r in planned] == [(len(split_words(t)), 1) for _, t in rows]
+    assert [(r["size"], r["copies"]) for r in planned] == [
+        (len(split_words(t)), 1) for _, t in rows
+    ]
     assert in_order(mix_sources(documents(spark, [], source=[]), [1])) == []
 
 

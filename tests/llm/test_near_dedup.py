@@ -35,7 +35,9 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
             for member in merged:
                 groups[member] = merged
     firsts = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)]
+    return [
+        (row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)
+    ]
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -72,7 +74,8 @@ def test_a_large_group_takes_few_comparisons(spark, monkeypatch):
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
     rows = [(seed, edited(prose(1, 200), seed % 1000, 1)) for seed in range(1500)]
-    assert {row["component_id"] for row in in_order(find_near_duplicates(documents(spark, rows)))} == {0}
+    found = in_order(find_near_duplicates(documents(spark, rows)))
+    assert {row["component_id"] for row in found} == {0}
     assert sum(compared) < 5000
 
 

@@ -52,7 +52,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, inputs):
     mixed = in_order(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, labels)))
 
     numbers = [{row["number"] for row in given} for given in (*inputs, mixed)]
-    lost = [sorted(rows[n][0] for n in before - after) for before, after in zip(numbers, numbers[1:])]
+    lost = [
+        sorted(rows[n][0] for n in before - after) for before, after in zip(numbers, numbers[1:])
+    ]
     assert lost == [[at for at, _ in junk], [200], [202, 9006], [203], []]
     changed = {row["doc_id"]: row["text"] for row in mixed if row["text"] != rows[row["number"]][1]}
     assert changed == {201: prose(201, 30)}

@@ -30,7 +30,9 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
     body = prose(1, 60) + "."
     # Page furniture and noise, made up for the test.
     junk = ["Home | News | Contact", "All Rights Reserved.", "BUY!! NOW!! $$$", "no sentence here"]
-    rows = [(1, "\n".join([*junk[:2], body, "", *junk[2:]])), (2, f"{prose(2, 60)}\nFine."), (3, body)]
+    rows = [
+        (1, "\n".join([*junk[:2], body, "", *junk[2:]])), (2, f"{prose(2, 60)}\nFine."), (3, body)
+    ]
     cleaned, gutted, untouched = in_order(apply_quality_rules(documents(spark, rows)))
     assert [tuple(line.values()) for line in cleaned["removed_lines"]] == [
         (0, "navigation"),

@@ -18,7 +18,9 @@ from tests.llm.support import digest, documents, in_order, odd_rows, prose, samp
 from tests.support.tables import bag, frame
 
 FINDINGS = "before string, candidate string, after string, is_secret boolean"
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KINDS = (("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
 
 
@@ -52,7 +54,9 @@ def test_fixed_patterns_match_plain_python(spark, sample_dir):
 
 def test_the_network_learns_from_context_and_keeps_fixed_matches(spark):
     training = documents(spark, [(seed, labelled_text(seed)) for seed in range(1200)])
-    model = fit_secret_model(find_candidates(training).withColumn("is_secret", F.expr("doc_id % 2 = 0")))
+    model = fit_secret_model(
+        find_candidates(training).withColumn("is_secret", F.expr("doc_id % 2 = 0"))
+    )
     rows = [(seed, labelled_text(seed)) for seed in range(2000, 2400)]
     rows += [(1, f"request id {'a1' * 12} here"), *odd_rows()]
     found = [row["secrets"] for row in in_order(scan_secrets(documents(spark, rows), model))]
@@ -72,7 +76,9 @@ def test_probabilities_are_calibrated_and_the_threshold_keeps_the_recall(spark):
     model = fit_secret_model(frame(spark, FINDINGS, [*findings, (None,) * 4]), min_recall=0.95)
     unseen = [finding(before) for before in list(chances) * 1000]
     probabilities = model.probabilities([row[:3] for row in unseen])
-    assert probabilities.reshape(-1, 3).mean(axis=0) == pytest.approx(list(chances.values()), abs=0.06)
+    assert probabilities.reshape(-1, 3).mean(axis=0) == pytest.approx(
+        list(chances.values()), abs=0.06
+    )
     assert model.threshold < 0.4
     assert np.mean(probabilities[[row[3] for row in unseen]] >= model.threshold) > 0.92
 

@@ -26,7 +26,12 @@ def brute_force(texts: list, width: int):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.integers(0, 2**32), st.sampled_from([1, 2, 3, 8, 1000]), st.integers(1, 60), st.integers(1, 70))
+@given(
+    seed=st.integers(0, 2**32),
+    vocabulary=st.sampled_from([1, 2, 3, 8, 1000]),
+    window=st.integers(1, 60),
+    period=st.integers(1, 70),
+)
 def test_equal_windows_get_equal_anchors_in_any_surroundings(seed, vocabulary, window, period):
     rng = np.random.default_rng(seed)
     passage = np.resize(rng.integers(vocabulary, size=period), window + 3)
