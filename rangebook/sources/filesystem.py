@@ -19,10 +19,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
-    def last(self, pattern: str) -> str | None:
-        """The alphabetically last name that matches a glob pattern, if any does."""
-        in_order = self._fs.globStatus(self._locate(pattern))
-        return in_order[-1].getPath().getName() if in_order else None
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """The names that match a glob pattern in alphabetical order, or only the ``last`` few."""
+        in_order = self._fs.globStatus(self._locate(pattern)) or []
+        wanted = range(len(in_order))[-last if last else 0 :]
+        return [in_order[index].getPath().getName() for index in wanted]
 
     def describe(self, name: str) -> str:
         """The address, size and age of a file or folder; the text changes when its files do."""

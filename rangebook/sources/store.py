@@ -86,13 +86,16 @@ class Store:
 
     def write_split(self, name: str, rows: DataFrame, passes: str) -> tuple[Written, Written]:
         """Write the rows that pass a condition apart from the others, computing them once."""
+        parts = self.write_parts(name, rows, f"({passes}) IS TRUE")
+        return tuple(parts.get(side, Written((), rows.schema)) for side in ("true", "false"))
+
+    def write_parts(self, name: str, rows: DataFrame, part: str) -> dict[str, Written]:
+        """Write a folder for each of the few values that the SQL expression ``part`` takes."""
         folder = _new_folder(name)
-        flagged = rows.selectExpr("*", f"({passes}) IS TRUE AS passed")
-        flagged.write.partitionBy("passed").parquet(f"{self.root}/{folder}")
-        sides = (f"{folder}/passed=true", f"{folder}/passed=false")
-        return tuple(
-            Written((side,) if self._folder.has(side) else (), rows.schema) for side in sides
-        )
+        labelled = rows.selectExpr("*", f"{part} AS part")
+        labelled.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        paths = (f"{folder}/{found}" for found in self._folder.names(f"{folder}/part=*"))
+        return {part_of(path): Written((path,), rows.schema) for path in paths}
 
     def commit(
         self,
@@ -116,8 +119,8 @@ class Store:
             self._publish({name: self.tables[name] for name in keep if name in self}, {})
 
     def _latest_version(self) -> int:
-        latest = self._folder.last("commits/*.json")
-        return int(latest.removesuffix(".json")) if latest else 0
+        commits = self._folder.names("commits/*.json", last=1)
+        return int(commits[0].removesuffix(".json")) if commits else 0
 
     def _publish(self, tables: dict[str, Written], marks: dict) -> None:
         listing = {
@@ -142,6 +145,11 @@ def existing_store(spark: SparkSession, folder: str, version: int | None = None)
     return store
 
 
+def part_of(folder: str) -> str:
+    """The value for which ``write_parts`` wrote a folder."""
+    return folder.rpartition("/part=")[2]
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
