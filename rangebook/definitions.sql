@@ -56,6 +56,67 @@ awarded_bonuses AS (
     WHERE bonus_grade BETWEEN -6 AND 4 AND exercise_id IN (SELECT id FROM early_exercises)
 ),
 
+-- The rows that a load accepts, down to the exercises.
+good_instructors AS (
+    SELECT id FROM instructors
+    WHERE length(rtrim(first_name, ' ')) <= 32 AND length(rtrim(last_name, ' ')) <= 32
+),
+good_labs AS (
+    SELECT min(id) AS id FROM laboratories WHERE length(rtrim(reference, ' ')) <= 32
+    GROUP BY reference[:32]
+),
+fit_cves AS (
+    SELECT id, reference[:32] AS code, name[:32] AS title,
+        count(*) OVER (PARTITION BY reference[:32]) + count(*) OVER (PARTITION BY name[:32]) > 2
+            AS is_contested
+    FROM cves WHERE length(rtrim(reference, ' ')) <= 32 AND length(rtrim(name, ' ')) <= 32
+),
+cves_in_line AS (SELECT *, row_number() OVER (ORDER BY id) AS n FROM fit_cves WHERE is_contested),
+cves_served(n, loser, codes, titles) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, []::VARCHAR[], []::VARCHAR[]
+    UNION ALL
+    SELECT n, if(loses, id, NULL), if(loses, codes, list_append(codes, code)),
+        if(loses, titles, list_append(titles, title))
+    FROM (
+        SELECT c.*, codes, titles,
+            list_contains(codes, code) OR list_contains(titles, title) AS loses
+        FROM cves_served s JOIN cves_in_line c ON c.n = s.n + 1
+    )
+),
+good_cves AS (SELECT id FROM fit_cves ANTI JOIN cves_served ON loser = id),
+good_groups AS (
+    SELECT id FROM student_groups
+    WHERE instructor_id IS NULL OR instructor_id IN (FROM good_instructors)
+),
+good_scenarios AS (
+    SELECT id FROM attack_scenarios JOIN budgets USING (id)
+    WHERE level IN (FROM levels) AND type IN (FROM categories) AND description IS NOT NULL
+        AND budget_seconds IS NOT NULL AND instructor_id IN (FROM good_instructors)
+),
+good_vms AS (
+    SELECT min(id) AS id FROM vms
+    WHERE length(rtrim(ip, ' ')) <= 45 AND (lab_id IS NULL OR lab_id IN (FROM good_labs))
+    GROUP BY ip[:45]
+),
+good_students AS (
+    SELECT id FROM students
+    WHERE length(rtrim(first_name, ' ')) <= 32 AND length(rtrim(last_name, ' ')) <= 32
+        AND date_birth IS NOT NULL AND (group_id IS NULL OR group_id IN (FROM good_groups))
+),
+good_cve_links AS (
+    FROM cve_links
+    WHERE id_attack_scenario IN (FROM good_scenarios) AND id_asset IN (FROM good_cves)
+),
+good_vm_links AS (
+    FROM vm_links WHERE id_attack_scenario IN (FROM good_scenarios) AND id_asset IN (FROM good_vms)
+),
+good_exercises AS (
+    SELECT id FROM timed_exercises
+    WHERE attack_scenario_id IN (FROM good_scenarios)
+        AND (group_id IS NULL OR group_id IN (FROM good_groups))
+        AND (vm_id IS NULL OR vm_id IN (FROM good_vms))
+),
+
 -- The two views. Means are rounded in whole cents, because DuckDB averages decimals as doubles.
 graded_work AS (
     SELECT e.group_id, e.attack_scenario_id, e.start_time, g.*

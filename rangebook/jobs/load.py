@@ -1,5 +1,7 @@
 """Load an export into a store, parents first, and account for every row."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,7 @@ from rangebook.jobs.workspace import in_parent_order
 from rangebook.model import TABLES, Table
 from rangebook.operators import validation
 from rangebook.operators.relational import union_all
-from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
+from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse, refuse_matching
 from rangebook.operators.writes import OnError
 from rangebook.sources.export import describe_input
 from rangebook.sources.scratch import materialize, scratch_scope
@@ -34,7 +36,9 @@ def load_dataset(
     ignored in favour of their order.
 
     Each table is committed together with its quarantine, so a restart redoes only the unfinished
-    ones. The result has ``input_rows``, ``accepted`` and ``rejected`` per table.
+    ones. A store judges each row once, in whatever file it comes: copied or touched files change
+    nothing, an added file loads only its new rows, and a row that was deleted since stays away.
+    The result has the export's ``input_rows``, ``accepted`` and ``rejected`` per table.
     """
     store = open_store(spark, output_dir)
     verdicts = store.read(load_export(store, data_dir, OnError(on_error), by_position))
@@ -53,7 +57,11 @@ def load_dataset(
 
 
 def load_export(
-    store: Store, data_dir: str, on_error: OnError = OnError.QUARANTINE, by_position: bool = False
+    store: Store,
+    data_dir: str,
+    on_error: OnError = OnError.QUARANTINE,
+    by_position: bool = False,
+    tables: Collection[str] = tuple(TABLES),
 ) -> Written:
     """Load each table as soon as its parents are in, and return where the verdicts lie."""
     if EXPORT_MARK in store.marks:
@@ -64,15 +72,20 @@ def load_export(
     def load_table(name: str) -> list[str]:
         if steps[name] in store.marks:
             return store.marks[steps[name]]
-        judged = _judge(Database.of_store(store), TABLES[name], export.submitted(name))
+        table, submitted = TABLES[name], export.submitted(name)
+        rows, known = _collapse_copies(submitted, table), None
+        if _ledger(table) in store:
+            rows, known = _split_off_known(rows, store[_ledger(table)], table)
+        judged = _judge(Database.of_store(store), table, rows, submitted)
         if on_error is OnError.ABORT:
             judged = materialize(judged)
-            if not judged.where(REJECTED).isEmpty():
-                return _abort(store, TABLES[name], judged)
-        return _commit(store, TABLES[name], judged, steps[name])
+        settled = [] if known is None else list(store.write(_ledger(table), known).folders)
+        if on_error is OnError.ABORT and not judged.where(REJECTED).isEmpty():
+            return settled + _abort(store, table, judged)
+        return _commit(store, table, judged, steps[name], settled)
 
     with scratch_scope(store.spark):
-        per_table = in_parent_order(store.spark, TABLES, load_table).values()
+        per_table = in_parent_order(store.spark, tables, load_table).values()
     folders = tuple(folder for of_table in per_table for folder in of_table)
     return Written(folders, StructType.fromDDL(_VERDICT_SCHEMA))
 
@@ -85,13 +98,39 @@ def load_steps(spark: SparkSession, data_dir: str) -> dict[str, str]:
     }
 
 
-def _judge(db: Database, table: Table, submitted: DataFrame) -> DataFrame:
+def _ledger(table: Table) -> str:
+    """The name under which a store lists every row that it was given for a table."""
+    return f"{table.name}_loaded"
+
+
+def _split_off_known(rows: DataFrame, ledger: DataFrame, table: Table) -> tuple[
+    DataFrame, DataFrame
+]:
+    """The rows and further copies that are new to a ledger, and its verdicts on the others."""
+    identity = F.struct(*table.key, "content_hash").alias("_row")
+    seen = ledger.groupBy(identity).agg(
+        F.expr("sum(copies) AS _seen"), F.expr(f"count_if({ACCEPTED}) AS _accepted")
+    )
+    compared = materialize(rows.select("*", identity).join(seen, "_row", "left"))
+    new = refuse(compared, [("repeated_row", "_seen > 0")]).withColumn(
+        "copies", F.expr("copies - coalesce(_seen, 0)")
+    )
+    verdicts = "stack(2, NULL, _accepted, 'rejected_before', least(copies, _seen) - _accepted)"
+    known = compared.where("_seen > 0").selectExpr(
+        f"'{table.name}' AS table_name", f"{verdicts} AS (reason, copies)"
+    )
+    return new.where("copies > 0").select(rows.columns), known
+
+
+def _judge(db: Database, table: Table, rows: DataFrame, submitted: DataFrame) -> DataFrame:
     """Each distinct row with its ``reason``, and one more row that stands for its extra copies."""
-    typed = validation.coerce(_collapse_copies(submitted, table), table)
+    typed = validation.coerce(rows, table)
     judged = validation.check_values(validation.apply_rule(db, typed, table), table)
     judged = validation.check_parents_by_key(db, judged, table, submitted)
     is_first_load = table.name not in db
-    unique = ([] if is_first_load else [table.key]) + validation.unique_columns(table)
+    if not is_first_load:
+        judged = refuse_matching(judged, db[table.name].select(*table.key), "repeated_key")
+    unique = validation.unique_columns(table)
     judged = validation.refuse_repeats(judged, db[table.name], unique, table.key[0])
     if table.name == "lab_reservations":
         judged = validation.admit_bookings(judged, None if is_first_load else db[table.name], "id")
@@ -101,7 +140,7 @@ def _judge(db: Database, table: Table, submitted: DataFrame) -> DataFrame:
 
 
 def _collapse_copies(submitted: DataFrame, table: Table) -> DataFrame:
-    """One row per key, with its number of ``copies``.
+    """One row per key, with its number of ``copies`` and a ``content_hash``.
 
     Rows of an export that share a key are copies. Should they differ after all, nothing tells
     which one is right, and the key is refused.
@@ -115,6 +154,7 @@ def _collapse_copies(submitted: DataFrame, table: Table) -> DataFrame:
             *(F.expr(f"first({name}) AS {name}") for name in values),
             F.expr("count(*) AS copies"),
             F.expr("min(_content) <> max(_content) AS differ"),
+            F.expr("xxhash64(min(_content), max(_content)) AS content_hash"),
         )
     )
     has_no_key = " OR ".join(f"{name} IS NULL" for name in table.key)
@@ -122,11 +162,18 @@ def _collapse_copies(submitted: DataFrame, table: Table) -> DataFrame:
     return refuse(collapsed, rules).drop("differ")
 
 
-def _commit(store: Store, table: Table, judged: DataFrame, step: str) -> list[str]:
+def _commit(
+    store: Store, table: Table, judged: DataFrame, step: str, settled: list[str]
+) -> list[str]:
     accepted, rejected = store.write_split(table.name, judged, ACCEPTED)
-    folders = list((accepted + rejected).folders)
+    verdicts = (accepted + rejected).select([*table.key, "content_hash", "reason", "copies"])
+    folders = settled + list(verdicts.folders)
     store.commit(
-        append={table.name: accepted.select(table.columns), f"{table.name}_quarantine": rejected},
+        append={
+            table.name: accepted.select(table.columns),
+            f"{table.name}_quarantine": rejected,
+            _ledger(table): verdicts,
+        },
         marks={VALIDATED_MARK: True, step: folders},
     )
     return folders

@@ -1,50 +1,4 @@
 WITH RECURSIVE
-good_instructors AS (
-    SELECT id FROM instructors
-    WHERE length(rtrim(first_name, ' ')) <= 32 AND length(rtrim(last_name, ' ')) <= 32
-),
-good_labs AS (
-    SELECT min(id) AS id FROM laboratories WHERE length(rtrim(reference, ' ')) <= 32
-    GROUP BY reference[:32]
-),
-good_cves AS (
-    SELECT id FROM cves
-    WHERE length(rtrim(reference, ' ')) <= 32 AND length(rtrim(name, ' ')) <= 32
-    QUALIFY id = min(id) OVER (PARTITION BY reference[:32])
-        AND id = min(id) OVER (PARTITION BY name[:32])
-),
-good_groups AS (
-    SELECT id FROM student_groups
-    WHERE instructor_id IS NULL OR instructor_id IN (FROM good_instructors)
-),
-good_scenarios AS (
-    SELECT id FROM attack_scenarios JOIN budgets USING (id)
-    WHERE level IN (FROM levels) AND type IN (FROM categories) AND description IS NOT NULL
-        AND budget_seconds IS NOT NULL AND instructor_id IN (FROM good_instructors)
-),
-good_vms AS (
-    SELECT min(id) AS id FROM vms
-    WHERE length(rtrim(ip, ' ')) <= 45 AND (lab_id IS NULL OR lab_id IN (FROM good_labs))
-    GROUP BY ip[:45]
-),
-good_students AS (
-    SELECT id FROM students
-    WHERE length(rtrim(first_name, ' ')) <= 32 AND length(rtrim(last_name, ' ')) <= 32
-        AND date_birth IS NOT NULL AND (group_id IS NULL OR group_id IN (FROM good_groups))
-),
-good_cve_links AS (
-    FROM cve_links
-    WHERE id_attack_scenario IN (FROM good_scenarios) AND id_asset IN (FROM good_cves)
-),
-good_vm_links AS (
-    FROM vm_links WHERE id_attack_scenario IN (FROM good_scenarios) AND id_asset IN (FROM good_vms)
-),
-good_exercises AS (
-    SELECT id FROM timed_exercises
-    WHERE attack_scenario_id IN (FROM good_scenarios)
-        AND (group_id IS NULL OR group_id IN (FROM good_groups))
-        AND (vm_id IS NULL OR vm_id IN (FROM good_vms))
-),
 good_reports AS (
     SELECT id FROM report_rows
     WHERE exercise_id IN (FROM good_exercises) AND submitted_by IN (FROM good_students)

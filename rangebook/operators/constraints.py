@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangebook.database import Database
 from rangebook.functions.text import is_one_of
 from rangebook.model import Field, Table
 from rangebook.operators.relational import lookup, union_all
@@ -119,10 +120,21 @@ def unique_violations(rows: DataFrame, field: Field, stored: DataFrame | None =
     return lookup(rows, shared, "_value").where("id <> first_id").drop("_value")
 
 
-def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The children whose non-null ``column`` is the id of no parent."""
-    ids = parents.selectExpr(f"id AS {column}")
-    return lookup(children.where(f"{column} IS NOT NULL"), ids, column, "left_anti")
+def orphans(db: Database, children: DataFrame, table: Table, fields: Sequence[Field]) -> DataFrame:
+    """The key of each child that points to no parent, with its ``column_name`` and ``missing_id``.
+
+    All ``fields`` are checked in one scan and one join. Copies of a row are dropped before it:
+    they compress so well that adaptive execution would not see them pile up in one task.
+    """
+    columns = dict.fromkeys([*table.key, *(field.name for field in fields)])
+    pairs = ", ".join(f"'{field.name}', {field.name}" for field in fields)
+    references = f"stack({len(fields)}, {pairs}) AS (column_name, missing_id)"
+    given = children.select(*columns).distinct().selectExpr(*table.key, references)
+    ids = union_all(
+        db[field.parent].selectExpr(f"'{field.name}' AS column_name", "id AS missing_id")
+        for field in fields
+    )
+    return lookup(given.where("missing_id IS NOT NULL"), ids, ids.columns, "left_anti")
 
 
 def row_identity(table: Table) -> list[str]:

@@ -95,13 +95,10 @@ def check_parents_by_key(
 
     Only ids travel to the parents, so long texts are not shuffled again for each foreign key.
     """
-    orphans = [
-        constraints.orphans(submitted, field.name, db[field.parent]).select(*table.key)
-        for field in _unchecked_keys(table)
-    ]
-    if not orphans:
+    if not (fields := _unchecked_keys(table)):
         return rows
-    keys = union_all(orphans).distinct().withColumn("_orphan", F.lit(True))
+    orphans = constraints.orphans(db, submitted, table, fields)
+    keys = orphans.select(*table.key).distinct().withColumn("_orphan", F.lit(True))
     flagged = rows.join(keys, list(table.key), "left")
     return refuse(flagged, [("unknown_parent", "_orphan")]).drop("_orphan")
 
@@ -139,28 +136,50 @@ def judge_rows(
 def refuse_repeats(
     judged: DataFrame, stored: DataFrame, unique: Sequence[Sequence[str]], arrival: str
 ) -> DataFrame:
-    """Refuse rows that share a ``unique`` set of columns with a stored or an earlier good row."""
-    passing = judged.where(ACCEPTED)
+    """Refuse rows that share a ``unique`` set of columns with a stored or an earlier accepted row.
+
+    A row that is refused for one of its values does not hold on to its others.
+    """
+    columns = sorted({column for columns in unique for column in columns})
+    holders = judged.where(ACCEPTED).selectExpr(*columns, f"{arrival} AS arrival")
+    if len(unique) > 1:
+        holders = _first_served(holders, stored, unique)
     for columns in unique:
-        holders = union_all(
-            [passing.selectExpr(*columns, f"{arrival} AS arrival"), stored.select(*columns)]
+        taken = union_all([holders, stored.select(*columns)]).groupBy(*columns)
+        firsts = taken.agg(
+            F.expr("min(arrival) AS _first"), F.expr("any(arrival IS NULL) AS _stored")
         )
-        contested = (
-            holders.groupBy(*columns)
-            .agg(
-                F.expr("count(*) AS holders"),
-                F.expr("if(count(arrival) = count(*), min(arrival), NULL) AS _winner"),
-            )
-            .where("holders > 1")
-            .selectExpr(*columns, "_winner", "true AS _contested")
-        )
-        loses = f"_contested AND _winner IS DISTINCT FROM {arrival}"
         reason = "repeated_" + ("key" if len(columns) > 1 or "id" in columns else columns[0])
-        judged = refuse(lookup(judged, contested, columns, "left"), [(reason, loses)])
-        judged = judged.drop("_winner", "_contested")
+        contested = lookup(judged, firsts, columns, "left")
+        judged = refuse(contested, [(reason, f"_stored OR _first < {arrival}")])
+        judged = judged.drop("_first", "_stored")
     return judged
 
 
+def _first_served(
+    waiting: DataFrame, stored: DataFrame, unique: Sequence[Sequence[str]]
+) -> DataFrame:
+    """The rows that get all their unique values when served by ``arrival``.
+
+    In each pass, a row wins if it is the first in line for every one of them.
+    """
+    winners, taken = [], stored
+    while True:
+        for columns in unique:
+            waiting = lookup(waiting, taken.select(*columns), columns, "left_anti")
+        contest = waiting.withColumn("wins", F.lit(True))
+        for columns in unique:
+            firsts = waiting.groupBy(*columns).agg(F.expr("min(arrival) AS _first"))
+            wins = F.expr("wins AND coalesce(_first = arrival, true)")
+            placed = lookup(contest, firsts, columns, "left")
+            contest = placed.withColumn("wins", wins).drop("_first")
+        contest = materialize(contest)
+        taken, waiting = (contest.where(side).drop("wins") for side in ("wins", "NOT wins"))
+        winners.append(taken)
+        if waiting.isEmpty():
+            return union_all(winners)
+
+
 def unique_columns(table: Table) -> list[list[str]]:
     """The table's unique columns, in the form that ``refuse_repeats`` takes."""
     return [[field.name] for field in table.fields if field.unique]

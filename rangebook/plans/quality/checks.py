@@ -111,9 +111,9 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every foreign key that points to nothing. A parent counts however faulty its own row is."""
     db = open_database(spark, source)
     return union_all(
-        constraints.orphans(db.submitted(name), field.name, db[field.parent]).selectExpr(
-            *row_identity(table), f"'{field.name}' AS column_name", f"{field.name} AS missing_id"
+        constraints.orphans(db, db.submitted(name), table, table.foreign_keys).selectExpr(
+            *row_identity(table), "column_name", "missing_id"
         )
         for name, table in TABLES.items()
-        for field in table.foreign_keys
-    ).distinct()
+        if table.foreign_keys
+    )

@@ -1,5 +1,6 @@
 """Loading exports into a store, and reporting from what was accepted."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from rangebook import Store, open_database
 from rangebook.commands import COMMANDS
-from rangebook.jobs.load import load_dataset
+from rangebook.jobs.load import load_dataset, load_export
 from rangebook.jobs.publish import MEASURES, REPORTS, load_and_report
 from rangebook.model import TABLES
 from rangebook.plain_sql import plain_sql_of
@@ -20,6 +21,8 @@ from tests.support.settings import power_cut
 from tests.support.tables import (
     assert_matches_plain_sql,
     at,
+    bag,
+    deliver,
     plain,
     run_sql,
     tuples,
@@ -136,3 +139,31 @@ def test_a_store_of_unvalidated_rows_cannot_be_loaded_into(spark, classroom_dir,
     assert not open_database(spark, classroom_dir).save_as(store_dir).validated
     with pytest.raises(ValueError, match="never validated"):
         load_dataset(spark, classroom_dir, store_dir)
+
+
+def test_touched_files_change_nothing_and_an_added_one_loads_its_rows(spark, tmp_path, store_dir):
+    def load() -> tuple:
+        verdicts = store.read(load_export(store, folder, tables=["instructors"]))
+        counts = plain(verdicts, "sum(copies)", "sum(if(reason IS NULL, copies, 0))")
+        quarantined = plain(store["instructors_quarantine"], "id", "reason", "copies")
+        return counts, sorted(plain(store["instructors"], "id")), sorted(quarantined)
+
+    store, export = Store(spark, store_dir), tmp_path / "export"
+    folder = deliver(export, instructors=[(1, "A", "B"), (1, "A", "B"), (2, "C", None)])
+    first = load()
+    assert first == ([(3, 1)], [(1,)], [(1, "repeated_row", 1), (2, "missing_value", 1)])
+    for path in export.rglob("*"):
+        os.utime(path, (0, 0))
+    assert load() == first
+    deliver(export, instructors=[(1, "A", "B"), (3, "E", "F")])
+    assert load() == ([(5, 2)], [(1,), (3,)], [(1, "repeated_row", 1), *first[2]])
+
+
+def test_a_refused_row_does_not_hold_its_other_unique_value(spark, tmp_path, store_dir):
+    values = [("a", "x"), ("a", "y"), ("b", "y"), ("b", "z"), ("c", "z")]
+    folder = write_export(
+        tmp_path / "export", lab_assets=[(n, "cve", *v) for n, v in enumerate(values)]
+    )
+    store = Store(spark, store_dir)
+    load_export(store, folder, tables=["cves"])
+    assert bag(store["cves"].select("id")) == bag([(0,), (2,), (4,)])

@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rangebook import Database, open_database, register_views
 from rangebook.commands import COMMANDS
+from rangebook.model import TABLES
+from rangebook.operators.constraints import orphans
 from rangebook.operators.relational import FAN_OUT_LIMIT, fan_out, lookup
 from tests.support.settings import overridden
 from tests.support.tables import bag
@@ -23,15 +26,47 @@ def plan_of(capsys):
     return text
 
 
-def test_the_gradebook_scans_each_table_once_and_filters_at_the_scan(spark, sample_dir, plan_of):
+def test_the_gradebook_scans_each_table_once_but_for_group_sizes(spark, sample_dir, plan_of):
     with overridden(spark, FULL_TEXT):
         plan = plan_of(COMMANDS["student_scenario_final_grades"](spark, sample_dir))
-    scanned = re.findall(r"/(\w+)\.parquet", plan)
+    scans = re.findall(r"/(\w+)\.parquet.*ReadSchema: (.*)", plan)
+    scanned = [
+        name for name, read in scans if (name, read) != ("students", "struct<group_id:bigint>")
+    ]
     assert len(scanned) == len(set(scanned)) == 6
     assert "LessThanOrEqual(exercise_grade,20.00)" in plan
     assert "description" not in plan and "vm_id" not in plan
 
 
+def test_only_the_sort_moves_the_whole_gradebook(spark, sample_dir, plan_of):
+    with overridden(spark, NO_BROADCASTS):
+        plan = plan_of(COMMANDS["student_scenario_final_grades"](spark, sample_dir))
+    assert re.findall(r"Exchange (\w+)", plan.partition("Join")[0]) == ["rangepartitioning"]
+
+
+def test_publishing_the_views_starts_no_job_and_replaces_them(spark, sample_dir, classroom_dir):
+    context = spark.sparkContext
+    context.setJobGroup("publishing", "")
+    for folder in (sample_dir, classroom_dir):
+        register_views(open_database(spark, folder))
+    context.setJobGroup("other tests", "")
+    assert spark.table("group_leaderboard").count() == 6
+    assert spark.table("student_scenario_final_grades").count() == 35
+    assert not context.statusTracker().getJobIdsForGroup("publishing")
+
+
+def test_no_task_of_a_foreign_key_check_receives_all_copies_of_a_row(spark, plan_of):
+    table = TABLES["student_groups"]
+    numbers = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    rows = numbers.selectExpr("id", "id AS instructor_id")
+    db = Database(spark).with_tables(instructors=spark.range(1, 30_000))
+    with overridden(spark, NO_BROADCASTS):
+        found = orphans(db, rows, table, table.foreign_keys)
+        below_the_join = plan_of(found).partition("Join")[2].partition("Range")[0]
+        assert bag(found) == bag([(0, "instructor_id", 0)])
+    assert "HashAggregate" in below_the_join.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
     "name", ["audit_grade_report_match", "check_foreign_key", "check_status", "grading_backlog"]
 )
@@ -77,10 +112,22 @@ def test_the_output_of_a_huge_group_is_spread_over_tasks(spark):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    members = spark.range(4 * FAN_OUT_LIMIT).selectExpr("id", "if(id < 50, id div 5, 0) AS key")
+    members = spark.range(8000).selectExpr("id", "if(id < 50, id div 5, 0) AS key")
     rows = spark.sql("VALUES (0L), (3L), (99L), (NULL) AS rows(key)")
     with overridden(spark, settings):
         joined = fan_out(rows, members, ["key"])
         per_task = bag(joined.select(F.spark_partition_id()))
     assert bag(joined) == bag(rows.join(members, "key"))
     assert max(per_task.values()) < per_task.total() / 4
+
+
+def test_every_one_of_many_large_groups_is_split(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    members = spark.range(1200 * 6 * FAN_OUT_LIMIT).selectExpr("id", "id % 1200 AS key")
+    with overridden(spark, settings):
+        joined = fan_out(spark.range(1200).toDF("key"), members, ["key"])
+        tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert tasks.where("count > 1").count() == 1200
