@@ -3,8 +3,13 @@
 Accepted requests are numbered on from the table's highest id, in request order, and appended.
 The same commit lists them in ``<table>_inserts`` and the others, with their reason, in
 ``<table>_inserts_quarantine``. A later run takes only the requests that neither lists.
+
+Where statements are all or nothing, rows that arrive after their statement was decided cannot
+change its fate. They fail with a failed one. They join a stored one if they are all good, and are
+otherwise quarantined as ``after_statement`` and not counted as part of it.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +26,10 @@ from rangebook.operators.validation import judge_rows, refuse_taken_slots, with_
 from rangebook.operators.verdicts import (
     ACCEPTED,
     OUTCOME,
+    REJECTED,
     fail_statements,
     if_accepted,
+    refuse,
     refuse_matching,
 )
 from rangebook.plans.results.gradebook import group_members
@@ -31,6 +38,7 @@ from rangebook.sources.requests import INSERTABLE, typed_inserts
 from rangebook.sources.scratch import materialize, scratch_scope
 
 _BAD_ROW = "reason NOT IN ('statement_failed', 'overlap')"
+_IN_STATEMENT = "reason IS DISTINCT FROM 'after_statement'"
 
 
 def register_students(
@@ -65,7 +73,8 @@ def schedule_exercises(
 ) -> DataFrame:
     """Schedule exercises a statement at a time: one bad row keeps its whole statement out."""
     journal = _insert_requests(Workspace(spark, data_dir, output_dir), "exercises")
-    return journal.groupBy("statement_id").agg(
+    statements = journal.where(_IN_STATEMENT).groupBy("statement_id")
+    return statements.agg(
         F.expr("count(*) AS row_count"),
         F.expr(f"count_if({_BAD_ROW}) AS bad_rows"),
         F.expr(f"min(if({_BAD_ROW}, request_id, NULL)) AS first_bad_request"),
@@ -86,7 +95,8 @@ def book_laboratories(
     outcome = f"""CASE WHEN any({_BAD_ROW}) THEN 'bad_row'
                        WHEN every({ACCEPTED}) THEN 'stored'
                        ELSE 'overlap' END AS outcome"""
-    return journal.groupBy("statement_id").agg(F.expr("count(*) AS row_count"), F.expr(outcome))
+    statements = journal.where(_IN_STATEMENT).groupBy("statement_id")
+    return statements.agg(F.expr("count(*) AS row_count"), F.expr(outcome))
 
 
 def append_inserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,6 +125,21 @@ def _admit_statements(db: Database, judged: DataFrame) -> DataFrame:
     return materialize(refuse_matching(queued, refused, "overlap").drop("turn"))
 
 
+def _by_statement(
+    judged: DataFrame, journals: list[DataFrame], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``settle`` whole statements, holding late rows to what the ``journals`` say of theirs."""
+    if not journals:
+        return settle(judged)
+    fates = union_all(journals).groupBy("statement_id").agg(
+        F.expr(f"any({ACCEPTED}) AS was_stored")
+    )
+    dated = lookup(judged, fates, "statement_id", "left")
+    settled = settle(refuse(dated, [("statement_failed", "NOT was_stored")]))
+    reason = F.expr(f"if(was_stored AND {REJECTED}, 'after_statement', reason)")
+    return settled.withColumn("reason", reason).drop("was_stored")
+
+
 def _insert_requests(work: Workspace, name: str) -> DataFrame:
     """Apply the pending inserts of a table, and return the verdicts on all of its inserts."""
     store, db, table = work.store, work.db, TABLES[name]
@@ -124,10 +149,11 @@ def _insert_requests(work: Workspace, name: str) -> DataFrame:
         with scratch_scope(work.spark), concurrently(work.spark) as submit:
             stored = submit(work.stored_copy, name)
             judged = materialize(judge_rows(db, typed_inserts(pending, name), table))
+            earlier = [store[journal] for journal in journals if journal in store]
             if name == "exercises":
-                judged = fail_statements(judged)
+                judged = _by_statement(judged, earlier, fail_statements)
             elif name == "lab_reservations":
-                judged = _admit_statements(db, judged)
+                judged = _by_statement(judged, earlier, partial(_admit_statements, db))
             numbered = with_new_ids(judged, db.submitted(name), by_number("request_id"), ACCEPTED)
             accepted, rejected = store.write_split(name, numbered, ACCEPTED)
         store.commit(

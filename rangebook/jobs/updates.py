@@ -15,7 +15,7 @@ from rangebook.operators.merges import (
     merge_bonuses,
     merge_latest,
 )
-from rangebook.operators.relational import lookup, union_all, with_match
+from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
 from rangebook.operators.writes import (
     OnError,
@@ -26,12 +26,19 @@ from rangebook.operators.writes import (
 )
 from rangebook.plans.results.leaderboards import group_totals, rank_groups
 from rangebook.session import in_parallel
-from rangebook.sources.requests import UPDATABLE, typed_updates
+from rangebook.sources.requests import ROW_COLUMNS, UPDATABLE, typed_updates
 from rangebook.sources.scratch import materialize, scratch_scope
+from rangebook.sources.store import Store
 
 # The default moderation: a point and a half more for the exercise.
 RAISE_EXERCISE_MARK = {"exercise_grade": "exercise_grade + 1.50"}
 
+DEFAULT_MODERATION = "moderation"
+
+# The values on which an update of a table builds, and which a late one must therefore rewind.
+_BUILDS_ON = {"grades": (), "bonus_grades": ("bonus_grade", "claimed_bonus")}
+
+_NOT_FOUND = ("not_found", "before IS NULL")
 _MARKS = ("exercise_grade", "report_grade", "final_grade")
 
 
@@ -49,15 +56,19 @@ def update_rows(
     where: Selection | Callable[[Database], Selection] = on_advanced_scenarios,
     assignments: Mapping[str, Column | str] = RAISE_EXERCISE_MARK,
     on_error: OnError | str = OnError.QUARANTINE,
-    name: str = "moderation",
+    name: str = DEFAULT_MODERATION,
 ) -> DataFrame:
     """Moderate the grades that match a condition, and recompute their final grades.
 
     The result has every valid grade as it then stands: ``untouched``, ``updated``, or ``rejected``
     and unchanged. Refused changes go to ``<name>_quarantine``; in abort mode one of them stops
     the job with ``WriteRejected`` and nothing changes. A store applies each ``name`` only once,
-    which makes a rerun safe, so every new moderation needs a name of its own.
+    which makes a rerun safe, so every new moderation needs a name of its own. A frame or a lambda
+    cannot be told from another, so as a condition it always needs one.
     """
+    is_opaque = isinstance(where, DataFrame) or "<lambda>" in repr(where)
+    if name == DEFAULT_MODERATION and is_opaque:
+        raise ValueError("A moderation by a frame or a lambda needs a name of its own")
     work = Workspace(spark, data_dir, output_dir)
     store, journals = work.store, (f"{name}_changes", f"{name}_quarantine")
     mark, terms = f"moderation {name}", f"{assignments} where {getattr(where, '__name__', where)}"
@@ -117,6 +128,8 @@ def leaderboard_after_corrections(
     work = Workspace(spark, data_dir, output_dir)
     db, grades = work.db, valid_grades(work.db)
     pending = typed_updates(work.pending("update", ["grades"], _journals("grades")), "grades")
+    if (overtaking := _overtaking(work.store, "grades", pending)) is not None:
+        pending = pending.unionByName(_as_requested(overtaking, "grades"))
 
     def total_grades() -> DataFrame:
         return materialize(group_totals(db, grades))
@@ -149,22 +162,28 @@ def _merge_feed(
     work: Workspace,
     name: str,
     stored_rows: Callable[[Database], DataFrame],
-    judge: Callable[[DataFrame, DataFrame], DataFrame],
+    judge: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply a table's pending updates, and return its rows with their counts of updates.
 
-    The new table is committed with the verdicts, so no update is ever applied twice.
+    The new table is committed with the verdicts, so no update is ever applied twice. If an update
+    arrives after later ones of its row, the row is rewound and those are applied again after it.
     """
     store, journals = work.store, _journals(name)
     pending = work.pending("update", [name], journals)
     if not work.is_done(pending, journals[0]):
         with scratch_scope(work.spark):
-            rows = stored_rows(work.db)
-            judged = judge(rows, typed_updates(pending, name))
+            rows, updates, lasting = stored_rows(work.db), typed_updates(pending, name), {}
+            if (overtaking := _overtaking(store, name, updates)) is not None:
+                rows = _rewound(rows, overtaking)
+                updates = updates.unionByName(_as_requested(overtaking, name))
+                lasting = {j: lookup(store[j], overtaking, "request_id", "anti") for j in journals}
+            before = rows.select("id", F.struct("id", *_BUILDS_ON[name]).alias("before"))
+            judged = judge(refuse(lookup(updates, before, "id", "left"), [_NOT_FOUND]))
             applied, rejected = store.write_split(journals[0], judged, ACCEPTED)
             store.commit(
-                replace={name: merge(rows, store.read(applied))},
+                replace={name: merge(rows, store.read(applied)), **lasting},
                 append=dict(zip(journals, (applied, rejected))),
             )
     per_row = union_all(store[journal] for journal in journals).groupBy("id")
@@ -174,10 +193,34 @@ def _merge_feed(
     return store[name].join(counts, "id", "left").fillna(0, ["applied", "rejected"])
 
 
-def _judge_corrections(grades: DataFrame, corrections: DataFrame) -> DataFrame:
-    matched = with_match(corrections, grades.select("id"), "is_stored")
-    known = refuse(matched, [("not_found", "NOT is_stored")]).drop("is_stored")
-    return check_given_values(known, TABLES["grades"])
+def _overtaking(store: Store, name: str, updates: DataFrame) -> DataFrame | None:
+    """The journalled updates that must be judged again with the pending ones, if there are any.
+
+    Those are the later ones of the same row; or all of its updates, if each builds on the last.
+    """
+    if _journals(name)[0] not in store:
+        return None
+    journal = union_all(store[journal] for journal in _journals(name))
+    arriving = updates.groupBy("id").agg(F.expr("min(request_id) AS late"))
+    latest = journal.groupBy("id").agg(F.expr("max(request_id) AS latest"))
+    of_rows = lookup(journal, arriving.join(latest, "id").where("late < latest"), "id")
+    again = materialize(of_rows if _BUILDS_ON[name] else of_rows.where("request_id > late"))
+    return None if again.isEmpty() else again
+
+
+def _as_requested(journalled: DataFrame, name: str) -> DataFrame:
+    header = ("request_id", "statement_id", "issued_at", f"id AS {ROW_COLUMNS[name]}")
+    return typed_updates(journalled.selectExpr(*header, "typed_in.*"), name)
+
+
+def _rewound(rows: DataFrame, journalled: DataFrame) -> DataFrame:
+    """The rows as they were ``before`` the first of their journalled updates."""
+    first = journalled.groupBy("id").agg(F.expr("min_by(before, request_id) AS before"))
+    return apply_changes(rows, first.select("before.*"))
+
+
+def _judge_corrections(corrections: DataFrame) -> DataFrame:
+    return check_given_values(corrections, TABLES["grades"])
 
 
 def _correct(grades: DataFrame, applied: DataFrame) -> DataFrame:
@@ -188,6 +231,7 @@ def _stored_bonuses(db: Database) -> DataFrame:
     return db["bonus_grades"] if db.validated else materialize(awarded_bonuses(db))
 
 
-def _judge_bonus_updates(bonuses: DataFrame, updates: DataFrame) -> DataFrame:
-    matched = lookup(updates, bonuses.selectExpr("id", "bonus_grade AS initial"), "id", "left")
-    return judge_bonus_updates(materialize(refuse(matched, [("not_found", "initial IS NULL")])))
+def _judge_bonus_updates(updates: DataFrame) -> DataFrame:
+    return judge_bonus_updates(
+        materialize(updates.selectExpr("*", "before.bonus_grade AS initial"))
+    )

@@ -1,5 +1,6 @@
 """What the insert, update and delete jobs leave in their store, also after a stop or a rerun."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from rangebook.plans.results.leaderboards import group_leaderboard
 from rangebook.sources.requests import INSERTABLE
 from tests.support import serial
 from tests.support.classroom import classroom_inputs
+from tests.support.messy import messy_inputs
 from tests.support.settings import power_cut
 from tests.support.tables import (
     assert_matches_plain_sql,
@@ -175,3 +177,52 @@ def test_unreadable_requests_keep_their_text(spark, tmp_path, store_dir):
     intake.ingest_typed(spark, write_export(tmp_path / "export", write_requests=log), store_dir)
     quarantine = Store(spark, store_dir)["unreadable_requests"]
     assert plain(quarantine, "exercise_grade", "unreadable") == [(" 12,5", "exercise_grade")]
+
+
+@pytest.mark.parametrize("job", [updates.merge_grade_corrections, updates.merge_bonus_updates])
+def test_updates_in_shuffled_files_give_the_table_of_the_whole_log(spark, tmp_path, store_dir, job):
+    inputs, export = messy_inputs(seed=1), tmp_path / "export"
+    log = inputs.pop("write_requests")
+    random.Random(0).shuffle(log)
+    deliver(export, **inputs)
+    for part in range(3):
+        folder = deliver(export, write_requests=log[part::3])
+        merged = job(spark, folder, store_dir)
+    assert_matches_plain_sql(merged, job, folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "is_stored"),
+    [
+        (inserts.schedule_exercises, "exercises", "stored"),
+        (inserts.book_laboratories, "lab_reservations", "outcome = 'stored'"),
+    ],
+)
+def test_late_rows_cannot_change_a_statements_fate(
+    spark, tmp_path, store_dir, job, name, is_stored
+):
+    def rows(first_id: int, *are_good: bool) -> list[dict]:
+        return [
+            request(
+                first_id + n, "insert", name, n, attack_scenario_id=1, start_time="2027-01-01 09:00"
+            )
+            | {"end_time": "2027-01-01 10:00" if is_good else None}
+            for n, is_good in enumerate(are_good, 1)
+        ]
+
+    export = tmp_path / "export"
+    folder = deliver(export, attack_scenarios=[(1,)], write_requests=rows(10, True, False, True))
+    job(spark, folder, store_dir)
+    deliver(export, write_requests=rows(20, False, True, True))
+    result = plain(job(spark, folder, store_dir), "statement_id", is_stored, "row_count")
+    assert sorted(result) == [(1, True, 1), (2, False, 2), (3, True, 2)]
+    store = Store(spark, store_dir)
+    reasons = dict(plain(store[f"{name}_inserts_quarantine"], "request_id", "reason"))
+    assert reasons == {12: "missing_value", 21: "after_statement", 22: "statement_failed"}
+    assert store[name].count() == 3
+
+
+def test_a_moderation_that_cannot_be_recognised_needs_a_name(spark, classroom_dir, store_dir):
+    for where in (spark.range(1), lambda db: "id = 1"):
+        with pytest.raises(ValueError, match="name of its own"):
+            updates.update_rows(spark, classroom_dir, store_dir, where)
