@@ -7,10 +7,14 @@ Each decision thus depends on the ones before, which no join or window can expre
 Claims that cannot affect each other wait in separate queues, and Spark spreads the queues over
 tasks. A task takes no more of a queue than the group limit. Of a longer queue it settles the
 head, which depends on nothing behind it. All later claims that the winners block are then
-refused at once, and what is left falls apart into shorter queues for the next pass.
+refused at once, and what is left falls apart into shorter queues for the next pass. A chain
+does not fall apart. It is cut into blocks once, which are settled in order, and only the winners
+that reach into a later block are carried along.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebook.operators.components import connected_components
@@ -24,6 +28,9 @@ from rangebook.sources.scratch import materialize
 
 _SLOT = ["lab_id", "start_time", "end_time"]
 
+# Passes rewrite all that is left, so they go on only while they leave at most this share.
+_MOST_LEFT_BY_A_PASS = 0.9
+
 
 def refused_bookings(bookings: DataFrame, order: str) -> DataFrame:
     """The bookings that lose their lab when each is a claim of its own.
@@ -34,7 +41,7 @@ def refused_bookings(bookings: DataFrame, order: str) -> DataFrame:
     """
     valid = only_periods(bookings, ["lab_id"])
     queued = materialize(valid.selectExpr("lab_id AS queue", f"{order} AS claim", *_SLOT))
-    if not _has_long_queue(queued):
+    if not _rows_in_long_queues(queued):
         return _settle(queued).withColumnRenamed("claim", order)
     # A crowded lab is mostly asked for the same slots, and only a slot's first claim can win it.
     firsts = materialize(queued.groupBy("queue", *_SLOT).agg(F.expr("min(claim) AS claim")))
@@ -59,19 +66,23 @@ def refused_claims(bookings: DataFrame, claim: str) -> DataFrame:
     return _settle_in_passes(queued).select("claim").union(clashing).toDF(claim)
 
 
-def _has_long_queue(queued: DataFrame) -> bool:
-    """Whether any ``queue`` has more rows than one task may take."""
-    limit = group_limit(queued.sparkSession)
-    return not queued.groupBy("queue").count().where(f"count > {limit}").isEmpty()
+def _rows_in_long_queues(queued: DataFrame) -> int:
+    """How many rows wait in a ``queue`` that is longer than one task may take."""
+    long = queued.groupBy("queue").count().where(f"count > {group_limit(queued.sparkSession)}")
+    return long.agg(F.sum("count")).first()[0] or 0
 
 
 def _with_place_in_queue(queued: DataFrame) -> DataFrame:
-    """Add the number of rows ``ahead`` of each claim, and whether it ``fits`` in with them."""
+    """Add the number of rows ``ahead`` of each claim, and the ``block`` in which it is settled.
+
+    Even blocks fit into a task. A claim that straddles two of them has the odd one to itself.
+    """
     sizes = queued.groupBy("queue", "claim").count()
     order = by_number("claim").cut_for_hot_keys(queued, ["queue"])
     places = with_preceding(sizes, ["queue"], order, sums={"ahead": "count"})
-    fits = f"ahead + count <= {group_limit(queued.sparkSession)} AS fits"
-    return materialize(lookup(queued, places.selectExpr("claim", "ahead", fits), "claim"))
+    limit = group_limit(queued.sparkSession)
+    block = f"2 * (ahead div {limit}) + if(ahead % {limit} + count > {limit}, 1, 0) AS block"
+    return lookup(queued, places.selectExpr("claim", "ahead", block), "claim")
 
 
 def _self_overlapping(wanted: DataFrame) -> DataFrame:
@@ -92,24 +103,63 @@ def _with_queues(wanted: DataFrame) -> DataFrame:
 
 def _settle(queued: DataFrame) -> DataFrame:
     return (
-        queued.select("queue", "claim", *_SLOT)
-        .repartition("queue")
+        _contested(queued)
         .sortWithinPartitions("queue", "claim")
         .mapInArrow(refuse_latecomers, "claim bigint, blocked_by bigint")
     )
 
 
+def _contested(queued: DataFrame) -> DataFrame:
+    """The bookings that overlap another, partitioned by queue. The rest need no decision."""
+    by_start = Window.partitionBy("queue", "lab_id").orderBy("start_time")
+    reach = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    meets = (reach > F.col("start_time")) | (
+        F.lead("start_time").over(by_start) < F.col("end_time")
+    )
+    return (
+        queued.select("queue", "claim", *_SLOT)
+        .repartition("queue")
+        .withColumn("meets", meets)
+        .where("meets")
+        .drop("meets")
+    )
+
+
 def _settle_in_passes(queued: DataFrame) -> DataFrame:
-    refusals = []
-    while _has_long_queue(queued):
-        placed = _with_place_in_queue(queued)
-        refused = materialize(_settle(placed.where("fits")))
+    refusals, before = [], float("inf")
+    while rows := _rows_in_long_queues(queued):
+        if rows > _MOST_LEFT_BY_A_PASS * before:
+            return union_all([*refusals, *_settle_block_by_block(queued)])
+        placed, before = materialize(_with_place_in_queue(queued)), rows
+        refused = materialize(_settle(placed.where("block = 0")))
         # A claim too large for a task waits until it is first in line, where nothing can block it.
-        winners = placed.where("fits OR ahead = 0").join(refused, "claim", "left_anti")
-        waiting = placed.where("NOT fits AND ahead > 0").select("claim", *_SLOT)
-        contest = union_all([waiting, winners.selectExpr("claim AS winner", *_SLOT)])
-        blocked = lowest_overlapping(contest, ["lab_id"], "claim", "winner")
-        blocked = materialize(blocked.where("claim IS NOT NULL").toDF("claim", "blocked_by"))
+        winners = placed.where("block = 0 OR ahead = 0").join(refused, "claim", "left_anti")
+        waiting = placed.where("block > 0 AND ahead > 0").select("claim", *_SLOT)
+        blocked = _blocked(waiting, winners)
         refusals += [refused, blocked]
         queued = _with_queues(materialize(waiting.join(blocked, "claim", "left_anti")))
     return union_all([*refusals, _settle(queued)])
+
+
+def _settle_block_by_block(queued: DataFrame) -> Iterator[DataFrame]:
+    """The refusals of each block. The rows are written in block order, so a step reads its own."""
+    placed = materialize(_with_place_in_queue(queued))
+    furthest = lowest_overlapping(placed, ["lab_id"], "claim", "-block")
+    reaching = lookup(placed, furthest.selectExpr("claim", "-lowest AS reaches"), "claim")
+    blocks = materialize(reaching.orderBy("block", "claim"))
+    carried = blocks.limit(0)
+    for (number,) in blocks.select("block").distinct().orderBy("block").collect():
+        rows = blocks.where(F.col("block") == number)
+        refused = _blocked(rows, carried)
+        if number % 2 == 0:
+            refused = materialize(refused.union(_settle(rows.join(refused, "claim", "left_anti"))))
+        winners = carried.unionByName(rows.join(refused, "claim", "left_anti"))
+        carried = materialize(winners.where(F.col("reaches") > number))
+        yield refused
+
+
+def _blocked(waiting: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each waiting ``claim`` that overlaps a winner, and the lowest winner it is ``blocked_by``."""
+    sides = waiting.select("claim", *_SLOT), winners.selectExpr("claim AS winner", *_SLOT)
+    blocked = lowest_overlapping(union_all(sides), ["lab_id"], "claim", "winner")
+    return materialize(blocked.where("claim IS NOT NULL").toDF("claim", "blocked_by"))

@@ -7,15 +7,17 @@ from typing import NamedTuple
 
 import pytest
 
-from rangebook.operators import intervals, overlaps
+from rangebook.operators import admission, intervals, overlaps
 from rangebook.operators.admission import refused_bookings, refused_claims
+from rangebook.session import GROUP_LIMIT_SETTING
+from tests.support.settings import overridden
 from tests.support.tables import at, bag, frame, tuples
 
 SCHEMA = """
     id bigint, lab_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, party bigint"""
 LAB = ["lab_id"]
 
-pytestmark = pytest.mark.usefixtures("either_path")
+both_paths = pytest.mark.usefixtures("either_path")
 
 
 class Booking(NamedTuple):
@@ -53,6 +55,7 @@ def crowded_calendar(seed: int, size: int = 150) -> list[Booking]:
     return bookings
 
 
+@both_paths
 def test_overlap_flags_and_counts(spark):
     new, stored = crowded_calendar(1), crowded_calendar(2, size=60)
     rows, calendar = frame(spark, SCHEMA, new), frame(spark, SCHEMA, stored)
@@ -63,12 +66,14 @@ def test_overlap_flags_and_counts(spark):
     assert bag(flagged.select("id", "hits")) == bag([(key, n > 0) for key, n in hits.items()])
 
 
+@both_paths
 def test_lowest_overlapping_id(spark):
     bookings = [booking for booking in crowded_calendar(3) if booking.is_valid]
     lowest = overlaps.lowest_overlapping(frame(spark, SCHEMA, bookings), LAB, "id", "id")
     assert bag(lowest) == bag([(b.id, min(filter(b.meets, bookings)).id) for b in bookings])
 
 
+@both_paths
 def test_overlaps_with_other_parties(spark):
     bookings = [b._replace(party=b.party % 3) for b in crowded_calendar(4) if b.is_valid]
     rivals = {b: [o.id for o in bookings if o.meets(b) and o.party != b.party] for b in bookings}
@@ -87,18 +92,21 @@ def admitted_one_by_one(bookings: list[Booking]) -> list[tuple[int, int]]:
     return refused
 
 
+@both_paths
 def test_bookings_are_admitted_first_come_first_served(spark):
     bookings = crowded_calendar(5)
     refused = refused_bookings(frame(spark, SCHEMA, bookings), "id")
     assert bag(refused) == bag(admitted_one_by_one(bookings))
 
 
+@both_paths
 def test_in_a_chain_a_refused_booking_blocks_nobody(spark):
     chain = [Booking(n, 0, at(n), at(n + 1.5)) for n in range(60)]
     refused = refused_bookings(frame(spark, SCHEMA, chain), "id")
     assert sorted(tuples(refused)) == [(n, n - 1) for n in range(1, 60, 2)]
 
 
+@both_paths
 def test_a_party_gets_all_its_bookings_or_none(spark):
     bookings, calendar, failed = crowded_calendar(6), [], []
     for party in sorted({booking.party for booking in bookings}):
@@ -110,7 +118,28 @@ def test_a_party_gets_all_its_bookings_or_none(spark):
     assert bag(refused_claims(frame(spark, SCHEMA, bookings), "party")) == bag(failed)
 
 
+@both_paths
 def test_a_claim_larger_than_a_task_can_win(spark):
     large = [Booking(n, 0, at(n), at(n + 1), party=2) for n in range(40)]
     small = [Booking(50, 1, at(0), at(1), party=1), Booking(51, 0, at(7), at(9), party=3)]
     assert tuples(refused_claims(frame(spark, SCHEMA, large + small), "party")) == [(3,)]
+
+
+def test_only_contested_bookings_leave_the_jvm(spark):
+    bookings = [booking for booking in crowded_calendar(7) if booking.is_valid]
+    queued = frame(spark, SCHEMA, bookings).selectExpr("*", "lab_id AS queue", "id AS claim")
+    contested = [(b.id,) for b in bookings if sum(map(b.meets, bookings)) > 1]
+    assert bag(admission._contested(queued).select("claim")) == bag(contested)
+    assert len(contested) < len(bookings)
+
+
+def test_a_long_chain_is_cut_once_and_not_rewritten_by_every_pass(spark, monkeypatch):
+    rewrites, requeue = [], admission._with_queues
+    monkeypatch.setattr(admission, "_with_queues", lambda rows: rewrites.append(1) or requeue(rows))
+    monkeypatch.setattr(admission, "_MOST_LEFT_BY_A_PASS", 0.5)
+    chain = [Booking(n, 0, at(n), at(n + 1.5)) for n in range(40)]
+    chain.append(Booking(99, 0, at(13), at(45)))
+    with overridden(spark, {GROUP_LIMIT_SETTING: "9"}):
+        refused = refused_bookings(frame(spark, SCHEMA, chain), "id")
+    assert bag(refused) == bag(admitted_one_by_one(chain))
+    assert len(rewrites) == 1
