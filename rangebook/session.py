@@ -23,17 +23,20 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # In standard SQL, double quotes enclose a name.
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
-    # Streams remember every id that they have seen, so their state belongs on disk.
+# Streams remember every id that they have seen, so their state belongs on disk.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # In standard SQL, double quotes enclose a name.
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session that suits the jobs. Leave ``master`` unset under ``spark-submit``."""

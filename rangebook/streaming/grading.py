@@ -16,6 +16,7 @@ from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_ar
 
 DAILY_INTAKE = KeyedTable("daily_grade_intake", ("issue_day", "outcome"))
 GROUP_TOTALS = KeyedTable("group_totals", ("group_id",))
+STANDINGS = "group_leaderboard"
 BONUS_TOTALS = KeyedTable("bonus_totals", ("student_id",))
 
 
@@ -48,7 +49,8 @@ def stream_group_leaderboard(
 ) -> DataFrame:
     """Keep each group's totals current as grades arrive, and rank the groups by them.
 
-    One grade can shift every rank, so ranks are worked out on reading and only totals are stored.
+    A batch adds to the totals of its groups only. One grade can shift every rank, though, so the
+    standings in ``group_leaderboard`` are written anew, in the same commit.
     """
     store = open_store(spark, output_dir)
     grades = with_final_grade(pace.read(store, data_dir, "grades").where(VALID_MARKS))
@@ -57,9 +59,10 @@ def stream_group_leaderboard(
     def process(new_grades: DataFrame, batch: Batch) -> None:
         db = _parents_of(new_grades, TABLES["grades"], data_dir)
         batch.accumulate(GROUP_TOTALS, group_totals(db, new_grades))
+        batch.replace(STANDINGS, rank_groups(batch.read(GROUP_TOTALS)))
 
     run_stream(store, arriving.drop("id"), process, pace)
-    return rank_groups(GROUP_TOTALS.read(store))
+    return store[STANDINGS]
 
 
 def stream_bonus_totals(

@@ -10,11 +10,13 @@ from rangebook.model import STATUSES
 from rangebook.operators.relational import union_all, with_match
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
 from rangebook.sources.requests import of_kind
+from rangebook.sources.scratch import materialize
 from rangebook.sources.store import open_store
 from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_arrivals, run_stream
 
 REPORT_STATUS = KeyedTable("report_status", ("report_id",))
 UNREPORTED = KeyedTable("exercises_without_timely_report", ("exercise_id",))
+OVERDUE = KeyedTable("overdue_reports", ("exercise_id",))
 CLOCK = "report_clock"
 
 
@@ -72,8 +74,8 @@ def stream_overdue_reports(
 
     Both streams feed one aggregate per exercise, so either side may arrive first, copies change
     nothing, and many reports on one exercise take the state of one. An exercise is stored while
-    it lacks a timely report, and withdrawn when one turns up. It is overdue once its deadline is
-    behind the stored clock, which is the latest submission seen.
+    it lacks a timely report, and withdrawn when one turns up. It also enters ``overdue_reports``
+    once its deadline is behind the stored clock, which is the latest submission seen.
     """
     store = open_store(spark, output_dir)
     exercises = pace.read(store, data_dir, "exercises").where(IS_PERIOD)
@@ -93,12 +95,17 @@ def stream_overdue_reports(
     )
 
     def process(changed: DataFrame, batch: Batch) -> None:
-        clocks = union_all([changed, store[CLOCK]]) if CLOCK in store else changed
-        batch.replace(CLOCK, clocks.agg(F.expr("max(clock) AS clock")))
-        unreported = changed.where("due_at IS NOT NULL AND (first_report_at <= due_at) IS NOT TRUE")
+        before = store[CLOCK] if CLOCK in store else changed.select("clock").limit(0)
+        now = batch.replace(CLOCK, union_all([changed, before]).agg(F.expr("max(clock) AS clock")))
+        is_unreported = "due_at IS NOT NULL AND (first_report_at <= due_at) IS NOT TRUE"
+        unreported = changed.where(is_unreported).drop("clock")
         timely = changed.where("first_report_at <= due_at").select("exercise_id")
-        withdrawn = UNREPORTED.read(store, timely) if UNREPORTED.name in store else None
-        batch.upsert(UNREPORTED, unreported.drop("clock"), withdrawn)
+        withdrawn = materialize(UNREPORTED.read(store, timely)) if CLOCK in store else None
+        batch.upsert(UNREPORTED, unreported, withdrawn)
+
+        was_due = F.coalesce(F.col("due_at") < before.scalar(), F.lit(False))
+        affected = unreported.where(was_due).unionByName(batch.read(UNREPORTED).where(~was_due))
+        batch.upsert(OVERDUE, affected.where(F.col("due_at") < now.scalar()), withdrawn)
 
     run_stream(store, matched, process, pace)
-    return UNREPORTED.read(store).where(F.col("due_at") < store[CLOCK].scalar())
+    return OVERDUE.read(store)

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.operators.relational import lookup, union_all
+from rangebook.session import STATE_SETTINGS, unless_set
 from rangebook.sources.export import stream_input
 from rangebook.sources.scratch import materialize, scratch_scope
 from rangebook.sources.store import Store, Written
 
-# A table is rewritten as one folder once batches have added this many.
-MAX_FOLDERS = 32
+# So many folders of one tier are merged into one of the next. A row is thus rewritten once per
+# tier, and older, larger folders are left alone.
+MAX_FOLDERS = 16
 
 _BATCH_MARK = "last batch"
 _KEY_MARK = "key of {}"
+_TIERS_MARK = "tiers of {}"
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,19 @@ class KeyedTable:
 
     def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that equal a row of ``matching`` in some key columns."""
-        changes = store[self.name]
+        return self.current(store, store.tables[self.name], matching)
+
+    def current(
+        self, store: Store, written: Written, matching: DataFrame | None = None
+    ) -> DataFrame:
+        changes = store.read(written)
         if matching is not None:
-            changes = lookup(changes, matching, matching.columns, "left_semi")
-        if len(store.tables[self.name].folders) > 1:
+            # Merged folders are sorted by key, so the scan skips the files outside this range.
+            leading = self.key[0]
+            bounds = matching.agg(F.min(leading), F.max(leading)).first()
+            near = changes.where(F.col(leading).between(*bounds))
+            changes = lookup(near, matching, matching.columns, "left_semi")
+        if len(written.folders) > 1:
             changes = self.newest(changes)
         return changes.where("NOT _removed").drop("_version", "_removed")
 
@@ -81,28 +93,35 @@ class Batch:
 
     def __init__(self, store: Store):
         self.store = store
-        self._replace: dict[str, DataFrame] = {}
-        self._append: dict[str, DataFrame | Written] = {}
+        self._tables: dict[str, Written] = {}
         self._marks = {}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self._replace[name] = rows
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of a table, and return them as written."""
+        self._tables[name] = self.store.write(name, rows)
+        return self.store.read(self._tables[name])
 
     def append(self, name: str, rows: DataFrame | Written) -> None:
-        if self._is_fragmented(name):
-            self._replace[name] = self.store[name]
-        self._append[name] = rows
+        self._add(name, rows, lambda merged, _: merged)
 
     def upsert(self, table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Put ``rows`` in place of those with the same keys, and drop the ``removed`` keys."""
+
+        def tidy(merged: DataFrame, is_whole_table: bool) -> DataFrame:
+            # A removal must be remembered for as long as an older folder may hold its key.
+            newest = table.newest(merged)
+            return (newest.where("NOT _removed") if is_whole_table else newest).orderBy(*table.key)
+
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = union_all([changes, removed.selectExpr(*table.key, "true AS _removed")])
-        if self._is_fragmented(table.name):
-            self._replace[table.name] = table.newest(self.store[table.name]).where("NOT _removed")
-        self._append[table.name] = changes.withColumn("_version", F.lit(self.store.version))
+        self._add(table.name, changes.withColumn("_version", F.lit(self.store.version)), tidy)
         self._marks[_KEY_MARK.format(table.name)] = table.key
 
+    def read(self, table: KeyedTable) -> DataFrame:
+        """A table that this batch has changed, as it will be once committed."""
+        return table.current(self.store, self._tables[table.name])
+
     def accumulate(self, table: KeyedTable, partial: DataFrame) -> None:
         """Add one row of partial sums per key to the stored sums."""
         if table.name in self.store:
@@ -114,10 +133,21 @@ class Batch:
         self.upsert(table, partial)
 
     def commit(self, marks: dict | None = None) -> None:
-        self.store.commit(self._replace, self._append, self._marks | (marks or {}))
-
-    def _is_fragmented(self, name: str) -> bool:
-        return name in self.store and len(self.store.tables[name].folders) >= MAX_FOLDERS
+        self.store.commit(replace=self._tables, marks=self._marks | (marks or {}))
+
+    def _add(
+        self, name: str, rows: DataFrame | Written, tidy: Callable[[DataFrame, bool], DataFrame]
+    ) -> None:
+        store, mark = self.store, _TIERS_MARK.format(name)
+        added = store.write(name, rows)
+        folders = (store.tables[name] + added if name in store else added).folders
+        tiers = store.marks.get(mark, [])
+        tiers = tiers + [0] * (len(folders) - len(tiers))
+        while len(tiers) >= MAX_FOLDERS and tiers[-MAX_FOLDERS] == tiers[-1]:
+            older, recent = folders[:-MAX_FOLDERS], Written(folders[-MAX_FOLDERS:], added.schema)
+            folders = older + store.write(name, tidy(store.read(recent), not older)).folders
+            tiers = [*tiers[:-MAX_FOLDERS], tiers[-1] + 1]
+        self._tables[name], self._marks[mark] = Written(folders, added.schema), tiers
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -140,7 +170,10 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 def run_stream(
     store: Store, stream: DataFrame, process: Callable[[DataFrame, Batch], None], pace: Pace
 ) -> None:
-    """Hand the rows that each micro-batch updates to ``process``, and commit what it gathers."""
+    """Hand the rows that each micro-batch updates to ``process``, and commit what it gathers.
+
+    The stream keeps its state in RocksDB, unless the session names another provider.
+    """
 
     def deliver(rows: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
@@ -152,13 +185,14 @@ def run_stream(
                 process(rows, batch)
                 batch.commit({_BATCH_MARK: number})
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/stream")
         .trigger(**pace.trigger)
         .foreachBatch(deliver)
-        .start()
     )
+    with unless_set(store.spark, STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -1,6 +1,7 @@
 """Streams end up at the batch result, however their rows are cut into files and runs."""
 
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -72,7 +73,9 @@ def test_a_late_exercise_bridges_two_sessions(spark, tmp_path, store_dir):
 def test_a_timely_report_that_arrives_late_withdraws_the_entry(spark, tmp_path, store_dir):
     def overdue_after(**rows: list) -> list[tuple]:
         folder = deliver(tmp_path / "export", **rows)
-        return plain(reports.stream_overdue_reports(spark, folder, store_dir), "exercise_id")
+        overdue = reports.stream_overdue_reports(spark, folder, store_dir)
+        assert bag(stored_table(spark, store_dir, "overdue_reports")) == bag(overdue)
+        return plain(overdue, "exercise_id")
 
     assert overdue_after() == []
     assert overdue_after(exercises=[(1, 1, None, None, at(0), at(1))]) == []
@@ -102,3 +105,27 @@ def test_bookings_are_decided_batch_by_batch_and_for_good(spark, tmp_path, store
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path, store_dir):
     with pytest.raises(FileNotFoundError):
         labs.stream_group_sessions(spark, str(tmp_path), store_dir)
+
+
+def test_standings_can_be_read_after_every_batch_and_state_is_on_disk(spark, tmp_path, store_dir):
+    export = tmp_path / "export"
+    deliver(export, student_groups=[(1,), (2,)], exercises=[(1, 1), (2, 2)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    for grade in [(1, 1, 10, 1, 10), (2, 2, 15, 1, 15)]:
+        grading.stream_group_leaderboard(spark, deliver(export, grades=[grade]), store_dir)
+    boards = (stored_table(spark, store_dir, "group_leaderboard", version) for version in (1, 2))
+    assert [dict(plain(board, "group_id", "rank")) for board in boards] == [{1: 1}, {1: 2, 2: 1}]
+    assert "RocksDBStateStoreProvider" in Path(store_dir, "stream/offsets/0").read_text()
+
+
+def test_merging_leaves_old_folders_alone_and_remembers_removals(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_FOLDERS", 3)
+    store, table, listings = Store(spark, store_dir), sink.KeyedTable("numbers", ("id",)), []
+    for number in range(7):
+        batch = sink.Batch(store)
+        batch.upsert(table, spark.range(number, number + 1), spark.range(int(number == 4)))
+        batch.commit()
+        listings.append(store.tables[table.name].folders)
+    assert [len(folders) for folders in listings] == [1, 2, 1, 2, 3, 2, 3]
+    assert listings[-1][0] == listings[2][0]
+    assert sorted(plain(table.read(store))) == [(number,) for number in range(1, 7)]
