@@ -88,8 +88,12 @@ def trace_deletes(db: Database, targets: Mapping[str, DataFrame]) -> DataFrame:
                 if name in deleted:
                     rows = rows.join(deleted[name], [*TARGET, "row_id"], "left_anti")
                 touched.append(rows)
-    blank = db.spark.range(0).selectExpr("CAST(NULL AS string) AS column_name", "id AS old_value")
-    return materialize(union_all([*deleted.values(), blank, *touched]))
+    blank = db.spark.range(0).selectExpr(
+        *("'' AS target_table", "id AS target_id"),
+        *("'' AS table_name", "id AS row_id", "id AS asset_id"),
+        *("'' AS effect", "'' AS column_name", "id AS old_value"),
+    )
+    return materialize(union_all([blank, *deleted.values(), *touched]))
 
 
 def _children(db: Database, table: Table, field: Field, parents: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.validation import check_values, refuse_taken_slots
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse, refuse_matching
 from rangebook.replay.lifetimes import ALWAYS, NEVER, Lifetimes
-from rangebook.replay.values import judge_inserts, settle_statements
+from rangebook.replay.values import IN_ORDER, IS_ERROR, judge_inserts, settle_statements
 from rangebook.session import group_limit
 from rangebook.sources.requests import of_kind, typed_updates
 from rangebook.sources.scratch import materialize
@@ -66,7 +66,7 @@ def _with_expiry(rows: DataFrame, deaths: DataFrame) -> DataFrame:
 def _apply(calendar: DataFrame, judged: DataFrame) -> DataFrame:
     accepted = judged.where(ACCEPTED)
     grown = calendar.unionByName(accepted.where("is_new").select(calendar.columns))
-    return merge_latest(grown, accepted.where("NOT is_new"), _VALUES, "turn")
+    return merge_latest(grown, accepted.where("NOT is_new"), _VALUES, IN_ORDER)
 
 
 def _settle(calendar: DataFrame, requests: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def _settle(calendar: DataFrame, requests: DataFrame) -> DataFrame:
     placed = materialize(lookup(queued, long_queues, "queue", "left"))
     refusals = _run_queues(placed.where("midpoint IS NULL"))
     if not long_queues.where("NOT can_halve").isEmpty():
-        refusals = refusals.unionByName(_judge_lone_statements(placed.where("NOT can_halve")))
+        lone = _judge_long_statements(placed.where("NOT can_halve"), calendar, requests)
+        refusals = refusals.unionByName(lone)
     asked = placed.where("request_id IS NOT NULL")
     whole = asked.where("can_halve IS NOT TRUE").select(requests.columns)
     settled = [_conclude(_with_refusals(whole, refusals))]
@@ -168,16 +169,41 @@ def _run_queues(queued: DataFrame) -> DataFrame:
     )
 
 
-def _judge_lone_statements(queued: DataFrame) -> DataFrame:
+def _judge_long_statements(
+    queued: DataFrame, calendar: DataFrame, requests: DataFrame
+) -> DataFrame:
     """``_run_queues`` for queues of any length that hold a single statement.
 
+    The verdicts are the same up to the first error, and none after it counts.
+    """
+    per_booking = queued.where("request_id IS NOT NULL").groupBy("queue", "turn", "id").count()
+    statements = per_booking.groupBy("queue").agg(
+        F.expr("max(turn) AS asked_at"), F.expr("any(count > 1) AS repeats")
+    )
+    dated = materialize(lookup(queued, statements, "queue"))
+    asked = dated.where("request_id IS NOT NULL")
+    alive = dated.where(f"request_id IS NULL AND {_DIES} >= asked_at")
+    refusals = _sweep_statements(alive.where("NOT repeats"), asked.where("NOT repeats"))
+    if asked.where("repeats").isEmpty():
+        return refusals
+    # Where a booking moves twice, each row becomes a statement, with no delete in between.
+    lasting = {dies: F.lit(NEVER) for dies in _EXPIRY.values()}
+    stepwise = _settle(
+        alive.where("repeats").select(calendar.columns).withColumns(lasting),
+        asked.where("repeats").select(requests.columns).withColumns(
+            lasting | {"turn": F.col("request_id")}
+        ),
+    )
+    return refusals.unionByName(stepwise.where(REJECTED).select(refusals.columns))
+
+
+def _sweep_statements(alive: DataFrame, asked: DataFrame) -> DataFrame:
+    """The refusals in statements that are alone in their queue and name each booking once.
+
     A booking holds its new period after the request that gives it, and its old one up to and
     including that request.
     """
-    asked = queued.where("request_id IS NOT NULL")
-    turns = asked.selectExpr("queue", "turn AS asked_at").distinct()
-    stored = lookup(queued.where("request_id IS NULL"), turns, "queue")
-    alive = stored.where(f"{_DIES} >= asked_at").select("queue", "id", *_SLOT)
+    alive = alive.select("queue", "id", *_SLOT)
     old = alive.select("id", F.struct(*_SLOT).alias("old"))
     changed = asked.join(old, "id", "left").selectExpr(
         *("queue", "request_id", "id", "lacks_parent"),
@@ -204,6 +230,13 @@ def _with_refusals(requests: DataFrame, refusals: DataFrame) -> DataFrame:
 
 
 def _conclude(judged: DataFrame) -> DataFrame:
-    """Fail whole statements. All rows of an insert share its ``overlap``, wherever it was found."""
-    reason = F.expr(f"if(is_new AND {REJECTED}, 'overlap', reason)")
-    return settle_statements(judged).withColumn("reason", reason)
+    """Fail whole statements. An update stops at its first error, so no later row keeps a reason of
+    its own. All rows of an insert share its ``overlap``, wherever it was found.
+    """
+    stops = judged.where(IS_ERROR).groupBy("turn").agg(F.expr("min(request_id) AS stopped_at"))
+    reason = """CASE WHEN stopped_at IS NULL THEN reason
+                     WHEN is_new THEN 'overlap'
+                     WHEN request_id = stopped_at THEN reason
+                     ELSE 'statement_failed' END"""
+    stopped = lookup(judged, stops, "turn", "left")
+    return stopped.withColumn("reason", F.expr(reason)).drop("stopped_at")

@@ -40,8 +40,8 @@ def replay_write_requests(
 
     A statement sees everything that earlier ones did, rows they inserted included. Every insert
     request uses up an id, as with a database sequence, so failed statements leave gaps. The rows
-    of a delete are each judged against the tables as they were before the statement. A statement
-    that mixes verbs or tables, or updates a row twice, fails.
+    of a statement apply in request order, and a delete is blocked only by grades that outlive the
+    whole statement. A statement that mixes verbs or tables fails.
 
     The tables are committed after about every ``requests_per_step`` requests, and a later run goes
     on from there, followed by any requests that are new. The result has one row per statement:
@@ -90,19 +90,13 @@ def _enqueue(store: Store, log: DataFrame, requests_per_step: int) -> None:
 
 
 def _statements(requests: DataFrame) -> DataFrame:
-    updated = f"if(verb = 'update', {named_row(UPDATABLE)}, NULL)"
     statements = requests.groupBy("statement_id").agg(
         F.expr("min(request_id) AS turn"),
         F.expr("count(*) AS size"),
         F.expr(f"every({_IS_SUPPORTED}) AS is_supported"),
         F.expr("min(verb) < max(verb) OR min(target_table) < max(target_table) AS is_mixed"),
-        F.expr(f"count(DISTINCT {updated}) < count({updated}) AS repeats_row"),
     )
-    rules = [
-        ("unsupported", "NOT is_supported"),
-        ("mixed_statement", "is_mixed"),
-        ("repeated_row", "repeats_row"),
-    ]
+    rules = [("unsupported", "NOT is_supported"), ("mixed_statement", "is_mixed")]
     return materialize(refuse(statements, rules))
 
 
@@ -122,11 +116,15 @@ def _with_new_ids(store: Store, requests: DataFrame) -> DataFrame:
 
 def _run_step(store: Store, step: int) -> None:
     db, requests = Database.of_store(store), store[QUEUE].where(f"step = {step}")
-    lifetimes = settle_lifetimes(db, requests.where(ACCEPTED).drop("reason"))
-    (targets,) = lifetimes.log.where("verb <> 'delete'").agg(F.collect_set("target_table")).first()
-    replays = {name: partial(replay_table, db, lifetimes.log, name) for name in targets}
-    replays["lab_reservations"] = partial(replay_bookings, db, lifetimes)
-    tables, verdicts = zip(*in_parallel(store.spark, replays.values()))
+    sound = requests.where(ACCEPTED).drop("reason")
+    kinds = {tuple(kind) for kind in sound.select("verb", "target_table").distinct().collect()}
+    lifetimes = settle_lifetimes(db, sound, kinds)
+    targets = sorted({name for verb, name in kinds if verb != "delete"})
+    replays = {name: partial(replay_table, db, lifetimes.log, name, kinds) for name in targets}
+    if any(name in ("lab_reservations", "laboratories", "instructors") for _, name in kinds):
+        replays["lab_reservations"] = partial(replay_bookings, db, lifetimes)
+    replayed = in_parallel(store.spark, replays.values())
+    tables, verdicts = [rows for rows, _ in replayed], [judged for _, judged in replayed]
 
     missing = f"{named_row(DELETABLE)} IS NULL OR size(absent) > 0"
     deletes = lifetimes.log.where("verb = 'delete'")

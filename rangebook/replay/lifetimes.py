@@ -8,7 +8,7 @@ depends only on earlier ones, so repeating this ends at the serial result, after
 as the longest chain of statements that decide one another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -36,6 +36,9 @@ _DECISIVE = ("students", "exercises", "reports", "grades")
 _BOOKINGS = "lab_reservations"
 _ROW = ["table_name", "row_id"]
 
+# The pairs of a verb and a table that occur in a stretch of the log. No other is worked on.
+Kinds = Collection[tuple[str, str]]
+
 
 class _Pointer(NamedTuple):
     """A column in which requests of one kind name a row of the table ``into``."""
@@ -61,20 +64,23 @@ class Lifetimes:
     effects: DataFrame
 
 
-def settle_lifetimes(db: Database, log: DataFrame) -> Lifetimes:
+def settle_lifetimes(db: Database, log: DataFrame, kinds: Kinds) -> Lifetimes:
     """Judge the inserts and deletes of ``log``, whose requests have ``turn`` and ``new_id``."""
-    possible = _with_all_inserts(db, log)
+    possible = _with_all_inserts(db, log, kinds)
     deletes = requests.named_targets(log.where("verb = 'delete'"))
-    targets = existing_targets(possible, deletes, requests.DELETABLE)
+    targets = existing_targets(
+        possible, deletes, (name for verb, name in kinds if verb == "delete")
+    )
     mentions, effects, invalid = in_parallel(
         db.spark,
         [
-            partial(_mentions, possible, log),
+            partial(_mentions, possible, log, kinds),
             partial(trace_deletes, possible, targets),
-            partial(_with_bad_values, log),
+            partial(_with_bad_values, log, kinds),
         ],
     )
     threats = _threats(effects, log)
+    excused = _excused(threats, effects, mentions)
 
     failed = invalid
     while True:
@@ -84,7 +90,9 @@ def settle_lifetimes(db: Database, log: DataFrame) -> Lifetimes:
             db.spark,
             [
                 partial(_absent, mentions, failed, row_deaths),
-                partial(_blocked, mentions, threats, failed, row_deaths),
+                partial(_blocked, mentions, threats, excused, failed, row_deaths)
+                if targets
+                else partial(mentions.limit, 0),
             ],
         )
         orphaned = of_kind(absent, "insert", *_DECISIVE)
@@ -103,17 +111,18 @@ def candidate_rows(log: DataFrame, name: str, *extra: str) -> DataFrame:
     return requests.typed_inserts(inserts, name, "turn", "new_id AS id", *extra)
 
 
-def _with_all_inserts(db: Database, log: DataFrame) -> Database:
+def _with_all_inserts(db: Database, log: DataFrame, kinds: Kinds) -> Database:
     """Every row that can exist at some turn, except bookings, which move between their parents."""
-    grown = (name for name in requests.INSERTABLE if name != _BOOKINGS)
+    grown = (name for verb, name in kinds if verb == "insert" and name != _BOOKINGS)
     tables = {name: union_all([db[name], candidate_rows(log, name)]) for name in grown}
     return db.with_tables(**tables, **{_BOOKINGS: db[_BOOKINGS].limit(0)})
 
 
-def _with_bad_values(log: DataFrame) -> DataFrame:
+def _with_bad_values(log: DataFrame, kinds: Kinds) -> DataFrame:
     """The turns of the decisive inserts that fail whatever the tables hold."""
-    judged = (check_values(candidate_rows(log, name), TABLES[name]) for name in _DECISIVE)
-    return materialize(union_all(rows.where(REJECTED).select("turn") for rows in judged).distinct())
+    names = (name for name in _DECISIVE if ("insert", name) in kinds)
+    bad = (check_values(candidate_rows(log, name), TABLES[name]).where(REJECTED) for name in names)
+    return materialize(union_all(rows.select("turn") for rows in (log.limit(0), *bad)).distinct())
 
 
 def _pointers() -> Iterator[_Pointer]:
@@ -130,9 +139,9 @@ def _pointers() -> Iterator[_Pointer]:
                 yield _Pointer("update", name, field.name, in_log, field.parent)
 
 
-def _mentions(possible: Database, log: DataFrame) -> DataFrame:
+def _mentions(possible: Database, log: DataFrame, kinds: Kinds) -> DataFrame:
     """Each row that a request names, with the turn at which it would be ``born``, if ever."""
-    pointers = list(_pointers())
+    pointers = [p for p in _pointers() if (p.verb, p.target) in kinds] or list(_pointers())
     cases = ", ".join(
         f"'{p.column}', '{p.into}', "
         f"if(verb = '{p.verb}' AND target_table = '{p.target}', {p.log_column}, NULL)"
@@ -183,19 +192,47 @@ def _absent(mentions: DataFrame, failed: DataFrame, row_deaths: DataFrame) -> Da
     return materialize(dated.where("born IS NULL OR born >= turn OR stillborn OR died < turn"))
 
 
+def _excused(threats: DataFrame, effects: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The threats to a target that the statement at ``turn`` removes through another target."""
+    deletes = mentions.where("verb = 'delete'").selectExpr("target_table", "row_id", "turn")
+    first, other = (
+        deletes.distinct().toDF("target_table", n, "turn") for n in ("target_id", "other")
+    )
+    removals = effects.where("effect = 'deleted' AND table_name = 'grades'")
+    removers = removals.selectExpr("target_table", "target_id AS other", "row_id")
+    removable = lookup(threats, removers, ["target_table", "row_id"])
+    pairs = removable.select(*TARGET, "other").distinct()
+    together = lookup(lookup(first, pairs, TARGET), other, other.columns)
+    return lookup(removable, together, pairs.columns).select(*TARGET, *_ROW, "born", "turn")
+
+
 def _blocked(
-    mentions: DataFrame, threats: DataFrame, failed: DataFrame, row_deaths: DataFrame
+    mentions: DataFrame,
+    threats: DataFrame,
+    excused: DataFrame,
+    failed: DataFrame,
+    row_deaths: DataFrame,
 ) -> DataFrame:
-    """The deletes at whose turn a grade that would block their target is alive."""
+    """The deletes whose target is threatened by more living grades than their statement removes."""
+
+    def with_death(grades: DataFrame) -> DataFrame:
+        stored = lookup(grades, failed.toDF("born"), "born", "left_anti")
+        dated = lookup(stored, row_deaths, _ROW, "left")
+        return dated.withColumn("died", F.expr(f"coalesce(died, {NEVER})")).where("born < died")
+
     deletes = mentions.where("verb = 'delete'").withColumnRenamed("row_id", "target_id")
-    stored = lookup(threats, failed.toDF("born"), "born", "left_anti")
-    grades = lookup(stored, row_deaths, _ROW, "left")
-    lives = grades.selectExpr(*TARGET, "born AS turn", f"coalesce(died, {NEVER}) AS died")
-    moments = union_all([lives, deletes.select(*TARGET, "turn")]).groupBy(*TARGET, "turn")
-    moments = materialize(moments.agg(F.expr("max(died) AS died")))
+    events = [
+        with_death(threats).selectExpr(*TARGET, "stack(2, born, 1, died, -1) AS (turn, change)"),
+        with_death(excused).where("born < turn AND turn <= died").selectExpr("*", "1 AS excused"),
+        deletes,
+    ]
+    moments = union_all(events).groupBy(*TARGET, "turn")
+    moments = materialize(
+        moments.agg(F.expr("sum(change) AS change"), F.count("excused").alias("excused"))
+    )
     order = by_number("turn").cut_for_hot_keys(moments, TARGET)
-    held = with_preceding(moments, TARGET, order, maxima={"held_until": "died"})
-    held = held.where("held_until >= turn").select(*TARGET, "turn")
+    held = with_preceding(moments, TARGET, order, sums={"living": "change"})
+    held = held.where("living > excused").select(*TARGET, "turn")
     return materialize(lookup(deletes, held, held.columns).select("request_id", "turn"))
 
 

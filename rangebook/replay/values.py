@@ -8,15 +8,19 @@ from rangebook.model import TABLES
 from rangebook.operators import merges
 from rangebook.operators.grading import add_early_point, early_exercises, with_final_grade
 from rangebook.operators.relational import lookup, same_rows, union_all, with_match
+from rangebook.operators.scans import Order, by_number, with_position
 from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import ACCEPTED, refuse
-from rangebook.replay.lifetimes import candidate_rows
+from rangebook.replay.lifetimes import Kinds, candidate_rows
 from rangebook.sources.requests import UPDATABLE, of_kind, typed_updates
 from rangebook.sources.scratch import materialize
 
 # As in SQL, an update or a delete that finds no row does nothing, and that is no error.
 IS_ERROR = "reason <> 'not_found'"
 
+# SQL for the order in which updates apply: by statement, and within one by request.
+IN_ORDER = "struct(turn, request_id)"
+
 
 def settle_statements(judged: DataFrame) -> DataFrame:
     """Mark every other row of a statement that has an error as ``statement_failed``."""
@@ -39,22 +43,26 @@ def judge_inserts(db: Database, log: DataFrame, name: str) -> DataFrame:
     return settle_statements(materialize(judged))
 
 
-def replay_table(db: Database, log: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+def replay_table(
+    db: Database, log: DataFrame, name: str, kinds: Kinds
+) -> tuple[DataFrame, DataFrame]:
     """A table after its inserts and updates, deletes aside, and the verdicts on those requests."""
-    inserts = judge_inserts(db, log, name)
-    rows = db[name].unionByName(inserts.where(ACCEPTED).select(TABLES[name].columns))
-    if name not in UPDATABLE:
-        return rows, inserts
+    rows, verdicts = db[name], []
+    if ("insert", name) in kinds:
+        verdicts.append(inserts := judge_inserts(db, log, name))
+        rows = rows.unionByName(inserts.where(ACCEPTED).select(TABLES[name].columns))
+    if ("update", name) not in kinds:
+        return rows, union_all(verdicts)
     updates = typed_updates(of_kind(log, "update", name), name, "turn", "absent")
     updates = refuse(updates, [("not_found", "id IS NULL OR size(absent) > 0")])
     if name == "bonus_grades":
         updates = settle_statements(_judge_bonus_statements(rows, updates))
-        rows = merges.merge_bonuses(rows, updates.where(ACCEPTED), "turn")
+        rows = merges.merge_bonuses(rows, updates.where(ACCEPTED), IN_ORDER)
     else:
         updates = settle_statements(materialize(merges.check_given_values(updates, TABLES[name])))
-        rows = merges.merge_latest(rows, updates.where(ACCEPTED), UPDATABLE[name], "turn")
-    verdicts = union_all(judged.select("request_id", "reason") for judged in (inserts, updates))
-    return with_final_grade(rows) if name == "grades" else rows, verdicts
+        rows = merges.merge_latest(rows, updates.where(ACCEPTED), UPDATABLE[name], IN_ORDER)
+    reasons = union_all(judged.select("request_id", "reason") for judged in (*verdicts, updates))
+    return with_final_grade(rows) if name == "grades" else rows, reasons
 
 
 def _judge_bonus_statements(bonuses: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,11 +72,14 @@ def _judge_bonus_statements(bonuses: DataFrame, updates: DataFrame) -> DataFrame
     fail. A feed of single-row statements needs one pass.
     """
     matched = lookup(updates, bonuses.selectExpr("id", "bonus_grade AS initial"), "id", "left")
-    matched = materialize(refuse(matched, [("not_found", "initial IS NULL")]))
+    some_requests = F.struct("turn", F.shiftright("request_id", 16))
+    order = Order(["turn", "request_id"], [*by_number("turn").blocks, some_requests])
+    placed = with_position(matched, ["id"], order.cut_for_hot_keys(updates, ["id"]), "place")
+    matched = materialize(refuse(placed, [("not_found", "initial IS NULL")]))
     undone = matched.select("turn").limit(0)
     while True:
         flagged = with_match(matched, undone, "is_undone")
-        judged = materialize(merges.judge_bonus_updates(flagged, "turn", "NOT is_undone"))
+        judged = materialize(merges.judge_bonus_updates(flagged, "place", "NOT is_undone"))
         guessed = undone
         undone = (
             judged.groupBy("turn")

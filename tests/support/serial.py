@@ -134,15 +134,12 @@ def _run(before: Tables, requests: list[dict]) -> Tables:
     require(not others and name in allowed.get(verb, ()))
     named = [request.get(ROW_COLUMNS[name]) for request in requests]
     if verb == "delete":
-        for target in named:
-            without(before, name, [target])
         return without(before, name, named)
     tables = before | {name: dict(before[name])}
     for request, target in zip(requests, named):
         if verb == "insert":
             put(tables, name, new_row(name, request, request["new_id"]))
             continue
-        require(target is None or named.count(target) == 1)
         given = (column for column in UPDATABLE[name] if request.get(column) is not None)
         changes = {column: read(request[column], TABLES[name][column].type) for column in given}
         if (target,) in tables[name]:

@@ -1,16 +1,20 @@
 """The replay of a whole log gives what running its statements one by one gives."""
 
+import os
+
 import pytest
 
-from rangebook import open_database
+from rangebook import Database, Store, delete, open_database
+from rangebook.jobs.changes import catch_up, export_model_changes
 from rangebook.jobs.load import load_dataset
-from rangebook.replay.job import replay_write_requests
+from rangebook.model import TABLES
+from rangebook.replay.job import VERDICTS, replay_write_requests
 from rangebook.session import GROUP_LIMIT_SETTING
 from tests.support import serial
 from tests.support.classroom import classroom_inputs
 from tests.support.messy import messy_inputs
 from tests.support.settings import overridden, power_cut
-from tests.support.tables import at, plain, request, write_export
+from tests.support.tables import at, bag, plain, request, write_export
 
 
 @pytest.fixture
@@ -129,3 +133,77 @@ def test_booking_statements_that_are_too_large_for_a_task(spark, check):
     }
     with overridden(spark, {GROUP_LIMIT_SETTING: "5"}):
         assert list(check(inputs).values()) == [succeeds for succeeds, _ in script]
+
+
+def test_verdicts_do_not_depend_on_how_much_a_task_may_hold(spark, tmp_path):
+    def moves(lab: int, *steps: tuple[int, int]) -> list[tuple]:
+        given = ({"reservation_id": 10 * lab + n, **slot(to, to + 1)} for n, to in steps)
+        return [("update", "lab_reservations", move) for move in given]
+
+    script = [
+        (False, moves(1, (0, 20), *((n, n + 1) for n in range(1, 6)))),
+        # Bookings that move twice hold the period in between until their second move.
+        (True, moves(2, (0, 20), (1, 0), (0, 1), (2, 20))),
+        (False, moves(3, (0, 20), (1, 20), (0, 21), (2, 21))),
+    ]
+    folder = write_export(
+        tmp_path / "export",
+        lab_assets=[(lab, "laboratory", f"room {lab}") for lab in (1, 2, 3)],
+        lab_reservations=[
+            (10 * n + h, n, None, at(h), at(h + 1)) for n in (1, 2, 3) for h in range(6)
+        ],
+        write_requests=log_of(script),
+    )
+    failed = ["statement_failed", "overlap", "statement_failed", "statement_failed"]
+    for limit in ("5", "500000"):
+        with overridden(spark, {GROUP_LIMIT_SETTING: limit}):
+            replay_write_requests(spark, folder, str(tmp_path / limit))
+        store = Store(spark, str(tmp_path / limit))
+        reasons = [reason for (reason,) in plain(store[VERDICTS].orderBy("request_id"), "reason")]
+        assert reasons == [*failed, *failed[2:], None, None, None, None, *failed]
+        swapped = store["lab_reservations"].where("id BETWEEN 20 AND 22")
+        assert dict(plain(swapped, "id", "start_time")) == {20: at(1), 21: at(0), 22: at(20)}
+
+
+def test_whole_statements_their_net_changes_and_a_rerun(spark, tmp_path, store_dir):
+    script = [
+        (False, [("delete", "exercises", {"exercise_id": 3})]),
+        (True, [("delete", "exercises", {"exercise_id": n}) for n in (3, 4)]),
+        (True, [("delete", "students", {"student_id": 12})]),
+        (True, [("update", "grades", {"grade_id": 1, "report_grade": n}) for n in ("9", "3")]),
+        (True, [("update", "grades", {"grade_id": 2, "report_grade": n}) for n in ("9", "18")]),
+        (True, [("update", "bonus_grades", {"bonus_id": 1})] * 2),
+        (True, [("insert", "grades", {"exercise_id": 1, "report_id": 1})]),
+    ]
+    inputs = classroom_inputs() | {"write_requests": log_of(script)}
+    # The grade of exercise 4 cites the report of exercise 3.
+    inputs["grades"][3] = (4, 4, 16, 3, 14)
+    folder = write_export(tmp_path / "export", **inputs)
+    changes = plain(export_model_changes(spark, folder, store_dir).drop("asset_id"))
+
+    old, new = Store(spark, store_dir, len(TABLES)), Store(spark, store_dir)
+    refused = new[VERDICTS].dropna(subset="reason")
+    assert plain(refused, "statement_id", "reason") == [(1, "blocked")]
+    assert bag(changes) == bag(
+        [
+            *(("exercises", n, "deleted", None, None, None) for n in (3, 4)),
+            *(("reports", n, "deleted", None, None, None) for n in (3, 4)),
+            *(("bonus_grades", n, "deleted", None, 1, None) for n in (3, 4)),
+            ("grades", 3, "deleted", None, 17.8, None),
+            ("grades", 4, "deleted", None, 15.2, None),
+            ("students", 12, "deleted", None, None, None),
+            ("grades", 1, "updated", "final_grade,report_grade", 18.2, 11.4),
+            ("bonus_grades", 1, "updated", "bonus_grade", 1, 3),
+            ("grades", 16, "inserted", None, None, 0),
+        ]
+    )
+    directly = delete(Database.of_store(old), "exercises", "id IN (3, 4)")
+    assert bag(directly["reports"]) == bag(new["reports"])
+    for name in ("grades", "students", "vms"):
+        assert bag(catch_up(name, old[name], new[f"{name}_changes"])) == bag(new[name])
+    assert new.tables["lab_reservations"] == old.tables["lab_reservations"]
+
+    os.utime(f"{folder}/students.parquet", (0, 0))
+    replay_write_requests(spark, folder, store_dir)
+    again = Store(spark, store_dir)
+    assert bag(again["students"]) == bag(new["students"]) and again["students_quarantine"].isEmpty()
