@@ -69,8 +69,11 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
         name, default = parameter.name, parameter.default
-        if name in _FOLDERS or default is parameter.empty:
-            command.add_argument(name, help=_FOLDERS.get(name))
+        if name == "assignments" and default is parameter.empty:
+            command.add_argument("--set", dest=name, required=True, **_option_like({}))
+        elif name in _FOLDERS or default is parameter.empty:
+            kind = int if parameter.annotation is int else str
+            command.add_argument(name, type=kind, help=_FOLDERS.get(name))
         elif isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int, help="default: all new files")
             command.add_argument("--interval", help="keep running, and look for files this often")
@@ -90,6 +93,8 @@ def _option_like(default: object) -> dict:
             return {"type": type(default), "help": f"default: {default}"}
         case date():
             return {"type": date.fromisoformat, "help": f"default: {default}"}
+        case ():
+            return {"nargs": "+"}
         case tuple():
             return {"type": type(default[0]), "nargs": "+", "help": f"default: {default}"}
         case Mapping():

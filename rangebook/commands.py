@@ -6,7 +6,21 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from rangebook.jobs import browse, deletes, inserts, intake, load, publish, rules, updates
+from rangebook.jobs import (
+    browse,
+    changes,
+    deletes,
+    edits,
+    facts,
+    inserts,
+    intake,
+    load,
+    publish,
+    registration,
+    rules,
+    transfers,
+    updates,
+)
 from rangebook.plans.facilities import bookings, labs, machines
 from rangebook.plans.learning import forecasts, profiles, recommendations
 from rangebook.plans.listings import activity, assets, marks, people
@@ -20,6 +34,7 @@ from rangebook.streaming import reports as report_streams
 
 _MODULES = (
     *(publish, load, rules, intake, inserts, updates, deletes, replay, browse),
+    *(edits, registration, transfers, changes, facts),
     *(grading_streams, report_streams, lab_streams),
     *(gradebook, leaderboards, students, views),
     *(catalogue, instructors, progress, scenarios),

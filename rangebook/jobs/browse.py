@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rangebook.database import EXPORT_MARK, VALIDATED_MARK, Database
 from rangebook.jobs.deletes import EFFECTS, HANDLED
 from rangebook.operators.deletes import TARGET
 from rangebook.operators.relational import fan_out
+from rangebook.plans.results.gradebook import student_scenario_final_grades
+from rangebook.plans.results.leaderboards import group_leaderboard
 from rangebook.sources.store import existing_store
 from rangebook.streaming.sink import current_rows
 
+_VIEWS = {view.__name__: view for view in (student_scenario_final_grades, group_leaderboard)}
+
 
 def stored_table(spark: SparkSession, store_dir: str, name: str, version: int = 0) -> DataFrame:
     """A stored table, quarantine or report, at some ``version`` or else at the latest.
 
-    It is safe to read a store while a job or a stream writes to it.
+    A store of model tables also offers the two views by name, over its rows of that version. It is
+    safe to read a store while a job or a stream writes to it.
     """
     store = existing_store(spark, store_dir, version or None)
+    if name in _VIEWS and store.marks.keys() & {VALIDATED_MARK, EXPORT_MARK}:
+        return _VIEWS[name](spark, Database.of_store(store))
     if name not in store:
         raise KeyError(f"{store_dir} holds no {name}, only {', '.join(sorted(store.tables))}")
     return current_rows(store, name)

@@ -6,10 +6,12 @@ grades that held each refused request back.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangebook.database import Database
 from rangebook.jobs.workspace import Workspace
 from rangebook.operators.deletes import (
     TARGET,
@@ -18,14 +20,17 @@ from rangebook.operators.deletes import (
     trace_deletes,
     with_blocked,
 )
-from rangebook.operators.relational import lookup
+from rangebook.operators.relational import lookup, union_all
+from rangebook.operators.writes import Selection, select_rows
 from rangebook.sources.requests import named_targets
-from rangebook.sources.scratch import scratch_scope
+from rangebook.sources.scratch import materialize, scratch_scope
 
 # Every request handled and every row affected, with the store version of its ``run``.
 HANDLED = "delete_requests"
 EFFECTS = "delete_effects"
 
+RETIRED = "retired_entries"
+
 _BLOCKING_GRADES = "count_if(effect = 'blocking') AS blocking_grades"
 _OUTCOME = "if(any(blocked), 'blocked', 'deleted') AS outcome"
 
@@ -113,6 +118,58 @@ def delete_exercises(
     return _delete_requests(Workspace(spark, data_dir, output_dir), ["exercises"], account)
 
 
+def retire_catalogue_entries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    unused_since: date = date(2026, 7, 1),
+    scenarios: Selection | None = None,
+    cves: Selection | None = None,
+) -> DataFrame:
+    """Retire scenarios with all work done on them, and then vulnerabilities with their links.
+
+    By default those are the scenarios without an exercise from ``unused_since`` on, and the
+    vulnerabilities that no other scenario uses. If ``scenarios`` or ``cves`` select any rows, only
+    those go. A scenario is ``blocked`` if a grade that stays cites one of its reports. The result
+    lists all that the store has retired so far, and what this run found blocked.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    store, db = work.store, work.db
+    if scenarios is None and cves is None:
+        scenarios, cves = _unused(db, unused_since)
+    accounts = [store[RETIRED].where("outcome = 'deleted'")] if RETIRED in store else []
+    is_link = "table_name IN ('attack_scenario_cves', 'attack_scenario_vms')"
+    with scratch_scope(spark):
+        for name, selection in (("attack_scenarios", scenarios), ("cves", cves)):
+            if selection is None:
+                continue
+            effects = with_blocked(trace_deletes(db, {name: select_rows(db[name], selection)}))
+            db = db.with_tables(**survivors(db, effects.where("NOT blocked")))
+            account = effects.groupBy(TARGET).agg(
+                F.expr(_OUTCOME),
+                F.expr(_BLOCKING_GRADES),
+                F.expr(f"count_if({is_link} AND NOT blocked) AS links_removed"),
+                *_removed(exercises="exercises", reports="reports", grades="grades"),
+                *_removed(bonuses="bonus_grades"),
+            )
+            accounts.append(account.toDF("table_name", "row_id", *account.columns[2:]))
+        store.commit(
+            replace={name: db[name] for name in db.changed} | {RETIRED: union_all(accounts)}
+        )
+    return store[RETIRED]
+
+
+def _unused(db: Database, since: date) -> tuple[DataFrame, DataFrame]:
+    """The ids of the scenarios that nobody has run since a day, and of the idle vulnerabilities."""
+    recent = db.submitted("exercises").where(f"start_time >= TIMESTAMP_NTZ '{since}'")
+    run = materialize(recent.selectExpr("attack_scenario_id AS id").distinct())
+    scenarios = db.keyed("attack_scenarios", "id")
+    in_use = scenarios.join(run, "id").toDF("id_attack_scenario")
+    needed = lookup(db["attack_scenario_cves"], in_use, "id_attack_scenario")
+    idle = db.keyed("cves", "id").join(needed.selectExpr("id_asset AS id").distinct(), "id", "anti")
+    return scenarios.join(run, "id", "anti"), idle
+
+
 def _removed(**tables: str) -> list[Column]:
     is_removed = "effect = 'deleted' AND NOT blocked"
     return [

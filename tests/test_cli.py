@@ -36,3 +36,27 @@ def test_a_rejected_write_shows_why_and_fails(classroom_dir, store_dir, capsys):
     moderation = ["--where", "id = 1", "--assignments", "report_grade", "21", "--on-error=abort"]
     assert main(["update_rows", classroom_dir, store_dir, *moderation]) == 1
     assert "out_of_range" in capsys.readouterr().out
+
+
+def test_any_table_can_be_edited(spark, classroom_dir, store_dir, capsys):
+    def run(command: str, *arguments: str) -> int:
+        return main([command, store_dir, *arguments])
+
+    assert main(["load_dataset", classroom_dir, store_dir]) == 0
+    people = "VALUES ('New', 'Tutor'), ('No', NULL) AS people(first_name, last_name)"
+    assert run("insert", "instructors", people) == 1
+    assert run("insert", "instructors", people, "--on-error=quarantine") == 0
+    scenario = """SELECT 'beginner' AS level, 'web' AS type, '' AS description,
+                  '1:30' AS needed_time, max(id) AS instructor_id FROM instructors"""
+    assert run("insert", "attack_scenarios", scenario) == 0
+    assert run("update", "students", "id = 13", "--set", "group_id", "6") == 0
+    assert run("delete", "cves", "reference = 'flaw 1'") == 0
+    assert "|attack_scenario_cves|9|7|" in capsys.readouterr().out.replace(" ", "")
+
+    store = Store(spark, store_dir)
+    assert plain(store["attack_scenarios"].where("id > 10"), "id", "instructor_id") == [(11, 7)]
+    assert plain(store["students"].where("id = 13"), "group_id") == [(6,)]
+    assert plain(store["rejected_edits"], "table_name", "reason") == [
+        ("instructors", "missing_value")
+    ]
+    assert store["cves"].count() == 7
