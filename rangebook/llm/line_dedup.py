@@ -6,26 +6,22 @@ occurrences of a run of lines form one interval of long common prefixes. The ear
 each interval stays, and the later ones are deleted.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rangebook.llm.frames import (
-    KEY,
-    attach,
-    bind,
-    in_place,
-    indexes,
-    keyed,
-    staged,
-    whole_text,
-    with_fields,
-)
+from rangebook.llm.frames import KEY, attach, bind, in_place, indexes, keyed, staged, with_fields
 from rangebook.llm.suffix_array import lcp_array, suffix_array
 from rangebook.operators.relational import lookup
 from rangebook.operators.scans import Order, with_preceding
 
 _SPACE = " \t\x0b\f\r"
 
+# The two halves of a line's 128-bit hash.
+_HASH = ["high", "low"]
+
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, line_width: int = 50) -> DataFrame:
     """Delete each run of at least ``min_lines`` consecutive lines that also starts earlier.
@@ -52,7 +48,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, line_width: int =
     counted = stretches.join(sequences.drop("symbols"), "seq", "left")
     described = counted.join(repeats, "seq", "left")
     attached = attach(docs, staged(_by_document(described, min_lines)))
-    return with_fields(attached, bind(F.split(whole_text(), "\n"), _without_removed_lines))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    return with_fields(attached, bind(lines, _without_removed_lines))
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, line_width: int = 50) -> DataFrame:
@@ -80,29 +77,26 @@ def _recurring_stretches(docs: DataFrame, min_lines: int, line_width: int) -> Da
 
     A line has as many symbols as it counts for, up to ``min_lines``.
     """
-
-    def described(line: Column) -> Column:
-        weight = F.least(F.ceil(F.length(line) / line_width), F.lit(min_lines)).cast("int")
-        digest = F.unhex(F.substring(F.sha2(line, 256), 1, 32))
-        return F.struct(digest.alias("line"), weight.alias("weight"))
-
-    trimmed = F.transform(F.split("text", "\n"), _trimmed)
-    worded = F.transform(F.filter(trimmed, lambda line: line != ""), described)
+    line = F.col("line")
+    weight = F.least(F.ceil(F.length(line) / line_width), F.lit(min_lines)).cast("int")
+    worded = F.filter(F.split("text", "\n"), _has_word)
     lines = staged(
-        keyed(docs, text=whole_text())
-        .select(*KEY, F.posexplode(worded).alias("number", "described"))
-        .select(*KEY, "number", "described.*")
+        keyed(docs, text=F.col("text"))
+        .select(*KEY, F.posexplode(worded).alias("number", "line"))
+        .withColumn("line", _trimmed(line))
+        .withColumns({half: F.xxhash64(F.lit(half), line) for half in _HASH} | {"weight": weight})
+        .drop("line")
     )
-    recurring = lines.groupBy("line").count().where("count > 1")
-    ids = staged(recurring.select("line", F.monotonically_increasing_id().alias("id")))
+    recurring = lines.groupBy(_HASH).count().where("count > 1")
+    ids = staged(recurring.select(*_HASH, F.monotonically_increasing_id().alias("id")))
 
     skipped = F.col("number") - F.row_number().over(Window.partitionBy(KEY).orderBy("number"))
     symbols = F.transform(indexes(F.col("weight")), lambda part: F.col("id") * min_lines + part)
     numbers = F.array_repeat("number", F.col("weight"))
     parts = F.struct("number", symbols.alias("symbols"), numbers.alias("lines"))
     return (
-        lookup(lines, ids, "line")
-        .drop("line")
+        lookup(lines, ids, _HASH)
+        .drop(*_HASH)
         .distinct()
         .withColumn("stretch", skipped)
         .groupBy(*KEY, "stretch")
@@ -164,8 +158,14 @@ def _without_removed_lines(lines: Column) -> Column:
             F.coalesce("longest_repeat", F.lit(0)).cast("long").alias("longest_repeat"),
         )
 
-    return bind(F.filter(indexes(F.size(lines)), lambda at: _trimmed(lines[at]) != ""), findings)
+    return bind(F.filter(indexes(F.size(lines)), lambda at: _has_word(lines[at])), findings)
+
+
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_SPACE)) != ""
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_SPACE))
+    """``btrim`` decodes a whole line, so it is spared those that have no padding."""
+    ends = (test(space) for space in _SPACE for test in (line.startswith, line.endswith))
+    return F.when(reduce(or_, ends), F.btrim(line, F.lit(_SPACE))).otherwise(line)

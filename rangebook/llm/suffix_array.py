@@ -59,7 +59,8 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
     passes, shorter = _common_prefix(a.ranks, b.ranks), F.least(a["length"], b["length"])
     jump = F.least(F.size(a["head"]) * F.pow(F.lit(2), passes - 1), shorter).cast("int")
     step = F.when(passes > 0, jump).otherwise(_common_prefix(a["head"], b["head"]))
-    finished = []
+    # Only a sequence that was still tied after the first pass can be jumped into.
+    deep, finished = suffixes.where(F.size("ranks") > 1), []
     while True:
         moved = staged(
             pairs.withColumn("step", step).select(
@@ -74,7 +75,7 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
         if not pairs.count():
             break
         for side in "ab":
-            located = suffixes.select(F.struct("seq", "pos").alias(f"{side}_at"), facts.alias(side))
+            located = deep.select(F.struct("seq", "pos").alias(f"{side}_at"), facts.alias(side))
             pairs = lookup(pairs, located, f"{side}_at")
     return union_all(finished).select(
         "place",
