@@ -29,10 +29,12 @@ def suffix_array(sequences: DataFrame, head: int = 16) -> DataFrame:
     sequence, depth, finished = Window.partitionBy("seq"), head, []
     while True:
         is_tied = (F.count("*") > 1) & (F.max("length") > depth)
-        labels = with_label(active.groupBy("key").agg(is_tied.alias("tied")), "key")
+        # Spark sorts much faster by a leading number than by an array alone.
+        active, key = active.withColumn("lead", F.col("key")[0]), ["lead", "key"]
+        labels = with_label(active.groupBy(key).agg(is_tied.alias("tied")), *key)
         following = F.lead("label", depth, -1).over(sequence.orderBy("pos"))
         ranked = staged(
-            lookup(active, labels, "key").select(
+            lookup(active, labels, key).select(
                 *("seq", "pos", "length", "head"),
                 F.array_append("ranks", F.col("label")).alias("ranks"),
                 F.array("label", following).alias("key"),
@@ -42,7 +44,7 @@ def suffix_array(sequences: DataFrame, head: int = 16) -> DataFrame:
         finished.append(ranked.where("NOT open").drop("key", "open"))
         active, depth = ranked.where("open").drop("open"), depth * 2
         if not active.count():
-            return with_place(union_all(finished), "ranks", "seq", "pos")
+            return with_place(union_all(finished), F.col("ranks")[0], "ranks", "seq", "pos")
 
 
 def lcp_array(suffixes: DataFrame) -> DataFrame:
@@ -56,14 +58,15 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
     pairs = suffixes.select("place", facts.alias("a"), F.lit(0).alias("lcp")).join(before, "place")
 
     a, b = F.col("a"), F.col("b")
-    passes, shorter = _common_prefix(a.ranks, b.ranks), F.least(a["length"], b["length"])
+    passes, shorter = F.col("passes"), F.least(a["length"], b["length"])
     jump = F.least(F.size(a["head"]) * F.pow(F.lit(2), passes - 1), shorter).cast("int")
     step = F.when(passes > 0, jump).otherwise(_common_prefix(a["head"], b["head"]))
     # Only a sequence that was still tied after the first pass can be jumped into.
     deep, finished = suffixes.where(F.size("ranks") > 1), []
     while True:
+        compared = pairs.withColumn("passes", _common_prefix(a.ranks, b.ranks))
         moved = staged(
-            pairs.withColumn("step", step).select(
+            compared.withColumn("step", step).select(
                 "place",
                 (F.col("lcp") + F.col("step")).alias("lcp"),
                 ((passes > 0) & (F.col("step") < shorter)).alias("open"),
