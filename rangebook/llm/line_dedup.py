@@ -44,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, line_width: int =
     sequences = staged(
         stretches.groupBy("symbols").agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
     )
-    repeats = _repeats(lcp_array(suffix_array(sequences)), min_lines)
+    repeats = _repeats(lcp_array(suffix_array(sequences), sequences), min_lines)
     counted = stretches.join(sequences.drop("symbols"), "seq", "left")
     described = counted.join(repeats, "seq", "left")
     attached = attach(docs, staged(_by_document(described, min_lines)))

@@ -1,9 +1,9 @@
 """Suffix arrays of many sequences by distributed prefix doubling, in DataFrame functions only.
 
-Suffixes are ranked by their first few symbols. Each pass then ranks the pairs of a suffix's rank
-and the rank of the suffix that follows its sorted prefix, which doubles the length of that prefix
-(Manber and Myers, 1993). Only distinct pairs are sorted, by range, so no task receives all suffixes
-of a frequent prefix; a sequence without ties left drops out of the passes.
+Suffixes are ranked by their first few symbols. A suffix's rank and that of the suffix after its
+sorted prefix then order a prefix twice as long (Manber and Myers, 1993). Each pass makes two such
+doublings at once, which halves the number of shuffles. Only distinct keys are sorted, by range, so
+no task receives all suffixes of a frequent prefix; a sequence without ties left drops out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,9 @@ from rangebook.llm.frames import indexes, staged
 from rangebook.llm.numbering import with_label, with_place
 from rangebook.operators.relational import lookup, union_all
 
+# How many times longer the sorted prefix gets in a pass.
+_GROWTH = 4
+
 
 def suffix_array(sequences: DataFrame, head: int = 16) -> DataFrame:
     """Give each suffix ``(seq, pos)`` of the arrays ``symbols`` its ``place`` in sorted order.
@@ -32,64 +35,76 @@ def suffix_array(sequences: DataFrame, head: int = 16) -> DataFrame:
         # Spark sorts much faster by a leading number than by an array alone.
         active, key = active.withColumn("lead", F.col("key")[0]), ["lead", "key"]
         labels = with_label(active.groupBy(key).agg(is_tied.alias("tied")), *key)
-        following = F.lead("label", depth, -1).over(sequence.orderBy("pos"))
+        offsets = range(depth, _GROWTH * depth, depth)
+        following = (F.lead("label", by, -1).over(sequence.orderBy("pos")) for by in offsets)
         ranked = staged(
             lookup(active, labels, key).select(
                 *("seq", "pos", "length", "head"),
                 F.array_append("ranks", F.col("label")).alias("ranks"),
-                F.array("label", following).alias("key"),
+                F.array("label", *following).alias("key"),
                 F.max("tied").over(sequence).alias("open"),
             )
         )
         finished.append(ranked.where("NOT open").drop("key", "open"))
-        active, depth = ranked.where("open").drop("open"), depth * 2
+        active, depth = ranked.where("open").drop("open"), depth * _GROWTH
         if not active.count():
             return with_place(union_all(finished), F.col("ranks")[0], "ranks", "seq", "pos")
 
 
-def lcp_array(suffixes: DataFrame) -> DataFrame:
+def lcp_array(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
     """For each ``place`` but the first: its ``suffix``, the ``previous`` one, and their ``lcp``.
 
-    Two suffixes that had equal ranks in so many passes share the prefix sorted by then. Both jump
-    over it and are compared again, each time by less than half as much, until their heads differ.
+    Most neighbours differ within their heads. The others share at least the prefix of the last
+    pass that ranked them alike, and less than that of the next.
     """
     facts = F.struct("seq", "pos", "length", "head", "ranks")
     before = suffixes.select((F.col("place") + 1).alias("place"), facts.alias("b"))
-    pairs = suffixes.select("place", facts.alias("a"), F.lit(0).alias("lcp")).join(before, "place")
-
-    a, b = F.col("a"), F.col("b")
-    passes, shorter = F.col("passes"), F.least(a["length"], b["length"])
-    jump = F.least(F.size(a["head"]) * F.pow(F.lit(2), passes - 1), shorter).cast("int")
-    step = F.when(passes > 0, jump).otherwise(_common_prefix(a["head"], b["head"]))
-    # Only a sequence that was still tied after the first pass can be jumped into.
-    deep, finished = suffixes.where(F.size("ranks") > 1), []
-    while True:
-        compared = pairs.withColumn("passes", _common_prefix(a.ranks, b.ranks))
-        moved = staged(
-            compared.withColumn("step", step).select(
-                "place",
-                (F.col("lcp") + F.col("step")).alias("lcp"),
-                ((passes > 0) & (F.col("step") < shorter)).alias("open"),
-                *(_shifted(side, F.col("step")).alias(f"{side}_at") for side in "ab"),
-            )
+    a, b, passes = F.col("a"), F.col("b"), F.col("passes")
+    shorter = F.least(a["length"], b["length"])
+    tied = F.least(F.size(a["head"]) * F.pow(F.lit(_GROWTH), passes - 1), shorter).cast("int")
+    pairs = staged(
+        suffixes.select("place", facts.alias("a"))
+        .join(before, "place")
+        .withColumn("passes", _common_prefix(a.ranks, b.ranks))
+        .withColumn("lcp", F.when(passes > 0, tied).otherwise(_common_prefix(a["head"], b["head"])))
+        .select(
+            "place",
+            F.struct("a.seq", "a.pos").alias("suffix"),
+            F.struct("b.seq", "b.pos").alias("previous"),
+            "lcp",
+            ((passes > 0) & (F.col("lcp") < shorter)).alias("open"),
         )
-        finished.append(moved.where("NOT open"))
-        pairs = moved.where("open")
-        if not pairs.count():
-            break
-        for side in "ab":
-            located = deep.select(F.struct("seq", "pos").alias(f"{side}_at"), facts.alias(side))
-            pairs = lookup(pairs, located, f"{side}_at")
-    return union_all(finished).select(
-        "place",
-        _shifted("a_at", -F.col("lcp")).alias("suffix"),
-        _shifted("b_at", -F.col("lcp")).alias("previous"),
-        "lcp",
     )
+    extended = staged(_extended(pairs.where("open"), sequences))
+    return pairs.where("NOT open").drop("open").unionByName(extended)
 
 
-def _shifted(suffix: str, by: Column) -> Column:
-    return F.struct(F.col(suffix).seq.alias("seq"), (F.col(suffix).pos + by).alias("pos"))
+def _extended(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Raise each ``lcp`` from its lower bound to its value, by reading on in both sequences.
+
+    Pairs that align two sequences in the same way, and whose known prefixes overlap, end at the
+    same mismatch. Only the last of them reads on, so a long repeat is not read once per suffix.
+    """
+    repeats = pairs.groupBy(
+        F.expr("suffix.seq AS a"),
+        F.expr("previous.seq AS b"),
+        F.expr("previous.pos - suffix.pos AS shift"),
+        F.expr("suffix.pos div lcp AS block"),
+        "lcp",
+    ).agg(
+        F.expr("max(suffix.pos + lcp) AS reached"),
+        F.collect_list(F.struct("place", "suffix", "previous")).alias("pairs"),
+    )
+    for side, start in (("a", "reached"), ("b", "reached + shift")):
+        rest = F.expr(f"slice(symbols, {start} + 1, {_GROWTH - 1} * lcp)")
+        found = lookup(repeats, sequences.selectExpr(f"seq AS {side}", "symbols"), side)
+        repeats = found.withColumn(side, rest).drop("symbols")
+    mismatch = F.col("reached") + _common_prefix(F.col("a"), F.col("b"))
+    return (
+        repeats.withColumn("mismatch", mismatch)
+        .select("mismatch", F.inline("pairs"))
+        .selectExpr("place", "suffix", "previous", "mismatch - suffix.pos AS lcp")
+    )
 
 
 def _common_prefix(first: Column, second: Column) -> Column:

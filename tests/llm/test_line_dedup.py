@@ -44,7 +44,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark):
     sequences = [[rng.randrange(2) for _ in range(size)] for size in (0, 1, 9, 25, 40)]
     sequences += [[1] * 15, [1] * 7 + [2], sequences[3][10:]]
     table = spark.createDataFrame(list(enumerate(sequences)), "seq int, symbols array<long>")
-    found = lcp_array(suffix_array(table, head=2)).orderBy("place").collect()
+    found = lcp_array(suffix_array(table, head=2), table).orderBy("place").collect()
     expected = sorted(
         (s[pos:], seq, pos) for seq, s in enumerate(sequences) for pos in range(len(s))
     )
