@@ -1,9 +1,9 @@
 """Line deduplication with a suffix array over line ids, in DataFrame functions only.
 
 A line that occurs once is part of no repeat, so texts are first cut into *stretches* of lines that
-do recur, and equal stretches are indexed once. In the suffix array of these id sequences, all
-occurrences of a run of lines form one interval of long common prefixes. The earliest occurrence in
-each interval stays, and the later ones are deleted.
+do recur. Equal stretches are indexed once, and only where they have something in common with
+another place. In the suffix array of these id sequences, all occurrences of a run of lines form one
+interval of long common prefixes. The earliest in each interval stays; the later ones are deleted.
 """
 
 from functools import reduce
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebook.llm.frames import KEY, attach, bind, in_place, indexes, keyed, staged, with_fields
+from rangebook.llm.numbering import with_label
 from rangebook.llm.suffix_array import lcp_array, suffix_array
 from rangebook.operators.relational import lookup
 from rangebook.operators.scans import Order, with_preceding
@@ -44,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, line_width: int =
     sequences = staged(
         stretches.groupBy("symbols").agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
     )
-    repeats = _repeats(lcp_array(suffix_array(sequences), sequences), min_lines)
+    repeats = _repeats(staged(_shared_pieces(sequences, min_lines)), min_lines)
     counted = stretches.join(sequences.drop("symbols"), "seq", "left")
     described = counted.join(repeats, "seq", "left")
     attached = attach(docs, staged(_by_document(described, min_lines)))
@@ -110,11 +111,35 @@ def _recurring_stretches(docs: DataFrame, min_lines: int, line_width: int) -> Da
     )
 
 
-def _repeats(neighbours: DataFrame, min_lines: int) -> DataFrame:
-    """For each ``seq``, the ``runs`` at which it repeats: ``(pos, lcp, is_later)``.
+def _shared_pieces(sequences: DataFrame, min_lines: int) -> DataFrame:
+    """The pieces in which every ``min_lines`` symbols recur, and which thus hold all repeats.
+
+    Each has its ``stretch``, its ``start`` in that, and a number ``seq`` that rises with both.
+    """
+    positions = F.explode(indexes(F.size("symbols") - min_lines + 1))
+    run = F.xxhash64(F.slice("symbols", F.col("pos") + 1, min_lines))
+    runs = sequences.withColumn("pos", positions).select("seq", "pos", run.alias("run"))
+    shared = lookup(runs, runs.groupBy("run").count().where("count > 1"), "run")
+    inside, following = (F.sort_array(F.collect_list(F.col("pos") + by)) for by in (0, 1))
+    bounds = shared.groupBy("seq").agg(
+        F.array_except(inside, following).alias("start"),
+        F.array_except(following, inside).alias("stop"),
+    )
+    symbols = f"slice(symbols, start + 1, stop - start + {min_lines - 1}) AS symbols"
+    pieces = (
+        sequences.join(bounds, "seq")
+        .select("seq", "symbols", F.inline(F.arrays_zip("start", "stop")))
+        .selectExpr("seq AS stretch", "start", symbols)
+    )
+    return with_label(pieces, "stretch.doc", "stretch", "start").withColumnRenamed("label", "seq")
+
+
+def _repeats(pieces: DataFrame, min_lines: int) -> DataFrame:
+    """For each stretch ``seq``, the ``runs`` at which it repeats: ``(pos, lcp, is_later)``.
 
     An interval of the suffix array lasts while neighbours share at least ``min_lines`` symbols.
     """
+    neighbours = lcp_array(suffix_array(pieces), pieces)
     order = Order(["place"], [F.shiftright("place", 26), F.shiftright("place", 8)])
     opening = {"opened": f"if(lcp < {min_lines}, place, NULL)"}
     members = staged(
@@ -125,10 +150,10 @@ def _repeats(neighbours: DataFrame, min_lines: int) -> DataFrame:
         )
     )
     earliest = members.groupBy("opened").agg(F.min("at").alias("earliest"))
-    run = F.struct("at.pos", "lcp", (F.col("at") != F.col("earliest")).alias("is_later"))
-    return lookup(members, earliest, "opened").groupBy("at.seq").agg(
-        F.collect_list(run).alias("runs")
-    )
+    judged = lookup(members, earliest, "opened").selectExpr("at.*", "lcp", "at > earliest AS later")
+    run = F.expr("struct(start + pos AS pos, lcp, later AS is_later)")
+    located = lookup(judged, pieces.drop("symbols"), "seq")
+    return located.groupBy(F.expr("stretch AS seq")).agg(F.collect_list(run).alias("runs"))
 
 
 def _by_document(stretches: DataFrame, min_lines: int) -> DataFrame:
