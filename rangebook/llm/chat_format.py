@@ -2,28 +2,37 @@
 
 Calls and results are hash-joined by conversation and identifier, however far apart they were
 logged. The calls of a message are put in topological order, their arguments are validated against
-their tool's schema, and each result is placed right after them. No step holds more than one
-message with its results, or one part of a conversation, so conversations may be of any length.
+their tool's schema, and each result is placed right after them.
+
+A conversation that fits one part is shuffled once, and joined in the task that writes it. Longer
+ones are joined across tasks, with the same result. No step holds more than one message with its
+results, or one part, so conversations may be of any length.
 """
 
-from collections.abc import Iterator
-from heapq import heappop, heappush
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rangebook.llm.frames import broadcast_if_small, staged
-from rangebook.llm.tool_json import canonical, conforms, read_object
+from rangebook.llm import arrays
+from rangebook.llm.chat_messages import link_calls, render_message
+from rangebook.llm.frames import BROADCAST_BYTES, broadcast_if_small, staged
 from rangebook.operators.relational import lookup
 from rangebook.operators.scans import Order, with_position
 
-ROLES = ("system", "user", "assistant", "tool")
 TOOL_CALLS = "array<struct<id:string,name:string,arguments:string,depends_on:array<string>>>"
 
 _MESSAGE = ["chat", "position"]
 _CALL = ["chat", "id"]
 _RENDERED = pa.struct({"json": pa.list_(pa.string()), "problems": pa.list_(pa.string())})
+_PART = "part long, json string, n_messages long, n_calls long, problems array<string>"
+_OPENING, _CLOSING = '{"messages":[', "]}"
+_CHATS_PER_BATCH = 128
 
 
 def format_chats(messages: DataFrame, tools: DataFrame, part_size: int = 512) -> DataFrame:
@@ -44,22 +53,102 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_size: int = 512) ->
     - ``unmet_dependency`` on a call that is made later or never; ``dependency_cycle``, whose calls
       come last, as listed.
 
-    Repeated rows count once. Null turns come last, and a hash orders the rows of a tied turn. Rows
-    with a null ``conv_id`` form one conversation. A null call id links with nothing. Of several
-    schemas for one tool, the first in code point order counts. No messages give no rows.
+    Null calls are ignored, and rows that are then equal count once. Null turns come last, and a
+    hash orders the rows of a tied turn. Rows with a null ``conv_id`` form one conversation. A null
+    call id links with nothing. Of several schemas for one tool, the first in code point order
+    counts. No messages give no rows.
     """
-    numbered = staged(_numbered(messages))
+    rows = _normalised(messages)
+    named = tools.where("name IS NOT NULL").groupBy("name")
+    schemas = staged(named.agg(F.min("parameters").alias("parameters")))
+    if _size_in_bytes(schemas) > BROADCAST_BYTES:
+        parts = _join_across_tasks(rows, schemas, part_size)
+    else:
+        short, long = _split_by_length(rows, part_size)
+        parts = _join_within_tasks(short, dict(schemas.collect()))
+        if long is not None:
+            parts = parts.unionByName(_join_across_tasks(long, F.broadcast(schemas), part_size))
+    return parts.withColumn("valid", F.size("problems") == 0)
+
+
+def _normalised(messages: DataFrame) -> DataFrame:
+    def optional(name: str, kind: str) -> Column:
+        return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
+
+    return messages.select(
+        # Inside a struct, a null id still matches itself in a join.
+        F.struct("conv_id").alias("chat"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
+        "role",
+        F.make_valid_utf8("text").alias("text"),
+        F.array_compact(optional("tool_calls", TOOL_CALLS)).alias("tool_calls"),
+        optional("tool_call_id", "string").alias("tool_call_id"),
+    )
+
+
+def _tie() -> Column:
+    """What orders the rows of one turn. A hash skips nulls, so JSON says where they are."""
+    others = F.struct("role", "tool_calls", "tool_call_id", F.isnull("text").alias("no_text"))
+    return F.xxhash64("text", F.to_json(others))
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    size = F.octet_length(F.to_json(F.struct(*rows.columns))) + 64
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def _split_by_length(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The conversations of at most ``limit`` rows, and the longer ones if there are any."""
+    long = staged(rows.groupBy("chat").count().where(F.col("count") > limit).select("chat"))
+    if not (size := _size_in_bytes(long)):
+        return rows, None
+    long = broadcast_if_small(long, size)
+    return lookup(rows, long, "chat", "left_anti"), lookup(rows, long, "chat", "left_semi")
+
+
+def _join_within_tasks(rows: DataFrame, schemas: dict[str, str]) -> DataFrame:
+    """Format conversations of one part each, holding one of them at a time."""
+    flat = rows.select("chat.conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
+    schema = StructType([flat.schema["conv_id"], *StructType.fromDDL(_PART)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def whole(conv_id: object, own: Iterable[dict]) -> dict:
+        linked = list(link_calls([message for message, _ in groupby(own)], schemas))
+        rendered = [render_message(*message) for message in linked]
+        written = [each for texts, _ in rendered for each in texts]
+        return {
+            "conv_id": conv_id,
+            "part": 0,
+            "json": _OPENING + ",".join(written) + _CLOSING,
+            "n_messages": len(written),
+            "n_calls": sum(len(calls) for *_, calls in linked),
+            "problems": sorted({problem for _, problems in rendered for problem in problems}),
+        }
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (row for batch in arrays.slices(batches) for row in batch.to_pylist())
+        chats = (whole(*chat) for chat in groupby(in_order, itemgetter("conv_id")))
+        while some := list(islice(chats, _CHATS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    in_order = flat.repartition("conv_id").sortWithinPartitions("conv_id", "turn", _tie())
+    return in_order.mapInArrow(write, schema)
+
+
+def _join_across_tasks(rows: DataFrame, schemas: DataFrame, part_size: int) -> DataFrame:
+    """Format conversations of any length, none of which meets whole in one task."""
+    numbered = staged(_numbered(rows))
     calls = numbered.select(*_MESSAGE, F.posexplode("tool_calls").alias("index", "call")).select(
         *_MESSAGE, "index", "call.*"
     )
     links = staged(_links(calls, numbered))
     answers = links.selectExpr("chat", "result.position").dropna()
     unmoved = numbered.join(answers, _MESSAGE, "left_anti")
-    whole = unmoved.join(_linked_calls(calls, links, tools), _MESSAGE, "left")
+    whole = unmoved.join(_linked_calls(calls, links, schemas), _MESSAGE, "left")
 
     @F.arrow_udf("json array<string>, problems array<string>")
     def render(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(_render, *(column.to_pylist() for column in columns)), _RENDERED)
+        return pa.array(map(render_message, *(each.to_pylist() for each in columns)), _RENDERED)
 
     rendered = whole.select(
         "chat.conv_id",
@@ -71,29 +160,16 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_size: int = 512) ->
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "out.json")))["json"])
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("out.problems"))))
     return rendered.groupBy("conv_id", "part").agg(
-        F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+        F.concat(F.lit(_OPENING), F.array_join(in_order, ","), F.lit(_CLOSING)).alias("json"),
         F.size(in_order).cast("long").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
     )
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
     """The distinct messages with their ``position`` in their ``chat``, from 1."""
-
-    def optional(name: str, kind: str) -> Column:
-        return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
-
-    rows = messages.select(
-        # Inside a struct, a null id still matches itself in a join.
-        F.struct("conv_id").alias("chat"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
-        "role",
-        F.make_valid_utf8("text").alias("text"),
-        F.array_compact(optional("tool_calls", TOOL_CALLS)).alias("tool_calls"),
-        optional("tool_call_id", "string").alias("tool_call_id"),
-    ).withColumn("tie", F.xxhash64("role", "text", "tool_calls", "tool_call_id"))
+    rows = messages.withColumn("tie", _tie())
     blocks = [F.shiftright("turn", 32), F.shiftright("turn", 12)]
     order = Order(["turn", "tie"], [*blocks, F.struct("turn", F.shiftright("tie", 48))])
     return with_position(
@@ -112,12 +188,8 @@ def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
     return firsts.hint("shuffle_hash").join(results, _CALL, "left")
 
 
-def _linked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+def _linked_calls(calls: DataFrame, links: DataFrame, schemas: DataFrame) -> DataFrame:
     """The ``calls`` of each message as listed, with all that other rows say about them."""
-    schemas = staged(tools.groupBy("name").agg(F.min("parameters").alias("parameters")))
-    size = F.sum(F.octet_length(F.concat_ws("", "name", "parameters")) + 64)
-    schemas = broadcast_if_small(schemas, schemas.agg(size).first()[0] or 0)
-
     needs = calls.select(*_MESSAGE, F.explode("depends_on").alias("id"))
     unmet = (
         lookup(needs, links.drop("result"), _CALL, "left")
@@ -138,64 +210,3 @@ def _linked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataF
         .groupBy(_MESSAGE)
         .agg(F.sort_array(F.collect_list(call)).alias("calls"))
     )
-
-
-def _render(role: str, text: str, call_id: str, calls: list[dict] | None) -> tuple[list, list]:
-    """A message and the results of its calls as canonical JSON, and their problems."""
-    ordered, cyclic = _topological(calls or [])
-    checks = {
-        "unknown_role": role not in ROLES,
-        "empty_message": not text and not calls,
-        "misplaced_call": calls and role != "assistant",
-        "orphan_result": role == "tool",
-        "dependency_cycle": cyclic,
-    }
-    problems = [problem for problem, found in checks.items() if found]
-    message, results = {"role": role, "content": text}, []
-    if role == "tool":
-        message["tool_call_id"] = call_id
-    for call in ordered + cyclic:
-        arguments = read_object(call["arguments"])
-        problems += _call_problems(call, arguments)
-        written = call["arguments"] if arguments is None else arguments
-        entry = {"id": call["id"], "name": call["name"], "arguments": written}
-        message.setdefault("tool_calls", []).append(entry)
-        if result := call["result"]:
-            results.append({"role": "tool", "content": result["text"], "tool_call_id": call["id"]})
-    return [canonical(each) for each in (message, *results)], problems
-
-
-def _call_problems(call: dict, arguments: dict | None) -> Iterator[str]:
-    schema = read_object(call["parameters"])
-    checks = {
-        "duplicate_call_id": call["is_duplicate"],
-        "missing_result": not call["result"] and not call["is_duplicate"],
-        "early_result": call["is_early"],
-        "unmet_dependency": call["is_unmet"],
-        "unknown_tool": schema is None,
-        "unreadable_arguments": arguments is None,
-        "invalid_arguments": None not in (arguments, schema) and not conforms(arguments, schema),
-    }
-    return (problem for problem, found in checks.items() if found)
-
-
-def _topological(calls: list[dict]) -> tuple[list[dict], list[dict]]:
-    """Calls after those that they depend on, else as listed; and the calls that a cycle blocks."""
-    index_of = {call["id"]: index for index, call in reversed(list(enumerate(calls)))}
-    waiting = [
-        {index_of[need] for need in call["depends_on"] or [] if need and need in index_of}
-        for call in calls
-    ]
-    followers = [[] for _ in calls]
-    for index, needs in enumerate(waiting):
-        for need in needs:
-            followers[need].append(index)
-    ready, ordered = [index for index, needs in enumerate(waiting) if not needs], []
-    while ready:
-        done = heappop(ready)
-        ordered.append(calls[done])
-        for follower in followers[done]:
-            waiting[follower].remove(done)
-            if not waiting[follower]:
-                heappush(ready, follower)
-    return ordered, [call for call, needs in zip(calls, waiting) if needs]

@@ -1,9 +1,11 @@
 """Tool-call linking on hand-made conversations. All turns are made up for the test."""
 
 import json
+import random
 
 import pytest
 
+from rangebook.llm import chat_format
 from rangebook.llm.chat_format import TOOL_CALLS, format_chats
 from rangebook.llm.tool_json import canonical, conforms, read_object
 from tests.llm.support import sample_rows
@@ -21,6 +23,13 @@ def tools(spark):
     return spark.createDataFrame(rows, "name string, parameters string")
 
 
+@pytest.fixture(params=["within_tasks", "across_tasks"])
+def either_join(request, monkeypatch) -> None:
+    """Run a test twice: as usual, and as if the schemas were too large to send to every task."""
+    if request.param == "across_tasks":
+        monkeypatch.setattr(chat_format, "BROADCAST_BYTES", -1)
+
+
 def say(conv_id, turn, role, text, calls=None, answers=None) -> tuple:
     return conv_id, turn, role, text, calls, answers, "mine", "mine"
 
@@ -34,7 +43,7 @@ def exchange(conv_id: int, *calls: tuple, turn: int = 0, role: str = "assistant"
     return [say(conv_id, turn, role, None, list(calls)), *results]
 
 
-def test_calls_are_ordered_linked_and_written_canonically(spark, tools):
+def test_calls_are_ordered_linked_and_written_canonically(spark, tools, either_join):
     calls = [call("b", "a", arguments='{ "z": "\\u00e9", "n": 2.0 }'), None, call("a")]
     rows = [
         say(1, 0, "user", 'Count "it"\n'),
@@ -56,7 +65,7 @@ def test_calls_are_ordered_linked_and_written_canonically(spark, tools):
     assert (chat.part, chat.n_messages, chat.n_calls, chat.valid) == (0, 5, 2, True)
 
 
-def test_every_problem_is_named_and_no_message_is_lost(spark, tools):
+def test_every_problem_is_named_and_no_message_is_lost(spark, tools, either_join):
     cases = {
         "": [*exchange(0, call("a")), *exchange(0, call("b", "a"), turn=2)],
         "empty_message unknown_role": [say(None, None, None, None), say(None, None, "user", "x")],
@@ -92,6 +101,34 @@ def test_a_long_conversation_comes_in_parts_and_links_across_them(spark, tools,
     assert turns == sorted(turns)
 
 
+def test_both_joins_agree_on_tangled_conversations(spark, tools, monkeypatch):
+    pick, ids = random.Random(0).choice, [None, "", "a", "b", "c"]
+
+    def any_call() -> tuple | None:
+        needs = pick([None, [], [pick(ids)], [pick(ids), pick(ids)]])
+        name, arguments = pick(["count", "a", None]), pick(['{"n": 1}', "{}", "a", None])
+        return pick([None, *[(pick(ids), name, arguments, needs)] * 5])
+
+    def any_message(conv_id: int | None) -> tuple:
+        role = pick(["assistant", "tool", "tool", "a", None])
+        calls = pick([None, None, [], [any_call()], [any_call(), any_call(), any_call()]])
+        return say(conv_id, pick([None, 0, 1, 2, 3]), role, pick(ids), calls, pick(ids))
+
+    rows = [any_message(chat) for chat in [None, *range(200)] for _ in range(pick([1, 4, 7, 20]))]
+    messages = spark.createDataFrame(rows + rows[::5], MESSAGES)
+    by_length = format_chats(messages, tools, part_size=10).collect()
+    monkeypatch.setattr(chat_format, "BROADCAST_BYTES", -1)
+    across_tasks = format_chats(messages, tools, part_size=10).collect()
+    assert sorted(map(str, by_length)) == sorted(map(str, across_tasks))
+    without_null_calls = ((row[:4], row[4] and list(filter(None, row[4])), row[5]) for row in rows)
+    assert sum(chat.n_messages for chat in by_length) == len(set(map(str, without_null_calls)))
+
+
+def test_short_conversations_are_shuffled_once(spark, tools, capsys):
+    format_chats(spark.createDataFrame(exchange(1, call("a")), MESSAGES), tools).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_plain_conversations_make_an_exact_round_trip(spark, tools, sample_dir):
     chats = format_chats(spark.read.parquet(f"{sample_dir}/conversations.parquet"), tools).collect()
     assert all(canonical(json.loads(chat.json)) == chat.json for chat in chats)
