@@ -5,7 +5,8 @@ would remove, so each can decide the other. Ids and foreign keys are known befor
 and with them everything that each delete could ever reach. What is left is to guess which
 statements fail, derive all lifetimes from the guess, and judge every statement again. A verdict
 depends only on earlier ones, so repeating this ends at the serial result, after as many passes
-as the longest chain of statements that decide one another.
+as the longest chain of statements that decide one another. A pass judges only the deletes, and
+the inserts whose parent is new or within reach of one; all other requests are judged once.
 """
 
 from collections.abc import Collection, Iterator
@@ -35,6 +36,8 @@ ALWAYS, NEVER = -(2**63) + 1, 2**63 - 1
 _DECISIVE = ("students", "exercises", "reports", "grades")
 _BOOKINGS = "lab_reservations"
 _ROW = ["table_name", "row_id"]
+_IS_UNBORN = "born IS NULL OR born >= turn"
+_IS_DOOMED = "effect = 'deleted' AND asset_id IS NULL"
 
 # The pairs of a verb and a table that occur in a stretch of the log. No other is worked on.
 Kinds = Collection[tuple[str, str]]
@@ -82,25 +85,21 @@ def settle_lifetimes(db: Database, log: DataFrame, kinds: Kinds) -> Lifetimes:
     threats = _threats(effects, log)
     excused = _excused(threats, effects, mentions)
 
-    failed = invalid
+    at_stake = materialize(_at_stake(mentions, effects))
+    unborn = at_stake.where(_IS_UNBORN).select("turn")
+    failed = materialize(invalid.union(unborn).distinct())
     while True:
         deaths = _deaths(mentions, failed)
         row_deaths = materialize(_row_deaths(effects, deaths))
-        absent, blocked = in_parallel(
-            db.spark,
-            [
-                partial(_absent, mentions, failed, row_deaths),
-                partial(_blocked, mentions, threats, excused, failed, row_deaths)
-                if targets
-                else partial(mentions.limit, 0),
-            ],
-        )
-        orphaned = of_kind(absent, "insert", *_DECISIVE)
-        guessed = failed
+        blocked = mentions.limit(0)
+        if targets:
+            blocked = _blocked(mentions, threats, excused, failed, row_deaths)
+        orphaned, guessed = _absent(at_stake, failed, row_deaths), failed
         failed = materialize(union_all([invalid, orphaned, blocked]).select("turn").distinct())
         if same_rows(failed, guessed):
             break
 
+    absent = _absent(mentions, failed, row_deaths)
     casualties = lookup(effects, deaths, TARGET, "left_semi")
     return Lifetimes(*materialize_all(_annotate(log, absent, blocked), deaths, casualties))
 
@@ -165,6 +164,13 @@ def _mentions(possible: Database, log: DataFrame, kinds: Kinds) -> DataFrame:
     return materialize(lookup(mentions.where("row_id IS NOT NULL"), births, _ROW, "left"))
 
 
+def _at_stake(mentions: DataFrame, effects: DataFrame) -> DataFrame:
+    """The parents that decisive inserts name, but for stored ones that no delete can reach."""
+    doomed = effects.where(_IS_DOOMED).select(_ROW).distinct()
+    parents = with_match(of_kind(mentions, "insert", *_DECISIVE), doomed, "is_doomed")
+    return parents.where(f"is_doomed OR born IS DISTINCT FROM {ALWAYS}").drop("is_doomed")
+
+
 def _threats(effects: DataFrame, log: DataFrame) -> DataFrame:
     """The grades that block a target while they live, with the turn at which they are ``born``."""
     new_grades = of_kind(log, "insert", "grades").selectExpr("new_id AS row_id", "turn AS born")
@@ -182,14 +188,14 @@ def _deaths(mentions: DataFrame, failed: DataFrame) -> DataFrame:
 
 def _row_deaths(effects: DataFrame, deaths: DataFrame) -> DataFrame:
     """The turn at which each row goes, with the first of the targets that take it along."""
-    doomed = lookup(effects.where("effect = 'deleted' AND asset_id IS NULL"), deaths, TARGET)
+    doomed = lookup(effects.where(_IS_DOOMED), deaths, TARGET)
     return doomed.groupBy(_ROW).agg(F.expr("min(died) AS died"))
 
 
 def _absent(mentions: DataFrame, failed: DataFrame, row_deaths: DataFrame) -> DataFrame:
     """The mentions of rows that do not exist at the turn of their request."""
     dated = lookup(with_match(mentions, failed.toDF("born"), "stillborn"), row_deaths, _ROW, "left")
-    return materialize(dated.where("born IS NULL OR born >= turn OR stillborn OR died < turn"))
+    return dated.where(f"{_IS_UNBORN} OR stillborn OR died < turn")
 
 
 def _excused(threats: DataFrame, effects: DataFrame, mentions: DataFrame) -> DataFrame:
