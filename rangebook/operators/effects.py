@@ -6,12 +6,13 @@ and each update is a join and an aggregate over observations that were summed up
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.operators.relational import lookup
-from rangebook.sources.scratch import materialize
+from rangebook.sources.scratch import materialize, scratch_path, scratch_scope
 
 Factor = tuple[str, ...]
 
@@ -44,21 +45,22 @@ def fit_effects(
 
     An effect becomes the sum of what the other effects leave unexplained, divided by the number
     of observations plus ``shrinkage``; that pulls rarely seen values towards zero. Without any
-    rows, the model predicts ``default``.
+    rows, the model predicts ``default``. Only the tables of the last sweep are kept.
     """
     columns = sorted({column for factor in factors for column in factor})
     total = F.sum(value).cast("double").alias("total")
-    cells = materialize(rows.groupBy(columns).agg(F.expr("count(*) AS n"), total))
-    (mean,) = cells.agg(F.coalesce(F.expr("sum(total) / sum(n)"), F.lit(default))).first()
     effects: dict[Factor, DataFrame] = {}
-    for factor in list(factors) * sweeps:
-        effects.pop(factor, None)
-        expected = AdditiveModel(mean, effects).with_prediction(cells, "expected")
-        effects[factor] = materialize(
-            expected.groupBy(*factor).agg(
+    lasting = {(sweeps - 1, factor): scratch_path(rows.sparkSession) for factor in factors}
+    with scratch_scope(rows.sparkSession):
+        cells = materialize(rows.groupBy(columns).agg(F.expr("count(*) AS n"), total))
+        (mean,) = cells.agg(F.coalesce(F.expr("sum(total) / sum(n)"), F.lit(default))).first()
+        for sweep, factor in product(range(sweeps), factors):
+            effects.pop(factor, None)
+            expected = AdditiveModel(mean, effects).with_prediction(cells, "expected")
+            fitted = expected.groupBy(*factor).agg(
                 F.expr("sum(n) AS n"),
                 F.expr("sum(total) AS total"),
                 F.expr(f"sum(total - n * expected) / (sum(n) + {shrinkage}) AS effect"),
             )
-        )
+            effects[factor] = materialize(fitted, path=lasting.get((sweep, factor)))
     return AdditiveModel(mean, effects)

@@ -45,10 +45,15 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder.path}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, and return a scan of the result, in their session or in ``spark``."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, path: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, and return a scan of the result, in their session or in ``spark``.
+
+    To let the result outlast a ``scratch_scope``, give a ``scratch_path`` taken before it.
+    """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import fmean
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +12,7 @@ from rangebook.model import SCENARIO_TYPES
 from rangebook.plans.learning import forecasts
 from rangebook.plans.learning.profiles import cluster_group_profiles
 from rangebook.plans.learning.recommendations import recommend_scenarios
+from rangebook.sources.scratch import scratch_path, scratch_scope
 from tests.support.messy import messy_inputs
 from tests.support.tables import select, tuples, write_export
 
@@ -48,6 +51,14 @@ def test_difficulty_equals_ten_sweeps_in_plain_python(spark, messy_dir):
         assert figures == pytest.approx((len(own), fmean(own), mean + effects[0][scenario]))
 
 
+def test_a_fit_keeps_only_the_tables_of_its_last_sweep(spark, messy_dir):
+    with scratch_scope(spark):
+        shared = Path(urlparse(scratch_path(spark)).path).parents[1]
+        before = set(shared.glob("*/*"))
+        assert tuples(forecasts.scenario_difficulty(spark, messy_dir, sweeps=2))
+        assert len(set(shared.glob("*/*")) - before) == 2
+
+
 @pytest.mark.parametrize(("model", "labels", "highest", "error"), FORECASTS, ids=["early", "grade"])
 def test_forecasts_cover_odd_rows_and_beat_the_mean(
     spark, messy_dir, empty_dir, large_sample_dir, model, labels, highest, error
