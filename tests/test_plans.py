@@ -19,8 +19,8 @@ FULL_TEXT = {"spark.sql.maxMetadataStringLength": "1000"}
 
 @pytest.fixture
 def plan_of(capsys):
-    def text(rows) -> str:
-        rows.explain()
+    def text(rows, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
     return text
@@ -57,14 +57,15 @@ def test_publishing_the_views_starts_no_job_and_replaces_them(spark, sample_dir,
 
 def test_no_task_of_a_foreign_key_check_receives_all_copies_of_a_row(spark, plan_of):
     table = TABLES["student_groups"]
-    numbers = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    numbers = spark.range(300, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS id")
     rows = numbers.selectExpr("id", "id AS instructor_id")
-    db = Database(spark).with_tables(instructors=spark.range(1, 30_000))
+    db = Database(spark).with_tables(instructors=spark.range(300).where("id % 3 > 0"))
     with overridden(spark, NO_BROADCASTS):
         found = orphans(db, rows, table, table.foreign_keys)
-        below_the_join = plan_of(found).partition("Join")[2].partition("Range")[0]
-        assert bag(found) == bag([(0, "instructor_id", 0)])
-    assert "HashAggregate" in below_the_join.rpartition("Exchange")[2]
+        assert [(row.id, row.missing_id) for row in found.collect()] == [(0, 0)]
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(found, "formatted"))
+    # The 200 other rows, and of the 100 copies one from each of the six partitions.
+    assert max(map(int, shuffled)) == 206
 
 
 @pytest.mark.parametrize(
