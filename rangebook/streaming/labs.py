@@ -1,6 +1,6 @@
 """Streams of what happens in the labs: bookings, activity and working sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebook.database import Database
@@ -33,10 +33,13 @@ def stream_reservation_admit(
     def process(bookings: DataFrame, batch: Batch) -> None:
         calendar = None
         if DECISIONS in store:
-            calendar = near(store[DECISIONS].where("accepted"), bookings, ["lab_id"])
+            start_day = F.col("start_time").cast("date")
+            recent = _since(store[DECISIONS], "end_day", bookings, start_day)
+            calendar = near(recent.where("accepted"), bookings, ["lab_id"])
         checked = refuse(bookings, [("bad_period", "NOT valid_period")])
         judged = admit_bookings(checked, calendar, "id")
-        batch.append(DECISIONS, judged.selectExpr("*", f"{ACCEPTED} AS accepted"))
+        end_day = "CAST(end_time AS date) AS end_day"
+        batch.append(DECISIONS, judged.selectExpr("*", end_day, f"{ACCEPTED} AS accepted"))
 
     arriving = first_arrivals(pace.read(store, data_dir, "lab_reservations"), "id")
     flagged = arriving.selectExpr("*", f"({IS_PERIOD}) IS TRUE AS valid_period")
@@ -74,7 +77,8 @@ def stream_lab_activity(
         written = store.write(VISITS, per_day)
         visits = store.read(written).selectExpr("*", "true AS is_new")
         if VISITS in store:
-            earlier = lookup(store[VISITS], visits.select(visitor).distinct(), visitor, "left_semi")
+            recent = _since(store[VISITS], "day", visits, F.date_sub("day", days - 1))
+            earlier = lookup(recent, visits.select(visitor).distinct(), visitor, "left_semi")
             visits = union_all([visits, earlier.selectExpr("*", "false AS is_new")])
         gains = (
             windows_of(visits)
@@ -124,3 +128,12 @@ def stream_group_sessions(
     periods = arriving.selectExpr(*group, "start_time", "end_time", "1L AS exercise_count")
     run_stream(store, periods, process, pace)
     return SESSIONS.read(store).toDF("group_id", "session_start", "session_end", "exercise_count")
+
+
+def _since(stored: DataFrame, day: str, arrivals: DataFrame, reach: Column) -> DataFrame:
+    """The ``stored`` rows whose ``day`` is not before the earliest ``reach`` of a batch.
+
+    Rows are stored roughly in order of time, so the scan skips the files of older batches. That
+    takes a date: Spark does not push filters on timestamps without a zone down to Parquet.
+    """
+    return stored.where(F.col(day) >= arrivals.agg(F.min(reach)).scalar())

@@ -102,6 +102,16 @@ def test_bookings_are_decided_batch_by_batch_and_for_good(spark, tmp_path, store
     assert not any(clash(a, b) for a, b in combinations(calendar, 2))
 
 
+def test_a_visit_six_days_after_a_stored_one_shares_its_window(spark, tmp_path, store_dir):
+    export = tmp_path / "export"
+    deliver(export, lab_assets=[(1, "laboratory", "room"), (2, "vm", None, None, "ip", 1)])
+    for day in (0, 6):
+        folder = deliver(export, exercises=[(day, 1, None, 2, at(24 * day), at(24 * day + 1))])
+        windows = labs.stream_lab_activity(spark, folder, store_dir)
+    counts = plain(windows.orderBy("window_start"), "exercise_count", "group_count")
+    assert counts == [(1, 1)] * 6 + [(2, 1)] + [(1, 1)] * 6
+
+
 def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path, store_dir):
     with pytest.raises(FileNotFoundError):
         labs.stream_group_sessions(spark, str(tmp_path), store_dir)
