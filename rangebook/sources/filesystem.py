@@ -16,6 +16,11 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which is the same however the path was spelt."""
+        return self._fs.makeQualified(self._locate("")).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
@@ -42,3 +43,23 @@ def power_cut(after_commits: int) -> Iterator[None]:
     with patch.object(Folder, "publish_text", publish_or_stop):
         with pytest.raises(Exception, match="power cut"):
             yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, times: int = 20) -> Iterator[None]:
+    """Repeatedly make Spark forget all shuffle output, as it does for an executor that is gone."""
+    environment, stopped = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if stopped.wait(0.4):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    loser = Thread(target=lose)
+    loser.start()
+    try:
+        yield
+    finally:
+        stopped.set()
+        loser.join()

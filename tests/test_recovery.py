@@ -1,37 +1,12 @@
 """Jobs give the same result when executors are lost while they run."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
-from pyspark.sql import SparkSession
 
 from rangebook.commands import COMMANDS
-from tests.support.settings import TIGHT_LIMITS, overridden
+from tests.support.settings import TIGHT_LIMITS, losing_executors, overridden
 from tests.support.tables import assert_matches_plain_sql
 
 
-@contextmanager
-def losing_executors(spark: SparkSession, times: int = 20) -> Iterator[None]:
-    """Repeatedly make Spark forget all shuffle output, as it does for an executor that is gone."""
-    environment, stopped = spark.sparkContext._jsc.sc().env(), Event()
-
-    def lose() -> None:
-        for _ in range(times):
-            if stopped.wait(0.4):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    loser = Thread(target=lose)
-    loser.start()
-    try:
-        yield
-    finally:
-        stopped.set()
-        loser.join()
-
-
 @pytest.mark.parametrize(
     "name", ["load_dataset", "award_missing_bonuses", "reservation_conflict_clusters"]
 )
