@@ -110,7 +110,7 @@ def owners_of(counts: np.ndarray) -> np.ndarray:
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(counts)])
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -133,3 +133,32 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """The numbers in a column of lists, end to end, and each list's length; 0 for a null."""
     counts = pc.list_value_length(lists).fill_null(0)
     return np.asarray(pc.list_flatten(lists)), np.asarray(counts)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries end to end, and the offset of each; a null has none."""
+    whole = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = whole.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[whole.offset :][: len(whole) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_varints(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Lists of numbers from 0 to 2^35 - 1, at seven bits a byte. A set top bit says "more"."""
+    groups = values.astype(np.int64)[:, None] >> np.arange(0, 35, 7)
+    is_needed = groups > 0
+    is_needed[:, 0] = True
+    groups = groups[is_needed]
+    data = (groups & 0x7F | (groups > 0x7F) << 7).astype(np.uint8)
+    offsets = offsets_of(is_needed.sum(axis=1))[offsets_of(counts)].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def from_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``to_varints`` packed, end to end, and each list's length."""
+    data, offsets = bytes_of(packed)
+    bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    shifts = 7 * (np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds)))
+    values = np.add.reduceat((data & 0x7F).astype(np.int64) << shifts, bounds[:-1])
+    return values, np.diff(np.searchsorted(bounds, offsets))

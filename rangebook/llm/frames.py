@@ -5,7 +5,7 @@ findings meet the caller's columns only at the end, so no column name can clash
 """
 
 import string
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +113,22 @@ def in_place(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataF
     return changed.select("doc_id", "text", "others.*").select(columns_of(docs))
 
 
-def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+def packed(names: Sequence[str]) -> Column:
+    """A caller's columns as one struct, ``row``, which is never null and can be stored."""
+    fields = (column_named(name).alias(f"column{at}") for at, name in enumerate(names))
+    return F.struct(F.lit(True).alias("present"), *fields).alias("row")
+
+
+def unpacked(rows: DataFrame, names: Sequence[str], **findings: Column) -> DataFrame:
+    """The ``packed`` columns again, followed by ``findings``, which replace those so named."""
+    kept = ((at, name) for at, name in enumerate(names) if name.lower() not in findings)
+    return rows.select(
+        *(F.col(f"row.column{at}").alias(name) for at, name in kept),
+        *(value.alias(name) for name, value in findings.items()),
+    )
+
+
+def staged(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder or to a new ``path``, and return a scan of them.
 
     The shuffle files that led to them are freed at once, unless the session says otherwise. Spark
@@ -122,7 +137,7 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     with unless_set(spark, {_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,15 +1,21 @@
 """Reports that apply one operator to a corpus folder and give a compact row for each document.
 
 A corpus folder holds ``documents.parquet`` (``doc_id``, ``text``, ``source``), and as needed
-``benchmark.parquet`` (``item_id``, ``text``) and ``labels.parquet`` (``doc_id``, ``quality``,
-``toxic``). Texts appear in the reports as SHA-256 digests, so that runs are cheap to compare.
+``benchmark.parquet`` (``item_id``, ``text``), ``labels.parquet`` (``doc_id``, ``quality``,
+``toxic``) and ``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``). Texts appear in the
+reports as SHA-256 digests, so that runs are cheap to compare.
 """
 
+import os
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangebook.llm.byte_bpe import decode_tokens, encode_texts
 from rangebook.llm.decontamination import find_contamination
-from rangebook.llm.frames import words_of
+from rangebook.llm.fill_in_middle import fill_in_middle, restored
+from rangebook.llm.frames import attach, staged, words_of
 from rangebook.llm.line_dedup import remove_repeated_lines
 from rangebook.llm.mixing import plan_mix
 from rangebook.llm.near_dedup import find_near_duplicates
@@ -19,9 +25,13 @@ from rangebook.llm.secret_scan import PATTERNS, fit_secret_model, scan_secrets
 from rangebook.llm.sketches import Likeness
 from rangebook.llm.substring_dedup import remove_repeated_substrings
 from rangebook.llm.toxicity import fit_toxicity, score_toxicity
+from rangebook.llm.vector_codes import compress_vectors
+from rangebook.llm.vocabulary import Vocabulary
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
+
 # The grades of ``ratings``.
 JUNK, READABLE, CLEAN = range(3)
 
@@ -137,6 +147,53 @@ def quality_grade_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def token_report(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's byte-level BPE ids, and the bytes that they decode to.
+
+    ``RANK_FILE`` is read from ``tokenizer_dir``, by default the environment's ``TOKENIZER_DIR``.
+    """
+    vocabulary = Vocabulary.read(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    encoded = encode_texts(docs, vocabulary).withColumns(
+        {"n_tokens": _count("token_ids"), "ids_sha256": F.sha2(listed, 256)}
+    )
+    return decode_tokens(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def vector_code_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and squared error, and the error of its whole label."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    coded = staged(coded.drop("embedding"))
+    # Inside a struct, a null label matches itself.
+    label = {"same_label": F.struct("label")}
+    totals = coded.withColumns(label).groupBy(*label).agg(F.sum("error").alias("label_error"))
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return attach(coded, totals, label).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        *("error", "label_error"),
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def infilling_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document when half are cut between words for infilling, and the text rebuilt from it."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return fill_in_middle(docs, unit="word", percent=50, spm_percent=80, seed=42).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
