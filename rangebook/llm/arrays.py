@@ -13,9 +13,10 @@ SLICE_BYTES = 1 << 19
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text. No text is ever cut."""
+    """The same rows in batches of about ``SLICE_BYTES`` of text or list items. No row is cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = measure(batch[column]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(starts_of_runs(np.cumsum(sizes) // SLICE_BYTES)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(sizes)]):
             yield batch.slice(first, end - first)

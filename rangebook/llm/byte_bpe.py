@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rangebook.llm.arrays import from_lists, from_varints, offsets_of, slices, to_lists, to_varints
-from rangebook.llm.frames import packed, staged, unpacked, whole_text
+from rangebook.llm.frames import columns_except, packed, staged, unpacked, whole_text
 from rangebook.llm.vocabulary import Vocabulary
 from rangebook.sources.layout import Layout
 from rangebook.sources.scratch import scratch_path
@@ -75,20 +75,18 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     not be UTF-8 if the list was cut inside a character. Every row comes back once with its other
     columns, and a column named ``decoded`` is replaced.
 
-    The token table is as large as the vocabulary, whatever the corpus, and is broadcast. The join
-    thus leaves each row's tokens in their order, and they are strung together without a shuffle.
+    The table of token bytes is as large as the vocabulary, whatever the corpus. It is sent to every
+    task and hash-joined to the ids there, so that they keep their order and nothing is shuffled.
     """
-    others = [name for name in rows.columns if name.lower() != "token_ids"]
-    ids = F.col("token_ids").cast("array<int>")
-    tokens = rows.select(packed(others), ids.alias("ids")).select(
-        "row", F.isnull("ids").alias("is_null"), F.posexplode_outer("ids").alias("at", "token_id")
-    )
-    spelt = tokens.join(F.broadcast(vocabulary.table(rows.sparkSession)), "token_id", "left")
-    pieces = spelt.selectExpr(
-        "if(at > 0, NULL, row) AS row", "if(at IS NULL AND NOT is_null, X'', token_bytes) AS bytes"
-    )
-    whole = pieces.mapInArrow(_string_together, pieces.schema)
-    return unpacked(whole, others, decoded=F.col("bytes"))
+    table = vocabulary.table()
+
+    @F.arrow_udf("binary")
+    def joined(lists: pa.Array) -> pa.Array:
+        batch = pa.record_batch([lists], ["ids"])
+        return pa.concat_arrays([_spelt(part["ids"], table) for part in slices([batch], "ids")])
+
+    decoded = joined(F.col("token_ids").cast("array<int>")).alias("decoded")
+    return rows.select(*columns_except(rows, ["token_ids", "decoded"]), decoded)
 
 
 def _after_row(texts: DataFrame, fields: str) -> StructType:
@@ -175,22 +173,8 @@ def _reassemble(documents: pa.Table, encoded: pa.Table) -> pa.Table:
     return documents.select(["row"]).append_column("ids", pa.chunked_array(per_document))
 
 
-def _string_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the ``bytes`` from each piece that has a ``row`` up to the next such piece."""
-    unfinished = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        if len(firsts):
-            yield _concatenated([*unfinished, batch.slice(0, firsts[-1])])
-            unfinished, batch = [], batch.slice(firsts[-1])
-        unfinished.append(batch)
-    if unfinished:
-        yield _concatenated(unfinished)
-
-
-def _concatenated(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    rows, pieces = pa.concat_batches(batches).columns
-    firsts = pc.indices_nonzero(rows.is_valid()).to_numpy().astype(np.int64)
-    per_row = to_lists(pieces, np.diff(firsts, append=len(pieces)))
-    whole = pc.binary_join(per_row, pa.scalar(b"", pieces.type))
-    return pa.record_batch([rows.take(firsts), whole], ["row", "bytes"])
+def _spelt(lists: pa.ListArray, table: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(lists.flatten(), table["token_id"])
+    counts = np.asarray(lists.value_lengths().fill_null(0))
+    pieces = to_lists(table["token_bytes"].take(matches), counts)
+    return pc.if_else(lists.is_valid(), pc.binary_join(pieces, pa.scalar(b"")), None)

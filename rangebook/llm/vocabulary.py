@@ -13,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 
 from rangebook.llm.arrays import offsets_of, owners_of, to_lists
 
@@ -52,10 +51,10 @@ class Vocabulary:
         }
         return cls(dict(ids), pattern, pd.Series(pairs, dtype=np.int64))
 
-    def table(self, spark: SparkSession) -> DataFrame:
+    def table(self) -> pa.RecordBatch:
         """Each ``token_id`` with its ``token_bytes``."""
         tokens = pa.array(self.ids.values(), pa.int32()), pa.array(self.ids.keys(), pa.binary())
-        return spark.createDataFrame(pa.table(list(tokens), ["token_id", "token_bytes"]))
+        return pa.record_batch(list(tokens), ["token_id", "token_bytes"])
 
     def encode(self, words: list[bytes]) -> pa.ListArray:
         """The token ids of each word."""

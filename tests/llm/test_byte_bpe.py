@@ -16,7 +16,7 @@ from rangebook.llm.byte_bpe import BLOCK_BYTES, decode_tokens, encode_texts
 from rangebook.llm.queries import RANK_FILE, token_report
 from rangebook.llm.vocabulary import LONG_WORD_BYTES, Vocabulary
 from tests.llm.support import digest, documents, in_order, odd_rows, prose, sample_rows
-from tests.support.plans import plan_text, shuffles
+from tests.support.plans import shuffles
 from tests.support.settings import losing_executors, overridden
 from tests.support.tables import bag
 
@@ -111,7 +111,7 @@ def test_decoding_keeps_rows_apart_across_batches_without_a_shuffle(spark):
         decoded = decode_tokens(rows, Vocabulary.of(SINGLE_BYTES))
         found = [value for _, value in sorted(decoded.collect())]
     assert found == [b"hi", None, b"", b"", b"a" * 50, None, None, None, b"\xc3", b"b" * 7] * 2
-    assert "BroadcastHashJoin" in plan_text(decoded) and not shuffles(decoded)
+    assert not shuffles(decoded)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
