@@ -13,6 +13,9 @@ T = TypeVar("T")
 
 GROUP_LIMIT_SETTING = "spark.rangebook.maxRowsPerGroup"
 WINDOW_LIMIT_SETTING = "spark.rangebook.maxRowsPerWindow"
+FILTER_LIMIT_SETTING = "spark.rangebook.maxFilterBytes"
+FILTER_ROWS_SETTING = "spark.rangebook.minRowsToFilter"
+FILE_ROWS_SETTING = "spark.rangebook.rowsPerFile"
 
 # Settings that must be in place when the session starts.
 STARTUP_SETTINGS = {
@@ -35,6 +38,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # In standard SQL, double quotes enclose a name.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # Accepted and rejected rows go to their files side by side, without being sorted apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -76,6 +81,21 @@ def window_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(WINDOW_LIMIT_SETTING, "50000"))
 
 
+def filter_limit(spark: SparkSession) -> int:
+    """The most bytes of a filter on keys that is sent to every task."""
+    return int(spark.conf.get(FILTER_LIMIT_SETTING, str(8 << 20)))
+
+
+def is_worth_filtering(spark: SparkSession, n_rows: float) -> bool:
+    """Whether shuffling so many rows takes longer than the steps that find out which need it."""
+    return n_rows >= int(spark.conf.get(FILTER_ROWS_SETTING, "2000000"))
+
+
+def rows_per_file(spark: SparkSession) -> int:
+    """The size of file for which a stored table's buckets and id ranges are chosen."""
+    return int(spark.conf.get(FILE_ROWS_SETTING, "2000000"))
+
+
 @contextmanager
 def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Give a ``submit`` function for Spark actions, so that small jobs fill the gaps of large ones.
