@@ -3,12 +3,16 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rangebook.model import TABLES
-from rangebook.sources.export import read_table
-from rangebook.sources.store import Store
+from rangebook.operators.sieve import drop_copies
+from rangebook.session import in_parallel, is_worth_filtering
+from rangebook.sources.export import input_size, read_table
+from rangebook.sources.revisions import Edit, Revision, commit_revisions
+from rangebook.sources.store import Changes, Store
 
 # The tables of an export in which a row can have been sent more than once.
 RESENT_TABLES = frozenset(
@@ -28,6 +32,9 @@ RESENT_TABLES = frozenset(
 VALIDATED_MARK = "validated"
 EXPORT_MARK = "export"
 
+# About the least that a value takes in a Parquet file, so that estimates of rows come out high.
+_BYTES_PER_VALUE = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,7 +42,8 @@ class Database:
 
     ``Database(spark)`` is empty. ``export`` is the folder that unvalidated rows came from, if
     any, and ``with_copies`` names the tables that may still hold a row more than once.
-    ``changed`` names those that differ from the store and version it was ``opened_at``.
+    ``changed`` names those that differ from the store and version it was ``opened_at``. Of the
+    tables with ``revisions``, only the files that differ have to be written.
     """
 
     spark: SparkSession
@@ -44,6 +52,7 @@ class Database:
     export: str | None = None
     opened_at: tuple[str, int] | None = None
     changed: frozenset[str] = frozenset()
+    revisions: Mapping[str, Revision] = field(default_factory=dict)
 
     @classmethod
     def of_export(cls, spark: SparkSession, data_dir: str, by_position: bool = False) -> "Database":
@@ -58,9 +67,8 @@ class Database:
         """A store's tables. Those it never changed come from the export it was started from."""
         export = store.marks.get(EXPORT_MARK)
         base = cls.of_export(store.spark, export) if export else cls(store.spark)
-        stored = {name: store.tables[name] for name in TABLES if name in store}
-        readers = {name: cache(partial(store.read, written)) for name, written in stored.items()}
-        return replace(base._with_readers(readers), opened_at=(store.root, store.version))
+        stored = {name: Revision(store, store.tables[name]) for name in TABLES if name in store}
+        return replace(base._with_revisions(stored), opened_at=(store.root, store.version))
 
     @property
     def validated(self) -> bool:
@@ -74,12 +82,32 @@ class Database:
         return self.table(name)
 
     def table(self, name: str, where: Column | str | None = None) -> DataFrame:
-        """One row per key. A filter given here reaches the scan, ahead of dropping the copies."""
+        """One row per key. A filter given here reaches the scan, ahead of dropping the copies.
+
+        The columns in use are shuffled by the key, which a join on the key then need not do. To
+        pass whole rows on, ``scan`` them instead.
+        """
         rows = self.submitted(name)
         if where is not None:
             rows = rows.where(where)
         return rows.dropDuplicates(list(TABLES[name].key)) if name in self.with_copies else rows
 
+    def scan(self, name: str) -> DataFrame:
+        """The same rows as ``table``. Of a large one, only the repeated rows are shuffled whole."""
+        if name not in self.with_copies:
+            return self.submitted(name)
+        if not is_worth_filtering(self.spark, n_rows := self.row_estimate(name)):
+            return self[name]
+        return drop_copies(self.submitted(name), TABLES[name].key, n_rows)
+
+    def row_estimate(self, name: str) -> float:
+        """A generous guess from the size of a table's files; infinite if it has none."""
+        if name in self.revisions:
+            n_bytes = self.revisions[name].n_bytes()
+        else:
+            n_bytes = input_size(self.spark, self.export, TABLES[name]) if self.export else inf
+        return n_bytes / (_BYTES_PER_VALUE * len(TABLES[name].supplied))
+
     def submitted(self, name: str) -> DataFrame:
         """The rows with their copies, which saves a shuffle wherever copies change nothing."""
         if name in self.readers:
@@ -96,19 +124,65 @@ class Database:
         readers = {name: lambda rows=rows: rows for name, rows in tables.items()}
         return replace(self._with_readers(readers), changed=self.changed.union(tables))
 
+    def filtered(self, **conditions: Column) -> "Database":
+        """For reading only: tables with a condition at their scan, ahead of dropping the copies."""
+        rows = {name: self.submitted(name).where(where) for name, where in conditions.items()}
+        return replace(self.with_tables(**rows), with_copies=self.with_copies, opened_at=None)
+
+    def has_ranges(self, name: str) -> bool:
+        return name in self.revisions and self.revisions[name].has_ranges
+
+    def near(self, name: str, ids: DataFrame) -> "Database":
+        """For reading only: a table cut down to the id ranges of some ``ids``, if it has ranges."""
+        if not self.has_ranges(name):
+            return self
+        return replace(self.with_tables(**{name: self.revisions[name].near(ids)}), opened_at=None)
+
+    def extended(self, name: str, rows: DataFrame) -> "Database":
+        """A database with more rows in a table, none of whose stored files has to be rewritten."""
+        if name not in self.revisions:
+            return self.with_tables(**{name: self[name].unionByName(rows)})
+        grown = self._with_revisions({name: self.revisions[name].extended(rows)})
+        return replace(grown, changed=self.changed | {name})
+
+    def edited(self, **edits: Edit) -> "Database":
+        """A database with rows changed or dropped. Only their own files have to be rewritten."""
+        stored = [name for name in edits if name in self.revisions]
+        searches = (partial(self.revisions[name].edited, edits[name]) for name in stored)
+        revised = dict(zip(stored, in_parallel(self.spark, searches)))
+        rewritten = {
+            name: edit.change(self.scan(name) if TABLES[name].has_long_text else self[name])
+            for name, edit in edits.items()
+            if name not in stored
+        }
+        db = self._with_revisions(revised).with_tables(**rewritten)
+        return replace(db, changed=self.changed.union(edits))
+
+    def commit_to(
+        self,
+        store: Store,
+        replace: Changes | None = None,
+        append: Changes | None = None,
+        marks: Mapping | None = None,
+    ) -> None:
+        """Commit the changed tables to the store that they came from, along with other changes."""
+        revised = {name: self.revisions[name] for name in self.changed if name in self.revisions}
+        whole = {name: self[name] for name in self.changed if name not in revised}
+        commit_revisions(store, revised, whole | dict(replace or {}), append, marks)
+
     def save(self) -> "Database":
         """Commit the changed tables to their store, unless another writer has committed since."""
         if self.opened_at is None:
             raise ValueError("This database was not opened from a store; use save_as")
         store = Store(self.spark, *self.opened_at)
-        store.commit(replace={name: self[name] for name in self.changed})
+        self.commit_to(store)
         return Database.of_store(store)
 
     def save_as(self, output_dir: str) -> "Database":
         """Write all tables to a new store."""
         store = Store(self.spark, output_dir, version=0)
         store.commit(
-            replace={name: self[name] for name in self.readers},
+            replace={name: self.scan(name) for name in self.readers},
             marks={VALIDATED_MARK: True} if self.validated else {EXPORT_MARK: self.export},
         )
         return Database.of_store(store)
@@ -118,8 +192,13 @@ class Database:
             self,
             readers={**self.readers, **readers},
             with_copies=self.with_copies.difference(readers),
+            revisions={name: kept for name, kept in self.revisions.items() if name not in readers},
         )
 
+    def _with_revisions(self, revisions: dict[str, Revision]) -> "Database":
+        db = self._with_readers({name: cache(table.rows) for name, table in revisions.items()})
+        return replace(db, revisions={**db.revisions, **revisions})
+
 
 Source = str | Database
 

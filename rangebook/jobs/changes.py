@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangebook.database import Database
+from rangebook.database import EXPORT_MARK, Database
 from rangebook.model import MARK, TABLES, Table
 from rangebook.operators.constraints import row_identity
 from rangebook.operators.relational import union_all
 from rangebook.replay.job import QUEUE, replay_write_requests
+from rangebook.sources.revisions import rows_only_in
 from rangebook.sources.store import Store, Written, existing_store, open_store
 
 # The value of a row that counts towards results.
@@ -32,21 +33,31 @@ def compare_versions(
 
     A row that was changed back, or that came and went, is not listed. Updates name their
     ``changed_columns``, and grades and bonuses show their points on both sides. The ``old`` and
-    ``new`` rows are written to ``<table>_changes``, for ``catch_up``. A table whose files are the
-    same in both versions is not read.
+    ``new`` rows are written to ``<table>_changes``, for ``catch_up``. A file that belongs to both
+    versions is not read.
     """
     store = existing_store(spark, store_dir)
     old, new = (Store(spark, store_dir, version) for version in (old_version, new_version))
-    before, after = Database.of_store(old), Database.of_store(new)
-    changes = {}
-    for name, table in TABLES.items():
-        differing = _differences(before[name], after[name], table)
-        is_same = (old.tables.get(name), before.export) == (new.tables.get(name), after.export)
-        changes[f"{name}_changes"] = Written((), differing.schema) if is_same else differing
+    changes = {f"{name}_changes": net_changes(old, new, name) for name in TABLES}
     store.commit(replace=changes, marks={"changes between": [old_version, new_version]})
     return union_all(_summary(store[f"{name}_changes"], table) for name, table in TABLES.items())
 
 
+def net_changes(old: Store, new: Store, name: str) -> DataFrame | Written:
+    """The key, the kind of ``change``, and the ``old`` and ``new`` form of each row that differs.
+
+    If the two versions have the same files, that is an empty ``Written``.
+    """
+    before, after = old.tables.get(name), new.tables.get(name)
+    if before and after:
+        sides = rows_only_in(new, before, after), rows_only_in(new, after, before)
+    else:
+        sides = (Database.of_store(version)[name] for version in (old, new))
+    differing = _differences(*sides, TABLES[name])
+    is_same = before == after and old.marks.get(EXPORT_MARK) == new.marks.get(EXPORT_MARK)
+    return Written((), differing.schema) if is_same else differing
+
+
 def catch_up(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The new version of a table, from its old ``rows`` and what ``compare_versions`` wrote."""
     key = F.struct(*TABLES[name].key).alias("_key")
@@ -66,8 +77,7 @@ def _differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame
 
 
 def _summary(changes: DataFrame, table: Table) -> DataFrame:
-    # A bonus's claim is bookkeeping, and changes only with its value.
-    shown = sorted(set(table.columns) - {"claimed_bonus"})
+    shown = sorted(field.name for field in table.published)
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in shown)
     points = _POINTS.get(table.name)
     return changes.selectExpr(

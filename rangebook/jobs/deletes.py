@@ -144,7 +144,7 @@ def retire_catalogue_entries(
             if selection is None:
                 continue
             effects = with_blocked(trace_deletes(db, {name: select_rows(db[name], selection)}))
-            db = db.with_tables(**survivors(db, effects.where("NOT blocked")))
+            db = survivors(db, effects.where("NOT blocked"))
             account = effects.groupBy(TARGET).agg(
                 F.expr(_OUTCOME),
                 F.expr(_BLOCKING_GRADES),
@@ -153,9 +153,7 @@ def retire_catalogue_entries(
                 *_removed(bonuses="bonus_grades"),
             )
             accounts.append(account.toDF("table_name", "row_id", *account.columns[2:]))
-        store.commit(
-            replace={name: db[name] for name in db.changed} | {RETIRED: union_all(accounts)}
-        )
+        db.commit_to(store, replace={RETIRED: union_all(accounts)})
     return store[RETIRED]
 
 
@@ -193,8 +191,8 @@ def _delete_requests(
             traced = with_blocked(trace_deletes(db, existing_targets(db, requests, tables)))
             written = store.write(EFFECTS, traced.withColumn("run", run))
             effects = store.read(written)
-            store.commit(
-                replace=survivors(db, effects.where("NOT blocked")),
+            survivors(db, effects.where("NOT blocked")).commit_to(
+                store,
                 append={HANDLED: handled, EFFECTS: written, journal: account(effects, requests)},
             )
     return store[journal]

@@ -69,12 +69,13 @@ def _commit(store: Store, table: str, db: Database, rejected: DataFrame | None =
         row = F.to_json(F.struct(*rejected.drop("reason").columns)).alias("row")
         refused[QUARANTINE] = rejected.select(F.lit(table).alias("table_name"), "reason", row)
     marks = {} if EXPORT_MARK in store.marks else {VALIDATED_MARK: True}
-    store.commit({name: db[name] for name in db.changed}, refused, marks)
+    db.commit_to(store, append=refused, marks=marks)
+    after = Database.of_store(store)
     return union_all(
-        store[name].select(
+        after[name].select(
             F.lit(name).alias("table_name"),
             before[name].agg(F.count("*")).scalar().alias("rows_before"),
             F.count("*").alias("rows_after"),
         )
-        for name in sorted(db.changed)
+        for name in sorted(db.changed | {table})
     )

@@ -8,7 +8,7 @@ from rangebook.functions.marks import rounded_mean, to_cents
 from rangebook.jobs.workspace import Workspace
 from rangebook.operators.relational import lookup, with_match
 from rangebook.operators.verdicts import ACCEPTED, refuse
-from rangebook.operators.writes import apply_changes
+from rangebook.operators.writes import overwriting
 from rangebook.plans.results.gradebook import student_scenario_final_grades
 
 TRANSFERS = "transfers"
@@ -35,13 +35,14 @@ def transfer_students(
     if isinstance(moves, str):
         moves = spark.sql(moves)
     judged = _judge(db, _moves_by_work(db) if moves is None else moves)
+    if REFUSED in store:
+        judged = judged.subtract(store[REFUSED])
     accepted, refused = store.write_split(TRANSFERS, judged, ACCEPTED)
     if accepted.folders or refused.folders or TRANSFERS not in store:
         moved = store.read(accepted).drop("reason")
         changes = moved.selectExpr("student_id AS id", "new_group_id AS group_id")
-        store.commit(
-            replace={"students": apply_changes(db["students"], changes)},
-            append={TRANSFERS: _with_results(db, moved), REFUSED: refused},
+        db.edited(students=overwriting(changes)).commit_to(
+            store, append={TRANSFERS: _with_results(db, moved), REFUSED: refused}
         )
     return store[TRANSFERS]
 

@@ -1,4 +1,4 @@
-"""Change stored grades and bonuses. Each job writes its table as a new version of the store."""
+"""Change stored grades and bonuses, as a new version that rewrites only the files concerned."""
 
 from collections.abc import Callable, Mapping
 
@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebook.database import Database
+from rangebook.functions.marks import weighted_grade
 from rangebook.jobs.workspace import Workspace
 from rangebook.model import TABLES
-from rangebook.operators.grading import awarded_bonuses, sum_totals, valid_grades, with_final_grade
+from rangebook.operators.grading import (
+    VALID_MARKS,
+    awarded_bonuses,
+    sum_totals,
+    valid_grades,
+    with_final_grade,
+)
 from rangebook.operators.merges import (
     check_given_values,
     judge_bonus_updates,
@@ -21,12 +28,13 @@ from rangebook.operators.writes import (
     OnError,
     Selection,
     WriteRejected,
-    apply_changes,
     judge_update,
+    overwriting,
 )
 from rangebook.plans.results.leaderboards import group_totals, rank_groups
 from rangebook.session import in_parallel
 from rangebook.sources.requests import ROW_COLUMNS, UPDATABLE, typed_updates
+from rangebook.sources.revisions import Edit
 from rangebook.sources.scratch import materialize, scratch_scope
 from rangebook.sources.store import Store
 
@@ -75,15 +83,14 @@ def update_rows(
     if store.marks.get(mark, terms) != terms:
         raise ValueError(f"The name {name} was already used for {store.marks[mark]}")
     if mark not in store.marks:
-        db = work.db.with_tables(grades=valid_grades(work.db))
+        db = _with_valid_grades(work.db)
         selection = where if isinstance(where, Selection) else where(db)
         judged = judge_update(db, "grades", selection, assignments)
         accepted, rejected = store.write_split(journals[0], judged, ACCEPTED)
         if OnError(on_error) is OnError.ABORT and rejected.folders:
             raise WriteRejected("grades", store.read(rejected))
-        changed = apply_changes(db["grades"], store.read(accepted.select(TABLES["grades"].columns)))
-        tables = {"grades": changed, **dict(zip(journals, (accepted, rejected)))}
-        store.commit(replace=tables, marks={mark: terms})
+        db = db.edited(grades=overwriting(store.read(accepted.select(TABLES["grades"].columns))))
+        db.commit_to(store, replace=dict(zip(journals, (accepted, rejected))), marks={mark: terms})
     verdicts = union_all(store[journal] for journal in journals).selectExpr(
         "id", f"if({ACCEPTED}, 'updated', 'rejected') AS outcome"
     )
@@ -100,7 +107,7 @@ def merge_grade_corrections(
     grade's marks and how many of its corrections were ``applied`` and ``rejected``.
     """
     work = Workspace(spark, data_dir, output_dir)
-    merged = _merge_feed(work, "grades", valid_grades, _judge_corrections, _correct)
+    merged = _merge_feed(work, "grades", _with_valid_grades, _judge_corrections, _correct)
     return merged.select("id", *_MARKS, "applied", "rejected")
 
 
@@ -113,7 +120,7 @@ def merge_bonus_updates(
     result has each bonus's value and how many of its updates were ``applied`` and ``rejected``.
     """
     work = Workspace(spark, data_dir, output_dir)
-    merged = _merge_feed(work, "bonus_grades", _stored_bonuses, _judge_bonus_updates, merge_bonuses)
+    merged = _merge_feed(work, "bonus_grades", _with_awards, _judge_bonus_updates, merge_bonuses)
     return merged.selectExpr("id", "bonus_grade AS stored_bonus", "applied", "rejected")
 
 
@@ -161,7 +168,7 @@ def _journals(name: str) -> tuple[str, str]:
 def _merge_feed(
     work: Workspace,
     name: str,
-    stored_rows: Callable[[Database], DataFrame],
+    settled: Callable[[Database], Database],
     judge: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
@@ -174,18 +181,17 @@ def _merge_feed(
     pending = work.pending("update", [name], journals)
     if not work.is_done(pending, journals[0]):
         with scratch_scope(work.spark):
-            rows, updates, lasting = stored_rows(work.db), typed_updates(pending, name), {}
+            db, updates, lasting = settled(work.db), typed_updates(pending, name), {}
             if (overtaking := _overtaking(store, name, updates)) is not None:
-                rows = _rewound(rows, overtaking)
+                db = db.edited(**{name: _rewinding(overtaking)})
                 updates = updates.unionByName(_as_requested(overtaking, name))
                 lasting = {j: lookup(store[j], overtaking, "request_id", "anti") for j in journals}
-            before = rows.select("id", F.struct("id", *_BUILDS_ON[name]).alias("before"))
+            before = db[name].select("id", F.struct("id", *_BUILDS_ON[name]).alias("before"))
             judged = judge(refuse(lookup(updates, before, "id", "left"), [_NOT_FOUND]))
             applied, rejected = store.write_split(journals[0], judged, ACCEPTED)
-            store.commit(
-                replace={name: merge(rows, store.read(applied)), **lasting},
-                append=dict(zip(journals, (applied, rejected))),
-            )
+            changes = store.read(applied)
+            db = db.edited(**{name: Edit(changes.select("id"), lambda rows: merge(rows, changes))})
+            db.commit_to(store, replace=lasting, append=dict(zip(journals, (applied, rejected))))
     per_row = union_all(store[journal] for journal in journals).groupBy("id")
     counts = per_row.agg(
         F.expr(f"count_if({ACCEPTED}) AS applied"), F.expr(f"count_if({REJECTED}) AS rejected")
@@ -213,10 +219,10 @@ def _as_requested(journalled: DataFrame, name: str) -> DataFrame:
     return typed_updates(journalled.selectExpr(*header, "typed_in.*"), name)
 
 
-def _rewound(rows: DataFrame, journalled: DataFrame) -> DataFrame:
-    """The rows as they were ``before`` the first of their journalled updates."""
+def _rewinding(journalled: DataFrame) -> Edit:
+    """Put rows back as they were ``before`` the first of their journalled updates."""
     first = journalled.groupBy("id").agg(F.expr("min_by(before, request_id) AS before"))
-    return apply_changes(rows, first.select("before.*"))
+    return overwriting(first.select("before.*"))
 
 
 def _judge_corrections(corrections: DataFrame) -> DataFrame:
@@ -227,8 +233,25 @@ def _correct(grades: DataFrame, applied: DataFrame) -> DataFrame:
     return with_final_grade(merge_latest(grades, applied, UPDATABLE["grades"]))
 
 
-def _stored_bonuses(db: Database) -> DataFrame:
-    return db["bonus_grades"] if db.validated else materialize(awarded_bonuses(db))
+def _with_valid_grades(db: Database) -> Database:
+    """Drop the grades that do not count and give the others their final grade, as a load does."""
+    if db.validated:
+        return db
+    has_its_final = F.col("final_grade").eqNullSafe(weighted_grade())
+    raw = db.table("grades", F.expr(f"({VALID_MARKS}) IS NOT TRUE") | ~has_its_final).select("id")
+    return db.edited(grades=Edit(raw, lambda rows: with_final_grade(rows.where(VALID_MARKS))))
+
+
+def _with_awards(db: Database) -> Database:
+    """Put the claims that never met the early-finish rule through it, as a load does."""
+    if db.validated:
+        return db
+
+    def award(rows: DataFrame) -> DataFrame:
+        return materialize(awarded_bonuses(db.with_tables(bonus_grades=rows)).select(rows.columns))
+
+    claims = db.table("bonus_grades", "claimed_bonus IS NULL").select("id")
+    return db.edited(bonus_grades=Edit(claims, award))
 
 
 def _judge_bonus_updates(updates: DataFrame) -> DataFrame:

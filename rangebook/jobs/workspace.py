@@ -48,7 +48,7 @@ class Workspace:
 
     def stored_copy(self, name: str) -> Written:
         """A table's files in the store, which are copied from the export on first use."""
-        return self.store.tables.get(name) or self.store.write(name, self.db[name])
+        return self.store.tables.get(name) or self.store.write(name, self.db.scan(name))
 
 
 def in_parent_order(

@@ -58,6 +58,10 @@ class Field:
     on_delete: OnDelete | None = None
     derived: bool = False
 
+    @property
+    def is_long_text(self) -> bool:
+        return self.type == TEXT and not self.max_length and not self.choices
+
 
 @dataclass(frozen=True)
 class Table:
@@ -79,10 +83,19 @@ class Table:
         """The fields that a writer provides."""
         return [field for field in self.fields if not field.derived]
 
+    @property
+    def published(self) -> list[Field]:
+        """The fields that other systems get to see. A bonus's claim is bookkeeping."""
+        return [field for field in self.fields if field.name != "claimed_bonus"]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def has_long_text(self) -> bool:
+        return any(field.is_long_text for field in self.fields)
+
 
 def _points_to(name: str, parent: str, on_delete: OnDelete, required: bool = False) -> Field:
     return Field(name, ID, required=required, parent=parent, on_delete=on_delete)

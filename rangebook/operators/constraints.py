@@ -54,6 +54,12 @@ def order_checks(table: Table) -> list[Check]:
     return [Check(f.name, "bad_period", f"{f.name} <= {f.after}") for f in table.fields if f.after]
 
 
+def value_checks(table: Table) -> list[Check]:
+    """All checks that need nothing but the row, in the order in which they apply."""
+    kinds = (length_checks, null_checks, range_checks, choice_checks, order_checks)
+    return [check for checks in kinds for check in checks(table)]
+
+
 def _is_padded(field: Field) -> str:
     limit = field.max_length
     return f"length({field.name}) > {limit} AND length(rtrim({field.name})) <= {limit}"

@@ -14,6 +14,7 @@ from rangebook.model import TABLES, Field, OnDelete, Table
 from rangebook.operators.constraints import row_identity
 from rangebook.operators.relational import lookup, union_all, with_match
 from rangebook.operators.writes import Selection, WriteRejected, select_rows
+from rangebook.sources.revisions import Edit
 from rangebook.sources.scratch import materialize
 
 TARGET = ["target_table", "target_id"]
@@ -33,7 +34,7 @@ def delete(db: Database, name: str, where: Selection) -> Database:
     blockers = _blockers_of_statement(effects)
     if not blockers.isEmpty():
         raise WriteRejected(name, blockers)
-    return db.with_tables(**survivors(db, effects))
+    return survivors(db, effects)
 
 
 def delete_blockers(db: Database, name: str, where: Selection) -> DataFrame:
@@ -114,27 +115,29 @@ def with_blocked(effects: DataFrame) -> DataFrame:
     return with_match(effects, materialize(blocked), "blocked")
 
 
-def survivors(db: Database, effects: DataFrame) -> dict[str, DataFrame]:
-    """The tables that ``effects`` change, as they are afterwards."""
+def survivors(db: Database, effects: DataFrame) -> Database:
+    """The database as ``effects`` leave it."""
     changing = effects.where("effect <> 'blocking'")
     (changed,) = changing.agg(F.collect_set("table_name")).first()
-    return {name: _apply(db[name], TABLES[name], changing) for name in changed}
+    return db.edited(**{name: _edit(TABLES[name], changing) for name in changed})
 
 
-def _apply(rows: DataFrame, table: Table, effects: DataFrame) -> DataFrame:
+def _edit(table: Table, effects: DataFrame) -> Edit:
     clearable = [f.name for f in table.foreign_keys if f.on_delete is OnDelete.SET_NULL]
     identity = dict(zip(table.key, ("row_id", "asset_id")))
-    fates = (
-        effects.where(f"table_name = '{table.name}'")
-        .groupBy(*identity.values())
-        .agg(
-            F.expr("any(effect = 'deleted') AS deleted"),
-            *(F.expr(f"any(column_name = '{name}') AS clear_{name}") for name in clearable),
-        )
+    own = effects.where(f"table_name = '{table.name}'")
+    fates = own.groupBy(*identity.values()).agg(
+        F.expr("any(effect = 'deleted') AS deleted"),
+        *(F.expr(f"any(column_name = '{name}') AS clear_{name}") for name in clearable),
     )
     # An unvalidated link can have a null in its key.
     equals = "<=>" if len(identity) > 1 else "="
     same_row = " AND ".join(f"{key} {equals} {name}" for key, name in identity.items())
-    columns = (f"if(clear_{c}, NULL, {c}) AS {c}" if c in clearable else c for c in rows.columns)
-    kept = rows.join(fates, F.expr(same_row), "left").where("deleted IS NOT TRUE")
-    return kept.selectExpr(*columns)
+
+    def apply(rows: DataFrame) -> DataFrame:
+        kept = rows.join(fates, F.expr(same_row), "left").where("deleted IS NOT TRUE")
+        return kept.selectExpr(
+            *(f"if(clear_{c}, NULL, {c}) AS {c}" if c in clearable else c for c in rows.columns)
+        )
+
+    return Edit(own.select(*identity.values()).toDF(*identity), apply)

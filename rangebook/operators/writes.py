@@ -14,6 +14,7 @@ from rangebook.operators.conflicts import with_reschedule_conflicts
 from rangebook.operators.relational import lookup
 from rangebook.operators.scans import by_number, with_new_ids
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
+from rangebook.sources.revisions import Edit
 from rangebook.sources.scratch import materialize
 
 # Rows are selected by a predicate, or by equalling a row of a frame in all of its columns.
@@ -65,7 +66,8 @@ def insert(
 
     has_key = set(table.key) <= set(judged.columns)
     unique = ([table.key] if has_key else []) + validation.unique_columns(table)
-    judged = validation.refuse_repeats(judged, db[name], unique, "_arrival")
+    holders = db.near(name, judged) if unique == [table.key] else db
+    judged = validation.refuse_repeats(judged, holders[name], unique, "_arrival")
     if name == "lab_reservations":
         judged = validation.admit_bookings(judged, db.submitted(name), "_arrival")
     judged = materialize(judged)
@@ -74,8 +76,7 @@ def insert(
     accepted = judged.where(ACCEPTED)
     if not has_key:
         accepted = materialize(with_new_ids(accepted, db.submitted(name), by_number("_arrival")))
-    grown = db[name].unionByName(accepted.select(table.columns))
-    return WriteResult(db.with_tables(**{name: grown}), rejected)
+    return WriteResult(db.extended(name, accepted.select(table.columns)), rejected)
 
 
 def _pinned(rows: DataFrame, arrival: Column) -> DataFrame:
@@ -98,8 +99,8 @@ def update(
     """
     judged = materialize(judge_update(db, name, where, assignments, exclude_self))
     rejected = _rejections(TABLES[name], judged, on_error)
-    changed = apply_changes(db[name], judged.where(ACCEPTED).select(TABLES[name].columns))
-    return WriteResult(db.with_tables(**{name: changed}), rejected)
+    changes = judged.where(ACCEPTED).select(TABLES[name].columns)
+    return WriteResult(db.edited(**{name: overwriting(changes)}), rejected)
 
 
 def judge_update(
@@ -143,6 +144,11 @@ def select_rows(rows: DataFrame, where: Selection) -> DataFrame:
     return rows.where(where)
 
 
+def overwriting(changes: DataFrame) -> Edit:
+    """``apply_changes`` as an edit of a table."""
+    return Edit(changes.select("id"), lambda rows: apply_changes(rows, changes))
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite the columns that ``changes`` has, nulls included, in the rows with its ids."""
     changed = [name for name in changes.columns if name != "id"]

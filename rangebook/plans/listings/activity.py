@@ -13,7 +13,7 @@ from rangebook.plans.facilities.labs import periods_in_use
 
 def exercise_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every exercise once, under the model's schema."""
-    return open_database(spark, source)["exercises"]
+    return open_database(spark, source).scan("exercises")
 
 
 def exercise_lengths(spark: SparkSession, source: Source) -> DataFrame:

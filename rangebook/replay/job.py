@@ -134,9 +134,6 @@ def _run_step(store: Store, step: int) -> None:
         for judged in (*verdicts, deletes, requests.where(REJECTED))
     )
     headers = requests.select("request_id", "statement_id", "verb", "target_table", "new_id")
-    written = dict(zip(replays, tables))
-    store.commit(
-        replace=written | survivors(db.with_tables(**written), lifetimes.effects),
-        append={VERDICTS: headers.join(reasons, "request_id")},
-        marks={_DONE: step + 1},
+    survivors(db.with_tables(**dict(zip(replays, tables))), lifetimes.effects).commit_to(
+        store, append={VERDICTS: headers.join(reasons, "request_id")}, marks={_DONE: step + 1}
     )

@@ -78,6 +78,12 @@ def describe_input(spark: SparkSession, data_dir: str, table: Table) -> str:
     return Folder(spark, data_dir).describe(f"{name}.parquet")
 
 
+def input_size(spark: SparkSession, data_dir: str, table: Table) -> int:
+    """The bytes in the files behind a model table."""
+    name, _ = SHARED_INPUTS.get(table.name, (table.name, None))
+    return Folder(spark, data_dir).size(f"{name}.parquet")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, by_position: bool = False
 ) -> DataFrame:

@@ -30,10 +30,13 @@ class Folder:
         wanted = range(len(in_order))[-last if last else 0 :]
         return [in_order[index].getPath().getName() for index in wanted]
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def describe(self, name: str) -> str:
         """The address, size and age of a file or folder; the text changes when its files do."""
-        status = self._fs.getFileStatus(self._locate(name))
-        size = self._fs.getContentSummary(self._locate(name)).getLength()
+        status, size = self._fs.getFileStatus(self._locate(name)), self.size(name)
         return f"{status.getPath().toString()} ({size} bytes at {status.getModificationTime()})"
 
     def read_text(self, name: str) -> str:

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +24,27 @@ RANGE = "id_range"
 # Ranges beyond this many share the folders of earlier ones, however far apart the ids lie.
 MAX_RANGES = 4096
 
+# SQL for the ``File`` that a row of a stored table was read from.
+_PATH = "concat('tables/', substring_index(_metadata.file_path, '/tables/', -1))"
+FILE_OF_ROW = f"struct({_PATH} AS path, _metadata.file_size AS size) AS _file"
+
 # Without this, Spark looks for a stream's log inside a glob pattern, and warns that it failed.
 _NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
+class File(NamedTuple):
+    """A file of a stored table, by its path within the store."""
+
+    path: str
+    size: int
+
+
+def is_in_files(files: Sequence[File]) -> Column:
+    """A condition by which Spark skips whole files. Sizes go first, being cheap to compare."""
+    paths, sizes = (", ".join(map(repr, values)) for values in zip(*files))
+    return F.expr(f"_metadata.file_size IN ({sizes}) AND {_PATH} IN ({paths})")
+
+
 @dataclass(frozen=True)
 class Layout:
     """Buckets by a column, id ranges, both, or by default neither."""

@@ -6,39 +6,45 @@ readable. A commit also carries marks, which let a restarted job see what is alr
 A store takes one writing application at a time.
 """
 
+import dataclasses
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rangebook.session import in_parallel
 from rangebook.sources.filesystem import Folder
+from rangebook.sources.layout import File, Layout, is_in_files
 from rangebook.sources.scratch import scratch_path
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Written:
-    """Rows that lie in a store's folders. They stay invisible until a commit names them."""
+    """The rows in a store's folders, less ``retired`` files. A commit makes them visible."""
 
     folders: tuple[str, ...]
     schema: StructType
+    layout: Layout = Layout()
+    retired: tuple[File, ...] = ()
 
     def select(self, columns: Sequence[str]) -> "Written":
         """The same files, read through fewer columns."""
-        return Written(self.folders, StructType([self.schema[name] for name in columns]))
+        return dataclasses.replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def __add__(self, other: "Written") -> "Written":
         if self.schema.simpleString() != other.schema.simpleString():
             raise ValueError(
                 f"Cannot append {other.schema.simpleString()} to {self.schema.simpleString()}"
             )
-        return Written(self.folders + other.folders, self.schema)
+        layouts = {part.layout for part in (self, other) if part.folders}
+        layout = layouts.pop() if len(layouts) == 1 else Layout()
+        folders, retired = self.folders + other.folders, self.retired + other.retired
+        return Written(folders, self.schema, layout, retired)
 
 
 Changes = Mapping[str, DataFrame | Written]
@@ -59,7 +65,12 @@ class Store:
             commit = json.loads(self._folder.read_text(_commit_file(self.version)))
             self.marks = commit["marks"]
             self.tables = {
-                name: Written(tuple(table["folders"]), StructType.fromJson(table["schema"]))
+                name: Written(
+                    tuple(table["folders"]),
+                    StructType.fromJson(table["schema"]),
+                    Layout(**table.get("layout", {})),
+                    tuple(File(*file) for file in table.get("retired", ())),
+                )
                 for name, table in commit["tables"].items()
             }
 
@@ -69,33 +80,40 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(self.tables[name])
 
-    def read(self, written: Written) -> DataFrame:
+    def read(self, written: Written, indexed: bool = False) -> DataFrame:
+        """The rows. If ``indexed``, Spark knows their buckets, and id ranges are a column."""
         if not written.folders:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in written.schema)
             return self.spark.range(0).select(*nulls)
-        paths = (f"{self.root}/{folder}" for folder in written.folders)
-        return self.spark.read.schema(written.schema).parquet(*paths)
+        layout = written.layout if indexed else Layout()
+        rows = layout.read(self.spark, written.schema, self.root, written.folders)
+        return rows.where(~is_in_files(written.retired)) if written.retired else rows
 
-    def write(self, name: str, rows: DataFrame | Written) -> Written:
-        """Write rows to a new folder, without committing them."""
-        if isinstance(rows, Written):
-            return rows
-        folder = _new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        return Written((folder,), rows.schema)
+    def write(self, name: str, rows: DataFrame | Written, layout: Layout | None = None) -> Written:
+        """Write rows to a new folder without committing them, by default in the table's layout."""
+        return rows if isinstance(rows, Written) else self._write(name, rows, layout)
 
-    def write_split(self, name: str, rows: DataFrame, passes: str) -> tuple[Written, Written]:
+    def write_split(
+        self, name: str, rows: DataFrame, passes: str, layout: Layout | None = None
+    ) -> tuple[Written, Written]:
         """Write the rows that pass a condition apart from the others, computing them once."""
-        parts = self.write_parts(name, rows, f"({passes}) IS TRUE")
+        parts = self.write_parts(name, rows, f"({passes}) IS TRUE", layout)
         return tuple(parts.get(side, Written((), rows.schema)) for side in ("true", "false"))
 
-    def write_parts(self, name: str, rows: DataFrame, part: str) -> dict[str, Written]:
+    def write_parts(
+        self, name: str, rows: DataFrame, part: str, layout: Layout | None = None
+    ) -> dict[str, Written]:
         """Write a folder for each of the few values that the SQL expression ``part`` takes."""
-        folder = _new_folder(name)
-        labelled = rows.selectExpr("*", f"{part} AS part")
-        labelled.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        whole = self._write(name, rows, layout, part=F.expr(part))
+        (folder,) = whole.folders
         paths = (f"{folder}/{found}" for found in self._folder.names(f"{folder}/part=*"))
-        return {part_of(path): Written((path,), rows.schema) for path in paths}
+        return {part_of(path): dataclasses.replace(whole, folders=(path,)) for path in paths}
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None, **parts: Column) -> Written:
+        layout = layout or (self.tables[name].layout if name in self else Layout())
+        folder = _new_folder(name)
+        layout.write(layout.gather(rows).withColumns(parts), f"{self.root}/{folder}", *parts)
+        return Written((folder,), rows.schema, layout)
 
     def commit(
         self,
@@ -113,10 +131,10 @@ class Store:
                 tables[name] = tables[name] + rows if name in tables else rows
             self._publish(tables, self.marks | dict(marks or {}))
 
-    def start_over(self, keep: Collection[str] = ()) -> None:
-        """Publish a version without any mark or table, except the tables to ``keep``."""
+    def start_over(self, tables: Mapping[str, Written], marks: Mapping | None = None) -> None:
+        """Publish a version that has only the given tables and marks."""
         with self._lock:
-            self._publish({name: self.tables[name] for name in keep if name in self}, {})
+            self._publish(dict(tables), dict(marks or {}))
 
     def _latest_version(self) -> int:
         commits = self._folder.names("commits/*.json", last=1)
@@ -124,7 +142,7 @@ class Store:
 
     def _publish(self, tables: dict[str, Written], marks: dict) -> None:
         listing = {
-            name: {"folders": table.folders, "schema": table.schema.jsonValue()}
+            name: vars(table) | {"schema": table.schema.jsonValue(), "layout": vars(table.layout)}
             for name, table in tables.items()
         }
         text = json.dumps({"tables": listing, "marks": marks})

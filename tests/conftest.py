@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rangebook import build_session
+from rangebook.jobs.load import load_dataset
 from tests.support.classroom import classroom_inputs
 from tests.support.messy import messy_inputs
 from tests.support.settings import TIGHT_LIMITS, overridden
@@ -74,6 +76,19 @@ def store_dir(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture(scope="session")
+def loaded_classroom(spark, classroom_dir, tmp_path_factory) -> str:
+    """A store of the class that no test may change."""
+    folder = str(tmp_path_factory.mktemp("loaded"))
+    load_dataset(spark, classroom_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def classroom_store(loaded_classroom, store_dir) -> str:
+    return shutil.copytree(loaded_classroom, store_dir)
+
+
 @pytest.fixture(params=["whole_keys", "split_keys"])
 def either_path(request, spark) -> Iterator[None]:
     """Run a test twice: as usual, and with limits so tight that small inputs have hot keys."""

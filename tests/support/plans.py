@@ -1,6 +1,5 @@
 """What Spark planned and did for a frame, for the properties that no result would reveal."""
 
-import re
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
@@ -17,31 +16,41 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
-def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
-    """After an action on the frame: the columns and the number of rows of each of its shuffles."""
+def shuffles(rows: DataFrame, of_input: str = "") -> list[tuple[set[str], int]]:
+    """After an action on the frame: the columns and the number of rows of each of its shuffles.
+
+    With ``of_input``, only of those that are fed by that input of an export and by no other.
+    """
     return [
         (set(node.schema().fieldNames()), _metric(node, "shuffleRecordsWritten"))
-        for node in _executed(rows)
+        for node in _nodes(_executed(rows))
         if node.nodeName() == "Exchange"
+        and (not of_input or {f"/{of_input}." in paths for _, paths in _scans(node)} == {True})
     ]
 
 
 def files_read(rows: DataFrame, table: str) -> int:
     """After an action on the frame: how many files of a stored table its scans opened."""
-    return sum(
-        _metric(node, "numFiles")
-        for node in _executed(rows)
-        if node.nodeName().startswith("Scan parquet")
-        and re.search(f"/tables/{table}/", node.relation().location().rootPaths().toString())
-    )
+    scans = _scans(_executed(rows))
+    return sum(_metric(scan, "numFiles") for scan, paths in scans if f"/tables/{table}/" in paths)
 
 
 def _metric(node, name: str) -> int:
     return node.metrics().apply(name).value()
 
 
-def _executed(rows: DataFrame) -> Iterator:
-    waiting, seen = [rows._jdf.queryExecution().executedPlan()], set()
+def _executed(rows: DataFrame):
+    return rows._jdf.queryExecution().executedPlan()
+
+
+def _scans(plan) -> Iterator[tuple]:
+    for node in _nodes(plan, with_subqueries=False):
+        if node.nodeName().startswith("Scan parquet"):
+            yield node, node.relation().location().rootPaths().toString()
+
+
+def _nodes(plan, with_subqueries: bool = True) -> Iterator:
+    waiting, seen = [plan], set()
     while waiting:
         node = waiting.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -51,5 +60,5 @@ def _executed(rows: DataFrame) -> Iterator:
         elif node.id() not in seen:
             seen.add(node.id())
             yield node
-            for below in (node.children(), node.subqueries()):
+            for below in (node.children(), node.subqueries())[: 1 + with_subqueries]:
                 waiting += [below.apply(at) for at in range(below.size())]

@@ -9,10 +9,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from rangebook.session import GROUP_LIMIT_SETTING, WINDOW_LIMIT_SETTING
+from rangebook.session import FILTER_ROWS_SETTING, GROUP_LIMIT_SETTING, WINDOW_LIMIT_SETTING
 from rangebook.sources.filesystem import Folder
 
 TIGHT_LIMITS = {GROUP_LIMIT_SETTING: "25", WINDOW_LIMIT_SETTING: "40"}
+ALWAYS_FILTER = {FILTER_ROWS_SETTING: "0"}
 
 
 @contextmanager

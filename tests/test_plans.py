@@ -10,10 +10,10 @@ from rangebook.commands import COMMANDS
 from rangebook.model import TABLES
 from rangebook.operators.constraints import orphans
 from rangebook.operators.relational import FAN_OUT_LIMIT, fan_out, lookup
+from tests.support.plans import NO_BROADCASTS
 from tests.support.settings import overridden
 from tests.support.tables import bag
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_TEXT = {"spark.sql.maxMetadataStringLength": "1000"}
 
 

@@ -14,7 +14,6 @@ from rangebook import (
     open_database,
     update,
 )
-from rangebook.jobs.load import load_dataset
 from rangebook.model import TABLES
 from rangebook.plans.quality.checks import check_primary_key, check_unique
 from tests.support import serial
@@ -25,10 +24,8 @@ BOOKING = "lab_id bigint, start_time timestamp_ntz, end_time timestamp_ntz"
 
 
 @pytest.fixture(scope="module")
-def db(spark, classroom_dir, tmp_path_factory) -> Database:
-    store_dir = str(tmp_path_factory.mktemp("store"))
-    load_dataset(spark, classroom_dir, store_dir)
-    return open_database(spark, store_dir)
+def db(spark, loaded_classroom) -> Database:
+    return open_database(spark, loaded_classroom)
 
 
 @pytest.fixture(scope="module")
