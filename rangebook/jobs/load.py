@@ -1,21 +1,26 @@
 """Load an export into a store, parents first, and account for every row."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rangebook.database import EXPORT_MARK, VALIDATED_MARK, Database
+from rangebook.jobs.indexes import can_hold, choose_layout
 from rangebook.jobs.workspace import in_parent_order
 from rangebook.model import TABLES, Table
-from rangebook.operators import validation
+from rangebook.operators import deliveries
+from rangebook.operators.deliveries import IS_WAITING, identity
 from rangebook.operators.relational import union_all
-from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse, refuse_matching
+from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
 from rangebook.operators.writes import OnError
 from rangebook.sources.export import describe_input
+from rangebook.sources.layout import Layout
+from rangebook.sources.revisions import Edit, Revision
 from rangebook.sources.scratch import materialize, scratch_scope
-from rangebook.sources.store import Store, Written, open_store
+from rangebook.sources.store import Store, Written, existing_store, open_store
 
 _VERDICT_SCHEMA = "table_name string, reason string, copies bigint"
 
@@ -30,36 +35,38 @@ def load_dataset(
     """Validate an export and append it to the 14 tables, which are created if absent.
 
     Every constraint and business rule applies, ids are kept, and the lower id wins a contested
-    value or lab. Rejected rows go to ``<table>_quarantine`` with their reason. In abort mode, one
-    bad row keeps its table's whole batch out: the batch goes to ``<table>_aborted`` with its
-    reasons, and the next run tries it again. With ``by_position``, the inputs' column names are
-    ignored in favour of their order.
+    value or lab, unless a stored row has it. Rejected rows go to ``<table>_quarantine`` with their
+    reason. In abort mode, one bad row keeps its table's whole batch out: the batch goes to
+    ``<table>_aborted`` with its reasons, and the next run tries it again. With ``by_position``, the
+    inputs' column names are ignored in favour of their order.
 
     Each table is committed together with its quarantine, so a restart redoes only the unfinished
     ones. A store judges each row once, in whatever file it comes: copied or touched files change
     nothing, an added file loads only its new rows, and a row that was deleted since stays away.
-    The result has the export's ``input_rows``, ``accepted`` and ``rejected`` per table.
+    The exception is a row that came before its parent. It waits in the quarantine, and is judged
+    again by the load that brings the parent. The result has the export's ``input_rows``,
+    ``accepted`` and ``rejected`` per table.
     """
     store = open_store(spark, output_dir)
-    verdicts = store.read(load_export(store, data_dir, OnError(on_error), by_position))
-    every_table = spark.range(1).select(
-        F.explode(F.lit(list(TABLES))).alias("table_name"), F.expr("0L AS copies")
-    )
-    return (
-        union_all([verdicts, every_table])
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(copies) AS input_rows"),
-            F.expr(f"sum(if({ACCEPTED}, copies, 0)) AS accepted"),
-            F.expr(f"sum(if({REJECTED}, copies, 0)) AS rejected"),
-        )
-    )
+    return _per_table(store.read(load_export(store, data_dir, on_error, by_position)))
+
+
+def retry_quarantined(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Judge again the loaded rows whose missing parents have since been inserted by other means.
+
+    Parents go first, so one mended row can bring in all that waited on it, at any depth. The
+    result counts, per table, the rows that this run judged.
+    """
+    store = existing_store(spark, store_dir)
+    with scratch_scope(spark):
+        retried = in_parent_order(spark, TABLES, lambda name: _Intake(store, TABLES[name]).retry())
+    return _per_table(store.read(_verdicts(retried.values())))
 
 
 def load_export(
     store: Store,
     data_dir: str,
-    on_error: OnError = OnError.QUARANTINE,
+    on_error: OnError | str = OnError.QUARANTINE,
     by_position: bool = False,
     tables: Collection[str] = tuple(TABLES),
 ) -> Written:
@@ -67,123 +74,177 @@ def load_export(
     if EXPORT_MARK in store.marks:
         raise ValueError(f"{store.root} holds tables that were never validated; load elsewhere")
     export = Database.of_export(store.spark, data_dir, by_position)
-    steps = load_steps(store.spark, data_dir)
 
     def load_table(name: str) -> list[str]:
-        if steps[name] in store.marks:
-            return store.marks[steps[name]]
-        table, submitted = TABLES[name], export.submitted(name)
-        rows, known = _collapse_copies(submitted, table), None
-        if _ledger(table) in store:
-            rows, known = _split_off_known(rows, store[_ledger(table)], table)
-        judged = _judge(Database.of_store(store), table, rows, submitted)
-        if on_error is OnError.ABORT:
-            judged = materialize(judged)
-        settled = [] if known is None else list(store.write(_ledger(table), known).folders)
-        if on_error is OnError.ABORT and not judged.where(REJECTED).isEmpty():
-            return settled + _abort(store, table, judged)
-        return _commit(store, table, judged, steps[name], settled)
+        return _Intake(store, TABLES[name]).load(export, OnError(on_error))
 
     with scratch_scope(store.spark):
-        per_table = in_parent_order(store.spark, tables, load_table).values()
-    folders = tuple(folder for of_table in per_table for folder in of_table)
-    return Written(folders, StructType.fromDDL(_VERDICT_SCHEMA))
+        return _verdicts(in_parent_order(store.spark, tables, load_table).values())
 
 
-def load_steps(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """For each table, the mark of a store that has loaded it from the files now in the export."""
-    return {
-        name: f"load {name} from {describe_input(spark, data_dir, table)}"
-        for name, table in TABLES.items()
-    }
+def load_marks(store: Store, data_dir: str) -> set[str]:
+    """The marks of a store that has loaded the files now in an export, and done nothing else."""
+    intakes = [_Intake(store, table) for table in TABLES.values()]
+    return {VALIDATED_MARK}.union(*({it.step(data_dir), it.parents_mark} for it in intakes))
 
 
-def _ledger(table: Table) -> str:
-    """The name under which a store lists every row that it was given for a table."""
-    return f"{table.name}_loaded"
+def _verdicts(per_table: Collection[list[str]]) -> Written:
+    folders = tuple(folder for of_table in per_table for folder in of_table)
+    return Written(folders, StructType.fromDDL(_VERDICT_SCHEMA))
 
 
-def _split_off_known(rows: DataFrame, ledger: DataFrame, table: Table) -> tuple[
-    DataFrame, DataFrame
-]:
-    """The rows and further copies that are new to a ledger, and its verdicts on the others."""
-    identity = F.struct(*table.key, "content_hash").alias("_row")
-    seen = ledger.groupBy(identity).agg(
-        F.expr("sum(copies) AS _seen"), F.expr(f"count_if({ACCEPTED}) AS _accepted")
-    )
-    compared = materialize(rows.select("*", identity).join(seen, "_row", "left"))
-    new = refuse(compared, [("repeated_row", "_seen > 0")]).withColumn(
-        "copies", F.expr("copies - coalesce(_seen, 0)")
-    )
-    verdicts = "stack(2, NULL, _accepted, 'rejected_before', least(copies, _seen) - _accepted)"
-    known = compared.where("_seen > 0").selectExpr(
-        f"'{table.name}' AS table_name", f"{verdicts} AS (reason, copies)"
+def _per_table(verdicts: DataFrame) -> DataFrame:
+    every_table = verdicts.sparkSession.range(1).select(
+        F.explode(F.lit(list(TABLES))).alias("table_name"), F.expr("0L AS copies")
     )
-    return new.where("copies > 0").select(rows.columns), known
-
-
-def _judge(db: Database, table: Table, rows: DataFrame, submitted: DataFrame) -> DataFrame:
-    """Each distinct row with its ``reason``, and one more row that stands for its extra copies."""
-    typed = validation.coerce(rows, table)
-    judged = validation.check_values(validation.apply_rule(db, typed, table), table)
-    judged = validation.check_parents_by_key(db, judged, table, submitted)
-    is_first_load = table.name not in db
-    if not is_first_load:
-        judged = refuse_matching(judged, db[table.name].select(*table.key), "repeated_key")
-    unique = validation.unique_columns(table)
-    judged = validation.refuse_repeats(judged, db[table.name], unique, table.key[0])
-    if table.name == "lab_reservations":
-        judged = validation.admit_bookings(judged, None if is_first_load else db[table.name], "id")
-    others = [name for name in judged.columns if name not in ("reason", "copies")]
-    verdicts = "stack(2, reason, 1L, 'repeated_row', copies - 1) AS (reason, copies)"
-    return judged.selectExpr(*others, f"'{table.name}' AS table_name", verdicts).where("copies > 0")
-
-
-def _collapse_copies(submitted: DataFrame, table: Table) -> DataFrame:
-    """One row per key, with its number of ``copies`` and a ``content_hash``.
-
-    Rows of an export that share a key are copies. Should they differ after all, nothing tells
-    which one is right, and the key is refused.
-    """
-    values = [field.name for field in table.supplied if field.name not in table.key]
-    content = F.xxhash64(*table.key, *values, *map(F.isnull, values))
-    collapsed = (
-        submitted.withColumn("_content", content)
-        .groupBy(*table.key)
+    return (
+        union_all([verdicts, every_table])
+        .groupBy("table_name")
         .agg(
-            *(F.expr(f"first({name}) AS {name}") for name in values),
-            F.expr("count(*) AS copies"),
-            F.expr("min(_content) <> max(_content) AS differ"),
-            F.expr("xxhash64(min(_content), max(_content)) AS content_hash"),
+            F.expr("sum(copies) AS input_rows"),
+            F.expr(f"sum(if({ACCEPTED}, copies, 0)) AS accepted"),
+            F.expr(f"sum(if({REJECTED}, copies, 0)) AS rejected"),
         )
     )
-    has_no_key = " OR ".join(f"{name} IS NULL" for name in table.key)
-    rules = [("missing_value", has_no_key), ("repeated_key", "differ")]
-    return refuse(collapsed, rules).drop("differ")
-
-
-def _commit(
-    store: Store, table: Table, judged: DataFrame, step: str, settled: list[str]
-) -> list[str]:
-    accepted, rejected = store.write_split(table.name, judged, ACCEPTED)
-    verdicts = (accepted + rejected).select([*table.key, "content_hash", "reason", "copies"])
-    folders = settled + list(verdicts.folders)
-    store.commit(
-        append={
-            table.name: accepted.select(table.columns),
-            f"{table.name}_quarantine": rejected,
-            _ledger(table): verdicts,
-        },
-        marks={VALIDATED_MARK: True, step: folders},
-    )
-    return folders
 
 
-def _abort(store: Store, table: Table, judged: DataFrame) -> list[str]:
-    batch = store.write(f"{table.name}_aborted", refuse(judged, [("batch_aborted", "true")]))
-    store.commit(
-        replace={f"{table.name}_aborted": batch},
-        append={table.name: Written((), batch.schema).select(table.columns)},
-        marks={VALIDATED_MARK: True},
-    )
-    return list(batch.folders)
+@dataclass(frozen=True)
+class _Intake:
+    """One table of a store, with its quarantine and the ledger of every row that it was given."""
+
+    store: Store
+    table: Table
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.table.name}_quarantine"
+
+    @property
+    def ledger(self) -> str:
+        return f"{self.table.name}_loaded"
+
+    @property
+    def parents_mark(self) -> str:
+        """The mark that says how far the parents were loaded when rows last looked for them."""
+        return f"parents of {self.table.name}"
+
+    def step(self, data_dir: str) -> str:
+        """The mark that says where the verdicts on the files now in an export lie."""
+        files = describe_input(self.store.spark, data_dir, self.table)
+        return f"verdicts on {self.table.name} from {files}"
+
+    def load(self, export: Database, on_error: OnError) -> list[str]:
+        """Judge what is new or need wait no longer, and return the folders of the verdicts."""
+        store, table, step = self.store, self.table, self.step(export.export)
+        parents = [_Intake(store, TABLES[f.parent])._progress() for f in table.foreign_keys]
+        has_new_parents = store.marks.get(self.parents_mark) != parents
+        db, marks = Database.of_store(store), {self.parents_mark: parents}
+        ready = self._ready_rows(db) if has_new_parents else None
+        progress, verdicts = store.marks.get(step, (None, None))
+        if ready is None and progress == self._progress():
+            if has_new_parents:
+                store.commit(marks=marks)
+            return verdicts
+
+        submitted, n_rows = export.submitted(table.name), export.row_estimate(table.name)
+        given = None
+        if self.ledger in store:
+            given = deliveries.compare_with_ledger(submitted, table, store[self.ledger])
+        new = deliveries.examine(db, table, submitted, n_rows, given)
+        judged = deliveries.judge(db, table, new, ready)
+        if on_error is OnError.ABORT:
+            judged = materialize(judged)
+            if not judged.where(f"{REJECTED} AND NOT is_retried").isEmpty():
+                return self._abort(judged.where("NOT is_retried").drop("is_retried"), given)
+        batch = self._write(judged, self._layout(submitted, n_rows), ready)
+        verdicts = batch.folders if given is None else self._account(given, batch.entries)
+        batch.commit(marks | {step: [self._progress() + len(batch.entries.folders), verdicts]})
+        return verdicts
+
+    def retry(self) -> list[str]:
+        db = Database.of_store(self.store)
+        if (ready := self._ready_rows(db)) is None:
+            return []
+        batch = self._write(deliveries.judge(db, self.table, None, ready), None, ready)
+        batch.commit({})
+        return batch.folders
+
+    def _progress(self) -> int:
+        """A number that grows whenever a row of this table is judged."""
+        return len(self.store.tables[self.ledger].folders) if self.ledger in self.store else 0
+
+    def _ready_rows(self, db: Database) -> DataFrame | None:
+        if self.quarantine not in self.store or not self.store.tables[self.quarantine].folders:
+            return None
+        return deliveries.no_longer_waiting(db, self.table, self.store[self.quarantine])
+
+    def _layout(self, submitted: DataFrame, n_rows: float) -> Layout:
+        stored, exercises = (self.store.tables.get(n) for n in (self.table.name, "exercises"))
+        if stored and stored.folders:
+            return stored.layout if can_hold(stored.layout, submitted, n_rows) else Layout()
+        if self.table.has_long_text:
+            return Layout()
+        return choose_layout(self.table, submitted, n_rows, exercises and exercises.layout)
+
+    def _write(self, judged: DataFrame, layout: Layout | None, ready: DataFrame | None) -> "_Batch":
+        store, table, replaced = self.store, self.table, {}
+        accepted, rejected = store.write_split(
+            table.name, judged.drop("is_retried"), ACCEPTED, layout
+        )
+        entries = (accepted + rejected).select([*table.key, "content_hash", "reason", "copies"])
+        folders, appended = list(entries.folders), rejected
+        if ready is not None:
+            # The ledger is never rewritten: an entry of minus one copy takes the old verdict back.
+            undone = ready.withColumn("copies", -F.col("copies")).select(entries.schema.names)
+            entries += store.write(self.ledger, undone, Layout())
+            released = self._release(ready)
+            replaced = {self.quarantine: released.kept}
+            appended = store.write(self.quarantine, released.fresh, Layout()) + rejected
+        tables = {table.name: accepted.select(table.columns), self.quarantine: appended}
+        return _Batch(store, replaced, tables | {self.ledger: entries}, entries, folders)
+
+    def _release(self, ready: DataFrame) -> Revision:
+        """The quarantine without the rows that are judged again."""
+
+        def without_ready(rows: DataFrame) -> DataFrame:
+            waiting = F.when(F.expr(IS_WAITING), identity(self.table)).alias("_row")
+            released = ready.select(identity(self.table))
+            return rows.select("*", waiting).join(released, "_row", "anti").select(rows.columns)
+
+        stored = Revision(self.store, self.store.tables[self.quarantine])
+        return stored.edited(Edit(ready.select(*self.table.key), without_ready))
+
+    def _account(self, given: DataFrame, entries: Written | None = None) -> list[str]:
+        """Write down how many of the ``given`` rows were accepted, before or by new ``entries``."""
+        ledger = self.store.tables[self.ledger]
+        accepted = self.store.read(ledger + entries if entries else ledger).where(ACCEPTED)
+        hits = accepted.select(identity(self.table), F.expr("1L AS hit"))
+        found = given.join(hits, "_row", "left")
+        totals = found.selectExpr("count(hit) AS hits", "coalesce(sum(copies), 0) AS copies")
+        verdicts = "stack(2, NULL, hits, 'rejected', copies - hits) AS (reason, copies)"
+        account = totals.selectExpr(f"'{self.table.name}' AS table_name", verdicts)
+        return list(self.store.write(self.ledger, account, Layout()).folders)
+
+    def _abort(self, judged: DataFrame, given: DataFrame | None) -> list[str]:
+        name = self.table.name
+        batch = self.store.write(f"{name}_aborted", refuse(judged, [("batch_aborted", "true")]))
+        self.store.commit(
+            replace={f"{name}_aborted": batch},
+            append={name: Written((), batch.schema).select(self.table.columns)},
+            marks={VALIDATED_MARK: True},
+        )
+        return list(batch.folders) if given is None else self._account(given)
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Judged rows that are written, but not committed: their ledger ``entries`` and ``folders``."""
+
+    store: Store
+    replaced: dict[str, Written]
+    appended: dict[str, Written]
+    entries: Written
+    folders: list[str]
+
+    def commit(self, marks: dict) -> None:
+        self.store.commit(self.replaced, self.appended, {VALIDATED_MARK: True} | marks)

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rangebook.database import VALIDATED_MARK, Database
+from rangebook.database import Database
 from rangebook.functions.marks import TOTAL
-from rangebook.jobs.load import load_export, load_steps
+from rangebook.jobs.load import load_export, load_marks
 from rangebook.operators.relational import union_all
 from rangebook.plans.results import leaderboards, students
 from rangebook.plans.results.views import register_views
@@ -50,8 +50,8 @@ def load_and_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``refresh_reports``.
     """
     store = open_store(spark, output_dir)
-    if store.marks.keys() - {VALIDATED_MARK, *load_steps(spark, data_dir).values()}:
-        store.start_over(keep=REPORTS)
+    if store.marks.keys() - load_marks(store, data_dir):
+        store.start_over({name: store.tables[name] for name in REPORTS if name in store})
     load_export(store, data_dir)
     return refresh_reports(spark, store.root)
 

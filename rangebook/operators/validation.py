@@ -17,7 +17,7 @@ from rangebook.operators import constraints
 from rangebook.operators.admission import refused_bookings
 from rangebook.operators.grading import apply_bonus_rule, with_final_grade
 from rangebook.operators.intervals import with_overlap_flag
-from rangebook.operators.relational import lookup, union_all, with_match
+from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.verdicts import ACCEPTED, refuse, refuse_matching
 from rangebook.sources.scratch import materialize
 
@@ -63,13 +63,7 @@ def _convert(field: Field, given_type: str) -> Column:
 
 def check_values(rows: DataFrame, table: Table, only: Collection[str] | None = None) -> DataFrame:
     """Apply the constraints that need nothing but the row, on all columns or ``only`` some."""
-    checks = [
-        *constraints.length_checks(table),
-        *constraints.null_checks(table),
-        *constraints.range_checks(table),
-        *constraints.choice_checks(table),
-        *constraints.order_checks(table),
-    ]
+    checks = constraints.value_checks(table)
     columns = table.columns if only is None else only
     limited = (f for f in table.fields if f.max_length and f.name in columns)
     judged = refuse(rows, ((c.reason, c.broken) for c in checks if c.column in columns))
@@ -80,30 +74,30 @@ def check_parents(
     db: Database, rows: DataFrame, table: Table, only: Collection[str] | None = None
 ) -> DataFrame:
     """Refuse the rows that point to a parent which ``db`` lacks."""
-    for field in _unchecked_keys(table):
-        if only is None or field.name in only:
-            rows = with_match(rows, db.keyed(field.parent, field.name), "_known")
-            unknown = f"{field.name} IS NOT NULL AND NOT _known"
-            rows = refuse(rows, [("unknown_parent", unknown)]).drop("_known")
-    return rows
+    fields = [field for field in unchecked_keys(table) if only is None or field.name in only]
+    flagged = with_orphan_flag(db, rows, fields)
+    return refuse(flagged, [("unknown_parent", "_orphan")]).drop("_orphan")
 
 
-def check_parents_by_key(
-    db: Database, rows: DataFrame, table: Table, submitted: DataFrame
-) -> DataFrame:
-    """``check_parents`` for rows that have their key and were grouped by it from ``submitted``.
+def with_orphan_flag(db: Database, rows: DataFrame, foreign_keys: Sequence[Field]) -> DataFrame:
+    """Add ``_orphan``: whether one of the foreign keys points to a parent that ``db`` lacks."""
+    known = {field.name: f"_knows_{field.name}" for field in foreign_keys}
+    for field in foreign_keys:
+        parents = db.keyed(field.parent, field.name, f"true AS {known[field.name]}")
+        rows = lookup(rows, parents, field.name, "left")
+    lacking = (f"{name} IS NOT NULL AND {flag} IS NULL" for name, flag in known.items())
+    return rows.withColumn("_orphan", F.expr(" OR ".join(lacking) or "false")).drop(*known.values())
 
-    Only ids travel to the parents, so long texts are not shuffled again for each foreign key.
-    """
-    if not (fields := _unchecked_keys(table)):
-        return rows
-    orphans = constraints.orphans(db, submitted, table, fields)
-    keys = orphans.select(*table.key).distinct().withColumn("_orphan", F.lit(True))
-    flagged = rows.join(keys, list(table.key), "left")
-    return refuse(flagged, [("unknown_parent", "_orphan")]).drop("_orphan")
+
+def near_parents(db: Database, rows: DataFrame, table: Table) -> Database:
+    """A database that reads, of each parent table, only the id ranges that ``rows`` point into."""
+    for field in table.foreign_keys:
+        if field.name in rows.columns and db.has_ranges(field.parent):
+            db = db.near(field.parent, rows.selectExpr(f"{field.name} AS id"))
+    return db
 
 
-def _unchecked_keys(table: Table) -> list[Field]:
+def unchecked_keys(table: Table) -> list[Field]:
     """The foreign keys left after ``apply_rule``, which refuses bonuses on unknown exercises."""
     settled = ("bonus_grades", "exercise_id")
     return [field for field in table.foreign_keys if (table.name, field.name) != settled]
@@ -129,6 +123,7 @@ def judge_rows(
     affected |= {field.name for field in table.fields if field.after in affected}
     if table.name == "bonus_grades":
         affected.add("bonus_grade")
+    db = near_parents(db, rows, table)
     checked = check_values(apply_rule(db, rows, table), table, affected)
     return check_parents(db, checked, table, affected)
 
