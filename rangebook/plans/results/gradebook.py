@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rangebook.database import Database, Source, open_database
 from rangebook.functions.marks import TOTAL, clamp_to_mark, from_cents, rounded_mean, to_cents
+from rangebook.model import LEVELS
 from rangebook.operators.grading import (
     IS_EARLY,
     graded_exercises,
@@ -20,7 +21,9 @@ from rangebook.operators.grading import (
     valid_grades,
 )
 from rangebook.operators.relational import fan_out, lookup, salts_per_key, union_all, with_salts
+from rangebook.operators.sieve import Sieve
 from rangebook.operators.skew import salt
+from rangebook.session import is_worth_filtering
 from rangebook.sources.scratch import materialize
 
 _PAIR = ["group_id", "attack_scenario_id"]
@@ -36,25 +39,34 @@ def student_scenario_final_grades(spark: SparkSession, source: Source) -> DataFr
     scenario's grades has a report mark. The plan stores nothing, and only its sort moves all rows.
     """
     db = open_database(spark, source)
+    return in_name_order(spelt_out(db, tallies_of(db)))
+
+
+def in_name_order(results: DataFrame) -> DataFrame:
+    """``spelt_out`` results as the view shows them."""
+    names = [F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")]
+    # The ids keep a common name from filling one range of the sort.
+    return results.drop("group_id").orderBy(*names, "student_id", "attack_scenario_id")
+
+
+def spelt_out(db: Database, tallies: DataFrame) -> DataFrame:
+    """The results that the ``tallies_of`` some groups and scenarios give, with their group."""
     # Large groups are cut into slices of students. A group's totals go to every slice, and a
     # student's corrections to their own, so each result is complete where it is joined.
     salts = salts_per_key(db.submitted("students"), ["group_id"])
     own_slice = salt("student_id", salts=F.col("_salts"))
     every_slice = F.sequence(F.lit(0), F.col("_salts") - 1)
     addressed = F.when(F.col("student_id").isNull(), every_slice).otherwise(F.array(own_slice))
-    tallies = with_salts(_tallies(db), salts).withColumn("slice", F.explode(addressed))
+    tallies = with_salts(tallies, salts).withColumn("slice", F.explode(addressed))
     members = with_salts(group_members(db), salts).withColumn("slice", own_slice)
-    row = ["attack_scenario_id", "student_id", "first_name", "last_name", *_CATEGORY]
-    names = [F.asc_nulls_last("first_name"), F.asc_nulls_last("last_name")]
+    row = ["group_id", "attack_scenario_id", "student_id", "first_name", "last_name", *_CATEGORY]
     return (
         tallies.withColumnRenamed("student_id", "only_for")
         .join(members.hint("shuffle_hash"), ["group_id", "slice"])
         .where("only_for IS NULL OR only_for = student_id")
-        .groupBy("group_id", "slice", *row)
+        .groupBy("slice", *row)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .select(*row, *_results("cents", "finals"))
-        # The ids keep a common name from filling one range of the sort.
-        .orderBy(*names, "student_id", "attack_scenario_id")
     )
 
 
@@ -77,8 +89,8 @@ class CompactGradebook:
         keys = ["group_id", "student_id"]
         takers = self._members.groupingSets([keys, ["group_id"]], *keys).count()
         takers = _addressed(takers, "student_id").selectExpr(*_ADDRESS, "count AS students")
-        taken = lookup(_addressed(_tallies(db, level), "student_id"), takers, _ADDRESS)
-        self._tallies = materialize(taken.drop("to_all", "to_student"))
+        taken = lookup(_addressed(tallies_of(db, level), "student_id"), takers, _ADDRESS)
+        self._tallies = materialize(taken.drop("to_all", "to_student", "exercises"))
         self._totals = self._tallies.where("student_id IS NULL")
         self._corrections = self._tallies.where("student_id IS NOT NULL")
 
@@ -123,15 +135,16 @@ def _addressed(rows: DataFrame, student: str) -> DataFrame:
     )
 
 
-def _tallies(db: Database, level: str | None = None) -> DataFrame:
+def tallies_of(db: Database, level: str | None = None) -> DataFrame:
     """Per group and scenario, the totals of its grades and what each student's bonuses add.
 
     The totals are the row whose ``student_id`` is null. Whether a student belongs to the group
-    is not checked yet.
+    is not checked yet. Each figure is a sum over the row's ``exercises``.
     """
     scenarios = scenario_budgets(db, "type AS scenario_type", "level AS scenario_level")
     if level is not None:
         scenarios = scenarios.where(F.col("scenario_level") == level)
+        db = _sifted(db, scenarios.select("attack_scenario_id"))
     graded = lookup(graded_exercises(db, valid_grades(db)), scenarios, "attack_scenario_id")
     timed = graded.withColumn("is_early", F.expr(IS_EARLY))
     weight = "if(student_id IS NULL, 1, earned.bonuses - 1)"
@@ -141,6 +154,7 @@ def _tallies(db: Database, level: str | None = None) -> DataFrame:
         .where("student_id IS NULL OR earned.bonuses > 0")
         .groupBy(*_PAIR, *_CATEGORY, "student_id")
         .agg(
+            F.expr("count(*) AS exercises"),
             F.expr(f"sum({weight} * finals) AS finals"),
             F.expr(f"sum({weight} * coalesce(cents, 0)) AS cents"),
             F.expr("sum(if(student_id IS NULL, 0, earned.cents * grades)) AS bonus_cents"),
@@ -148,6 +162,18 @@ def _tallies(db: Database, level: str | None = None) -> DataFrame:
     )
 
 
+def _sifted(db: Database, scenarios: DataFrame) -> Database:
+    """Drop nearly all work on other scenarios at its scan, where only its exercise id is known."""
+    if not is_worth_filtering(db.spark, n_exercises := db.row_estimate("exercises")):
+        return db
+    attempts = lookup(db.submitted("exercises"), scenarios, "attack_scenario_id", "left_semi")
+    sieve = Sieve.of(attempts.select("id"), n_exercises / len(LEVELS))
+    if sieve is None:
+        return db
+    on_attempt = sieve.passes("exercise_id")
+    return db.filtered(exercises=sieve.passes("id"), grades=on_attempt, bonus_grades=on_attempt)
+
+
 def _bonus_totals(db: Database) -> DataFrame:
     """What each student earns on an exercise, ``if_early`` and ``if_late``.
 

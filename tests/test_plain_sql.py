@@ -9,8 +9,8 @@ import pytest
 
 from rangebook.commands import COMMANDS
 from rangebook.plain_sql import plain_sql_of
-from rangebook.session import concurrently
-from tests.support.settings import TIGHT_LIMITS, overridden
+from rangebook.session import FILE_ROWS_SETTING, concurrently
+from tests.support.settings import ALWAYS_FILTER, TIGHT_LIMITS, overridden
 from tests.support.tables import assert_matches_plain_sql
 
 WITH_SQL = [name for name, query in COMMANDS.items() if plain_sql_of(query)]
@@ -35,6 +35,9 @@ SPLITTING = [
     "vm_sharing_clusters",
 ]
 
+# The queries that take another path when a table is large.
+FILTERING = ["delete_exercises", "exercise_log", "load_dataset", "submit_reports", "top_students"]
+
 
 class Case(NamedTuple):
     folder_fixture: str
@@ -47,6 +50,7 @@ CASES = {
     "messy": Case("messy_dir", {}, WITH_SQL),
     "empty": Case("empty_dir", {}, WITH_SQL),
     "hot_keys": Case("messy_dir", TIGHT_LIMITS, SPLITTING),
+    "large": Case("messy_dir", ALWAYS_FILTER | {FILE_ROWS_SETTING: "20"}, FILTERING),
 }
 
 
