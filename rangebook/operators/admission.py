@@ -5,11 +5,15 @@ line. It is granted unless it overlaps an earlier granted claim; a refused claim
 Each decision thus depends on the ones before, which no join or window can express.
 
 Claims that cannot affect each other wait in separate queues, and Spark spreads the queues over
-tasks. A task takes no more of a queue than the group limit. Of a longer queue it settles the
-head, which depends on nothing behind it. All later claims that the winners block are then
-refused at once, and what is left falls apart into shorter queues for the next pass. A chain
-does not fall apart. It is cut into blocks once, which are settled in order, and only the winners
-that reach into a later block are carried along.
+tasks. A task takes no more of a queue than the group limit. A longer queue is settled by all tasks
+together, in rounds of DataFrame steps: every claim that is earlier than all that it overlaps wins
+at once, and all that the winners overlap are refused. That gives the very result of serving them
+one by one (Blelloch, Fineman and Shun, "Greedy sequential maximal independent set and matching are
+parallel on average", SPAA 2012), and each round settles most of a crowded calendar.
+
+A chain, in which each claim overlaps the one before, has only one winner a round. It is cut into
+blocks once, which are settled in order, and only the winners that reach into a later block are
+carried along.
 """
 
 from collections.abc import Iterator
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebook.operators.components import connected_components
-from rangebook.operators.intervals import only_periods, overlap_links
+from rangebook.operators.intervals import only_periods, overlap_links, with_overlap_flag
 from rangebook.operators.kernels import refuse_latecomers
 from rangebook.operators.overlaps import lowest_overlapping
 from rangebook.operators.relational import lookup, union_all
@@ -28,7 +32,7 @@ from rangebook.sources.scratch import materialize
 
 _SLOT = ["lab_id", "start_time", "end_time"]
 
-# Passes rewrite all that is left, so they go on only while they leave at most this share.
+# Rounds rewrite all that is left, so they go on only while they leave at most this share.
 _MOST_LEFT_BY_A_PASS = 0.9
 
 
@@ -68,8 +72,11 @@ def refused_claims(bookings: DataFrame, claim: str) -> DataFrame:
 
 def _rows_in_long_queues(queued: DataFrame) -> int:
     """How many rows wait in a ``queue`` that is longer than one task may take."""
-    long = queued.groupBy("queue").count().where(f"count > {group_limit(queued.sparkSession)}")
-    return long.agg(F.sum("count")).first()[0] or 0
+    return _long_queues(queued).agg(F.sum("count")).first()[0] or 0
+
+
+def _long_queues(queued: DataFrame) -> DataFrame:
+    return queued.groupBy("queue").count().where(f"count > {group_limit(queued.sparkSession)}")
 
 
 def _with_place_in_queue(queued: DataFrame) -> DataFrame:
@@ -126,19 +133,34 @@ def _contested(queued: DataFrame) -> DataFrame:
 
 
 def _settle_in_passes(queued: DataFrame) -> DataFrame:
-    refusals, before = [], float("inf")
-    while rows := _rows_in_long_queues(queued):
+    """``_settle`` for queues of any length."""
+    long = materialize(_long_queues(queued).select("queue"))
+    if long.isEmpty():
+        return _settle(queued)
+    crowded = materialize(lookup(queued, long, "queue", "left_semi").select("claim", *_SLOT))
+    winners = materialize(union_all(_winners_by_rounds(crowded)))
+    # The lowest winner that blocks a claim need not be the first one found.
+    losers = lookup(crowded, winners.select("claim").distinct(), "claim", "left_anti")
+    return _settle(lookup(queued, long, "queue", "left_anti")).union(_blocked(losers, winners))
+
+
+def _winners_by_rounds(waiting: DataFrame) -> Iterator[DataFrame]:
+    """The bookings that each round grants."""
+    before = float("inf")
+    while rows := waiting.count():
         if rows > _MOST_LEFT_BY_A_PASS * before:
-            return union_all([*refusals, *_settle_block_by_block(queued)])
-        placed, before = materialize(_with_place_in_queue(queued)), rows
-        refused = materialize(_settle(placed.where("block = 0")))
-        # A claim too large for a task waits until it is first in line, where nothing can block it.
-        winners = placed.where("block = 0 OR ahead = 0").join(refused, "claim", "left_anti")
-        waiting = placed.where("block > 0 AND ahead > 0").select("claim", *_SLOT)
-        blocked = _blocked(waiting, winners)
-        refusals += [refused, blocked]
-        queued = _with_queues(materialize(waiting.join(blocked, "claim", "left_anti")))
-    return union_all([*refusals, _settle(queued)])
+            chains = _with_queues(waiting)
+            are_long = _rows_in_long_queues(chains)
+            refused = union_all(_settle_block_by_block(chains)) if are_long else _settle(chains)
+            yield lookup(waiting, refused, "claim", "left_anti")
+            return
+        lowest = lowest_overlapping(waiting, ["lab_id"], "claim", "claim")
+        leaders = materialize(lowest.where("lowest = claim").select("claim"))
+        winners, others = (lookup(waiting, leaders, "claim", how) for how in ("semi", "anti"))
+        beaten = with_overlap_flag(others, winners, ["lab_id"], "is_beaten").where("is_beaten")
+        waiting = materialize(lookup(others, beaten.select("claim").distinct(), "claim", "anti"))
+        before = rows
+        yield winners
 
 
 def _settle_block_by_block(queued: DataFrame) -> Iterator[DataFrame]:

@@ -143,3 +143,26 @@ def test_a_long_chain_is_cut_once_and_not_rewritten_by_every_pass(spark, monkeyp
         refused = refused_bookings(frame(spark, SCHEMA, chain), "id")
     assert bag(refused) == bag(admitted_one_by_one(chain))
     assert len(rewrites) == 1
+
+
+def test_a_crowded_lab_is_settled_in_a_few_rounds_without_python(spark, monkeypatch):
+    def settle_nothing(queued):
+        assert queued.isEmpty()
+        return queued.selectExpr("claim", "claim AS blocked_by")
+
+    rounds, flag = [], admission.with_overlap_flag
+    monkeypatch.setattr(admission, "_settle", settle_nothing)
+    monkeypatch.setattr(admission, "with_overlap_flag", lambda *a: rounds.append(1) or flag(*a))
+    bookings = [booking._replace(lab=0) for booking in crowded_calendar(8, size=3000)]
+    with overridden(spark, {GROUP_LIMIT_SETTING: "25"}):
+        refused = refused_bookings(frame(spark, SCHEMA, bookings), "id")
+    assert bag(refused) == bag(admitted_one_by_one(bookings))
+    assert 1 < len(rounds) < 6
+
+
+def test_the_lowest_blocker_is_named_even_if_it_wins_a_later_round(spark):
+    # Booking 4 refuses 5 in the first round, while 3 still waits for 1 to refuse 2.
+    chain = [Booking(n, 0, at(hour), at(hour + 1.5)) for hour, n in enumerate([1, 2, 3, 5, 4])]
+    with overridden(spark, {GROUP_LIMIT_SETTING: "2"}):
+        refused = refused_bookings(frame(spark, SCHEMA, chain), "id")
+    assert sorted(tuples(refused)) == [(2, 1), (5, 3)]
