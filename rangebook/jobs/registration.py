@@ -10,9 +10,12 @@ from rangebook.jobs.workspace import in_parent_order
 from rangebook.model import TABLES, Table
 from rangebook.operators import validation
 from rangebook.operators.constraints import row_identity
+from rangebook.operators.deliveries import content_hash
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.scans import by_number, with_new_ids
+from rangebook.operators.sieve import repeated_keys
 from rangebook.operators.verdicts import ACCEPTED, refuse, refuse_matching
+from rangebook.sources.filesystem import Folder
 from rangebook.sources.scratch import materialize, scratch_scope
 from rangebook.sources.store import Store, open_store
 
@@ -27,6 +30,8 @@ CATALOGUE = (
     "attack_scenario_vms",
 )
 
+_IDENTITY = ["given", "content_hash"]
+
 _OUTCOME = """CASE WHEN reason IS NULL THEN 'accepted'
                    WHEN reason IN ('too_long', 'missing_value', 'unknown_parent') THEN reason
                    WHEN startswith(reason, 'repeated_') THEN 'duplicate'
@@ -42,18 +47,22 @@ def register_catalogue(
     """
     export = Database.of_export(spark, data_dir)
     batches = {name: export.submitted(name) for name in CATALOGUE}
-    return register_batches(
-        open_store(spark, output_dir), batches, origin or str(data_dir).rstrip("/")
-    )
+    origin = origin or Folder(spark, data_dir).address
+    return register_batches(open_store(spark, output_dir), batches, origin)
 
 
-def register_batches(store: Store, batches: Mapping[str, DataFrame], origin: str) -> DataFrame:
+def register_batches(
+    store: Store, batches: Mapping[str, DataFrame], origin: str, batch_id: str = ""
+) -> DataFrame:
     """Insert batches for any tables of the ``CATALOGUE``, parents first, numbering their rows on.
 
     Given ids only order and connect the rows of one ``origin``: a reference to a table that came
-    from there with ids is translated, and any other is an id of the store. Each given id of an
-    origin is judged once, and so is its batch without ids, which makes a rerun safe. Rejected rows
-    go to ``<table>_registrations_quarantine``.
+    from there with ids is translated, and any other is an id of the store. A row whose id is null,
+    or belongs to a different row, is refused. Rejected rows go to
+    ``<table>_registrations_quarantine``.
+
+    A rerun is safe, because an origin's row is judged once, and so is its batch without ids. Such
+    a batch is known by its content, unless a ``batch_id`` says that the same rows are meant again.
 
     The result has each row's given ``row_id`` and ``asset_id``, its ``outcome``, and if it was
     accepted, its ``new_id``, ``new_parent_id`` and ``new_asset_id``.
@@ -64,20 +73,27 @@ def register_batches(store: Store, batches: Mapping[str, DataFrame], origin: str
     def register(name: str) -> DataFrame:
         table, batch, journals = TABLES[name], batches[name], _journals(name)
         has_ids = set(table.key) <= set(batch.columns)
-        if has_ids or _mark(name, origin) not in store.marks:
-            judged = _judge(store, table, _pending(store, table, batch, origin), origin)
+        source = origin if has_ids else f"{origin}, batch {batch_id or _fingerprint(batch)}"
+        if has_ids or _mark(name, source) not in store.marks:
+            judged = _judge(store, table, _pending(store, table, batch, source), origin)
             accepted, rejected = store.write_split(name, judged, ACCEPTED)
             verdicts = dict(zip(journals, (accepted, rejected)))
             store.commit(
                 append={name: accepted.select(table.columns), **verdicts},
-                marks={VALIDATED_MARK: True, _mark(name, origin): has_ids},
+                marks={VALIDATED_MARK: True, _mark(name, source): has_ids},
             )
-        return _receipts(_journal(store, name, origin), table)
+        return _receipts(_journal(store, name, source), table)
 
     with scratch_scope(store.spark):
         return union_all(in_parent_order(store.spark, batches, register).values())
 
 
+def _fingerprint(batch: DataFrame) -> str:
+    """A text that depends on the rows of a batch, but not on their order."""
+    hashed = F.xxhash64(F.to_json(F.struct(*sorted(batch.columns)))).cast("decimal(38,0)")
+    return "{} rows, {}".format(*batch.agg(F.count("*"), F.sum(hashed)).first())
+
+
 def _mark(name: str, origin: str) -> str:
     """The mark that says whether an origin's rows for a table came with ids."""
     return f"registered {name} of {origin}"
@@ -98,12 +114,17 @@ def _pending(store: Store, table: Table, batch: DataFrame, origin: str) -> DataF
     row_id, asset_id = (F.expr(column) for column in row_identity(table)[1:])
     given = F.struct(row_id, asset_id).cast("struct<row_id:bigint,asset_id:bigint>")
     rows = validation.with_defaults(batch, table).withColumns(
-        {"given": given, "origin": F.lit(origin)}
+        {"given": given, "content_hash": content_hash(table), "origin": F.lit(origin)}
     )
-    rows = rows.dropDuplicates(["given"])
-    if _journals(table.name)[0] not in store:
+    rows, holders = rows.dropDuplicates(_IDENTITY), []
+    if _journals(table.name)[0] in store:
+        journal = _journal(store, table.name, origin)
+        rows, holders = rows.join(journal, _IDENTITY, "left_anti"), [journal.where(ACCEPTED)]
+    if "id" not in table.key:
         return rows
-    return rows.join(_journal(store, table.name, origin), "given", "left_anti")
+    shared = repeated_keys(union_all(held.select("given") for held in (rows, *holders)), ["given"])
+    with_id = refuse(rows, [("missing_value", "id IS NULL")])
+    return refuse_matching(with_id, shared, "repeated_key")
 
 
 def _judge(store: Store, table: Table, rows: DataFrame, origin: str) -> DataFrame:
@@ -127,7 +148,7 @@ def _judge(store: Store, table: Table, rows: DataFrame, origin: str) -> DataFram
         judged = with_new_ids(ordered, stored, by_number("_order"), ACCEPTED)
     else:
         judged = refuse_matching(judged, stored, "repeated_key")
-    return judged.select(*table.columns, "origin", "given", "reason", "unreadable_values")
+    return judged.select(*table.columns, "origin", *_IDENTITY, "reason", "unreadable_values")
 
 
 def _receipts(journal: DataFrame, table: Table) -> DataFrame:

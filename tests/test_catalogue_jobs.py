@@ -4,18 +4,20 @@ from rangebook import Store
 from rangebook.jobs.browse import stored_table
 from rangebook.jobs.deletes import retire_catalogue_entries
 from rangebook.jobs.facts import FACTS, build_exercise_facts, facts_of_month
-from rangebook.jobs.registration import register_batches
+from rangebook.jobs.registration import register_batches, register_catalogue
 from rangebook.jobs.transfers import transfer_students
 from rangebook.plans.quality.checks import check_foreign_key
 from tests.support.classroom import classroom_inputs
-from tests.support.tables import at, bag, deliver, frame, plain
+from tests.support.tables import at, bag, deliver, frame, plain, write_export
+
+ROOM = "id bigint, reference string"
 
 
 def test_a_filled_store_continues_its_ids_and_registers_nothing_twice(spark, store_dir):
     def batches(*rooms: str) -> dict:
         machine = (1, f"host in {rooms[-1]}", 69 + len(rooms))
         return {
-            "laboratories": frame(spark, "id bigint, reference string", list(enumerate(rooms, 70))),
+            "laboratories": frame(spark, ROOM, list(enumerate(rooms, 70))),
             "vms": frame(spark, "id bigint, ip string, lab_id bigint", [machine]),
         }
 
@@ -34,6 +36,37 @@ def test_a_filled_store_continues_its_ids_and_registers_nothing_twice(spark, sto
     assert sorted(plain(store["vms"], "id", "lab_id")) == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_each_different_batch_without_ids_is_appended_once(spark, store_dir):
+    def register(*names: str, batch_id: str = "") -> list[tuple]:
+        people = frame(spark, "first_name string, last_name string", [(n, "") for n in names])
+        receipts = register_batches(store, {"instructors": people}, "office", batch_id)
+        return sorted(plain(receipts, "new_id"))
+
+    store = Store(spark, store_dir)
+    assert register("A") == [(1,)]
+    assert register("B", "C") == register("C", "B") == [(2,), (3,)]
+    assert register("A", batch_id="a namesake") == [(4,)]
+    assert store["instructors"].count() == 4
+
+
+def test_every_distinct_row_gets_a_receipt_even_without_an_id_of_its_own(spark, store_dir):
+    rooms = [(None, "a"), (None, "b"), (None, "b"), (1, "c"), (1, "d"), (2, "e"), (2, "e")]
+    store, batches = Store(spark, store_dir), {"laboratories": frame(spark, ROOM, rooms)}
+    outcomes = [(None, "missing_value")] * 2 + [(1, "duplicate")] * 2 + [(2, "accepted")]
+    for _ in range(2):
+        receipts = register_batches(store, batches, "north").select("row_id", "outcome")
+        assert bag(receipts) == bag(outcomes)
+    register_batches(store, {"laboratories": frame(spark, ROOM, [(1, "f"), (2, "g")])}, "north")
+    assert sorted(plain(store["laboratories"])) == [(1, "e"), (2, "f")]
+
+
+def test_an_export_is_the_same_origin_however_its_path_is_spelt(spark, tmp_path, store_dir):
+    folder = write_export(tmp_path / "export", instructors=[(5, "A", "B")])
+    for spelling in (folder, f"file://{folder}/../export/"):
+        register_catalogue(spark, spelling, store_dir)
+    assert Store(spark, store_dir)["instructors"].count() == 1
+
+
 def test_named_entries_are_retired_without_orphans(spark, classroom_dir, store_dir):
     for _ in range(2):
         retired = retire_catalogue_entries(
@@ -58,9 +91,10 @@ def test_a_moved_student_takes_on_the_new_groups_results(spark, classroom_dir, s
     assert bag(gradebook.where("student_id = 13").select("attack_scenario_id")) == bag([(6,), (8,)])
 
     given = "VALUES (1, 99), (99, 1), (2, 3), (2, 4), (3, 2) AS moves(student_id, new_group_id)"
-    assert plain(transfer_students(spark, classroom_dir, store_dir, given)) == moved
+    for _ in range(2):
+        assert plain(transfer_students(spark, classroom_dir, store_dir, given)) == moved
     refused = plain(Store(spark, store_dir)["transfers_quarantine"], "student_id", "reason")
-    assert dict(refused) == {1: "unknown_parent", 99: "not_found", 2: "several_groups"}
+    assert sorted(refused) == [(1, "unknown_parent"), (2, "several_groups"), (99, "not_found")]
 
 
 def test_refreshing_one_month_of_facts_leaves_the_others(spark, tmp_path, store_dir):
