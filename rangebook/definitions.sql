@@ -56,7 +56,7 @@ awarded_bonuses AS (
     WHERE bonus_grade BETWEEN -6 AND 4 AND exercise_id IN (SELECT id FROM early_exercises)
 ),
 
--- The rows that a load accepts, down to the exercises.
+-- The rows that a load accepts.
 good_instructors AS (
     SELECT id FROM instructors
     WHERE length(rtrim(first_name, ' ')) <= 32 AND length(rtrim(last_name, ' ')) <= 32
@@ -116,6 +116,64 @@ good_exercises AS (
         AND (group_id IS NULL OR group_id IN (FROM good_groups))
         AND (vm_id IS NULL OR vm_id IN (FROM good_vms))
 ),
+good_reports AS (
+    FROM report_rows
+    WHERE exercise_id IN (FROM good_exercises) AND submitted_by IN (FROM good_students)
+        AND content IS NOT NULL AND submitted_at IS NOT NULL AND status IN (FROM statuses)
+),
+good_grades AS (
+    FROM valid_grades
+    WHERE exercise_id IN (FROM good_exercises) AND report_id IN (SELECT id FROM good_reports)
+),
+good_bonuses AS (
+    FROM awarded_bonuses
+    WHERE exercise_id IN (FROM good_exercises) AND student_id IN (FROM good_students)
+),
+bookable AS (
+    SELECT *, row_number() OVER (PARTITION BY lab_id ORDER BY id) AS place
+    FROM timed_bookings
+    WHERE (lab_id IS NULL OR lab_id IN (FROM good_labs))
+        AND (instructor_id IS NULL OR instructor_id IN (FROM good_instructors))
+),
+walk AS (
+    SELECT lab_id, place, id, true AS is_free, [{'opens': start_time, 'closes': end_time}] AS kept
+    FROM bookable WHERE place = 1
+    UNION ALL
+    SELECT lab_id, place, id, is_free, if(is_free, list_append(kept, own), kept)
+    FROM (
+        SELECT q.*, kept, {'opens': start_time, 'closes': end_time} AS own,
+            len([k FOR k IN kept IF k.opens < end_time AND start_time < k.closes]) = 0 AS is_free
+        FROM walk w JOIN bookable q ON q.lab_id = w.lab_id AND q.place = w.place + 1
+    )
+),
+good_bookings AS (FROM bookable WHERE id NOT IN (SELECT id FROM walk WHERE NOT is_free)),
+
+-- Every reference from a row, stored or not, to the id of a parent.
+pointers(table_name, row_id, asset_id, parent_table, parent_id) AS (
+    FROM (
+        SELECT 'student_groups', id, NULL::BIGINT, 'instructors', instructor_id AS named
+            FROM student_groups
+        UNION ALL SELECT 'attack_scenarios', id, NULL, 'instructors', instructor_id
+            FROM attack_scenarios
+        UNION ALL SELECT 'vms', id, NULL, 'laboratories', lab_id FROM vms
+        UNION ALL SELECT 'lab_reservations', id, NULL, unnest(['laboratories', 'instructors']),
+            unnest([lab_id, instructor_id]) FROM booking_rows
+        UNION ALL SELECT 'students', id, NULL, 'student_groups', group_id FROM students
+        UNION ALL SELECT 'attack_scenario_cves', *, unnest(['attack_scenarios', 'cves']),
+            unnest([id_attack_scenario, id_asset]) FROM cve_links
+        UNION ALL SELECT 'attack_scenario_vms', *, unnest(['attack_scenarios', 'vms']),
+            unnest([id_attack_scenario, id_asset]) FROM vm_links
+        UNION ALL SELECT 'exercises', id, NULL,
+            unnest(['student_groups', 'attack_scenarios', 'vms']),
+            unnest([group_id, attack_scenario_id, vm_id]) FROM exercise_rows
+        UNION ALL SELECT 'reports', id, NULL, unnest(['exercises', 'students']),
+            unnest([exercise_id, submitted_by]) FROM report_rows
+        UNION ALL SELECT 'bonus_grades', id, NULL, unnest(['students', 'exercises']),
+            unnest([student_id, exercise_id]) FROM bonus_rows
+        UNION ALL SELECT 'grades', id, NULL, unnest(['exercises', 'reports']),
+            unnest([exercise_id, report_id]) FROM grade_rows
+    ) WHERE named IS NOT NULL
+),
 
 -- The two views. Means are rounded in whole cents, because DuckDB averages decimals as doubles.
 graded_work AS (

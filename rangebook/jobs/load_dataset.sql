@@ -1,36 +1,4 @@
-WITH RECURSIVE
-good_reports AS (
-    SELECT id FROM report_rows
-    WHERE exercise_id IN (FROM good_exercises) AND submitted_by IN (FROM good_students)
-        AND content IS NOT NULL AND submitted_at IS NOT NULL AND status IN (FROM statuses)
-),
-good_grades AS (
-    FROM valid_grades
-    WHERE exercise_id IN (FROM good_exercises) AND report_id IN (FROM good_reports)
-),
-good_bonuses AS (
-    FROM awarded_bonuses
-    WHERE exercise_id IN (FROM good_exercises) AND student_id IN (FROM good_students)
-),
-bookable AS (
-    SELECT *, row_number() OVER (PARTITION BY lab_id ORDER BY id) AS place
-    FROM timed_bookings
-    WHERE (lab_id IS NULL OR lab_id IN (FROM good_labs))
-        AND (instructor_id IS NULL OR instructor_id IN (FROM good_instructors))
-),
-walk AS (
-    SELECT lab_id, place, id, true AS is_free, [{'opens': start_time, 'closes': end_time}] AS kept
-    FROM bookable WHERE place = 1
-    UNION ALL
-    SELECT lab_id, place, id, is_free, if(is_free, list_append(kept, own), kept)
-    FROM (
-        SELECT q.*, kept, {'opens': start_time, 'closes': end_time} AS own,
-            len([k FOR k IN kept IF k.opens < end_time AND start_time < k.closes]) = 0 AS is_free
-        FROM walk w JOIN bookable q ON q.lab_id = w.lab_id AND q.place = w.place + 1
-    )
-),
-good_bookings AS (FROM bookable WHERE id NOT IN (SELECT id FROM walk WHERE NOT is_free)),
-counts(table_name, input_rows, accepted) AS (
+WITH counts(table_name, input_rows, accepted) AS (
     SELECT 'instructors', count(*), (SELECT count(*) FROM good_instructors) FROM instructors
     UNION ALL SELECT 'laboratories', count(*), (SELECT count(*) FROM good_labs) FROM laboratories
     UNION ALL SELECT 'cves', count(*), (SELECT count(*) FROM good_cves) FROM cves
