@@ -6,25 +6,28 @@ A command's help and options come from the docstring and the keyword arguments o
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rangebook.commands import COMMANDS
 from rangebook.operators.writes import OnError, WriteRejected
 from rangebook.session import build_session
+from rangebook.sources.dumps import BadDump
 from rangebook.streaming.sink import Pace
 
 _FOLDERS = {
     "data_dir": "folder of an export",
     "source": "folder of an export or of a store",
     "store_dir": "folder of a store",
+    "dump_dir": "folder of a dump",
+    "archive_dir": "folder of the archive, a store of its own",
     "output_dir": "folder of the store to write to; it is created if absent",
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an all-or-nothing write was rejected."""
+    """Run one command. The exit status is 1 if an all-or-nothing write or a dump was rejected."""
     options = vars(_parser().parse_args(arguments))
     command, save, rows = COMMANDS[options.pop("command")], options.pop("save"), options.pop("rows")
     if "interval" in options:
@@ -37,6 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(error)
         error.rejected.show(rows)
         return 1
+    except BadDump as error:
+        print(error)
+        return 1
     _deliver(result, save, rows)
     return 0
 
@@ -92,7 +98,8 @@ def _option_like(default: object) -> dict:
         case int() | float() | str():
             return {"type": type(default), "help": f"default: {default}"}
         case date():
-            return {"type": date.fromisoformat, "help": f"default: {default}"}
+            read = datetime.fromisoformat if isinstance(default, datetime) else date.fromisoformat
+            return {"type": read, "help": f"default: {default}"}
         case ():
             return {"nargs": "+"}
         case tuple():

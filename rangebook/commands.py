@@ -7,16 +7,21 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from rangebook.jobs import (
+    archive,
     browse,
     changes,
     deletes,
+    dumps,
     edits,
     facts,
+    indexes,
     inserts,
     intake,
     load,
     publish,
+    refresh,
     registration,
+    rejections,
     rules,
     transfers,
     updates,
@@ -35,6 +40,7 @@ from rangebook.streaming import reports as report_streams
 _MODULES = (
     *(publish, load, rules, intake, inserts, updates, deletes, replay, browse),
     *(edits, registration, transfers, changes, facts),
+    *(indexes, refresh, dumps, archive, rejections),
     *(grading_streams, report_streams, lab_streams),
     *(gradebook, leaderboards, students, views),
     *(catalogue, instructors, progress, scenarios),
