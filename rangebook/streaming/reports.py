@@ -15,7 +15,8 @@ from rangebook.sources.store import open_store
 from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_arrivals, run_stream
 
 REPORT_STATUS = KeyedTable("report_status", ("report_id",))
-UNREPORTED = KeyedTable("exercises_without_timely_report", ("exercise_id",))
+# As a part of the key, the day is also on removals, and a condition on it reaches the files.
+UNREPORTED = KeyedTable("exercises_without_timely_report", ("exercise_id", "due_day"))
 OVERDUE = KeyedTable("overdue_reports", ("exercise_id",))
 CLOCK = "report_clock"
 
@@ -75,7 +76,8 @@ def stream_overdue_reports(
     Both streams feed one aggregate per exercise, so either side may arrive first, copies change
     nothing, and many reports on one exercise take the state of one. An exercise is stored while
     it lacks a timely report, and withdrawn when one turns up. It also enters ``overdue_reports``
-    once its deadline is behind the stored clock, which is the latest submission seen.
+    once its deadline is behind the stored clock, which is the latest submission seen. A batch
+    looks only at the stored exercises that were due on the days which the clock has just passed.
     """
     store = open_store(spark, output_dir)
     exercises = pace.read(store, data_dir, "exercises").where(IS_PERIOD)
@@ -101,11 +103,21 @@ def stream_overdue_reports(
         unreported = changed.where(is_unreported).drop("clock")
         timely = changed.where("first_report_at <= due_at").select("exercise_id")
         withdrawn = materialize(UNREPORTED.read(store, timely)) if CLOCK in store else None
-        batch.upsert(UNREPORTED, unreported, withdrawn)
+        batch.upsert(UNREPORTED, unreported.withColumn("due_day", F.to_date("due_at")), withdrawn)
 
-        was_due = F.coalesce(F.col("due_at") < before.scalar(), F.lit(False))
-        affected = unreported.where(was_due).unionByName(batch.read(UNREPORTED).where(~was_due))
-        batch.upsert(OVERDUE, affected.where(F.col("due_at") < now.scalar()), withdrawn)
+        late_arrivals = unreported.where(F.col("due_at") < before.scalar())
+        just_due = _due_between(batch.read(UNREPORTED), before, now)
+        batch.upsert(OVERDUE, late_arrivals.unionByName(just_due), withdrawn)
 
     run_stream(store, matched, process, pace)
     return OVERDUE.read(store)
+
+
+def _due_between(unreported: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """The exercises whose deadline lies from one clock, if that has started, up to another."""
+    first_day, last_day = (at.agg(F.max(F.to_date("clock"))).first()[0] for at in (before, now))
+    due_day, due_at = F.col("due_day"), F.col("due_at")
+    passed = unreported.where((due_day <= last_day) & (due_at < now.scalar()))
+    if first_day:
+        passed = passed.where((due_day >= first_day) & (due_at >= before.scalar()))
+    return passed.drop("due_day")

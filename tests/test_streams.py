@@ -10,8 +10,9 @@ from rangebook.jobs.browse import stored_table
 from rangebook.streaming import grading, labs, reports, sink
 from rangebook.streaming.sink import Pace
 from tests.support.messy import messy_inputs
+from tests.support.plans import shuffles
 from tests.support.settings import power_cut
-from tests.support.tables import assert_matches_plain_sql, at, bag, deliver, plain, select
+from tests.support.tables import assert_matches_plain_sql, at, bag, deliver, frame, plain, select
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 GRADE_INSERTS = "SELECT request_id FROM grade_inserts"
@@ -83,6 +84,17 @@ def test_a_timely_report_that_arrives_late_withdraws_the_entry(spark, tmp_path,
     assert overdue_after(reports=[(2, 1, None, "", at(1 + 7 * 24))]) == []
 
 
+def test_a_batch_reads_only_the_deadlines_of_the_days_just_passed(spark, tmp_path, store_dir):
+    for parity in (0, 1):
+        days = range(parity, 100, 2)
+        exercises = [(day, 1, None, None, at(24 * day), at(24 * day + 1)) for day in days]
+        reports.stream_overdue_reports(spark, deliver(tmp_path, exercises=exercises), store_dir)
+    before, now = (frame(spark, "clock timestamp_ntz", [(at(24 * day),)]) for day in (50, 53))
+    due = reports._due_between(reports.UNREPORTED.read(Store(spark, store_dir)), before, now)
+    assert sorted(row.exercise_id for row in due.collect()) == [43, 44, 45]
+    assert [n_rows for _, n_rows in shuffles(due)] == [4]
+
+
 def test_bookings_are_decided_batch_by_batch_and_for_good(spark, tmp_path, store_dir):
     def clash(a: tuple, b: tuple) -> bool:
         return a[1] is not None and a[1] == b[1] and a[3] < b[4] and b[3] < a[4]
