@@ -13,7 +13,7 @@ from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.scans import by_number, with_position, with_preceding
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
 from rangebook.replay.bookings import replay_bookings
-from rangebook.replay.lifetimes import settle_lifetimes
+from rangebook.replay.lifetimes import Kinds, Lifetimes, settle_lifetimes
 from rangebook.replay.values import IS_ERROR, replay_table, settle_statements
 from rangebook.session import in_parallel
 from rangebook.sources.requests import DELETABLE, INSERTABLE, UPDATABLE, named_row, read_log
@@ -119,12 +119,7 @@ def _run_step(store: Store, step: int) -> None:
     sound = requests.where(ACCEPTED).drop("reason")
     kinds = {tuple(kind) for kind in sound.select("verb", "target_table").distinct().collect()}
     lifetimes = settle_lifetimes(db, sound, kinds)
-    targets = sorted({name for verb, name in kinds if verb != "delete"})
-    replays = {name: partial(replay_table, db, lifetimes.log, name, kinds) for name in targets}
-    if any(name in ("lab_reservations", "laboratories", "instructors") for _, name in kinds):
-        replays["lab_reservations"] = partial(replay_bookings, db, lifetimes)
-    replayed = in_parallel(store.spark, replays.values())
-    tables, verdicts = [rows for rows, _ in replayed], [judged for _, judged in replayed]
+    db, verdicts = _insert_and_update(db, lifetimes, kinds)
 
     missing = f"{named_row(DELETABLE)} IS NULL OR size(absent) > 0"
     deletes = lifetimes.log.where("verb = 'delete'")
@@ -134,6 +129,25 @@ def _run_step(store: Store, step: int) -> None:
         for judged in (*verdicts, deletes, requests.where(REJECTED))
     )
     headers = requests.select("request_id", "statement_id", "verb", "target_table", "new_id")
-    survivors(db.with_tables(**dict(zip(replays, tables))), lifetimes.effects).commit_to(
+    survivors(db, lifetimes.effects).commit_to(
         store, append={VERDICTS: headers.join(reasons, "request_id")}, marks={_DONE: step + 1}
     )
+
+
+def _insert_and_update(
+    db: Database, lifetimes: Lifetimes, kinds: Kinds
+) -> tuple[Database, list[DataFrame]]:
+    """The database after the inserts and updates of all tables, and the verdicts on them."""
+    targets = sorted({name for verb, name in kinds if verb != "delete"})
+    replays = {name: partial(replay_table, db, lifetimes.log, name, kinds) for name in targets}
+    if any(name in ("lab_reservations", "laboratories", "instructors") for _, name in kinds):
+        replays["lab_reservations"] = partial(replay_bookings, db, lifetimes)
+    replayed, verdicts = dict(zip(replays, in_parallel(db.spark, replays.values()))), []
+    if "lab_reservations" in replayed:
+        bookings, judged = replayed.pop("lab_reservations")
+        db, verdicts = db.with_tables(lab_reservations=bookings), [judged]
+    for name, table in replayed.items():
+        db = db if table.inserted is None else db.extended(name, table.inserted)
+        verdicts.append(table.verdicts)
+    edits = {name: table.edit for name, table in replayed.items() if table.edit}
+    return db.edited(**edits), verdicts

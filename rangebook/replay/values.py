@@ -1,5 +1,8 @@
 """The inserts and updates of every table but the bookings, once lifetimes are settled."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import ACCEPTED, refuse
 from rangebook.replay.lifetimes import Kinds, candidate_rows
 from rangebook.sources.requests import UPDATABLE, of_kind, typed_updates
+from rangebook.sources.revisions import Edit
 from rangebook.sources.scratch import materialize
 
 # As in SQL, an update or a delete that finds no row does nothing, and that is no error.
@@ -43,26 +47,39 @@ def judge_inserts(db: Database, log: DataFrame, name: str) -> DataFrame:
     return settle_statements(materialize(judged))
 
 
-def replay_table(
-    db: Database, log: DataFrame, name: str, kinds: Kinds
-) -> tuple[DataFrame, DataFrame]:
-    """A table after its inserts and updates, deletes aside, and the verdicts on those requests."""
-    rows, verdicts = db[name], []
+class Replayed(NamedTuple):
+    """The rows that a table gains, the edit that its updates come to, and all verdicts."""
+
+    inserted: DataFrame | None
+    edit: Edit | None
+    verdicts: DataFrame
+
+
+def replay_table(db: Database, log: DataFrame, name: str, kinds: Kinds) -> Replayed:
+    """What the inserts and updates of a table do, deletes aside."""
+    rows, inserted, verdicts = db[name], None, []
     if ("insert", name) in kinds:
         verdicts.append(inserts := judge_inserts(db, log, name))
-        rows = rows.unionByName(inserts.where(ACCEPTED).select(TABLES[name].columns))
+        inserted = inserts.where(ACCEPTED).select(TABLES[name].columns)
+        rows = rows.unionByName(inserted)
     if ("update", name) not in kinds:
-        return rows, union_all(verdicts)
+        return Replayed(inserted, None, union_all(verdicts))
     updates = typed_updates(of_kind(log, "update", name), name, "turn", "absent")
     updates = refuse(updates, [("not_found", "id IS NULL OR size(absent) > 0")])
     if name == "bonus_grades":
         updates = settle_statements(_judge_bonus_statements(rows, updates))
-        rows = merges.merge_bonuses(rows, updates.where(ACCEPTED), IN_ORDER)
     else:
         updates = settle_statements(materialize(merges.check_given_values(updates, TABLES[name])))
-        rows = merges.merge_latest(rows, updates.where(ACCEPTED), UPDATABLE[name], IN_ORDER)
     reasons = union_all(judged.select("request_id", "reason") for judged in (*verdicts, updates))
-    return with_final_grade(rows) if name == "grades" else rows, reasons
+    applied = updates.where(ACCEPTED)
+    return Replayed(inserted, Edit(applied.select("id"), partial(_merge, name, applied)), reasons)
+
+
+def _merge(name: str, applied: DataFrame, rows: DataFrame) -> DataFrame:
+    if name == "bonus_grades":
+        return merges.merge_bonuses(rows, applied, IN_ORDER)
+    merged = merges.merge_latest(rows, applied, UPDATABLE[name], IN_ORDER)
+    return with_final_grade(merged) if name == "grades" else merged
 
 
 def _judge_bonus_statements(bonuses: DataFrame, updates: DataFrame) -> DataFrame:

@@ -207,3 +207,10 @@ def test_whole_statements_their_net_changes_and_a_rerun(spark, tmp_path, store_d
     replay_write_requests(spark, folder, store_dir)
     again = Store(spark, store_dir)
     assert bag(again["students"]) == bag(new["students"]) and again["students_quarantine"].isEmpty()
+
+
+def test_a_log_of_inserts_rewrites_no_stored_file(spark, check, store_dir):
+    log = [request(1, "insert", "grades", exercise_id=1, report_id=1)]
+    check(classroom_inputs() | {"write_requests": log})
+    loaded, replayed = (Store(spark, store_dir, at).tables["grades"] for at in (14, None))
+    assert replayed.folders[:-1] == loaded.folders and not replayed.retired
