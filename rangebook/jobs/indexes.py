@@ -78,13 +78,18 @@ def choose_layout(table: Table, rows: DataFrame, n_rows: float, exercises: Layou
         buckets = min(max(busy_cores, ceil(n_files / _FILES_PER_BUCKET)), _MOST_BUCKETS)
     elif table.name in BUCKET_COLUMNS and exercises:
         shared = Layout(BUCKET_COLUMNS[table.name], exercises.buckets)
-        buckets = exercises.buckets if can_hold(shared, rows, n_rows) else 0
+        buckets = exercises.buckets if _can_hold(shared, rows, n_rows) else 0
     n_ranges = min(n_files // max(buckets, 1), MAX_RANGES) if table.key == ("id",) else 1
     span = ceil(_id_span(rows) / n_ranges) if n_ranges > 1 else 0
     return Layout(BUCKET_COLUMNS[table.name] if buckets else None, buckets, span)
 
 
-def can_hold(layout: Layout, rows: DataFrame, n_rows: float) -> bool:
+def layout_for_more(stored: Layout, rows: DataFrame, n_rows: float) -> Layout:
+    """The layout for rows that join a table. If its buckets cannot hold them, it gives those up."""
+    return stored if _can_hold(stored, rows, n_rows) else Layout(ids_per_range=stored.ids_per_range)
+
+
+def _can_hold(layout: Layout, rows: DataFrame, n_rows: float) -> bool:
     """Whether no bucket would be too much for one task, by the rows' number or by a hot key."""
     planned = _FILES_PER_BUCKET * rows_per_file(rows.sparkSession)
     if not layout.buckets or n_rows <= planned:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebook.database import Database
+from rangebook.jobs.indexes import layout_for_more
 from rangebook.jobs.workspace import Workspace, in_parent_order
 from rangebook.model import TABLES
 from rangebook.operators.admission import refused_claims
@@ -155,7 +156,11 @@ def _insert_requests(work: Workspace, name: str) -> DataFrame:
             elif name == "lab_reservations":
                 judged = _by_statement(judged, earlier, partial(_admit_statements, db))
             numbered = with_new_ids(judged, db.submitted(name), by_number("request_id"), ACCEPTED)
-            accepted, rejected = store.write_split(name, numbered, ACCEPTED)
+            layout = None
+            if name in store:
+                stored_layout, good = store.tables[name].layout, numbered.where(ACCEPTED)
+                layout = layout_for_more(stored_layout, good, judged.count())
+            accepted, rejected = store.write_split(name, numbered, ACCEPTED, layout)
         store.commit(
             replace={name: stored.result() + accepted.select(table.columns)},
             append=dict(zip(journals, (accepted, rejected))),

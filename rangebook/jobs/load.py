@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rangebook.database import EXPORT_MARK, VALIDATED_MARK, Database
-from rangebook.jobs.indexes import can_hold, choose_layout
+from rangebook.jobs.indexes import choose_layout, layout_for_more
 from rangebook.jobs.workspace import in_parent_order
 from rangebook.model import TABLES, Table
 from rangebook.operators import deliveries
@@ -181,7 +181,7 @@ class _Intake:
     def _layout(self, submitted: DataFrame, n_rows: float) -> Layout:
         stored, exercises = (self.store.tables.get(n) for n in (self.table.name, "exercises"))
         if stored and stored.folders:
-            return stored.layout if can_hold(stored.layout, submitted, n_rows) else Layout()
+            return layout_for_more(stored.layout, submitted, n_rows)
         if self.table.has_long_text:
             return Layout()
         return choose_layout(self.table, submitted, n_rows, exercises and exercises.layout)

@@ -56,6 +56,12 @@ class Layout:
     def range_of(self, id_column: str) -> Column:
         return F.expr(f"int(pmod({id_column} div {self.ids_per_range}, {MAX_RANGES}))")
 
+    def __and__(self, other: "Layout") -> "Layout":
+        """The layout in which the folders of both can be read together."""
+        alike = (self.bucket_by, self.buckets) == (other.bucket_by, other.buckets)
+        span = self.ids_per_range if self.ids_per_range == other.ids_per_range else 0
+        return Layout(self.bucket_by, self.buckets, span) if alike else Layout(ids_per_range=span)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each file into one task. Adaptive execution splits an overfull one."""
         places = {"_range": self.range_of("id")} if self.ids_per_range else {}

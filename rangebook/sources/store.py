@@ -41,10 +41,9 @@ class Written:
             raise ValueError(
                 f"Cannot append {other.schema.simpleString()} to {self.schema.simpleString()}"
             )
-        layouts = {part.layout for part in (self, other) if part.folders}
-        layout = layouts.pop() if len(layouts) == 1 else Layout()
+        layouts = [part.layout for part in (self, other) if part.folders] or [self.layout]
         folders, retired = self.folders + other.folders, self.retired + other.retired
-        return Written(folders, self.schema, layout, retired)
+        return Written(folders, self.schema, layouts[0] & layouts[-1], retired)
 
 
 Changes = Mapping[str, DataFrame | Written]

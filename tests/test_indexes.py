@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from rangebook import Database, Store, delete, insert, open_database, update
-from rangebook.jobs import updates
+from rangebook.jobs import inserts, updates
 from rangebook.jobs.changes import net_changes
 from rangebook.jobs.indexes import choose_layout, index_store
 from rangebook.jobs.load import load_dataset
@@ -20,7 +20,7 @@ from rangebook.sources.layout import Layout
 from tests.support import serial
 from tests.support.plans import NO_BROADCASTS, files_read, plan_text, shuffles
 from tests.support.settings import overridden
-from tests.support.tables import bag, plain
+from tests.support.tables import bag, plain, request, write_export
 
 SMALL_FILES = {FILE_ROWS_SETTING: "100"}
 
@@ -148,6 +148,17 @@ def test_a_hot_exercise_keeps_grades_out_of_buckets_and_far_ids_do_not_widen_ran
     assert 850 < layouts[0].ids_per_range < 950
 
 
+def test_a_flood_of_grades_on_one_exercise_ends_their_buckets(spark, db, tmp_path, store_dir):
+    grade, before = first_grade(db), Store(spark, store_dir).tables["grades"].layout
+    parents = {"exercise_id": grade.exercise_id, "report_id": grade.report_id}
+    log = [request(n, "insert", "grades", **parents) for n in range(1, 2001)]
+    with overridden(spark, SMALL_FILES):
+        inserts.record_grades(spark, write_export(tmp_path / "log", write_requests=log), store_dir)
+    after = Store(spark, store_dir).tables["grades"].layout
+    assert before.buckets > after.buckets == 0 < after.ids_per_range == before.ids_per_range
+    assert open_database(spark, store_dir)["grades"].count() == db["grades"].count() + 2000
+
+
 def test_a_store_without_a_layout_can_be_indexed_in_any_folder(spark, loaded_classroom, tmp_path):
     folder = str(tmp_path / "it's a store, too")
     before = open_database(spark, loaded_classroom).save_as(folder)
