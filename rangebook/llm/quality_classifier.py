@@ -93,9 +93,13 @@ def score_quality(
 def select_by_quality(
     docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``score_quality`` selects."""
+    """The rows of ``docs``, unchanged, that ``score_quality`` selects.
+
+    A text without words gives the model nothing to judge, and stays under any model.
+    """
+    stays = F.col("selected") | ~whole_text().rlike(r"\S")
     return in_place(
-        docs, lambda rows: score_quality(rows, model, min_grade, min_probability).where("selected")
+        docs, lambda rows: score_quality(rows, model, min_grade, min_probability).where(stays)
     )
 
 

@@ -1,10 +1,14 @@
 """Toxicity scores from a linear classifier on character n-grams with naive Bayes features.
 
-A feature says how densely a text holds an n-gram, scaled by the n-gram's log-count ratio between
+A feature is an n-gram's damped count in a passage, scaled by the n-gram's log-count ratio between
 toxic and other texts (Wang and Manning, "Baselines and Bigrams", ACL 2012). Under a ridge penalty,
 the logistic regression on top leans on what naive Bayes finds telling, and corrects its double
 counting.
 
+A text is as toxic as its worst passage, so clean text around an insult neither hides it nor adds
+up to one. Labels belong to whole texts, so training takes turns at choosing each text's worst
+passage and fitting the weights to those.
+
 Spark counts the n-grams and extracts the features; only the small regression is solved in one
 process. Scoring is a single pass without a shuffle.
 """
@@ -30,9 +34,9 @@ from rangebook.llm.learning import (
 
 GRAM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A feature is full at one occurrence in so many characters. Mere presence would favour long texts,
-# which hold most n-grams somewhere.
-SATURATION_CHARS = 1000
+# Passages overlap by half, so every word lies whole in one of them.
+PASSAGE_CHARS = 1000
+_TURNS = 2
 
 # The G statistic that chance exceeds once in a thousand n-grams.
 _MIN_EVIDENCE = 10.83
@@ -40,28 +44,33 @@ _BUCKET_BITS = 23
 
 
 @dataclass(frozen=True)
-class GramFeatures:
-    """The sorted hash ``buckets`` of the n-grams in use, and their log-count ``ratios``."""
+class ToxicityModel:
+    """The sorted hash ``buckets`` of the n-grams in use, with their ``ratios`` and ``weights``."""
 
     buckets: np.ndarray
     ratios: np.ndarray
+    weights: np.ndarray
+    intercept: float = 0.0
 
-    def __call__(self, texts: pa.Array) -> SparseRows:
+    def worst_passages(self, texts: pa.Array) -> SparseRows:
+        """The features of the passage of each text that scores highest."""
         is_wanted = np.zeros(1 << _BUCKET_BITS, bool)
         is_wanted[self.buckets] = True
-        row, bucket, count = _count_grams(texts, is_wanted)
-        column = np.searchsorted(self.buckets, bucket)
-        density = np.minimum(1, count * SATURATION_CHARS / np.asarray(pc.utf8_length(texts))[row])
-        return SparseRows(
-            row, column, density * self.ratios[column], (len(texts), len(self.ratios))
-        )
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    features: GramFeatures
-    weights: np.ndarray
-    intercept: float
+        row, offset, bucket = _grams(texts, is_wanted)
+        half = offset // (PASSAGE_CHARS // 2)
+        per_text = half.max(initial=0) + 2
+        passages = np.concatenate([row * per_text + half + shift for shift in (0, 1)])
+        cells, counts = arrays.tally(passages << _BUCKET_BITS | np.tile(bucket, 2))
+        passages, bucket = np.divmod(cells, 1 << _BUCKET_BITS)
+        row, column = passages // per_text, np.searchsorted(self.buckets, bucket)
+        values = self.ratios[column] * np.log2(1 + counts)
+
+        firsts = np.flatnonzero(arrays.starts_of_runs(passages))
+        scores = np.add.reduceat(values * self.weights[column], firsts)
+        ranked = firsts[np.lexsort([-scores, row[firsts]])]
+        chosen = np.isin(passages, passages[ranked[arrays.starts_of_runs(row[ranked])]])
+        shape = len(texts), len(self.ratios)
+        return SparseRows(row[chosen], column[chosen], values[chosen], shape)
 
 
 def fit_toxicity(
@@ -69,20 +78,23 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 15_000,
     max_chars: int = 60_000_000,
-    max_features: int = 4_000,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from ``labels``, with ``doc_id`` and ``toxic`` (0 or 1), and their documents' texts.
 
-    ``max_rows`` and ``max_chars`` bound the ``training_sample``. The model keeps at most
-    ``max_features`` n-grams, those that are most surely more common in toxic texts. Both classes
-    weigh the same. Without labels it scores every text 0.5, and with one class like that class.
+    ``max_rows`` and ``max_chars`` bound the ``training_sample``. The model keeps every n-gram that
+    is surely more common in toxic texts. Both classes weigh the same. Without labels it scores
+    every text 0.5, and with one class like that class.
     """
     sample = training_sample(docs, labels, F.col("toxic") != 0, max_rows, max_chars)
-    features = _telling_grams(sample, max_features)
-    rows, toxic = collect_features(sample, features, len(features.ratios))
-    shares = np.bincount(toxic, minlength=2) / max(len(toxic), 1)
-    return ToxicityModel(features, *fit_logistic(rows, toxic, penalty, 0.5 / shares[toxic]))
+    buckets, ratios = _telling_grams(sample)
+    model = ToxicityModel(buckets, ratios, np.ones(len(ratios)))
+    for _ in range(_TURNS):
+        rows, toxic = collect_features(sample, model.worst_passages, len(ratios))
+        shares = np.bincount(toxic, minlength=2) / max(len(toxic), 1)
+        fitted = fit_logistic(rows, toxic, penalty, 0.5 / shares[toxic])
+        model = ToxicityModel(buckets, ratios, *fitted)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,17 +102,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     An empty or null text has no n-grams, and scores like any text without a telling one.
     """
-    log_odds = linear_score(whole_text(), model.features, model.weights) + model.intercept
+    log_odds = linear_score(whole_text(), model.worst_passages, model.weights) + model.intercept
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-log_odds)))
 
 
-def _telling_grams(sample: DataFrame, limit: int) -> GramFeatures:
+def _telling_grams(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and their ratios. There are no more of them than the hash has values."""
     partial_counts = sample.mapInArrow(_texts_per_gram, "bucket long, toxic long, other long")
     sums = [F.sum(name).alias(name) for name in ("toxic", "other")]
     counts = staged(partial_counts.groupBy("bucket").agg(*sums))
     all_toxic, all_other = counts.agg(*sums).first()
     if not all_toxic or not all_other:
-        return GramFeatures(np.empty(0, np.int64), np.empty(0))
+        return np.empty(0, np.int64), np.empty(0)
     toxic, other, share = F.col("toxic"), F.col("other"), all_toxic / (all_toxic + all_other)
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -112,15 +125,16 @@ def _telling_grams(sample: DataFrame, limit: int) -> GramFeatures:
     telling = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence")).where(
         (F.col("ratio") > 0) & (F.col("evidence") > _MIN_EVIDENCE)
     )
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(limit).toArrow().sort_by("bucket")
-    return GramFeatures(np.asarray(best["bucket"]), np.asarray(best["ratio"]))
+    in_order = telling.toArrow().sort_by("bucket")
+    return np.asarray(in_order["bucket"]), np.asarray(in_order["ratio"])
 
 
 def _texts_per_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's toxic and other texts each bucket occurs."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in arrays.slices(batches):
-        row, bucket, _ = _count_grams(batch["text"])
+        row, _, bucket = _grams(batch["text"])
+        row, bucket = np.divmod(arrays.tally(row << _BUCKET_BITS | bucket)[0], 1 << _BUCKET_BITS)
         cells = np.asarray(batch["label"], np.int64)[row] << _BUCKET_BITS | bucket
         np.add.at(counts.ravel(), cells, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
@@ -128,8 +142,8 @@ def _texts_per_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"bucket": seen, "toxic": toxic, "other": other})
 
 
-def _count_grams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The text index, bucket and count of all n-grams, or of those in the wanted buckets.
+def _grams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The text index, offset and bucket of all n-grams, or of those in the wanted buckets.
 
     Texts are read in lower case, with a space for each ASCII character that is no letter or digit.
     An n-gram lies within a word, and may include the space on either side.
@@ -138,7 +152,7 @@ def _count_grams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[
     data, _ = arrays.flat_bytes(lowered)
     spaced = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
     characters = np.frombuffer(data.tobytes().translate(spaced).decode().encode("utf-32-le"), "<u4")
-    owners = arrays.owners_of(np.asarray(pc.utf8_length(lowered)) + 2)
+    lengths = np.asarray(pc.utf8_length(lowered)) + 2
     in_word = characters != ord(" ")
     hashes, unbroken, found = characters * 0x9E3779B1, np.ones(len(characters), bool), []
     for length in range(2, max(GRAM_LENGTHS) + 1):
@@ -147,6 +161,7 @@ def _count_grams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[
         if length in GRAM_LENGTHS:
             bucket = hashes >> (32 - _BUCKET_BITS)
             at = np.flatnonzero(unbroken if is_wanted is None else unbroken & is_wanted[bucket])
-            found.append(owners[at] << _BUCKET_BITS | bucket[at])
-    pairs, counts = arrays.tally(np.concatenate(found))
-    return *np.divmod(pairs, 1 << _BUCKET_BITS), counts
+            found.append((at, bucket[at]))
+    at, bucket = map(np.concatenate, zip(*found))
+    row = arrays.owners_of(lengths)[at]
+    return row, at - arrays.offsets_of(lengths)[row], bucket

@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rangebook.llm.learning import SparseRows, training_sample
-from rangebook.llm.quality_classifier import fit_cumulative_logit, fit_quality, score_quality
-from rangebook.llm.queries import quality_grade_report, toxicity_report
+from rangebook.llm.quality_classifier import (
+    N_BUCKETS,
+    QualityModel,
+    fit_cumulative_logit,
+    fit_quality,
+    score_quality,
+    select_by_quality,
+)
+from rangebook.llm.queries import quality_grade_report, read_table, toxicity_report
 from rangebook.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import documents, in_order, odd_rows, prose, sample_rows
 from tests.support.tables import bag, frame
@@ -31,6 +38,21 @@ def test_toxicity_on_held_out_labels(spark, corpus_dir):
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_much_clean_text_does_not_hide_toxicity_and_seldom_passes_for_it(spark, corpus_dir):
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where("doc_id % 3 > 0"))
+    held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id").orderBy("doc_id").collect()
+    clean = " ".join(row.text for row in held_out if not row.toxic)
+    padded = [
+        (row.toxic, f"{clean[900 * at :][:10_000]} {row.text} {clean[900 * at :][10_000:20_000]}")
+        for at, row in enumerate(held_out)
+    ]
+    scored = score_toxicity(documents(spark, padded), model)
+    outcomes = bag(scored.selectExpr("doc_id", "toxicity >= 0.7"))
+    assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
+    assert outcomes[0, True] <= 0.03 * outcomes[0, False]
+
+
 def test_toxicity_reads_whole_texts_and_survives_odd_rows(spark):
     # "Zorgwit" is an insult made up for the test.
     rows = [(at, prose(at, 30) + " zorgwit" * (at % 4 == 0)) for at in range(200)]
@@ -90,6 +112,13 @@ def test_quality_without_two_grades(spark, ratings, expected):
     assert [(row["expected_grade"], row["selected"]) for row in scored] == [expected] * 4
 
 
+@pytest.mark.parametrize("threshold", [-1.0, 1.0])
+def test_texts_without_words_are_kept_on_either_side_of_the_threshold(spark, threshold):
+    model = QualityModel(np.full(N_BUCKETS, -9.0), [0, 1], [threshold])
+    kept = in_order(select_by_quality(documents(spark, odd_rows()), model, min_grade=1))
+    assert [row["number"] for row in kept] == [0, 1, 2, 3]
+
+
 def test_the_training_sample_keeps_both_bounds_however_rows_are_partitioned(spark):
     docs = documents(spark, [(at % 100, "ten chars.") for at in range(300)])
     labels = frame(spark, TOXIC, [(at, 0) for at in range(1000)])
