@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rangebook.llm import arrays
@@ -44,6 +44,16 @@ def training_sample(
     return sample.where(draw < int(beyond[0])) if len(beyond) else sample
 
 
+def draw_rows(rows: DataFrame, count: int, *key: str) -> list[Row]:
+    """The ``count`` rows whose ``key`` has the lowest hash.
+
+    Hashes that are almost surely too high are dropped first. Otherwise each partition would send
+    its own lowest rows to the driver.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*key), 11) / 2.0**53
+    return rows.where(draw < (2 * count + 100) / max(rows.count(), 1)).orderBy(draw).take(count)
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A matrix of the given ``shape``, as the ``row``, ``column`` and ``value`` of its entries."""

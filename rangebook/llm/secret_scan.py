@@ -1,13 +1,13 @@
 """Finding credentials in texts: fixed patterns, and a character network for what they miss.
 
-Any longer token that is not a plain word is a candidate. The network reads each candidate with the
-text around it. Its output is calibrated on held-out findings, and its threshold is lowered until it
-recalls a given share of the secrets among them. Scanning is a single pass without a shuffle.
+A candidate is any longer token that is not a plain word, and any value that is assigned or follows
+a word such as "password". The network reads each candidate with the text around it. Its output is
+calibrated on held-out findings, and its threshold is lowered until it recalls a given share of the
+secrets among them. Scanning is a single pass without a shuffle.
 """
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from rangebook.llm import arrays, char_cnn
 from rangebook.llm.char_cnn import Example, Network
-from rangebook.llm.frames import columns_except, whole_text
-from rangebook.llm.learning import SparseRows, fit_logistic, sigmoid
+from rangebook.llm.frames import columns_except, staged, whole_text
+from rangebook.llm.learning import SparseRows, draw_rows, fit_logistic, sigmoid
 
 # For each kind of secret: a pattern whose last group is the secret, and its least length.
 PATTERNS = {
@@ -37,6 +37,15 @@ CONTEXT_CHARS = 24
 _TOKEN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{6,}[A-Za-z0-9+/_]={0,2}"
 # What no plain word has: a digit, a plus, or a capital after a small letter.
 _ODDITY = r"[0-9+]|[a-z][A-Z]"
+# Parts of the words that announce a credential.
+_CUES = "pass|pwd|secret|token|key|auth|credential|bearer|login"
+_VALUE = r"""([^\s"'`,;|=]{3,}[^\s"'`,;|=.)]={0,2})"""
+# A value of any characters: after a sign of assignment, after a cue, or with a symbol in mid-word.
+_ANNOUNCED = (
+    rf"""[:=] *["']?{_VALUE}""",
+    rf"""(?i)(?:{_CUES})[a-z]{{0,8}} +(?:[a-z]{{1,3}} +)?["']?{_VALUE}""",
+    r"\b(\w+(?:[!#$%&*?^~]+\w+)+)",
+)
 _CANDIDATE = "array<struct<start:long,end:long,before:string,candidate:string,after:string>>"
 _SECRET = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
@@ -66,8 +75,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     @F.arrow_udf(_CANDIDATE)
     def candidates(texts: pa.Array) -> pa.Array:
         found = [
-            [(*span, *_example(text, *span)) for span in _candidate_spans(text)]
-            for text in texts.to_pylist()
+            [(*span, *_example(text, *span)) for span in spans]
+            for text, spans in zip(texts.to_pylist(), _candidate_spans(texts))
         ]
         kinds = [pa.int64()] * 2 + [pa.string()] * 3
         return pa.array(found, pa.list_(pa.struct(zip(fields, kinds))))
@@ -98,11 +107,11 @@ def fit_secret_model(
         .distinct()
         .withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), "candidate"), F.lit(4)) == 0)
     )
-    draw = F.xxhash64("before", "candidate", "after")
+    usable, key = staged(usable), ("before", "candidate", "after")
     sample = [
         row
         for label in (False, True)
-        for row in usable.where(F.col("is_secret") == label).orderBy(draw).take(max_rows // 2)
+        for row in draw_rows(usable.where(F.col("is_secret") == label), max_rows // 2, *key)
     ]
     if len({(row.is_secret, row.held_out) for row in sample}) < 4:
         return SecretModel(Network.random(np.random.default_rng(seed)), 0.0, -np.inf, 0.5)
@@ -144,17 +153,14 @@ def _calibrated(
 
 
 def _scan(texts: pa.Array, model: SecretModel) -> pa.ListArray:
-    def holding(pattern: str) -> list[int]:
-        return np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist()
-
     strings = texts.to_pylist()
     spans = [[] for _ in strings]
     for kind, (pattern, least) in PATTERNS.items():
-        for row in holding(pattern):
+        for row in _holding(texts, pattern):
             found = (m.span(m.lastindex) for m in re.finditer(pattern, strings[row], re.ASCII))
             spans[row] += [(kind, start, end) for start, end in found if end - start >= least]
-    for row in holding(_ODDITY):
-        spans[row] += _uncovered(_candidate_spans(strings[row]), spans[row])
+    for own, candidates in zip(spans, _candidate_spans(texts)):
+        own += _uncovered(candidates, own)
 
     examples = [_example(text, *span[1:]) for text, own in zip(strings, spans) for span in own]
     probabilities = iter(model.probabilities(examples).tolist())
@@ -166,12 +172,29 @@ def _scan(texts: pa.Array, model: SecretModel) -> pa.ListArray:
     return pa.array(secrets, pa.list_(_SECRET))
 
 
-def _candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    is_odd = re.compile(_ODDITY).search
-    return (token.span() for token in re.finditer(_TOKEN, text) if is_odd(token[0]))
+def _holding(texts: pa.Array, pattern: str) -> list[int]:
+    return np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist()
+
+
+def _candidate_spans(texts: pa.Array) -> list[list[tuple[int, int]]]:
+    """The candidates of each text in order, less those that lie inside another."""
+    spans, is_odd = [[] for _ in range(len(texts))], re.compile(_ODDITY).search
+    for row in _holding(texts, _ODDITY):
+        tokens = re.finditer(_TOKEN, texts[row].as_py())
+        spans[row] += [token.span() for token in tokens if is_odd(token[0])]
+    for pattern in _ANNOUNCED:
+        for row in _holding(texts, pattern):
+            spans[row] += [it.span(1) for it in re.finditer(pattern, texts[row].as_py(), re.ASCII)]
+    return [_outermost(own) for own in spans]
+
+
+def _outermost(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    ordered = sorted(spans, key=lambda span: (span[0], -span[1]))
+    reach = accumulate((end for _, end in ordered), max, initial=0)
+    return [span for span, reached in zip(ordered, reach) if span[1] > reached]
 
 
-def _uncovered(candidates: Iterator[tuple[int, int]], matches: list[tuple]) -> list[tuple]:
+def _uncovered(candidates: list[tuple[int, int]], matches: list[tuple]) -> list[tuple]:
     """The candidates that lie within none of the matches ``(kind, start, end)``."""
     ordered = sorted(match[1:] for match in matches)
     starts = [start for start, _ in ordered]

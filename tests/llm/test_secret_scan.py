@@ -52,6 +52,18 @@ def test_fixed_patterns_match_plain_python(spark, sample_dir):
     assert bag(report) == bag(expected)
 
 
+def test_short_plain_and_symbol_laden_values_are_candidates(spark):
+    candidates = {
+        "pwd=hunter2": "hunter2",
+        "pwd=Xk#9!pq2$Lm7, then": "Xk#9!pq2$Lm7",
+        "my passphrase is qzvhxkwjmrtplnbd.": "qzvhxkwjmrtplnbd",
+        "try é p4ss&word or so": "p4ss&word",
+    }
+    docs = documents(spark, list(enumerate([*candidates, prose(1, 500), "a" * 200_000])))
+    found = find_candidates(docs).select("doc_id", "candidate")
+    assert bag(found) == bag(list(enumerate(candidates.values())))
+
+
 def test_the_network_learns_from_context_and_keeps_fixed_matches(spark):
     training = documents(spark, [(seed, labelled_text(seed)) for seed in range(1200)])
     model = fit_secret_model(
