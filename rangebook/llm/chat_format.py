@@ -30,7 +30,8 @@ TOOL_CALLS = "array<struct<id:string,name:string,arguments:string,depends_on:arr
 _MESSAGE = ["chat", "position"]
 _CALL = ["chat", "id"]
 _RENDERED = pa.struct({"json": pa.list_(pa.string()), "problems": pa.list_(pa.string())})
-_PART = "part long, json string, n_messages long, n_calls long, problems array<string>"
+_PART = """
+    part long, n_parts long, json string, n_messages long, n_calls long, problems array<string>"""
 _OPENING, _CLOSING = '{"messages":[', "]}"
 _CHATS_PER_BATCH = 128
 
@@ -42,14 +43,16 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_size: int = 512) ->
     type ``TOOL_CALLS``, and a ``tool_call_id`` that makes a ``tool`` message the result of a call.
     ``tools`` has a ``name`` and ``parameters``, a JSON Schema. Other columns are ignored.
 
-    Returns ``conv_id``, ``part`` (from 0, by ``part_size`` logged messages), ``json``,
-    ``n_messages``, ``n_calls``, the sorted ``problems``, and whether it is ``valid``, that is, has
-    none. Nothing is dropped for a problem:
+    Returns ``conv_id``, ``part`` (from 0, by ``part_size`` logged messages), ``n_parts``, ``json``,
+    ``n_messages`` and ``n_calls``. The parts of a conversation are no JSON on their own: in order,
+    they concatenate to its one text. Each carries the sorted ``problems`` of the whole
+    conversation, and whether that is ``valid``, that is, has none. Nothing is dropped for one:
 
     - ``unknown_role``, ``empty_message``, ``misplaced_call``: the message is written as it is.
     - ``orphan_result``: it answers no call, or one that is answered already; it stays in place.
     - ``missing_result``, ``early_result``, ``duplicate_call_id``: only an id's first call links.
     - ``unknown_tool``, ``invalid_arguments``, ``unreadable_arguments``: the last stay a string.
+    - ``unsupported_schema``: the arguments meet a constraint that ``conforms`` cannot check.
     - ``unmet_dependency`` on a call that is made later or never; ``dependency_cycle``, whose calls
       come last, as listed.
 
@@ -62,7 +65,7 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_size: int = 512) ->
     named = tools.where("name IS NOT NULL").groupBy("name")
     schemas = staged(named.agg(F.min("parameters").alias("parameters")))
     if _size_in_bytes(schemas) > BROADCAST_BYTES:
-        parts = _join_across_tasks(rows, schemas, part_size)
+        parts = _join_across_tasks(rows, schemas.hint("merge"), part_size)
     else:
         short, long = _split_by_length(rows, part_size)
         parts = _join_within_tasks(short, dict(schemas.collect()))
@@ -119,6 +122,7 @@ def _join_within_tasks(rows: DataFrame, schemas: dict[str, str]) -> DataFrame:
         return {
             "conv_id": conv_id,
             "part": 0,
+            "n_parts": 1,
             "json": _OPENING + ",".join(written) + _CLOSING,
             "n_messages": len(written),
             "n_calls": sum(len(calls) for *_, calls in linked),
@@ -151,20 +155,41 @@ def _join_across_tasks(rows: DataFrame, schemas: DataFrame, part_size: int) -> D
         return pa.array(map(render_message, *(each.to_pylist() for each in columns)), _RENDERED)
 
     rendered = whole.select(
-        "chat.conv_id",
+        "chat",
         F.expr(f"(position - 1) div {part_size} AS part"),
         "position",
         F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
         render("role", "text", "tool_call_id", "calls").alias("out"),
     )
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "out.json")))["json"])
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("out.problems"))))
-    return rendered.groupBy("conv_id", "part").agg(
-        F.concat(F.lit(_OPENING), F.array_join(in_order, ","), F.lit(_CLOSING)).alias("json"),
+    parts = rendered.groupBy("chat", "part").agg(
+        F.array_join(in_order, ",").alias("json"),
         F.size(in_order).cast("long").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
-        problems.alias("problems"),
+        _all_problems("out.problems"),
     )
+    return _as_one_text(staged(parts))
+
+
+def _as_one_text(parts: DataFrame) -> DataFrame:
+    """Give the parts of each conversation what joins them up, and the problems of them all."""
+    wholes = parts.groupBy("chat").agg(
+        F.expr("count(*) AS n_parts"),
+        F.expr("min(part) AS first_part"),
+        F.expr("max(part) AS last_part"),
+        _all_problems("problems"),
+    )
+    opening = F.when(F.expr("part = first_part"), _OPENING).otherwise(",")
+    closing = F.when(F.expr("part = last_part"), _CLOSING).otherwise("")
+    return lookup(parts.drop("problems"), staged(wholes), "chat").select(
+        *("chat.conv_id", "part", "n_parts"),
+        F.concat(opening, "json", closing).alias("json"),
+        *("n_messages", "n_calls", "problems"),
+    )
+
+
+def _all_problems(lists: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias("problems")
 
 
 def _numbered(messages: DataFrame) -> DataFrame:

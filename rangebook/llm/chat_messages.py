@@ -67,6 +67,7 @@ def render_message(role: str, text: str, call_id: str, calls: list | None) -> tu
 
 def _call_problems(call: dict, arguments: dict | None) -> Iterator[str]:
     schema = read_object(call["parameters"])
+    verdict = None in (arguments, schema) or conforms(arguments, schema)
     checks = {
         "duplicate_call_id": call["is_duplicate"],
         "missing_result": not call["result"] and not call["is_duplicate"],
@@ -74,7 +75,8 @@ def _call_problems(call: dict, arguments: dict | None) -> Iterator[str]:
         "unmet_dependency": call["is_unmet"],
         "unknown_tool": schema is None,
         "unreadable_arguments": arguments is None,
-        "invalid_arguments": None not in (arguments, schema) and not conforms(arguments, schema),
+        "invalid_arguments": verdict is False,
+        "unsupported_schema": verdict is None,
     }
     return (problem for problem, found in checks.items() if found)
 

@@ -2,7 +2,10 @@
 
 import json
 import operator
+import re
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 _TYPE_NAMES = {
     type(None): {"null"},
@@ -18,10 +21,23 @@ _TYPE_NAMES = {
 _BOUNDS = {
     "minimum": ("number", operator.ge),
     "maximum": ("number", operator.le),
+    "exclusiveMinimum": ("number", operator.gt),
+    "exclusiveMaximum": ("number", operator.lt),
     "minLength": ("string", operator.ge),
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
+}
+
+# The other keywords that are checked, and then those that constrain nothing.
+_KEYWORDS = {
+    *_BOUNDS,
+    *("type", "enum", "const", "pattern", "items", "uniqueItems"),
+    *("required", "properties", "additionalProperties", "$ref", "allOf", "anyOf", "oneOf", "not"),
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default", "examples"),
+    *("format", "deprecated", "readOnly", "writeOnly"),
 }
 
 
@@ -45,41 +61,76 @@ def read_object(text: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def conforms(value: Any, schema: dict | bool) -> bool:
-    """Whether a value keeps a JSON Schema. Nothing keeps a malformed one.
+def conforms(value: Any, schema: dict | bool) -> bool | None:
+    """Whether a value keeps a JSON Schema; None if it meets a keyword that is not supported.
 
-    The keywords are ``type``, ``enum``, ``const``, ``anyOf``, ``required``, ``properties``,
-    ``additionalProperties``, ``items``, and the bounds on numbers and lengths. Others are ignored.
+    A ``$ref`` must point into the schema itself. Nothing keeps a malformed schema.
     """
     try:
-        return _conforms(value, schema)
-    except (TypeError, AttributeError, RecursionError):
+        return _conforms(value, schema, schema)
+    except NotImplementedError:
+        return None
+    except (TypeError, AttributeError, LookupError, RecursionError, re.error):
         return False
 
 
-def _conforms(value: Any, schema: dict | bool) -> bool:
+def _conforms(value: Any, schema: dict | bool, root: dict | bool) -> bool:
     if isinstance(schema, bool):
         return schema
+    if schema.keys() - _KEYWORDS:
+        raise NotImplementedError
+
+    def kept(keyword: str, default: list) -> list[bool]:
+        return [_conforms(value, option, root) for option in schema.get(keyword, default)]
+
+    return (
+        _keeps_own_constraints(value, schema)
+        and all(_conforms(member, rule, root) for member, rule in _members(value, schema))
+        and ("$ref" not in schema or _conforms(value, _resolve(schema["$ref"], root), root))
+        and all(kept("allOf", []))
+        and any(kept("anyOf", [True]))
+        and sum(kept("oneOf", [True])) == 1
+        and not _conforms(value, schema.get("not", False), root)
+    )
+
+
+def _keeps_own_constraints(value: Any, schema: dict) -> bool:
+    """The constraints that hold no further schema."""
     kinds, wanted = _TYPE_NAMES[type(value)], schema.get("type")
     if wanted and kinds.isdisjoint([wanted] if isinstance(wanted, str) else wanted):
         return False
-    options = [schema["const"]] if "const" in schema else schema.get("enum")
-    if options is not None and canonical(value) not in map(canonical, options):
-        return False
-    if not any(_conforms(value, option) for option in schema.get("anyOf", [True])):
-        return False
+    for options in (schema.get("enum"), [schema["const"]] if "const" in schema else None):
+        if options is not None and canonical(value) not in map(canonical, options):
+            return False
     for keyword, (kind, keeps) in _BOUNDS.items():
         if keyword in schema and kind in kinds:
             if not keeps(value if kind == "number" else len(value), schema[keyword]):
                 return False
+    if isinstance(value, str):
+        return bool(re.search(schema.get("pattern", ""), value))
     if isinstance(value, list):
-        return all(_conforms(item, schema.get("items", True)) for item in value)
+        return not schema.get("uniqueItems") or len(set(map(canonical, value))) == len(value)
+    return not isinstance(value, dict) or value.keys() >= set(schema.get("required", []))
+
+
+def _members(value: Any, schema: dict) -> list[tuple]:
+    """Each item or property of a value, with the schema that applies to it."""
     if isinstance(value, dict):
         known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        return value.keys() >= set(schema.get("required", [])) and all(
-            _conforms(item, known.get(name, others)) for name, item in value.items()
-        )
-    return True
+        return [(item, known.get(name, others)) for name, item in value.items()]
+    return [(item, schema.get("items", True)) for item in value] if isinstance(value, list) else []
+
+
+def _resolve(reference: str, root: dict) -> dict | bool:
+    document, *steps = unquote(reference).split("/")
+    if document != "#":
+        raise NotImplementedError
+    names = (step.replace("~1", "/").replace("~0", "~") for step in steps)
+    return reduce(lambda at, name: _by_name(at)[name], names, root)
+
+
+def _by_name(members: dict | list) -> dict:
+    return members if isinstance(members, dict) else {str(n): it for n, it in enumerate(members)}
 
 
 def _unique_keys(pairs: list[tuple[str, Any]]) -> dict:

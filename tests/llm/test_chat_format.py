@@ -20,6 +20,7 @@ SCHEMA = {"properties": {"n": {"type": "integer", "minimum": 0}}, "required": ["
 @pytest.fixture
 def tools(spark):
     rows = [("count", json.dumps(SCHEMA))] * 2 + [(None, None), ("broken", "{")]
+    rows.append(("exotic", '{"properties": {"n": {"multipleOf": 2}}}'))
     return spark.createDataFrame(rows, "name string, parameters string")
 
 
@@ -78,6 +79,7 @@ def test_every_problem_is_named_and_no_message_is_lost(spark, tools, either_join
         "invalid_arguments": exchange(8, call("a", arguments='{"n": -1}')),
         "unreadable_arguments": exchange(9, call("a", arguments="[" * 100_000)),
         "unmet_dependency": [*exchange(10, call("a", "b")), *exchange(10, call("b"), turn=2)],
+        "unsupported_schema": exchange(12, call("a", name="exotic")),
         "dependency_cycle": exchange(11, call("a", "b"), call("b", "a"), call("c")),
     }
     messages = spark.createDataFrame([row for rows in cases.values() for row in rows], MESSAGES)
@@ -95,12 +97,23 @@ def test_a_long_conversation_comes_in_parts_and_links_across_them(spark, tools,
         say(1, 0, "assistant", "y" * 200_000, [call("a")]), say(1, None, "tool", "late", None, "a")
     ]
     chats = format_chats(spark.createDataFrame(rows, MESSAGES), tools, part_size=100)
-    parts = [json.loads(chat.json)["messages"] for chat in chats.orderBy("part").collect()]
-    assert [len(part) for part in parts] == [101, 100, 98] and parts[0][1]["content"] == "late"
-    turns = [int(message["content"].split()[1]) // 3 for message in sum(parts, [])[2:]]
+    parts = chats.orderBy("part").collect()
+    messages = json.loads("".join(part.json for part in parts))["messages"]
+    assert [part.n_messages for part in parts] == [101, 100, 98]
+    assert len(messages) == 299 and messages[1]["content"] == "late"
+    turns = [int(message["content"].split()[1]) // 3 for message in messages[2:]]
     assert turns == sorted(turns)
 
 
+def test_parts_share_one_verdict_and_join_up_to_the_uncut_text(spark, tools):
+    rows = [say(1, turn, "user" if turn else "narrator", "x") for turn in range(513)]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    parts = format_chats(messages, tools).orderBy("part").collect()
+    assert [(p.n_parts, p.problems, p.valid) for p in parts] == [(2, ["unknown_role"], False)] * 2
+    (uncut,) = format_chats(messages, tools, part_size=513).collect()
+    assert "".join(part.json for part in parts) == uncut.json
+
+
 def test_both_joins_agree_on_tangled_conversations(spark, tools, monkeypatch):
     pick, ids = random.Random(0).choice, [None, "", "a", "b", "c"]
 
@@ -158,6 +171,13 @@ def test_json_without_a_canonical_form_is_unreadable(text):
         ({"properties": {"a": {"required": ["b"]}}}, {"a": {"b": 1}, "c": 2}, {"a": {}}),
         ({"properties": {"a": True}, "additionalProperties": False}, {"a": 1}, {"b": 1}),
         ({"minimum": "malformed"}, "text", 1),
+        ({"exclusiveMinimum": 0, "description": "a note"}, 0.5, 0),
+        ({"pattern": "^a+$"}, "aa", "ab"),
+        ({"allOf": [{"minimum": 1}, {"not": {"const": 2}}]}, 3, 2),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, 1, 2),
+        ({"uniqueItems": True}, [1, True], [1, 1]),
+        ({"items": {"$ref": "#/$defs/a~1b"}, "$defs": {"a/b": {"type": "null"}}}, [None], [0]),
+        ({"type": "array", "items": {"$ref": "#"}}, [[], [[]]], [[1]]),
     ],
 )
 def test_schema_keywords(schema, good, bad):
