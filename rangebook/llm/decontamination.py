@@ -9,6 +9,7 @@ the windows that picked it, and those are compared with the benchmark's word for
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rangebook.llm import frames
 from rangebook.llm.frames import (
     KEY,
     ascii_lower,
@@ -22,6 +23,7 @@ from rangebook.llm.frames import (
     whole_text,
 )
 from rangebook.operators.relational import lookup, union_all
+from rangebook.operators.sieve import Sieve
 
 # ASCII letters and digits, and everything outside ASCII.
 _WORD = r"[a-zA-Z0-9\P{ASCII}]+"
@@ -123,6 +125,11 @@ def _extended_hits(
     seeds = winnow(texts, shortest, gram).withColumn(
         "words", F.slice("words", F.col("start") + 1, longest + width - 1)
     )
+    if size > frames.BROADCAST_BYTES:
+        known = staged(known)
+        # Seeds carry their words, so those that cannot match are kept out of the shuffle.
+        if sieve := Sieve.of(known.select("fingerprint"), known.count()):
+            seeds = seeds.where(sieve.passes("fingerprint"))
     hits = _windows(lookup(seeds, broadcast_if_small(known, size), "fingerprint"))
     claimed = hits.where(F.col("offset") < width).selectExpr(
         *KEY, "start + offset AS start", "length", "window"

@@ -143,4 +143,4 @@ def staged(rows: DataFrame, path: str | None = None, **options: str) -> DataFram
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcasting if their measured size allows it; else they are shuffled."""
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows.hint("merge")

@@ -17,6 +17,7 @@ from tests.llm.support import (
     prose,
     sample_rows,
 )
+from tests.support.plans import plan_text, shuffles
 from tests.support.tables import bag, frame
 
 BENCHMARK = "item_id bigint, text string"
@@ -68,6 +69,16 @@ def test_matches_brute_force(spark, monkeypatch, broadcast_bytes):
     assert all(row["contaminated"] == (row["n_hit"] > 0) for row in found)
 
 
+def test_a_benchmark_over_the_limit_is_not_broadcast_and_few_seeds_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 1000)
+    docs = documents(spark, [(n, prose(n, 1000)) for n in range(50)])
+    items = frame(spark, BENCHMARK, [(n, prose(n, 30)) for n in range(49, 200)])
+    found = find_contamination(docs, items).select("doc_id", "n_hit")
+    assert [tuple(row) for row in found.collect() if row.n_hit] == [(49, 30)]
+    assert not re.search(r"Broadcast.*(fingerprint|window)#", plan_text(found))
+    assert max(n_rows for columns, n_rows in shuffles(found) if "words" in columns) < 300
+
+
 def test_winnowing_keeps_two_fingerprints_in_seven(spark):
     text = spark.createDataFrame([(prose(1, 5000).split(),)], "words array<string>")
     assert winnow(text, window=10, gram=5).count() / 5000 == pytest.approx(2 / 7, abs=0.02)
