@@ -2,7 +2,7 @@
 
 A source's rate is its target over its size. Each of its documents is emitted floor(rate) times,
 and once more with a probability of the fraction left. That coin is a hash of the document, so
-reruns and retried tasks agree. Only totals per source are shuffled, however large a source is.
+reruns and retried tasks agree. Only ids, totals per source and repeated rows are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,16 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.llm.frames import (
+    KEY,
     attach,
     broadcast_if_small,
     document_key,
     indexes,
+    keyed,
+    packed,
     staged,
+    unpacked,
     unused_name,
     whole_text,
     words_of,
 )
 from rangebook.llm.numbering import with_place
+from rangebook.operators.scans import by_number, with_position
+from rangebook.operators.sieve import repeated_keys
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -57,30 +63,51 @@ def plan_mix(
 ) -> DataFrame:
     """Add each document's ``size`` and ``copies`` in the mix, and its ``source_rates``.
 
-    A repeated row counts towards its source each time, and all its repeats toss the same coin.
+    A repeated row counts towards its source each time, and each repeat tosses a coin of its own.
     """
-    rates = source_rates(docs, weights, budget, max_rate)
-    planned = _with_rates(docs.withColumn("size", _size()), rates)
-    return planned.withColumn("copies", _copies(F.col("rate"), seed))
+    rates, coin = source_rates(docs, weights, budget, max_rate), unused_name(docs.columns)
+    planned = _with_rates(_with_coin(docs, coin, seed).withColumn("size", _size()), rates)
+    return planned.withColumn("copies", _copies(F.col("rate"), F.col(coin))).drop(coin)
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_rate: float = 3.0, seed: int = 0
 ) -> DataFrame:
     """The mix that ``plan_mix`` describes: a row for each ``copy`` of a document, from 0."""
-    rate = unused_name(docs.columns)
+    rate, coin = (unused_name(docs.columns) + name for name in ("rate", "coin"))
     rates = source_rates(docs, weights, budget, max_rate).selectExpr("source", f"rate AS {rate}")
-    copy = F.explode(indexes(_copies(F.col(rate), seed)))
-    return _with_rates(docs, rates).withColumn("copy", copy).drop(rate)
+    copy = F.explode(indexes(_copies(F.col(rate), F.col(coin))))
+    rated = _with_rates(_with_coin(docs, coin, seed), rates)
+    return rated.withColumn("copy", copy).drop(rate, coin)
 
 
 def _size() -> Column:
     return F.size(words_of(whole_text())).cast("long")
 
 
-def _copies(rate: Column, seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *document_key().values()), 11) / 2.0**53
-    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+def _copies(rate: Column, coin: Column) -> Column:
+    return F.floor(rate) + (coin < rate - F.floor(rate)).cast("long")
+
+
+def _with_coin(docs: DataFrame, name: str, seed: int) -> DataFrame:
+    """Add a number from 0 to 1: a hash of the document, and of which repeat of it the row is."""
+
+    def coin(*values: Column | str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / 2.0**53
+
+    key = document_key()
+    tossed, by_id = docs.withColumn(name, coin(*key.values())), {"doc": key["doc"]}
+    repeated = staged(repeated_keys(keyed(docs), ["doc"]))
+    if repeated.isEmpty():
+        return tossed
+    repeats = keyed(
+        attach(docs, repeated, by_id, "semi"),
+        row=packed(docs.columns),
+        arrival=F.monotonically_increasing_id(),
+    )
+    numbered = with_position(staged(repeats), KEY, by_number("arrival"), "repeat")
+    own = unpacked(numbered, docs.columns, **{name: coin(*KEY, "repeat")})
+    return attach(tossed, repeated, by_id, "anti").union(own)
 
 
 def _with_weight(sizes: DataFrame, weights: Weights) -> DataFrame:

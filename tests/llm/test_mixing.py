@@ -1,8 +1,10 @@
 """Targets worked out by hand, and mixes that come near them."""
 
+import struct
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from rangebook.llm import frames
 from rangebook.llm.mixing import mix_sources, plan_mix, source_rates
@@ -40,6 +42,21 @@ def test_copies_are_the_whole_rate_and_a_coin(spark, monkeypatch, broadcast_byte
     assert {row["rate"] for row in mixed} == {"mine"}
 
 
+def test_copies_equal_those_of_a_plain_python_coin_and_repeats_toss_their_own(spark):
+    def coin(doc_id: int, text: str, *repeat: int) -> float:
+        state = xxh64_intdigest(struct.pack("<i", 5), seed=42)
+        for value in (doc_id, xxh64_intdigest(text.encode(), seed=42), *repeat):
+            state = xxh64_intdigest(struct.pack("<Q", value), seed=state)
+        return (state >> 11) / 2**53
+
+    rows = [(7, "one two")] * 3000 + [(n, f"word {n}") for n in range(10, 1010)]
+    docs = documents(spark, rows, source=["equal"] * 3000 + ["varied"] * 1000)
+    copies = [row["copies"] for row in in_order(plan_mix(docs, [2, 3], seed=5))]
+    assert copies[3000:] == [2 + (coin(*row) < 0.4) for row in rows[3000:]]
+    taken = sum(coin(*rows[0], repeat) < 1600 / 3000 for repeat in range(1, 3001))
+    assert sum(copies[:3000]) == taken == pytest.approx(1600, rel=0.05)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows()
     planned = in_order(plan_mix(documents(spark, rows, "size", source=[None] * len(rows)), [1]))
