@@ -10,6 +10,7 @@ from rangebook.llm.line_dedup import remove_repeated_lines
 from rangebook.llm.queries import repeated_line_report
 from rangebook.llm.suffix_array import lcp_array, suffix_array
 from tests.llm.support import digest, documents, in_order, odd_rows, prose, sample_rows
+from tests.support.settings import losing_executors
 from tests.support.tables import bag
 
 SPACE = " \t\x0b\f\r"
@@ -61,7 +62,8 @@ def test_matches_brute_force(spark, min_lines):
     texts += ["\n".join(rng.choices(["a", "b", "c", "", prose(2, 9)], k=12)) for _ in range(25)]
     rows = [(None, paragraph), *enumerate(texts), (1, texts[1]), *odd_rows()]
     docs = documents(spark, rows, "removed_lines", "n_lines", "seq")
-    found = in_order(remove_repeated_lines(docs, min_lines))
+    with losing_executors(spark):
+        found = in_order(remove_repeated_lines(docs, min_lines))
     names = ("n_lines", "removed_lines", "longest_repeat", "kept_text")
     assert [tuple(row[name] for name in names) for row in found] == brute_force(rows, min_lines)
     assert [row["kept_text"] for row in found[:3]] == ["", texts[0], "start\n\nother\n}"]

@@ -18,6 +18,7 @@ from tests.llm.support import (
     sample_rows,
     split_words,
 )
+from tests.support.settings import losing_executors
 from tests.support.tables import bag
 
 
@@ -60,7 +61,8 @@ def test_matches_brute_force_around_the_threshold(spark, monkeypatch):
     ]
     ids = random.Random(0).sample(range(1000), len(texts))
     rows = [*zip(ids, texts), (None, prose(4, 103)), *odd_rows()]
-    found = in_order(find_near_duplicates(documents(spark, rows, "kept", "node", "size")))
+    with losing_executors(spark):
+        found = in_order(find_near_duplicates(documents(spark, rows, "kept", "node", "size")))
     actual = [(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in found]
     assert actual == brute_force(rows, width=5)
 
