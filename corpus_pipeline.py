@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with
 ``labels.parquet`` and ``benchmark.parquet``. All but the last return the columns that they were
-given, whatever these are called. An empty table passes through every stage, and no row is dropped
-merely for a null, an empty text or its length.
+given, whatever these are called. An empty table passes through every stage, and none of the first
+four drops a row merely for a null, an empty text or its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +43,19 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop every row that holds ten consecutive words of a benchmark item, or a shorter item.
+
+    Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin the sources to their weights. Adds ``copy``, replacing a column so named."""
+    """Repeat or thin the sources to their weights. Adds ``copy``, replacing a column so named.
+
+    Each repeated row is drawn for on its own. A null or empty text is taken at its source's rate,
+    which is 0 if the whole source has no words.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, max_rate=3)
 
 
