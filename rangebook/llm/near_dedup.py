@@ -11,8 +11,9 @@ No list is capped, and none is expanded into all its pairs:
 2. Each member of a list is compared with the list's most typical one. That connects a group of near
    copies with one comparison each, and a list whose members are all connected is settled.
 3. The nodes of the other lists are sketched again, with every value. The same filter is then exact
-   and much sharper (Xiao, Wang, Lin and Yu, WWW 2008). Whatever passes it and is not connected yet
-   is compared, so no link that would join two groups is lost.
+   and much sharper (Xiao, Wang, Lin and Yu, WWW 2008).
+4. Whatever passes it and is not connected yet is compared by those sketches, block by block; see
+   ``tiles``. No link that would join two groups is lost, and only such links fetch their texts.
 """
 
 from itertools import count
@@ -30,8 +31,9 @@ from rangebook.llm.frames import (
     whole_text,
 )
 from rangebook.llm.sketches import Likeness, keep_alike, with_sketch
+from rangebook.llm.tiles import links_across_groups
 from rangebook.operators.components import with_component
-from rangebook.operators.relational import fan_out, lookup
+from rangebook.operators.relational import lookup
 
 # Open lists are thinned by further pivots while they hold more comparisons than this per member.
 _COMPARISONS_PER_MEMBER = 256
@@ -133,9 +135,11 @@ def _completed(links: DataFrame, candidates: DataFrame, likeness: Likeness) -> D
         if not members:
             return links
         if work <= _COMPARISONS_PER_MEMBER * members or work > 0.9 * before:
-            return links.union(_verified(_across_groups(unsettled, percent), candidates, likeness))
+            pairs = links_across_groups(unsettled, full, percent)
+            return links.union(_verified(pairs, candidates, likeness))
         pairs = _around_pivots(unsettled, F.struct(~F.col("host"), F.xxhash64(F.lit(seed), "node")))
-        links, before = links.union(_verified(pairs, candidates, likeness)), work
+        likely = _overlapping(pairs, full, percent)
+        links, before = links.union(_verified(likely, candidates, likeness)), work
 
 
 def _inverted_lists(nodes: DataFrame, unmatched: Column) -> DataFrame:
@@ -189,31 +193,25 @@ def _unsettled(lists: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _across_groups(unsettled: DataFrame, percent: int) -> DataFrame:
-    """The unconnected pairs of a list that have enough values left after it to be alike."""
-    member = F.struct("node", "component", "size", (F.col("size") - F.col("rank")).alias("left"))
-    members = unsettled.withColumn("x", member)
-    sought = "explode(if(host, array(true, false), array(true))) AS host"
-    seekers = members.where("comparisons > 0").selectExpr("value", "x", sought)
-    met = fan_out(seekers, members.selectExpr("value", "host", "x AS y"), ["value", "host"]).where(
-        "x.component <> y.component"
-        f" AND least(x.left, y.left) * {100 + percent} >= (x.size + y.size) * {percent}"
-    )
-    return _distinct_pairs(met, "x.node", "y.node")
-
-
 def _distinct_pairs(rows: DataFrame, *ends: str) -> DataFrame:
     return rows.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
+def _overlapping(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose ``full`` sketches are alike."""
+    shared = "bigint(size(array_intersect(a_set, b_set)))"
+    enough = f"{shared} * {100 + percent} >= (bigint(size(a_set)) + size(b_set)) * {percent}"
+    return _with_both(pairs, full, "set", F.col("sketch")).where(enough).select("a", "b")
+
+
 def _verified(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs that pass the estimate from their sketches, and then the exact comparison."""
+    sketched = _with_both(pairs, candidates, "set", F.struct("size", "sketch"))
+    likely = sketched.where(likeness.may_be_alike(F.col("a_set"), F.col("b_set"))).select("a", "b")
+    return staged(keep_alike(_with_both(likely, candidates, "text", F.col("text")), likeness))
 
-    def with_both(rows: DataFrame, name: str, value: Column) -> DataFrame:
-        for end in ("a", "b"):
-            rows = lookup(rows, candidates.select("node", value).toDF(end, f"{end}_{name}"), end)
-        return rows
 
-    sketched = with_both(pairs, "set", F.struct("size", "sketch"))
-    likely = sketched.where(likeness.may_be_alike(F.col("a_set"), F.col("b_set"))).select("a", "b")
-    return staged(keep_alike(with_both(likely, "text", F.col("text")), likeness))
+def _with_both(pairs: DataFrame, nodes: DataFrame, name: str, value: Column) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = lookup(pairs, nodes.select("node", value).toDF(end, f"{end}_{name}"), end)
+    return pairs

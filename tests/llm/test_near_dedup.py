@@ -3,9 +3,10 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from rangebook.llm import near_dedup
+from rangebook.llm import near_dedup, tiles
 from rangebook.llm.near_dedup import find_near_duplicates
 from rangebook.llm.queries import near_duplicate_report
 from rangebook.llm.sketches import Likeness
@@ -48,6 +49,18 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def templated(seed: int, slots: int) -> str:
+    """One text in which every eighth word is either of two."""
+    rng, words = random.Random(seed), prose(slots, 8 * slots).split()
+    words[4::8] = [word + rng.choice("xy") for word in words[4::8]]
+    return " ".join(words)
+
+
+def findings(docs, likeness: Likeness) -> list[tuple]:
+    found = in_order(find_near_duplicates(docs, likeness))
+    return [(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in found]
+
+
 def test_matches_brute_force_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_COMPARISONS_PER_MEMBER", 1)
     chain, passage = prose(1, 700).split(), prose(2, 100)
@@ -62,25 +75,54 @@ def test_matches_brute_force_around_the_threshold(spark, monkeypatch):
     ids = random.Random(0).sample(range(1000), len(texts))
     rows = [*zip(ids, texts), (None, prose(4, 103)), *odd_rows()]
     with losing_executors(spark):
-        found = in_order(find_near_duplicates(documents(spark, rows, "kept", "node", "size")))
-    actual = [(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in found]
+        actual = findings(documents(spark, rows, "kept", "node", "size"), Likeness())
     assert actual == brute_force(rows, width=5)
 
 
-def test_a_large_group_takes_few_comparisons(spark, monkeypatch):
-    compared, verified = [], near_dedup._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs that were sent to be verified."""
+    counts, verified = [], near_dedup._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_takes_few_comparisons(spark, compared):
     rows = [(seed, edited(prose(1, 200), seed % 1000, 1)) for seed in range(1500)]
     found = in_order(find_near_duplicates(documents(spark, rows)))
     assert {row["component_id"] for row in found} == {0}
     assert sum(compared) < 5000
 
 
+def test_few_pairs_of_templated_pages_are_verified(spark, compared):
+    rows = [(seed, templated(seed, 75)) for seed in range(500)]
+    rows += [(500 + seed, edited(templated(seed, 75), seed, 12 + seed)) for seed in range(10)]
+    assert findings(documents(spark, rows), Likeness(shingle_words=4)) == brute_force(rows, width=4)
+    assert sum(compared) < 0.05 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_small_blocks_lose_no_link_between_templated_pages(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 40)
+    rows = [(seed, templated(seed, 32) + " and more" * (seed % 4)) for seed in range(400)]
+    expected = brute_force(rows, width=4)
+    assert 100 < sum(kept for *_, kept in expected) < 380
+    assert findings(documents(spark, rows), Likeness(shingle_words=4)) == expected
+
+
+@pytest.mark.parametrize("universe", [1, 300, 30_000, 10**12])
+def test_overlaps_are_counted_exactly_for_rare_and_frequent_values(universe):
+    rng = random.Random(universe)
+    sets = [{int(universe * rng.random() ** 3) for _ in range(10 * n)} for n in range(130)]
+    first, second = sets[::2], sets[1::3]
+    columns = (pa.chunked_array([list(map(list, side))]) for side in (first, second))
+    assert tiles.count_overlaps(*columns).tolist() == [[len(a & b) for b in second] for a in first]
+
+
 def test_an_empty_table(spark):
     assert in_order(find_near_duplicates(documents(spark, []))) == []
 
