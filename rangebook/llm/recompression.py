@@ -1,4 +1,4 @@
-"""Recompression of word sequences, and the symbol that stands for each window of words.
+"""Recompression of word sequences, and the symbols that stand for passages and windows of words.
 
 A round replaces each run of one symbol by a new symbol, deals all symbols into a left and a right
 class, and replaces each left-right pair by a new symbol (Jeż, "Recompression", JACM 2016). Names
@@ -7,16 +7,22 @@ and classes are hashes of what a symbol stands for, so all tasks agree on them w
 Equal passages are parsed alike, except near their ends. To know exactly where, each symbol carries
 its *context*: the range of words that forces it to be formed. Wherever a window of words occurs,
 the symbols whose context lies inside it are the same, and so is the best of them, its *anchor*.
+The highest of them spell the window out. They are its *parse*, which only equal windows share.
+A passage that is recompressed alone ends as one symbol, its *root*, which only its copies share.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from rangebook.llm.arrays import mix, starts_of_runs
+from rangebook.llm.arrays import mix, owners_of, starts_of_runs
 
 _NO_SYMBOL = np.iinfo(np.uint64).max
 
+# Odd bases, whose powers weigh the symbols of a parse by their place in two independent sums.
+_BASES = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
+
 
 class Symbols(NamedTuple):
     """Symbols for the words ``start`` to ``end``, forced by the words ``low`` to ``high``."""
@@ -52,20 +58,84 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return in_context[best], symbols.start[best]
 
 
+def parses(words: np.ndarray, window: int) -> np.ndarray:
+    """Two rows of numbers that name the parse of each ``window`` consecutive word hashes.
+
+    Each is a sum over the parse's symbols, weighted by place. A new symbol takes the place of its
+    parts in the range of windows that hold its context, so no window is spelt out by itself.
+    """
+    powers = _powers(_BASES, len(words))
+    steps = np.zeros((len(_BASES), len(words) + 1), np.uint64)
+
+    def enter(symbols: Symbols, replaced: np.ndarray | int) -> np.ndarray:
+        own = np.stack([mix(symbols.name, base) for base in _BASES]) * powers[:, symbols.start]
+        rows = _fitting(symbols, len(words), window)
+        for of_base, change in zip(steps, (own - replaced)[:, rows]):
+            np.add.at(of_base, np.maximum(symbols.high[rows] - window, 0), change)
+            np.subtract.at(of_base, symbols.low[rows] + 1, change)
+        return own
+
+    below = _as_symbols(words)
+    terms = enter(below, 0)
+    for level, new in _levels(words, window):
+        terms = np.add.reduceat(terms, np.searchsorted(below.start, level.start), axis=1)
+        terms[:, new], below = enter(level.take(new), terms[:, new]), level
+    count = max(len(words) - window + 1, 0)
+    to_window_start = _powers([pow(base, -1, 2**64) for base in _BASES], count)
+    return np.cumsum(steps[:, :count], axis=1) * to_window_start
+
+
+def roots(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The root of each passage, for passages of ``counts`` word hashes, none of them empty."""
+    names, owners, seed = words, owners_of(counts), 0
+    while len(names) > len(counts):
+        first = np.flatnonzero(starts_of_runs(names, owners))
+        repeats = np.diff(first, append=len(names)) - 1
+        names, owners, runs = names[first], owners[first], np.flatnonzero(repeats)
+        names[runs] = mix(names[runs], repeats[runs])
+
+        is_left = _is_left(names, seed)
+        pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:] & (owners[:-1] == owners[1:]))
+        names[pairs] = mix(names[pairs], names[pairs + 1])
+        names, owners, seed = np.delete(names, pairs + 1), np.delete(owners, pairs + 1), seed + 1
+    return names
+
+
 def recompress(words: np.ndarray, window: int) -> Symbols:
     """The words and all symbols made of them whose context fits in a window, level by level."""
+    made = [_as_symbols(words), *(level.take(new) for level, new in _levels(words, window))]
+    symbols = Symbols(*map(np.concatenate, zip(*made)))
+    return symbols.take(_fitting(symbols, len(words), window))
+
+
+def _as_symbols(words: np.ndarray) -> Symbols:
     start = np.arange(len(words), dtype=np.int32)
-    level = Symbols(words, start, start + 1, start, start + 1)
-    made = [level]
+    return Symbols(words, start, start + 1, start, start + 1)
+
+
+def _levels(words: np.ndarray, window: int) -> Iterator[tuple[Symbols, np.ndarray]]:
+    """The sequence after each naming of runs or of pairs, and where its new symbols are."""
+    level = _as_symbols(words)
     # A round lengthens symbols by a third on average, and their contexts with them.
     for seed in range(int(np.log(max(window / 4, 2)) / np.log(4 / 3)) if len(words) else 0):
         level, runs = _name_runs(level, words)
-        made.append(level.take(runs))
+        yield level, runs
         level, pairs = _name_pairs(level, seed, len(words))
-        made.append(level.take(pairs))
-    symbols = Symbols(*map(np.concatenate, zip(*made)))
-    inside = (symbols.low >= 0) & (symbols.high <= len(words))
-    return symbols.take(np.flatnonzero(inside & (symbols.high - symbols.low <= window)))
+        yield level, pairs
+
+
+def _fitting(symbols: Symbols, n_words: int, window: int) -> np.ndarray:
+    inside = (symbols.low >= 0) & (symbols.high <= n_words)
+    return np.flatnonzero(inside & (symbols.high - symbols.low <= window))
+
+
+def _powers(bases: Sequence[int], count: int) -> np.ndarray:
+    """For each base, its first ``count`` powers modulo 2^64."""
+    return np.cumprod(np.repeat(np.array(bases, np.uint64)[:, None], count, axis=1), axis=1)
+
+
+def _is_left(names: np.ndarray, seed: int) -> np.ndarray:
+    return (mix(names, seed) & 1).astype(bool)
 
 
 def _name_runs(level: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
@@ -89,7 +159,7 @@ def _name_runs(level: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
 
 def _name_pairs(level: Symbols, seed: int, n_words: int) -> tuple[Symbols, np.ndarray]:
     """Merge each left symbol with a right one after it. Also returns where the new symbols are."""
-    is_left = (mix(level.name, seed) & 1).astype(bool)
+    is_left = _is_left(level.name, seed)
     opens = is_left & ~np.append(is_left[1:], True)
     first = np.flatnonzero(~np.append(False, opens[:-1]))
     merged = level.take(first)

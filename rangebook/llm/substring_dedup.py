@@ -1,12 +1,16 @@
 """Substring deduplication by recompression.
 
-1. Tasks recompress their texts under global names, which gives each window of words a high-level
-   symbol, its anchor. Equal windows have equal anchors; see ``recompression``.
-2. Spark counts the anchors. One that occurs once clears all its windows, which is most of a corpus.
-3. The windows under shared anchors are verified: Spark counts their 96-bit fingerprints, and one
-   that occurs once is cleared as well. The windows left are the repeats.
+Runs and pairs of words get global names, level by level; see ``recompression``. Three Spark rounds
+then count those symbols, and each carries on only what is still shared:
 
-Both counts are plain aggregates that are combined before the shuffle, and only what occurs once is
+1. *Anchors* reveal. One that occurs once clears all its windows, which is most of a corpus. The
+   windows left form passages, and only these are recompressed further.
+2. *Roots* verify whole passages. A passage whose root occurs twice is a repeat from end to end, and
+   one of its copies goes on for all of them.
+3. *Parses* verify the windows of the distinct passages. One that occurs once clears its window.
+   The windows left are the repeats.
+
+All counts are plain aggregates that are combined before the shuffle, and only what occurs once is
 sent back to its document. A passage or a document with countless copies therefore costs no more
 than any other, and occurrences are never paired up.
 """
@@ -16,17 +20,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.llm import arrays
 from rangebook.llm.arrays import Words
 from rangebook.llm.frames import KEY, attach, keyed, staged, unused_name, whole_text, with_fields
-from rangebook.llm.recompression import anchors
+from rangebook.llm.recompression import anchors, parses, roots
 from rangebook.operators.relational import lookup
 
 _ANCHORS = "doc long, digest long, start int, end int, symbol long"
-_WINDOWS = "doc long, digest long, start int, high long, low int"
+_PASSAGES = "doc long, digest long, start int, high long, low long, words array<long>"
+_WINDOWS = "doc long, digest long, start int, high long, low int, copies long"
 _FINDINGS = (
     "n_words long, n_removed long, removed_spans array<struct<start:long,end:long>>,"
     " kept_text string"
@@ -47,11 +52,13 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("window must be at least 1")
     texts = keyed(docs, text=whole_text())
     symbols = texts.mapInArrow(partial(_anchored_ranges, window=window), _ANCHORS)
-    unshared = staged(_by_document(_occurring_once(symbols, "symbol")))
+    unshared = staged(_by_document(_occurring_once(symbols, F.count("*"), "symbol")))
 
     suspects = lookup(texts, unshared, KEY, "left")
-    windows = suspects.mapInArrow(partial(_suspect_windows, window=window), _WINDOWS)
-    refuted = _occurring_once(windows, "high", "low").withColumn("end", F.col("start") + 1)
+    passages = suspects.mapInArrow(partial(_suspect_passages, window=window), _PASSAGES)
+    windows = _one_per_root(passages).mapInArrow(partial(_parsed_windows, window=window), _WINDOWS)
+    lone = _occurring_once(windows, F.sum("copies"), "high", "low")
+    refuted = lone.select(*KEY, "start", (F.col("start") + 1).alias("end"))
     earlier = unshared.select(*KEY, F.inline(F.arrays_zip("starts", "ends")).alias("start", "end"))
     name = unused_name(docs.columns)
     cleared = staged(_by_document(refuted.unionByName(earlier))).select(
@@ -67,14 +74,23 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     return with_fields(attach(docs, cleared), findings).drop(name)
 
 
-def _occurring_once(occurrences: DataFrame, *name: str) -> DataFrame:
+def _occurring_once(occurrences: DataFrame, times: Column, *name: str) -> DataFrame:
     place = [column for column in occurrences.columns if column not in name]
     counted = occurrences.groupBy(*name).agg(
-        F.count("*").alias("times"), *(F.min(column).alias(column) for column in place)
+        times.alias("times"), *(F.min(column).alias(column) for column in place)
     )
     return counted.where("times = 1").select(place)
 
 
+def _one_per_root(passages: DataFrame) -> DataFrame:
+    """Each distinct passage with its number of ``copies``. Its place matters only if that is 1."""
+    return passages.groupBy("high", "low").agg(
+        F.count("*").alias("copies"),
+        *(F.min(name).alias(name) for name in (*KEY, "start")),
+        F.first("words").alias("words"),
+    )
+
+
 def _by_document(ranges: DataFrame) -> DataFrame:
     """The ``starts`` and ``ends`` of each document's disjoint ranges; those that touch merge."""
     starts, ends = F.collect_list("start"), F.collect_list("end")
@@ -96,14 +112,37 @@ def _anchored_ranges(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
         yield pa.record_batch(found | {"end": end, "symbol": names[first].view(np.int64)})
 
 
-def _suspect_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The fingerprint of each window that has not been cleared."""
+def _suspect_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The hashed ``words`` of each range of uncleared windows, and two independent roots of it."""
     for batch in arrays.slices(batches):
         words = Words.of(batch["text"])
-        starts, hashes = _uncleared_starts(batch, words, window), words.hashes()
-        high = arrays.window_hashes(hashes, window)[starts].view(np.int64)
-        low = arrays.window_hashes(arrays.mix(hashes, 1), window)[starts].astype(np.int32)
-        yield pa.record_batch(_located(batch, words, starts) | {"high": high, "low": low})
+        starts = _uncleared_starts(batch, words, window)
+        skipped = starts - np.arange(len(starts))
+        first = np.flatnonzero(arrays.starts_of_runs(skipped, words.owners()[starts]))
+        counts = np.diff(first, append=len(starts)) + window - 1
+        hashes = words.hashes()[arrays.ranges(starts[first], counts)]
+        named = {
+            "high": roots(hashes, counts).view(np.int64),
+            "low": roots(arrays.mix(hashes, 0), counts).view(np.int64),
+            "words": arrays.to_lists(hashes.view(np.int64), counts),
+        }
+        yield pa.record_batch(_located(batch, words, starts[first]) | named)
+
+
+def _parsed_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the passages, with 96 bits that name its parse."""
+    for batch in arrays.slices(batches, "words"):
+        hashes, counts = arrays.from_lists(batch["words"])
+        offsets, owner = arrays.offsets_of(counts)[:-1], arrays.owners_of(counts - window + 1)
+        at = arrays.ranges(offsets, counts - window + 1)
+        high, low = (names[at] for names in parses(hashes.view(np.uint64), window))
+        named = {
+            "start": (np.asarray(batch["start"])[owner] + at - offsets[owner]).astype(np.int32),
+            "high": high.view(np.int64),
+            "low": (low >> 32).astype(np.int32),
+            "copies": batch["copies"].take(owner),
+        }
+        yield pa.record_batch({name: batch[name].take(owner) for name in KEY} | named)
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> pa.StructArray:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from rangebook.llm.arrays import mix
 from rangebook.llm.queries import repeated_substring_report
-from rangebook.llm.recompression import anchors
+from rangebook.llm.recompression import anchors, parses, roots
 from rangebook.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.support import digest, documents, in_order, odd_rows, prose, sample_rows, split_words
 from tests.support.tables import bag
@@ -44,6 +44,35 @@ def test_equal_windows_get_equal_anchors_in_any_surroundings(seed, vocabulary, w
         assert seen.setdefault(tokens[start : start + window].tobytes(), anchor) == anchor
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    seed=st.integers(0, 2**32),
+    vocabulary=st.sampled_from([1, 2, 3, 8, 1000]),
+    window=st.integers(1, 60),
+    period=st.integers(1, 70),
+)
+def test_windows_share_a_parse_exactly_if_they_are_equal(seed, vocabulary, window, period):
+    rng = np.random.default_rng(seed)
+    passage = np.resize(rng.integers(vocabulary, size=period), window + 3)
+    gaps = [rng.integers(vocabulary + 1, size=rng.integers(12)) for _ in range(6)]
+    tokens = np.concatenate([part for gap in gaps for part in (gap, passage)]).astype(np.uint64)
+    names = list(zip(*parses(mix(tokens, seed), window)))
+    windows = [tokens[at : at + window].tobytes() for at in range(len(tokens) - window + 1)]
+    assert len(set(names)) == len(set(windows)) == len(set(zip(names, windows, strict=True)))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=30).map(tuple), min_size=1))
+def test_passages_share_a_root_exactly_if_they_are_equal(passages):
+    def named(some: list[tuple]) -> list[int]:
+        words = mix(np.concatenate(some).astype(np.uint64), 7)
+        return roots(words, np.array([len(passage) for passage in some])).tolist()
+
+    names = named(passages)
+    assert names == [named([passage])[0] for passage in passages]
+    assert len(set(names)) == len(set(passages))
+
+
 def test_anchors_are_far_fewer_than_windows():
     names, _ = anchors(mix(np.arange(20_000, dtype=np.uint64), 0), window=35)
     assert len(set(names)) < len(names) / 7
@@ -71,6 +100,15 @@ def test_matches_brute_force(spark, window):
     assert all(row["kept_text"] == (row["text"] or "") for row in found if not row["n_removed"])
 
 
+@pytest.mark.parametrize("window", [1, 35])
+def test_a_passage_of_many_copies_still_reveals_a_lone_excerpt(spark, window):
+    passage = prose(1, 200)
+    texts = [passage] * 50 + [f"{prose(2, 40)} {' '.join(passage.split()[60:95])} {prose(3, 40)}"]
+    found = in_order(remove_repeated_substrings(documents(spark, [*enumerate(texts)]), window))
+    expected = [kept for *_, kept in brute_force(texts, window)]
+    assert [split_words(row["kept_text"]) for row in found] == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     found = in_order(remove_repeated_substrings(documents(spark, rows)))
