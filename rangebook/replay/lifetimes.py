@@ -5,8 +5,9 @@ would remove, so each can decide the other. Ids and foreign keys are known befor
 and with them everything that each delete could ever reach. What is left is to guess which
 statements fail, derive all lifetimes from the guess, and judge every statement again. A verdict
 depends only on earlier ones, so repeating this ends at the serial result, after as many passes
-as the longest chain of statements that decide one another. A pass judges only the deletes, and
-the inserts whose parent is new or within reach of one; all other requests are judged once.
+as the longest chain of statements that decide one another. The first pass judges the deletes, and
+the inserts whose parent is new or within reach of one. A later pass judges only those of them that
+lie next to a verdict which has just changed. All other requests are judged once.
 """
 
 from collections.abc import Collection, Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from rangebook.database import Database
 from rangebook.model import TABLES
 from rangebook.operators.deletes import TARGET, existing_targets, trace_deletes
-from rangebook.operators.relational import lookup, same_rows, union_all, with_match
+from rangebook.operators.relational import lookup, union_all, with_match
 from rangebook.operators.scans import by_number, with_preceding
 from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import REJECTED
@@ -36,6 +37,7 @@ ALWAYS, NEVER = -(2**63) + 1, 2**63 - 1
 _DECISIVE = ("students", "exercises", "reports", "grades")
 _BOOKINGS = "lab_reservations"
 _ROW = ["table_name", "row_id"]
+_FAULT = ["request_id", "turn", "verb"]
 _IS_UNBORN = "born IS NULL OR born >= turn"
 _IS_DOOMED = "effect = 'deleted' AND asset_id IS NULL"
 
@@ -67,6 +69,50 @@ class Lifetimes:
     effects: DataFrame
 
 
+class _Pass(NamedTuple):
+    """The mentions that a pass judges, as ``parents`` and ``deletes``, and what it needs for that.
+
+    ``threats`` and ``excused`` are those of the deletes. ``doomed`` has the targets that would take
+    a parent or a threat along, and ``causes`` all deletes of those targets.
+    """
+
+    parents: DataFrame
+    deletes: DataFrame
+    threats: DataFrame
+    excused: DataFrame
+    doomed: DataFrame
+    causes: DataFrame
+
+    def faults(self, failed: DataFrame) -> DataFrame:
+        """The requests that are orphaned or blocked if just the turns in ``failed`` fail."""
+        row_deaths = _row_deaths(self.doomed, _deaths(self.causes, failed))
+        if self.deletes.isEmpty():
+            return _absent(self.parents, failed, row_deaths).select(_FAULT)
+        row_deaths = materialize(row_deaths)
+        blocked = _blocked(self.deletes, self.threats, self.excused, failed, row_deaths)
+        return _absent(self.parents, failed, row_deaths).select(_FAULT).union(blocked)
+
+    def next_to(self, changed: DataFrame) -> "_Pass | None":
+        """The part that the verdicts of the ``changed`` turns can decide, if there is any."""
+        redated = _among(self.doomed, _among(self.causes, changed, ["turn"]), TARGET)
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return _among(rows, redated, _ROW).union(_among(rows, changed.toDF("born"), ["born"]))
+
+        parents, threats = materialize_all(
+            _among(self.parents, touched(self.parents), ["request_id"]),
+            _among(self.threats, touched(self.threats), TARGET),
+        )
+        needed = parents.select(_ROW).union(threats.select(_ROW))
+        if needed.isEmpty():
+            return None
+        deletes, doomed = materialize_all(
+            _among(self.deletes, threats, TARGET), _among(self.doomed, needed, _ROW)
+        )
+        excused, causes = _among(self.excused, threats, TARGET), _among(self.causes, doomed, TARGET)
+        return _Pass(parents, deletes, threats, excused, doomed, causes)
+
+
 def settle_lifetimes(db: Database, log: DataFrame, kinds: Kinds) -> Lifetimes:
     """Judge the inserts and deletes of ``log``, whose requests have ``turn`` and ``new_id``."""
     possible = _with_all_inserts(db, log, kinds)
@@ -83,23 +129,15 @@ def settle_lifetimes(db: Database, log: DataFrame, kinds: Kinds) -> Lifetimes:
         ],
     )
     threats = _threats(effects, log)
-    excused = _excused(threats, effects, mentions)
+    at_stake, threats, excused = materialize_all(
+        _at_stake(mentions, effects), threats, _excused(threats, effects, mentions)
+    )
+    causes = mentions.where("verb = 'delete'").withColumnRenamed("row_id", "target_id")
+    doomed = effects.where(_IS_DOOMED).select(*TARGET, *_ROW)
+    failed, faults = _settle(_Pass(at_stake, causes, threats, excused, doomed, causes), invalid)
 
-    at_stake = materialize(_at_stake(mentions, effects))
-    unborn = at_stake.where(_IS_UNBORN).select("turn")
-    failed = materialize(invalid.union(unborn).distinct())
-    while True:
-        deaths = _deaths(mentions, failed)
-        row_deaths = materialize(_row_deaths(effects, deaths))
-        blocked = mentions.limit(0)
-        if targets:
-            blocked = _blocked(mentions, threats, excused, failed, row_deaths)
-        orphaned, guessed = _absent(at_stake, failed, row_deaths), failed
-        failed = materialize(union_all([invalid, orphaned, blocked]).select("turn").distinct())
-        if same_rows(failed, guessed):
-            break
-
-    absent = _absent(mentions, failed, row_deaths)
+    deaths, blocked = _deaths(causes, failed), faults.where("verb = 'delete'")
+    absent = _absent(mentions, failed, _row_deaths(doomed, deaths))
     casualties = lookup(effects, deaths, TARGET, "left_semi")
     return Lifetimes(*materialize_all(_annotate(log, absent, blocked), deaths, casualties))
 
@@ -110,6 +148,27 @@ def candidate_rows(log: DataFrame, name: str, *extra: str) -> DataFrame:
     return requests.typed_inserts(inserts, name, "turn", "new_id AS id", *extra)
 
 
+def _settle(whole: _Pass, invalid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns that fail, the ``invalid`` ones included, and the requests that are at fault."""
+    unborn = whole.parents.where(_IS_UNBORN).select("turn")
+    guessed = materialize(invalid.union(unborn).distinct())
+    faults = materialize(whole.faults(guessed))
+    while True:
+        failed = invalid.union(faults.select("turn")).distinct()
+        changed = failed.union(guessed).groupBy("turn").count().where("count = 1").select("turn")
+        guessed, changed = materialize_all(failed, changed)
+        part = None if changed.isEmpty() else whole.next_to(changed)
+        if part is None:
+            return guessed, faults
+        again = part.parents.select("request_id").union(part.deletes.select("request_id"))
+        standing = lookup(faults, again, "request_id", "left_anti")
+        faults = materialize(standing.unionByName(part.faults(guessed)))
+
+
+def _among(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+
+
 def _with_all_inserts(db: Database, log: DataFrame, kinds: Kinds) -> Database:
     """Every row that can exist at some turn, except bookings, which move between their parents."""
     grown = (name for verb, name in kinds if verb == "insert" and name != _BOOKINGS)
@@ -178,18 +237,15 @@ def _threats(effects: DataFrame, log: DataFrame) -> DataFrame:
     return blocking.withColumn("born", F.expr(f"coalesce(born, {ALWAYS})"))
 
 
-def _deaths(mentions: DataFrame, failed: DataFrame) -> DataFrame:
+def _deaths(deletes: DataFrame, failed: DataFrame) -> DataFrame:
     """The turn of each target's first delete that finds it and does not fail."""
-    deletes = lookup(mentions.where("verb = 'delete' AND born < turn"), failed, "turn", "left_anti")
-    return deletes.groupBy("target_table", F.expr("row_id AS target_id")).agg(
-        F.expr("min(turn) AS died")
-    )
+    applied = lookup(deletes.where("born < turn"), failed, "turn", "left_anti")
+    return applied.groupBy(*TARGET).agg(F.expr("min(turn) AS died"))
 
 
-def _row_deaths(effects: DataFrame, deaths: DataFrame) -> DataFrame:
+def _row_deaths(doomed: DataFrame, deaths: DataFrame) -> DataFrame:
     """The turn at which each row goes, with the first of the targets that take it along."""
-    doomed = lookup(effects.where(_IS_DOOMED), deaths, TARGET)
-    return doomed.groupBy(_ROW).agg(F.expr("min(died) AS died"))
+    return lookup(doomed, deaths, TARGET).groupBy(_ROW).agg(F.expr("min(died) AS died"))
 
 
 def _absent(mentions: DataFrame, failed: DataFrame, row_deaths: DataFrame) -> DataFrame:
@@ -213,7 +269,7 @@ def _excused(threats: DataFrame, effects: DataFrame, mentions: DataFrame) -> Dat
 
 
 def _blocked(
-    mentions: DataFrame,
+    deletes: DataFrame,
     threats: DataFrame,
     excused: DataFrame,
     failed: DataFrame,
@@ -226,7 +282,6 @@ def _blocked(
         dated = lookup(stored, row_deaths, _ROW, "left")
         return dated.withColumn("died", F.expr(f"coalesce(died, {NEVER})")).where("born < died")
 
-    deletes = mentions.where("verb = 'delete'").withColumnRenamed("row_id", "target_id")
     events = [
         with_death(threats).selectExpr(*TARGET, "stack(2, born, 1, died, -1) AS (turn, change)"),
         with_death(excused).where("born < turn AND turn <= died").selectExpr("*", "1 AS excused"),
@@ -239,7 +294,7 @@ def _blocked(
     order = by_number("turn").cut_for_hot_keys(moments, TARGET)
     held = with_preceding(moments, TARGET, order, sums={"living": "change"})
     held = held.where("living > excused").select(*TARGET, "turn")
-    return materialize(lookup(deletes, held, held.columns).select("request_id", "turn"))
+    return lookup(deletes, held, held.columns).select(_FAULT)
 
 
 def _annotate(log: DataFrame, absent: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from rangebook import Database, Store, delete, open_database
 from rangebook.jobs.changes import catch_up, export_model_changes
 from rangebook.jobs.load import load_dataset
 from rangebook.model import TABLES
+from rangebook.replay import lifetimes
 from rangebook.replay.job import VERDICTS, replay_write_requests
 from rangebook.session import GROUP_LIMIT_SETTING
 from tests.support import serial
@@ -87,6 +88,32 @@ def test_statements_that_decide_one_another(spark, check):
     assert list(applied.values()) == [succeeds for succeeds, _ in script]
 
 
+def test_a_later_pass_judges_only_the_requests_next_to_a_changed_verdict(check, monkeypatch):
+    judged, faults = [], lifetimes._Pass.faults
+
+    def watched(part, failed):
+        requests = plain(part.parents, "request_id") + plain(part.deletes, "request_id")
+        judged.append({request_id // 100 for (request_id,) in requests})
+        return faults(part, failed)
+
+    monkeypatch.setattr(lifetimes._Pass, "faults", watched)
+    report = {"exercise_id": 1, "content": "", "submitted_at": "2027-01-01 00:00"}
+    script = [
+        # The student stays, so their report is stored, so its grade is, so the report stays.
+        (True, [("insert", "reports", {"student_id": 6, **report})]),
+        (True, [("insert", "grades", {"exercise_id": 2, "report_id": 16})]),
+        (False, [("delete", "students", {"student_id": 6})]),
+        (True, [("insert", "reports", {"student_id": 6, **report})]),
+        (True, [("insert", "grades", {"exercise_id": 2, "report_id": 17})]),
+        (False, [("delete", "reports", {"report_id": 17})]),
+        *((True, [("delete", "exercises", {"exercise_id": n})]) for n in range(5, 15)),
+    ]
+    applied = check(classroom_inputs() | {"write_requests": log_of(script)})
+    assert list(applied.values()) == [succeeds for succeeds, _ in script]
+    assert judged[0] == set(applied)
+    assert judged[1:] == [{1, 2, 3, 4, 5, 6}, {5}, {3, 6}, {5}]
+
+
 def test_of_two_interleaved_statements_the_one_that_began_first_goes_first(check):
     def update(table: str, row: str, first: dict, second: dict) -> list[tuple]:
         return [(table, 1, {}), (table, 2, {row: 1} | second), (table, 1, {row: 1} | first)]
