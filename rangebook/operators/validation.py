@@ -151,28 +151,41 @@ def refuse_repeats(
     return judged
 
 
-def _first_served(
-    waiting: DataFrame, stored: DataFrame, unique: Sequence[Sequence[str]]
-) -> DataFrame:
-    """The rows that get all their unique values when served by ``arrival``.
+def _first_served(rows: DataFrame, stored: DataFrame, unique: Sequence[Sequence[str]]) -> DataFrame:
+    """The rows that have a rival, and get all their unique values when served by ``arrival``.
 
-    In each pass, a row wins if it is the first in line for every one of them.
+    In each pass, a row wins if it is the first in line for every one of them. Rows without a rival
+    decide nobody's fate, so they are never written down.
     """
-    winners, taken = [], stored
+    contest, winners = _contest(rows, unique, stored).where("has_rival AND NOT is_taken"), []
     while True:
-        for columns in unique:
-            waiting = lookup(waiting, taken.select(*columns), columns, "left_anti")
-        contest = waiting.withColumn("wins", F.lit(True))
-        for columns in unique:
-            firsts = waiting.groupBy(*columns).agg(F.expr("min(arrival) AS _first"))
-            wins = F.expr("wins AND coalesce(_first = arrival, true)")
-            placed = lookup(contest, firsts, columns, "left")
-            contest = placed.withColumn("wins", wins).drop("_first")
-        contest = materialize(contest)
+        contest = materialize(contest.select(*rows.columns, "wins"))
         taken, waiting = (contest.where(side).drop("wins") for side in ("wins", "NOT wins"))
         winners.append(taken)
         if waiting.isEmpty():
             return union_all(winners)
+        for columns in unique:
+            waiting = lookup(waiting, taken.select(*columns), columns, "left_anti")
+        contest = _contest(waiting, unique)
+
+
+def _contest(rows: DataFrame, unique: Sequence[Sequence[str]], *stored: DataFrame) -> DataFrame:
+    """Add whether a row ``wins`` all its values, and whether any ``has_rival`` or ``is_taken``."""
+    contest = rows.selectExpr("*", "true AS wins", "false AS has_rival", "false AS is_taken")
+    for columns in unique:
+        claims = union_all([rows, *(held.select(*columns) for held in stored)])
+        lines = claims.groupBy(*columns).agg(
+            F.expr("min(arrival) AS _first"),
+            F.expr("count(*) > 1 AS _shared"),
+            F.expr("any(arrival IS NULL) AS _stored"),
+        )
+        contest = lookup(contest, lines, columns, "left").selectExpr(
+            *rows.columns,
+            "wins AND coalesce(_first = arrival, true) AS wins",
+            "has_rival OR _shared IS TRUE AS has_rival",
+            "is_taken OR _stored IS TRUE AS is_taken",
+        )
+    return contest
 
 
 def unique_columns(table: Table) -> list[list[str]]:
