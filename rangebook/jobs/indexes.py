@@ -16,16 +16,11 @@ from rangebook.model import TABLES, Table
 from rangebook.operators.relational import union_all
 from rangebook.operators.skew import find_hot_keys
 from rangebook.session import in_parallel, rows_per_file
-from rangebook.sources.layout import MAX_RANGES, Layout
+from rangebook.sources.layout import FILES_PER_BUCKET, MAX_RANGES, MOST_GROWTH, Layout
 from rangebook.sources.store import Store, Written, existing_store
 
 BUCKET_COLUMNS = {"exercises": "id", "grades": "exercise_id"}
 
-# One task reads a whole bucket. It is planned to hold this many full files at most, and may grow
-# to a multiple of that.
-_FILES_PER_BUCKET = 16
-_MOST_GROWTH = 4
-
 # Spark's own limit.
 _MOST_BUCKETS = 100_000
 
@@ -75,7 +70,7 @@ def choose_layout(table: Table, rows: DataFrame, n_rows: float, exercises: Layou
     n_files, buckets = ceil(n_rows / rows_per_file(spark)), 0
     if table.name == "exercises":
         busy_cores = min(spark.sparkContext.defaultParallelism, max(n_files, 4))
-        buckets = min(max(busy_cores, ceil(n_files / _FILES_PER_BUCKET)), _MOST_BUCKETS)
+        buckets = min(max(busy_cores, ceil(n_files / FILES_PER_BUCKET)), _MOST_BUCKETS)
     elif table.name in BUCKET_COLUMNS and exercises:
         shared = Layout(BUCKET_COLUMNS[table.name], exercises.buckets)
         buckets = exercises.buckets if _can_hold(shared, rows, n_rows) else 0
@@ -91,10 +86,10 @@ def layout_for_more(stored: Layout, rows: DataFrame, n_rows: float) -> Layout:
 
 def _can_hold(layout: Layout, rows: DataFrame, n_rows: float) -> bool:
     """Whether no bucket would be too much for one task, by the rows' number or by a hot key."""
-    planned = _FILES_PER_BUCKET * rows_per_file(rows.sparkSession)
+    planned = FILES_PER_BUCKET * rows_per_file(rows.sparkSession)
     if not layout.buckets or n_rows <= planned:
         return True
-    fits_on_average = n_rows <= _MOST_GROWTH * planned * layout.buckets
+    fits_on_average = n_rows <= MOST_GROWTH * planned * layout.buckets
     return fits_on_average and not find_hot_keys(rows, [layout.bucket_by], planned)
 
 

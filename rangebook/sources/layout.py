@@ -24,6 +24,14 @@ RANGE = "id_range"
 # Ranges beyond this many share the folders of earlier ones, however far apart the ids lie.
 MAX_RANGES = 4096
 
+# One task reads a whole bucket. It is planned to hold this many full files at most, and may grow
+# to a multiple of that.
+FILES_PER_BUCKET = 16
+MOST_GROWTH = 4
+
+# SQL for the bucket of a stored row, which Spark writes at the end of its file's name.
+_BUCKET = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
+
 # SQL for the ``File`` that a row of a stored table was read from.
 _PATH = "concat('tables/', substring_index(_metadata.file_path, '/tables/', -1))"
 FILE_OF_ROW = f"struct({_PATH} AS path, _metadata.file_size AS size) AS _file"
@@ -45,6 +53,16 @@ def is_in_files(files: Sequence[File]) -> Column:
     return F.expr(f"_metadata.file_size IN ({sizes}) AND {_PATH} IN ({paths})")
 
 
+def bucket_sizes(table: DataFrame, added: DataFrame) -> DataFrame:
+    """The ``count`` of a table's rows in each ``bucket`` that has any of the ``added`` ones.
+
+    Both must be scans of bucketed files. No column is read, and no file of any other bucket.
+    """
+    (grown,) = added.agg(F.collect_set(F.expr(_BUCKET))).first()
+    in_grown = f"{_BUCKET} IN ({', '.join(map(str, grown)) or 'NULL'})"
+    return table.where(in_grown).selectExpr(f"{_BUCKET} AS bucket").groupBy("bucket").count()
+
+
 @dataclass(frozen=True)
 class Layout:
     """Buckets by a column, id ranges, both, or by default neither."""

@@ -17,9 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rangebook.session import in_parallel
+from rangebook.session import in_parallel, rows_per_file
 from rangebook.sources.filesystem import Folder
-from rangebook.sources.layout import File, Layout, is_in_files
+from rangebook.sources.layout import (
+    FILES_PER_BUCKET,
+    MOST_GROWTH,
+    File,
+    Layout,
+    bucket_sizes,
+    is_in_files,
+)
 from rangebook.sources.scratch import scratch_path
 
 
@@ -120,7 +127,10 @@ class Store:
         append: Changes | None = None,
         marks: Mapping | None = None,
     ) -> None:
-        """Publish a new version: first the replaced tables, then the appended rows."""
+        """Publish a new version: first the replaced tables, then the appended rows.
+
+        A table gives up its buckets once one of them has grown too large for a task.
+        """
         replace, append = replace or {}, append or {}
         changes = [*replace.items(), *append.items()]
         written = in_parallel(self.spark, [partial(self.write, *change) for change in changes])
@@ -128,8 +138,23 @@ class Store:
             tables = self.tables | dict(zip(replace, written))
             for name, rows in zip(append, written[len(replace) :]):
                 tables[name] = tables[name] + rows if name in tables else rows
+            for name in replace.keys() | append.keys():
+                if name in self and self._overfills_a_bucket(self.tables[name], tables[name]):
+                    ranges_only = Layout(ids_per_range=tables[name].layout.ids_per_range)
+                    tables[name] = dataclasses.replace(tables[name], layout=ranges_only)
             self._publish(tables, self.marks | dict(marks or {}))
 
+    def _overfills_a_bucket(self, before: Written, after: Written) -> bool:
+        new = tuple(sorted(set(after.folders).difference(before.folders)))
+        if not new or not after.layout.buckets:
+            return False
+        limit = MOST_GROWTH * FILES_PER_BUCKET * rows_per_file(self.spark)
+        # Rows that all differ take more than a bit each, so a small table need not be counted.
+        if 8 * sum(map(self._folder.size, after.folders)) <= limit:
+            return False
+        added = self.read(dataclasses.replace(after, folders=new))
+        return not bucket_sizes(self.read(after), added).where(F.col("count") > limit).isEmpty()
+
     def start_over(self, tables: Mapping[str, Written], marks: Mapping | None = None) -> None:
         """Publish a version that has only the given tables and marks."""
         with self._lock:

@@ -16,7 +16,7 @@ from rangebook.plans.results.leaderboards import group_leaderboard, group_totals
 from rangebook.plans.teaching.catalogue import cve_usage
 from rangebook.session import FILE_ROWS_SETTING
 from rangebook.sources import revisions
-from rangebook.sources.layout import Layout
+from rangebook.sources.layout import Layout, bucket_sizes
 from tests.support import serial
 from tests.support.plans import NO_BROADCASTS, files_read, plan_text, shuffles
 from tests.support.settings import overridden
@@ -159,6 +159,30 @@ def test_a_flood_of_grades_on_one_exercise_ends_their_buckets(spark, db, tmp_pat
     assert open_database(spark, store_dir)["grades"].count() == db["grades"].count() + 2000
 
 
+def test_any_writer_that_overfills_a_bucket_bit_by_bit_ends_the_buckets(spark, store_dir):
+    store, buckets = Store(spark, store_dir), []
+    spread = spark.range(80).selectExpr("id", "id AS owner")
+    store.commit({"items": store.write("items", spread, Layout("owner", 8, 1000))})
+    with overridden(spark, {FILE_ROWS_SETTING: "1"}):
+        for first in (100, 200, 300):
+            hot = spark.range(first, first + 22).selectExpr("id", "7L AS owner")
+            grown = revisions.Revision(store, store.tables["items"]).extended(hot)
+            revisions.commit_revisions(store, {"items": grown})
+            buckets.append(Store(spark, store_dir).tables["items"].layout.buckets)
+    assert buckets == [8, 8, 0] and store.tables["items"].layout == Layout(ids_per_range=1000)
+    assert store.read(store.tables["items"], indexed=True).count() == 80 + 3 * 22
+
+
+def test_only_the_buckets_that_grew_are_counted_and_without_retired_files(spark, store_dir):
+    store = Store(spark, store_dir)
+    stored = revisions.Revision(store, store.write("numbers", spark.range(80), Layout("id", 8)))
+    edited = stored.edited(revisions.dropping(spark.range(7, 8)))
+    added = store.write("numbers", edited.fresh, Layout("id", 8))
+    sizes = bucket_sizes(store.read(edited.kept + added), store.read(added))
+    assert [row["count"] for row in sizes.collect()] == [edited.fresh.count()]
+    assert files_read(sizes, "numbers") == 1
+
+
 def test_a_store_without_a_layout_can_be_indexed_in_any_folder(spark, loaded_classroom, tmp_path):
     folder = str(tmp_path / "it's a store, too")
     before = open_database(spark, loaded_classroom).save_as(folder)
