@@ -6,12 +6,14 @@ from functools import cache, partial
 from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rangebook.model import TABLES
 from rangebook.operators.sieve import drop_copies
 from rangebook.session import in_parallel, is_worth_filtering
 from rangebook.sources.export import input_size, read_table
 from rangebook.sources.revisions import Edit, Revision, commit_revisions
+from rangebook.sources.sequences import IdSequence
 from rangebook.sources.store import Changes, Store
 
 # The tables of an export in which a row can have been sent more than once.
@@ -27,6 +29,8 @@ RESENT_TABLES = frozenset(
     }
 )
 
+_NUMBERED = tuple(name for name, table in TABLES.items() if table.key == ("id",))
+
 # A store of model tables has one of two marks: its rows all passed the rules on their way in, or
 # they were taken as they are from the export that the mark names.
 VALIDATED_MARK = "validated"
@@ -43,7 +47,8 @@ class Database:
     ``Database(spark)`` is empty. ``export`` is the folder that unvalidated rows came from, if
     any, and ``with_copies`` names the tables that may still hold a row more than once.
     ``changed`` names those that differ from the store and version it was ``opened_at``. Of the
-    tables with ``revisions``, only the files that differ have to be written.
+    tables with ``revisions``, only the files that differ have to be written. ``sequences`` know
+    how far each table's ids had come when it was opened.
     """
 
     spark: SparkSession
@@ -53,6 +58,7 @@ class Database:
     opened_at: tuple[str, int] | None = None
     changed: frozenset[str] = frozenset()
     revisions: Mapping[str, Revision] = field(default_factory=dict)
+    sequences: Mapping[str, IdSequence] = field(default_factory=dict)
 
     @classmethod
     def of_export(cls, spark: SparkSession, data_dir: str, by_position: bool = False) -> "Database":
@@ -60,7 +66,8 @@ class Database:
             name: cache(partial(read_table, spark, data_dir, table, by_position))
             for name, table in TABLES.items()
         }
-        return cls(spark, readers, RESENT_TABLES, str(data_dir))
+        sequences = {name: IdSequence(name, readers[name]) for name in _NUMBERED}
+        return cls(spark, readers, RESENT_TABLES, str(data_dir), sequences=sequences)
 
     @classmethod
     def of_store(cls, store: Store) -> "Database":
@@ -68,7 +75,12 @@ class Database:
         export = store.marks.get(EXPORT_MARK)
         base = cls.of_export(store.spark, export) if export else cls(store.spark)
         stored = {name: Revision(store, store.tables[name]) for name in TABLES if name in store}
-        return replace(base._with_revisions(stored), opened_at=(store.root, store.version))
+        sequences = {name: IdSequence.of_store(store, name) for name in _NUMBERED if name in stored}
+        return replace(
+            base._with_revisions(stored),
+            opened_at=(store.root, store.version),
+            sequences={**base.sequences, **sequences},
+        )
 
     @property
     def validated(self) -> bool:
@@ -115,6 +127,22 @@ class Database:
         nulls = (f"CAST(NULL AS {f.type}) AS {f.name}" for f in TABLES[name].fields)
         return self.spark.range(0).selectExpr(*nulls)
 
+    def used_ids(self, name: str) -> DataFrame:
+        """Ids that new ones must exceed: the last of the table's sequence, and any unsaved ones."""
+        if name not in self.sequences:
+            return self.submitted(name).select("id")
+        last = F.lit(self.sequences[name].last).cast("bigint").alias("id")
+        used = self.spark.range(0, 1, numPartitions=1).select(last)
+        if name not in self.changed:
+            return used
+        unsaved = self.revisions[name].fresh if name in self.revisions else self.submitted(name)
+        return used if unsaved is None else used.union(unsaved.select("id"))
+
+    def sequence_marks(self, *names: str) -> dict:
+        """The marks with which a commit keeps the id sequences of these tables."""
+        marks = [self.sequences[name].mark for name in names if name in self.sequences]
+        return dict(in_parallel(self.spark, marks))
+
     def keyed(self, name: str, id_as: str, *columns: str) -> DataFrame:
         """A table ready to be joined: its id under the name of a foreign key, then ``columns``."""
         return self[name].selectExpr(f"id AS {id_as}", *columns)
@@ -168,6 +196,7 @@ class Database:
         """Commit the changed tables to the store that they came from, along with other changes."""
         revised = {name: self.revisions[name] for name in self.changed if name in self.revisions}
         whole = {name: self[name] for name in self.changed if name not in revised}
+        marks = self.sequence_marks(*self.changed) | dict(marks or {})
         commit_revisions(store, revised, whole | dict(replace or {}), append, marks)
 
     def save(self) -> "Database":
@@ -179,11 +208,12 @@ class Database:
         return Database.of_store(store)
 
     def save_as(self, output_dir: str) -> "Database":
-        """Write all tables to a new store."""
+        """Write all tables to a new store, in which their id sequences go on."""
         store = Store(self.spark, output_dir, version=0)
+        origin = {VALIDATED_MARK: True} if self.validated else {EXPORT_MARK: self.export}
         store.commit(
             replace={name: self.scan(name) for name in self.readers},
-            marks={VALIDATED_MARK: True} if self.validated else {EXPORT_MARK: self.export},
+            marks=origin | self.sequence_marks(*self.readers),
         )
         return Database.of_store(store)
 

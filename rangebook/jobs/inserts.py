@@ -1,6 +1,6 @@
 """Apply the log's inserts to one table at a time.
 
-Accepted requests are numbered on from the table's highest id, in request order, and appended.
+Accepted requests are numbered by the table's id sequence, in request order, and appended.
 The same commit lists them in ``<table>_inserts`` and the others, with their reason, in
 ``<table>_inserts_quarantine``. A later run takes only the requests that neither lists.
 
@@ -155,7 +155,7 @@ def _insert_requests(work: Workspace, name: str) -> DataFrame:
                 judged = _by_statement(judged, earlier, fail_statements)
             elif name == "lab_reservations":
                 judged = _by_statement(judged, earlier, partial(_admit_statements, db))
-            numbered = with_new_ids(judged, db.submitted(name), by_number("request_id"), ACCEPTED)
+            numbered = with_new_ids(judged, db.used_ids(name), by_number("request_id"), ACCEPTED)
             layout = None
             if name in store:
                 stored_layout, good = store.tables[name].layout, numbered.where(ACCEPTED)
@@ -164,6 +164,7 @@ def _insert_requests(work: Workspace, name: str) -> DataFrame:
         store.commit(
             replace={name: stored.result() + accepted.select(table.columns)},
             append=dict(zip(journals, (accepted, rejected))),
+            marks=db.sequence_marks(name),
         )
     return union_all(store[journal] for journal in journals)
 
@@ -191,8 +192,13 @@ def award_missing_bonuses(
     with scratch_scope(spark), concurrently(spark) as submit:
         stored = submit(work.stored_copy, table.name)
         missing = materialize(due.join(claims.select(pair).distinct(), pair, "left_anti"))
-        numbered = with_new_ids(missing, claims, order.cut_for_hot_keys(missing, []))
+        order = order.cut_for_hot_keys(missing, [])
+        numbered = with_new_ids(missing, db.used_ids(table.name), order)
         raised = add_early_point(with_defaults(numbered, table), "true")
         awards = store.write(table.name, raised.select(table.columns))
-    store.commit(replace={table.name: stored.result() + awards}, append={"bonus_awards": awards})
+    store.commit(
+        replace={table.name: stored.result() + awards},
+        append={"bonus_awards": awards},
+        marks=db.sequence_marks(table.name),
+    )
     return store["bonus_awards"].selectExpr(*pair, "id AS new_id", "bonus_grade AS stored_bonus")

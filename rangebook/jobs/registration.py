@@ -145,7 +145,7 @@ def _judge(store: Store, table: Table, rows: DataFrame, origin: str) -> DataFram
         unique = validation.unique_columns(table)
         judged = validation.refuse_repeats(materialize(judged), stored, unique, "id")
         ordered = (materialize(judged) if unique else judged).withColumnRenamed("id", "_order")
-        judged = with_new_ids(ordered, stored, by_number("_order"), ACCEPTED)
+        judged = with_new_ids(ordered, db.used_ids(table.name), by_number("_order"), ACCEPTED)
     else:
         judged = refuse_matching(judged, stored, "repeated_key")
     return judged.select(*table.columns, "origin", *_IDENTITY, "reason", "unreadable_values")

@@ -52,7 +52,7 @@ def insert(
     """Append a batch to a table, under the table's rule and all of its constraints.
 
     Values may be typed or text, and absent columns take their defaults. Without an ``id`` column
-    the accepted rows are numbered on from the table's highest id. ``order_by``, a unique integer
+    the accepted rows are numbered by the table's id sequence. ``order_by``, a unique integer
     column, decides that numbering and who wins a contested value or lab; the default is the
     order in which the batch is read.
     """
@@ -75,7 +75,7 @@ def insert(
     rejected = _rejections(table, judged.drop("_arrival"), on_error)
     accepted = judged.where(ACCEPTED)
     if not has_key:
-        accepted = materialize(with_new_ids(accepted, db.submitted(name), by_number("_arrival")))
+        accepted = materialize(with_new_ids(accepted, db.used_ids(name), by_number("_arrival")))
     return WriteResult(db.extended(name, accepted.select(table.columns)), rejected)
 
 

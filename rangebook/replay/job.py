@@ -69,8 +69,11 @@ def replay_write_requests(
 
 
 def _enqueue(store: Store, log: DataFrame, requests_per_step: int) -> None:
-    """Store new requests with their ``turn``, ``step`` and ``new_id``, which are then final."""
-    requests = log.dropDuplicates(["request_id"])
+    """Store new requests with their ``turn``, ``step`` and ``new_id``, which are then final.
+
+    The same commit moves the id sequences, so no writer between two steps gets one of these ids.
+    """
+    db, requests = Database.of_store(store), log.dropDuplicates(["request_id"])
     if QUEUE in store:
         requests = requests.join(store[QUEUE], "request_id", "left_anti")
     requests = materialize(requests)
@@ -79,14 +82,13 @@ def _enqueue(store: Store, log: DataFrame, requests_per_step: int) -> None:
     first_step = store.marks.get(_PLANNED, 0)
     statements = with_preceding(_statements(requests), [], by_number("turn"), {"ahead": "size"})
     step = f"{first_step} + ahead div {requests_per_step} AS step"
+    numbered, reservations = _with_new_ids(db, requests)
     planned = lookup(
-        _with_new_ids(store, requests),
-        statements.selectExpr("statement_id", "turn", step, "reason"),
-        "statement_id",
+        numbered, statements.selectExpr("statement_id", "turn", step, "reason"), "statement_id"
     )
     written = store.write(QUEUE, planned)
     (last_step,) = store.read(written).selectExpr(f"coalesce(max(step), {first_step})").first()
-    store.commit(append={QUEUE: written}, marks={_PLANNED: last_step + 1})
+    store.commit(append={QUEUE: written}, marks=reservations | {_PLANNED: last_step + 1})
 
 
 def _statements(requests: DataFrame) -> DataFrame:
@@ -100,18 +102,16 @@ def _statements(requests: DataFrame) -> DataFrame:
     return materialize(refuse(statements, rules))
 
 
-def _with_new_ids(store: Store, requests: DataFrame) -> DataFrame:
-    used = [store[name].selectExpr(f"'{name}' AS target_table", "id") for name in INSERTABLE]
-    if QUEUE in store:
-        used.append(store[QUEUE].selectExpr("target_table", "new_id AS id").dropna())
-    one_per_table = union_all(used).groupBy("target_table").agg(F.expr("max(id) AS highest"))
+def _with_new_ids(db: Database, requests: DataFrame) -> tuple[DataFrame, dict]:
+    """The requests with a ``new_id`` for each insert, and the marks that reserve these ids."""
     is_insert = f"verb = 'insert' AND {is_one_of('target_table', INSERTABLE)}"
-    return (
-        with_position(requests, ["target_table"], by_number("request_id"), "new_id", is_insert)
-        .join(F.broadcast(one_per_table), "target_table", "left")
-        .withColumn("new_id", F.expr("new_id + coalesce(highest, 0)"))
-        .drop("highest")
-    )
+    needed = dict(requests.where(is_insert).groupBy("target_table").count().collect())
+    marks = in_parallel(db.spark, [partial(db.sequences[t].mark, n) for t, n in needed.items()])
+    last = F.lit(None)
+    for name in needed:
+        last = F.when(F.col("target_table") == name, db.sequences[name].last or 0).otherwise(last)
+    placed = with_position(requests, ["target_table"], by_number("request_id"), "new_id", is_insert)
+    return placed.withColumn("new_id", F.col("new_id") + last), dict(marks)
 
 
 def _run_step(store: Store, step: int) -> None:
