@@ -16,7 +16,7 @@ from rangebook.replay.bookings import replay_bookings
 from rangebook.replay.lifetimes import Kinds, Lifetimes, settle_lifetimes
 from rangebook.replay.values import IS_ERROR, replay_table, settle_statements
 from rangebook.session import in_parallel
-from rangebook.sources.requests import DELETABLE, INSERTABLE, UPDATABLE, named_row, read_log
+from rangebook.sources.requests import REPLAYABLE, named_row, read_log_with_catalogue
 from rangebook.sources.scratch import materialize, scratch_scope
 from rangebook.sources.store import Store, open_store
 
@@ -26,7 +26,7 @@ _PLANNED, _DONE = "replay steps planned", "replay steps done"
 
 _IS_SUPPORTED = " OR ".join(
     f"(verb = '{verb}' AND {is_one_of('target_table', tables)})"
-    for verb, tables in (("insert", INSERTABLE), ("update", UPDATABLE), ("delete", DELETABLE))
+    for verb, tables in REPLAYABLE.items()
 )
 
 
@@ -43,13 +43,16 @@ def replay_write_requests(
     of a statement apply in request order, and a delete is blocked only by grades that outlive the
     whole statement. A statement that mixes verbs or tables fails.
 
+    Inserts may go to any table, the catalogue's too. A unique value or a link is refused while a
+    row holds it, and is free again once that row has been deleted.
+
     The tables are committed after about every ``requests_per_step`` requests, and a later run goes
     on from there, followed by any requests that are new. The result has one row per statement:
     whether it was ``applied``, its ``rows_changed``, and the ``reason`` of its first bad row.
     """
     store = open_store(spark, output_dir)
     load_export(store, data_dir)
-    _enqueue(store, read_log(spark, data_dir), requests_per_step)
+    _enqueue(store, read_log_with_catalogue(spark, data_dir), requests_per_step)
     for step in range(store.marks.get(_DONE, 0), store.marks[_PLANNED]):
         with scratch_scope(spark):
             _run_step(store, step)
@@ -104,7 +107,7 @@ def _statements(requests: DataFrame) -> DataFrame:
 
 def _with_new_ids(db: Database, requests: DataFrame) -> tuple[DataFrame, dict]:
     """The requests with a ``new_id`` for each insert, and the marks that reserve these ids."""
-    is_insert = f"verb = 'insert' AND {is_one_of('target_table', INSERTABLE)}"
+    is_insert = f"verb = 'insert' AND {is_one_of('target_table', tuple(db.sequences))}"
     needed = dict(requests.where(is_insert).groupBy("target_table").count().collect())
     marks = in_parallel(db.spark, [partial(db.sequences[t].mark, n) for t, n in needed.items()])
     last = F.lit(None)
@@ -121,7 +124,7 @@ def _run_step(store: Store, step: int) -> None:
     lifetimes = settle_lifetimes(db, sound, kinds)
     db, verdicts = _insert_and_update(db, lifetimes, kinds)
 
-    missing = f"{named_row(DELETABLE)} IS NULL OR size(absent) > 0"
+    missing = f"{named_row(REPLAYABLE['delete'])} IS NULL OR size(absent) > 0"
     deletes = lifetimes.log.where("verb = 'delete'")
     deletes = settle_statements(refuse(deletes, [("not_found", missing), ("blocked", "blocked")]))
     reasons = union_all(
@@ -140,7 +143,8 @@ def _insert_and_update(
     """The database after the inserts and updates of all tables, and the verdicts on them."""
     targets = sorted({name for verb, name in kinds if verb != "delete"})
     replays = {name: partial(replay_table, db, lifetimes.log, name, kinds) for name in targets}
-    if any(name in ("lab_reservations", "laboratories", "instructors") for _, name in kinds):
+    ends_bookings = any(("delete", name) in kinds for name in ("laboratories", "instructors"))
+    if "lab_reservations" in targets or ends_bookings:
         replays["lab_reservations"] = partial(replay_bookings, db, lifetimes)
     replayed, verdicts = dict(zip(replays, in_parallel(db.spark, replays.values()))), []
     if "lab_reservations" in replayed:

@@ -8,6 +8,9 @@ depends only on earlier ones, so repeating this ends at the serial result, after
 as the longest chain of statements that decide one another. The first pass judges the deletes, and
 the inserts whose parent is new or within reach of one. A later pass judges only those of them that
 lie next to a verdict which has just changed. All other requests are judged once.
+
+An insert also fails while another row holds one of its unique values. Those that have such a rival
+are judged in every pass; see ``claims``.
 """
 
 from collections.abc import Collection, Iterator
@@ -25,6 +28,7 @@ from rangebook.operators.relational import lookup, union_all, with_match
 from rangebook.operators.scans import by_number, with_preceding
 from rangebook.operators.validation import check_values
 from rangebook.operators.verdicts import REJECTED
+from rangebook.replay.claims import claimed_columns, contested_claims, lost_claims
 from rangebook.session import in_parallel
 from rangebook.sources import requests
 from rangebook.sources.requests import of_kind
@@ -34,7 +38,7 @@ from rangebook.sources.scratch import materialize, materialize_all
 ALWAYS, NEVER = -(2**63) + 1, 2**63 - 1
 
 # The tables whose inserts can decide the fate of other tables' statements.
-_DECISIVE = ("students", "exercises", "reports", "grades")
+_DECISIVE = ("students", "exercises", "reports", "grades", *requests.CATALOGUE_INSERTABLE)
 _BOOKINGS = "lab_reservations"
 _ROW = ["table_name", "row_id"]
 _FAULT = ["request_id", "turn", "verb"]
@@ -59,8 +63,9 @@ class _Pointer(NamedTuple):
 class Lifetimes:
     """What the inserts and deletes of a stretch of the log come to.
 
-    ``log`` has two more columns: ``absent`` lists the columns in which a request names a row that
-    does not exist at its turn, and ``blocked`` flags the deletes that a grade holds back.
+    ``log`` has three more columns: ``absent`` lists the columns in which a request names a row that
+    does not exist at its turn, ``repeats`` is the reason of an insert whose unique value is taken,
+    and ``blocked`` flags the deletes that a grade holds back.
     ``deaths`` has the turn at which each deleted target ``died``, and ``effects`` its casualties.
     """
 
@@ -113,10 +118,25 @@ class _Pass(NamedTuple):
         return _Pass(parents, deletes, threats, excused, doomed, causes)
 
 
+class _Rivals(NamedTuple):
+    """The contested ``claims``, with the ``doomed`` and ``causes`` of their rows, as in a pass."""
+
+    claims: DataFrame
+    doomed: DataFrame
+    causes: DataFrame
+
+    def losers(self, failed: DataFrame) -> DataFrame:
+        """The ``lost_claims`` if just the turns in ``failed`` fail."""
+        row_deaths = _row_deaths(self.doomed, _deaths(self.causes, failed))
+        dated = lookup(with_match(self.claims, failed, "stillborn"), row_deaths, _ROW, "left")
+        held_until = F.expr(f"if(stillborn, NULL, coalesce(died, {NEVER}))")
+        return lost_claims(dated.withColumn("held_until", held_until))
+
+
 def settle_lifetimes(db: Database, log: DataFrame, kinds: Kinds) -> Lifetimes:
     """Judge the inserts and deletes of ``log``, whose requests have ``turn`` and ``new_id``."""
     possible = _with_all_inserts(db, log, kinds)
-    deletes = requests.named_targets(log.where("verb = 'delete'"))
+    deletes = requests.named_targets(log.where("verb = 'delete'"), requests.REPLAYABLE["delete"])
     targets = existing_targets(
         possible, deletes, (name for verb, name in kinds if verb == "delete")
     )
@@ -134,12 +154,14 @@ def settle_lifetimes(db: Database, log: DataFrame, kinds: Kinds) -> Lifetimes:
     )
     causes = mentions.where("verb = 'delete'").withColumnRenamed("row_id", "target_id")
     doomed = effects.where(_IS_DOOMED).select(*TARGET, *_ROW)
-    failed, faults = _settle(_Pass(at_stake, causes, threats, excused, doomed, causes), invalid)
+    whole = _Pass(at_stake, causes, threats, excused, doomed, causes)
+    rivals = _rivals(possible, kinds, whole)
+    failed, faults, losers = _settle(whole, rivals, invalid)
 
     deaths, blocked = _deaths(causes, failed), faults.where("verb = 'delete'")
     absent = _absent(mentions, failed, _row_deaths(doomed, deaths))
     casualties = lookup(effects, deaths, TARGET, "left_semi")
-    return Lifetimes(*materialize_all(_annotate(log, absent, blocked), deaths, casualties))
+    return Lifetimes(*materialize_all(_annotate(log, absent, blocked, losers), deaths, casualties))
 
 
 def candidate_rows(log: DataFrame, name: str, *extra: str) -> DataFrame:
@@ -148,21 +170,41 @@ def candidate_rows(log: DataFrame, name: str, *extra: str) -> DataFrame:
     return requests.typed_inserts(inserts, name, "turn", "new_id AS id", *extra)
 
 
-def _settle(whole: _Pass, invalid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The turns that fail, the ``invalid`` ones included, and the requests that are at fault."""
+def _rivals(possible: Database, kinds: Kinds, whole: _Pass) -> _Rivals | None:
+    """The rows that vie for unique values, if there are any."""
+    names = [name for verb, name in kinds if verb == "insert" and claimed_columns(TABLES[name])]
+    if not names:
+        return None
+    claims = contested_claims({name: possible[name] for name in names})
+    claims = materialize(claims.withColumn("turn", F.expr(f"coalesce(turn, {ALWAYS})")))
+    if claims.isEmpty():
+        return None
+    # A link has no id, and never dies here: it only goes with a parent, which never comes back.
+    doomed = materialize(_among(whole.doomed, claims, _ROW))
+    return _Rivals(claims, doomed, materialize(_among(whole.causes, doomed, TARGET)))
+
+
+def _settle(
+    whole: _Pass, rivals: _Rivals | None, invalid: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The turns that fail, the ``invalid`` ones included; the faults; and the rivals that lose."""
     unborn = whole.parents.where(_IS_UNBORN).select("turn")
     guessed = materialize(invalid.union(unborn).distinct())
     faults = materialize(whole.faults(guessed))
     while True:
-        failed = invalid.union(faults.select("turn")).distinct()
+        losers = rivals.losers(guessed) if rivals else None
+        failing = (rows.select("turn") for rows in (invalid, faults, losers) if rows is not None)
+        failed = union_all(failing).distinct()
         changed = failed.union(guessed).groupBy("turn").count().where("count = 1").select("turn")
         guessed, changed = materialize_all(failed, changed)
-        part = None if changed.isEmpty() else whole.next_to(changed)
-        if part is None:
-            return guessed, faults
-        again = part.parents.select("request_id").union(part.deletes.select("request_id"))
-        standing = lookup(faults, again, "request_id", "left_anti")
-        faults = materialize(standing.unionByName(part.faults(guessed)))
+        if changed.isEmpty():
+            return guessed, faults, losers
+        if part := whole.next_to(changed):
+            again = part.parents.select("request_id").union(part.deletes.select("request_id"))
+            standing = lookup(faults, again, "request_id", "left_anti")
+            faults = materialize(standing.unionByName(part.faults(guessed)))
+        elif not rivals:
+            return guessed, faults, losers
 
 
 def _among(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
@@ -184,14 +226,14 @@ def _with_bad_values(log: DataFrame, kinds: Kinds) -> DataFrame:
 
 
 def _pointers() -> Iterator[_Pointer]:
-    for name in requests.DELETABLE:
+    for name in requests.REPLAYABLE["delete"]:
         yield _Pointer("delete", name, "id", requests.ROW_COLUMNS[name], name)
     for name in requests.UPDATABLE:
         if name != _BOOKINGS:
             yield _Pointer("update", name, "id", requests.ROW_COLUMNS[name], name)
-    for name in requests.INSERTABLE:
+    for name in requests.REPLAYABLE["insert"]:
         for field in TABLES[name].foreign_keys:
-            in_log = requests.LOG_COLUMNS.get(field.name, field.name)
+            in_log = requests.log_column(field)
             yield _Pointer("insert", name, field.name, in_log, field.parent)
             if field.name in requests.UPDATABLE.get(name, ()):
                 yield _Pointer("update", name, field.name, in_log, field.parent)
@@ -297,9 +339,15 @@ def _blocked(
     return lookup(deletes, held, held.columns).select(_FAULT)
 
 
-def _annotate(log: DataFrame, absent: DataFrame, blocked: DataFrame) -> DataFrame:
+def _annotate(
+    log: DataFrame, absent: DataFrame, blocked: DataFrame, losers: DataFrame | None
+) -> DataFrame:
     per_request = absent.groupBy("request_id").agg(F.expr("collect_set(column_name) AS absent"))
     annotated = log.join(per_request, "request_id", "left").withColumn(
         "absent", F.expr("coalesce(absent, array())")
     )
+    if losers is None:
+        annotated = annotated.withColumn("repeats", F.lit(None).cast("string"))
+    else:
+        annotated = annotated.join(losers.drop("turn"), "request_id", "left")
     return with_match(annotated, blocked.select("request_id"), "blocked")

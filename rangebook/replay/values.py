@@ -35,15 +35,17 @@ def settle_statements(judged: DataFrame) -> DataFrame:
 
 def judge_inserts(db: Database, log: DataFrame, name: str) -> DataFrame:
     """A table's insert requests as rows with a ``reason``; overlaps are not looked at yet."""
-    rows = candidate_rows(log, name, "absent")
+    rows = candidate_rows(log, name, "absent", "repeats")
     if name == "grades":
         rows = with_final_grade(rows)
     elif name == "bonus_grades":
-        exercises = union_all([db["exercises"], candidate_rows(log, "exercises")])
-        early = early_exercises(db.with_tables(exercises=exercises))
+        timed = ("exercises", "attack_scenarios")
+        possible = {table: union_all([db[table], candidate_rows(log, table)]) for table in timed}
+        early = early_exercises(db.with_tables(**possible))
         rows = with_match(rows, early.select("exercise_id"), "is_early")
         rows = add_early_point(rows, "is_early AND NOT array_contains(absent, 'exercise_id')")
     judged = refuse(check_values(rows, TABLES[name]), [("unknown_parent", "size(absent) > 0")])
+    judged = judged.withColumn("reason", F.coalesce("reason", "repeats")).drop("repeats")
     return settle_statements(materialize(judged))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rangebook.functions.literals import is_unreadable, read_literal
 from rangebook.functions.text import is_one_of
 from rangebook.model import ID, TABLES, TEXT, Field
-from rangebook.sources.export import read_input
+from rangebook.sources.export import SCHEMAS, read_input
 
 # The tables that the log writes to and, for updates, the columns that it can set.
 INSERTABLE = ("students", "exercises", "reports", "grades", "bonus_grades", "lab_reservations")
@@ -32,7 +32,20 @@ DELETABLE = (
     "reports",
 )
 
-# The column in which an update or a delete names its row.
+# A replay also applies statements on the catalogue, which may use these further columns.
+CATALOGUE_INSERTABLE = tuple(name for name in TABLES if name not in INSERTABLE)
+CATALOGUE_DELETABLE = ("attack_scenarios", "cves")
+CATALOGUE_COLUMNS = """
+    cve_id bigint, reference string, name string, ip string, level string, type string,
+    description string, needed_time string"""
+
+REPLAYABLE = {
+    "insert": INSERTABLE + CATALOGUE_INSERTABLE,
+    "update": tuple(UPDATABLE),
+    "delete": DELETABLE + CATALOGUE_DELETABLE,
+}
+
+# The column in which a request names a row of each table, as its target or as a parent.
 ROW_COLUMNS = {
     "instructors": "instructor_id",
     "laboratories": "lab_id",
@@ -44,11 +57,10 @@ ROW_COLUMNS = {
     "grades": "grade_id",
     "bonus_grades": "bonus_id",
     "lab_reservations": "reservation_id",
+    "attack_scenarios": "attack_scenario_id",
+    "cves": "cve_id",
 }
 
-# Columns of the model that the log calls otherwise.
-LOG_COLUMNS = {"submitted_by": "student_id"}
-
 _HEADER = ("request_id", "statement_id", "issued_at")
 
 
@@ -57,6 +69,17 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "write_requests")
 
 
+def read_log_with_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_log`` with the ``CATALOGUE_COLUMNS``, which are null where a file lacks them."""
+    schema = f"{SCHEMAS['write_requests']}, {CATALOGUE_COLUMNS}"
+    return spark.read.schema(schema).parquet(f"{data_dir}/write_requests.parquet")
+
+
+def log_column(field: Field) -> str:
+    """The column in which a request gives the value of a field."""
+    return ROW_COLUMNS[field.parent] if field.parent else field.name
+
+
 def of_kind(log: DataFrame, verb: str, *tables: str) -> DataFrame:
     """The rows of a log that have one verb and are meant for some tables."""
     return log.where(f"verb = '{verb}' AND {is_one_of('target_table', tables)}")
@@ -71,7 +94,7 @@ def typed_inserts(requests: DataFrame, table: str, *extra: str) -> DataFrame:
     """Insert requests as rows of ``table`` without an id, with defaults for omitted values."""
     fields = [field for field in TABLES[table].supplied if field.name != "id"]
     defaults = {f.name: F.expr(f"coalesce({f.name}, '{f.default}')") for f in fields if f.default}
-    renamed = {name: F.expr(source) for name, source in LOG_COLUMNS.items()}
+    renamed = {f.name: F.col(log_column(f)) for f in fields if log_column(f) != f.name}
     return _typed(requests.withColumns(defaults | renamed), fields, *extra)
 
 
@@ -88,9 +111,9 @@ def named_row(tables: Iterable[str]) -> str:
     return f"CASE target_table {cases} END"
 
 
-def named_targets(requests: DataFrame) -> DataFrame:
+def named_targets(requests: DataFrame, tables: Iterable[str] = DELETABLE) -> DataFrame:
     """Delete requests as a ``target_table`` and a ``target_id``."""
-    return requests.selectExpr(*_HEADER, "target_table", f"{named_row(DELETABLE)} AS target_id")
+    return requests.selectExpr(*_HEADER, "target_table", f"{named_row(tables)} AS target_id")
 
 
 def _typed(requests: DataFrame, fields: list[Field], *extra: str) -> DataFrame:

@@ -177,8 +177,7 @@ class _Generator:
             "issued_at": datetime(2026, 3, 7, 23) + timedelta(hours=self.random.randrange(60)),
             "verb": verb,
             "target_table": table,
-            **{column: self.pointer(name) for name, column in ROW_COLUMNS.items()},
-            "attack_scenario_id": self.pointer("attack_scenarios"),
+            **{col: self.pointer(name) for name, col in ROW_COLUMNS.items() if name != "cves"},
             "first_name": mostly(NAMES, [*BAD_NAMES, "NULL"]),
             "last_name": mostly(NAMES, [*BAD_NAMES, "NULL"]),
             "date_birth": mostly(["2004-02-29", " 0001-01-01 ", "1582-10-10"], [*BAD_DAYS, None]),

@@ -2,18 +2,19 @@
 
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from rangebook.database import Database
-from rangebook.model import DATE, ID, MARK, TABLES, TEXT, TIMESTAMP, OnDelete
-from rangebook.sources.requests import DELETABLE, INSERTABLE, LOG_COLUMNS, ROW_COLUMNS, UPDATABLE
+from rangebook.model import DATE, DURATION, ID, MARK, TABLES, TEXT, TIMESTAMP, OnDelete
+from rangebook.sources.requests import REPLAYABLE, ROW_COLUMNS, UPDATABLE, log_column
 
 Tables = dict[str, dict[tuple, dict]]
 
 _SPELLINGS = {
     DATE: r"\d{4}-\d\d-\d\d",
     TIMESTAMP: r"\d{4}-\d\d-\d\d (?!24)\d\d:\d\d(:\d\d)?",
+    DURATION: r"\d\d?:[0-5]\d(:[0-5]\d)?",
     MARK: r"[+-]?\d+(\.\d+)?",
 }
 
@@ -46,6 +47,10 @@ def read(text: str | None, kind: str) -> object:
     if kind == MARK:
         require(Decimal(text).copy_abs() < Decimal("99.995"))
         return _two_places(Decimal(text))
+    if kind == DURATION:
+        length = timedelta(**dict(zip(("hours", "minutes", "seconds"), map(int, text.split(":")))))
+        require(length <= timedelta(days=1))
+        return length
     try:
         moment = datetime.fromisoformat(text)
     except ValueError as error:
@@ -58,9 +63,9 @@ def _two_places(number: Decimal) -> Decimal:
 
 
 def new_row(name: str, request: dict, new_id: int) -> dict:
-    row = {"id": new_id}
-    for field in TABLES[name].supplied[1:]:
-        literal = request.get(LOG_COLUMNS.get(field.name, field.name))
+    row = {}
+    for field in TABLES[name].supplied:
+        literal = new_id if field.name == "id" else request.get(log_column(field))
         row[field.name] = read(field.default if literal is None else literal, field.type)
     return row
 
@@ -93,7 +98,11 @@ def put(tables: Tables, name: str, row: dict) -> None:
         for other in tables[name].values():
             apart = other["end_time"] <= row["start_time"] or row["end_time"] <= other["start_time"]
             require(apart or other["lab_id"] != row["lab_id"])
-    tables[name][(row["id"],)] = row
+    for column in (field.name for field in TABLES[name].fields if field.unique):
+        require(all(other[column] != row[column] for other in tables[name].values()))
+    key = tuple(row[column] for column in TABLES[name].key)
+    require("id" in row or key not in tables[name])
+    tables[name][key] = row
 
 
 def without(tables: Tables, name: str, ids: list) -> Tables:
@@ -114,7 +123,7 @@ def without(tables: Tables, name: str, ids: list) -> Tables:
 
 def replay(tables: Tables, log: list[dict]) -> tuple[Tables, dict[int, bool]]:
     """The tables after a whole log, and whether each statement was applied."""
-    last_id = Counter({t: max((key[0] for key in tables[t]), default=0) for t in INSERTABLE})
+    last_id = Counter({t: max((key[0] for key in tables[t]), default=0) for t in tables})
     statements, applied = defaultdict(list), {}
     for _, request in sorted({request["request_id"]: request for request in log}.items()):
         last_id[request["target_table"]] += request["verb"] == "insert"
@@ -130,9 +139,8 @@ def replay(tables: Tables, log: list[dict]) -> tuple[Tables, dict[int, bool]]:
 
 def _run(before: Tables, requests: list[dict]) -> Tables:
     (verb, name), *others = {(request["verb"], request["target_table"]) for request in requests}
-    allowed = {"insert": INSERTABLE, "update": UPDATABLE, "delete": DELETABLE}
-    require(not others and name in allowed.get(verb, ()))
-    named = [request.get(ROW_COLUMNS[name]) for request in requests]
+    require(not others and name in REPLAYABLE.get(verb, ()))
+    named = [request.get(ROW_COLUMNS.get(name)) for request in requests]
     if verb == "delete":
         return without(before, name, named)
     tables = before | {name: dict(before[name])}
