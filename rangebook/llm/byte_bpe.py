@@ -13,7 +13,7 @@ Steps 1 and 2 are written to the shared folder, so a lost executor cannot renumb
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from rangebook.llm.arrays import from_lists, from_varints, offsets_of, slices, to_lists, to_varints
 from rangebook.llm.frames import columns_except, packed, staged, unpacked, whole_text
+from rangebook.llm.pretokens import split_texts
 from rangebook.llm.vocabulary import Vocabulary
 from rangebook.sources.layout import Layout
 from rangebook.sources.scratch import scratch_path
@@ -103,10 +104,10 @@ class _Block:
         self.n_bytes = 0
         self.batches = []
 
-    def add(self, batch: pa.RecordBatch, split: Callable[[str], list[str]]) -> None:
+    def add(self, batch: pa.RecordBatch, pattern: str) -> None:
         per_text = [
-            np.fromiter(map(self.numbers.__getitem__, split(text)), np.int32)
-            for text in batch["text"].to_pylist()
+            np.fromiter(map(self.numbers.__getitem__, words), np.int32)
+            for words in split_texts(batch["text"], pattern)
         ]
         # Copying the packed rows frees the texts that came in the same buffer.
         rows = batch["row"].take(np.arange(len(batch)))
@@ -132,10 +133,9 @@ class _Block:
 def _cut_into_blocks(
     batches: Iterable[pa.RecordBatch], pattern: str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    split, block = regex.compile(pattern).findall, _Block()
-    names = count(TaskContext.get().partitionId() << 32)
+    block, names = _Block(), count(TaskContext.get().partitionId() << 32)
     for batch in slices(batches):
-        block.add(batch, split)
+        block.add(batch, pattern)
         if block.n_bytes >= block_bytes or len(block.numbers) >= BLOCK_WORDS:
             yield from block.rows(next(names))
             block = _Block()

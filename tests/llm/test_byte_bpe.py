@@ -5,6 +5,7 @@ import random
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 
 from rangebook.llm.arrays import from_varints, to_varints
 from rangebook.llm.byte_bpe import BLOCK_BYTES, decode_tokens, encode_texts
+from rangebook.llm.pretokens import split_texts
 from rangebook.llm.queries import RANK_FILE, token_report
 from rangebook.llm.vocabulary import LONG_WORD_BYTES, Vocabulary
 from tests.llm.support import digest, documents, in_order, odd_rows, prose, sample_rows
@@ -28,6 +30,7 @@ TRICKY = [
     "a  b   c \n\n d\t\te    f\x1c\x1d \x85 ",
     "<|endoftext|> 12345678 3.14 ½ ² Ⅷ",
     "漢字とカナ, русский, عربي, é, 👩‍👩‍👧",
+    "\U000323b0's \ua7ce'll 1\U00011de0'd",
     "=" * 5000 + " " * 3000 + "ab" * 2000,
 ]
 
@@ -63,6 +66,15 @@ def test_short_and_long_words_merge_as_in_the_library_under_any_ranks(seed):
     assert found == list(map(library_for(made_up).encode_ordinary, words))
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_classed_as_in_the_library(pattern):
+    characters = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    texts = [characters[start : start + 64] for start in range(0, len(characters), 64)]
+    library = library_for(Vocabulary.of(SINGLE_BYTES, pattern))
+    found = ["".join(words) for words in split_texts(pa.array(texts), pattern)]
+    assert found == [bytes(library.encode_ordinary(text)).decode() for text in texts]
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="each byte"):
         Vocabulary.of({b"a": 0})
