@@ -47,8 +47,15 @@ _ANNOUNCED = (
     r"\b(\w+(?:[!#$%&*?^~]+\w+)+)",
 )
 _CANDIDATE = "array<struct<start:long,end:long,before:string,candidate:string,after:string>>"
+_SECRETS = "array<struct<kind:string,start:long,end:long,probability:double,value_start:long>>"
 _SECRET = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "probability": pa.float64(),
+        "value_start": pa.int64(),
+    }
 )
 
 
@@ -124,14 +131,17 @@ def fit_secret_model(
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Add ``secrets``: ``(kind, start, end, probability)`` in code points, the end excluded.
+    """Add ``secrets``: ``(kind, start, end, probability, value_start)``, places in code points.
+
+    A span is the whole match, its end excluded. The credential itself begins at ``value_start``,
+    which in an assignment comes after the name and the sign.
 
     The leftmost matches of each of ``PATTERNS`` are always reported, whatever probability the
     network gives them. It adds the candidates that reach its threshold as ``LEARNED_KIND``, unless
     a match already holds them. The order is by start, then by kind. A null text has no secrets.
     """
 
-    @F.arrow_udf("array<struct<kind:string,start:long,end:long,probability:double>>")
+    @F.arrow_udf(_SECRETS)
     def secrets(texts: pa.Array) -> pa.Array:
         parts = arrays.slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([_scan(part["text"], model) for part in parts])
@@ -157,16 +167,21 @@ def _scan(texts: pa.Array, model: SecretModel) -> pa.ListArray:
     spans = [[] for _ in strings]
     for kind, (pattern, least) in PATTERNS.items():
         for row in _holding(texts, pattern):
-            found = (m.span(m.lastindex) for m in re.finditer(pattern, strings[row], re.ASCII))
-            spans[row] += [(kind, start, end) for start, end in found if end - start >= least]
+            matches = re.finditer(pattern, strings[row], re.ASCII)
+            long_enough = (match for match in matches if len(match[match.lastindex]) >= least)
+            spans[row] += [(kind, it.start(), *it.span(it.lastindex)) for it in long_enough]
     for own, candidates in zip(spans, _candidate_spans(texts)):
-        own += _uncovered(candidates, own)
+        added = _uncovered(candidates, [span[2:] for span in own])
+        own += [(LEARNED_KIND, start, start, end) for start, end in added]
 
-    examples = [_example(text, *span[1:]) for text, own in zip(strings, spans) for span in own]
+    examples = [_example(text, *span[2:]) for text, own in zip(strings, spans) for span in own]
     probabilities = iter(model.probabilities(examples).tolist())
     secrets = []
     for own in spans:
-        scored = [(*span, probability) for span, probability in zip(own, probabilities)]
+        scored = [
+            (kind, start, end, probability, value_start)
+            for (kind, start, value_start, end), probability in zip(own, probabilities)
+        ]
         reported = [s for s in scored if s[0] != LEARNED_KIND or s[3] >= model.threshold]
         secrets.append(sorted(reported, key=lambda secret: secret[1]))
     return pa.array(secrets, pa.list_(_SECRET))
@@ -194,12 +209,12 @@ def _outermost(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [span for span, reached in zip(ordered, reach) if span[1] > reached]
 
 
-def _uncovered(candidates: list[tuple[int, int]], matches: list[tuple]) -> list[tuple]:
-    """The candidates that lie within none of the matches ``(kind, start, end)``."""
-    ordered = sorted(match[1:] for match in matches)
+def _uncovered(candidates: list[tuple[int, int]], values: list[tuple]) -> list[tuple[int, int]]:
+    """The candidates that lie within none of the matched ``values``, each ``(start, end)``."""
+    ordered = sorted(values)
     starts = [start for start, _ in ordered]
     reach = list(accumulate((end for _, end in ordered), max, initial=0))
-    return [(LEARNED_KIND, s, e) for s, e in candidates if reach[bisect_right(starts, s)] < e]
+    return [(s, e) for s, e in candidates if reach[bisect_right(starts, s)] < e]
 
 
 def _example(text: str, start: int, end: int) -> Example:
