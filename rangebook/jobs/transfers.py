@@ -9,7 +9,7 @@ from rangebook.jobs.workspace import Workspace
 from rangebook.operators.relational import lookup, with_match
 from rangebook.operators.verdicts import ACCEPTED, refuse
 from rangebook.operators.writes import overwriting
-from rangebook.plans.results.gradebook import student_scenario_final_grades
+from rangebook.plans.results.gradebook import CompactGradebook
 
 TRANSFERS = "transfers"
 REFUSED = "transfers_quarantine"
@@ -87,20 +87,29 @@ def _judge(db: Database, moves: DataFrame) -> DataFrame:
 
 
 def _with_results(db: Database, moved: DataFrame) -> DataFrame:
-    """Add the gradebook's figures for the movers alone, in their old and in their new group."""
-    students = db["students"].drop("group_id")
+    """Add the gradebook's figures for the movers alone, in their old and in their new group.
+
+    A group's results are summed once, and each mover adds what their own bonuses change. So the
+    many who join a large group are never paired with each of its scenarios.
+    """
+    both_groups = "explode(array(old_group_id, new_group_id)) AS group_id"
+    places = moved.selectExpr("student_id AS id", both_groups)
+    placed = db["students"].drop("group_id").join(places, "id")
+    book = CompactGradebook(db.with_tables(students=placed))
+    cents = F.sum(to_cents("final_scenario_grade"))
+    gain = F.sum(to_cents("(final_scenario_grade - group_result)"))
+    of_group = book.group_results().groupBy("group_id").agg(F.count("*"), cents)
+    of_student = book.own_results().groupBy("student_id", "group_id").agg(gain)
     figures = moved
     for age in ("old", "new"):
-        placed = students.join(
-            moved.selectExpr("student_id AS id", f"{age}_group_id AS group_id"), "id"
-        )
-        results = student_scenario_final_grades(db.spark, db.with_tables(students=placed))
-        in_cents = results.withColumn("cents", to_cents("final_scenario_grade"))
-        totals = in_cents.groupBy("student_id").agg(
-            F.count("*").alias(f"{age}_scenarios"),
-            rounded_mean("sum(cents)", "count(cents)").alias(f"{age}_average"),
+        group, scenarios = f"{age}_group_id", f"{age}_scenarios"
+        shared = lookup(figures, of_group.toDF(group, scenarios, "cents"), group, "left")
+        figures = (
+            shared.join(of_student.toDF("student_id", group, "gain"), ["student_id", group], "left")
+            .withColumn(f"{age}_average", rounded_mean("cents + coalesce(gain, 0)", scenarios))
+            .fillna(0, [scenarios])
+            .drop("cents", "gain")
         )
-        figures = figures.join(totals, "student_id", "left").fillna(0, [f"{age}_scenarios"])
     return figures.select(
         *moved.columns, "old_scenarios", "new_scenarios", "old_average", "new_average"
     )

@@ -1,11 +1,15 @@
 """What Spark planned and did for a frame, for the properties that no result would reveal."""
 
+from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 
+from rangebook.sources.layout import Layout
+
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -29,6 +33,26 @@ def shuffles(rows: DataFrame, of_input: str = "") -> list[tuple[set[str], int]]:
     ]
 
 
+def most_rows(rows: DataFrame) -> int:
+    """After an action on the frame: the most rows that any of its steps put out."""
+    name, steps = "numOutputRows", _nodes(_executed(rows))
+    return max(_metric(node, name) for node in steps if node.metrics().contains(name))
+
+
+@contextmanager
+def watching_writes() -> Iterator[dict[str, list[DataFrame]]]:
+    """Per table, the frames that any store writes inside the block, each after an action."""
+    write, frames = Layout.write, defaultdict(list)
+
+    def watch(layout: Layout, rows: DataFrame, path: str, *parts: str, **options: str) -> None:
+        rows.collect()
+        frames[path.split("/")[-2]].append(rows)
+        write(layout, rows, path, *parts, **options)
+
+    with patch.object(Layout, "write", watch):
+        yield frames
+
+
 def files_read(rows: DataFrame, table: str) -> int:
     """After an action on the frame: how many files of a stored table its scans opened."""
     scans = _scans(_executed(rows))
