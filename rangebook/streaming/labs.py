@@ -1,5 +1,7 @@
 """Streams of what happens in the labs: bookings, activity and working sessions."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.validation import admit_bookings
 from rangebook.operators.verdicts import ACCEPTED, refuse
 from rangebook.plans.facilities.labs import with_lab
+from rangebook.session import group_limit
 from rangebook.sources.scratch import materialize
 from rangebook.sources.store import open_store
 from rangebook.streaming.sink import CATCH_UP, Batch, KeyedTable, Pace, first_arrivals, run_stream
@@ -64,8 +67,12 @@ def stream_lab_activity(
     visitor = ["lab_id", "group_id"]
 
     def windows_of(visits: DataFrame) -> DataFrame:
+        # Adaptive execution sizes tasks by the visits that they read, not by the windows that they
+        # then hold, so the number of tasks is set here.
+        tasks = ceil(visits.count() * days / group_limit(spark))
         # One shuffle by visitor, of at most a row per day each, also serves the grouping below.
-        spread = visits.repartition(*visitor).selectExpr(*visitor, window, "exercises", "is_new")
+        dealt = visits.repartition(max(tasks, spark.sparkContext.defaultParallelism), *visitor)
+        spread = dealt.selectExpr(*visitor, window, "exercises", "is_new")
         return spread.groupBy(*visitor, "window_start").agg(
             F.expr("sum(if(is_new, exercises, 0)) AS exercises"),
             F.expr("every(is_new) AS is_first"),
