@@ -93,9 +93,8 @@ def _faults(db: Database, table: Table) -> Iterator[DataFrame]:
         yield constraints.key_violations(rows, key).selectExpr("problem AS reason")
     if checks := constraints.value_checks(table):
         yield constraints.violations(rows, checks).select("reason")
-    if table.foreign_keys:
-        orphans = constraints.orphans(db, rows, table, table.foreign_keys)
-        yield orphans.selectExpr("'unknown_parent' AS reason")
+    for field in table.foreign_keys:
+        yield constraints.missing_parents(db, rows, field).selectExpr("'unknown_parent' AS reason")
     if table.name == "grades":
         miscomputed = rows.where(~F.col("final_grade").eqNullSafe(weighted_grade()))
         yield miscomputed.selectExpr("'bad_final_grade' AS reason")

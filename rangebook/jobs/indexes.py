@@ -38,7 +38,8 @@ def index_store(spark: SparkSession, store_dir: str, tables: Collection[str] = (
     stored = {name: store[name] for name in TABLES if name in wanted and name in store}
     if not stored:
         raise ValueError(f"{store_dir} holds none of these model tables")
-    written = write_tables(store, stored, {name: rows.count() for name, rows in stored.items()})
+    n_rows = {name: rows.count() for name, rows in stored.items()}
+    written = write_tables(store, stored, n_rows, move_texts=True)
     store.commit(replace=written)
     return union_all(
         store[name].selectExpr(
@@ -53,13 +54,20 @@ def index_store(spark: SparkSession, store_dir: str, tables: Collection[str] = (
 
 
 def write_tables(
-    store: Store, tables: Mapping[str, DataFrame], n_rows: Mapping[str, int]
+    store: Store,
+    tables: Mapping[str, DataFrame],
+    n_rows: Mapping[str, int],
+    move_texts: bool = False,
 ) -> dict[str, Written]:
-    """Write whole model tables side by side, each in a layout chosen for it, without a commit."""
-    layouts: dict[str, Layout] = {}
-    for name in filter(tables.__contains__, TABLES):
-        exercises = layouts.get("exercises")
-        layouts[name] = choose_layout(TABLES[name], tables[name], n_rows[name], exercises)
+    """Write whole model tables side by side, each in a layout chosen for it, without a commit.
+
+    As in a load, long texts are not shuffled for the sake of id ranges, unless ``move_texts``.
+    """
+    layouts = {name: Layout() for name in TABLES if name in tables}
+    for name in layouts:
+        if move_texts or not TABLES[name].has_long_text:
+            exercises = layouts.get("exercises")
+            layouts[name] = choose_layout(TABLES[name], tables[name], n_rows[name], exercises)
     writes = (partial(store.write, name, tables[name], layout) for name, layout in layouts.items())
     return dict(zip(layouts, in_parallel(store.spark, writes)))
 

@@ -143,6 +143,12 @@ def orphans(db: Database, children: DataFrame, table: Table, fields: Sequence[Fi
     return lookup(given.where("missing_id IS NOT NULL"), ids, ids.columns, "left_anti")
 
 
+def missing_parents(db: Database, children: DataFrame, field: Field) -> DataFrame:
+    """Each value of a foreign key that no parent has. Only distinct ids are shuffled."""
+    named = children.select(field.name).dropna().distinct()
+    return named.join(db.keyed(field.parent, field.name), field.name, "left_anti")
+
+
 def row_identity(table: Table) -> list[str]:
     """SQL for the columns that name a row of any table: a link also needs its ``asset_id``."""
     asset = table.key[1] if len(table.key) > 1 else "CAST(NULL AS bigint)"

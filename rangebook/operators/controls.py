@@ -1,8 +1,10 @@
 """Control figures, by which two copies of a table are reconciled without comparing their rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rangebook.model import DATE, DURATION, ID, MARK, TEXT, TIMESTAMP, Field, Table
+from rangebook.operators.relational import union_all
 
 # The whole number that a value of each type adds to its column's total.
 _AMOUNTS = {
@@ -37,17 +39,43 @@ def control_figures(rows: DataFrame, table: Table) -> dict:
 def column_profile(rows: DataFrame, table: Table) -> DataFrame:
     """Each column's ``row_count``, ``null_count``, ``distinct_count`` and ``control_total``.
 
-    Long texts are told apart by their SHA-256, so that they need not be shuffled.
+    Each distinct value is shuffled as one narrow row: its column, its amount and its count. Long
+    texts are told apart by their SHA-256, so that they need not be shuffled.
     """
+    fields = table.published
+    cases = ", ".join(
+        f"{place}, bigint({_amount(field)}), {_spelling(field)}"
+        for place, field in enumerate(fields)
+    )
+    values = rows.selectExpr(f"stack({len(fields)}, {cases}) AS (place, amount, spelling)")
+    every_column = rows.sparkSession.range(len(fields), numPartitions=1)
+    unused = every_column.selectExpr("int(id) AS place", "0L AS count")
+    figures = {
+        "row_count": "sum(count)",
+        "null_count": "sum(if(amount IS NULL, count, 0))",
+        "distinct_count": "count(amount)",
+        "control_total": _exact_sum("CAST(amount AS decimal(19,0)) * count"),
+    }
+    names = ", ".join(f"'{field.name}'" for field in fields)
+    return (
+        union_all([values.groupBy(values.columns).count(), unused])
+        .groupBy("place")
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+        .selectExpr(
+            f"'{table.name}' AS table_name", f"array({names})[place] AS column_name", *figures
+        )
+    )
+
+
+def _amount(field: Field) -> str:
+    return _AMOUNTS[field.type].format(field.name)
 
-    def figures(field: Field) -> str:
-        value = f"sha2({field.name}, 256)" if field.is_long_text else field.name
-        return f"""struct('{field.name}' AS column_name, count(*) AS row_count,
-                          {_nulls(field)} AS null_count, count(DISTINCT {value}) AS distinct_count,
-                          {_total(field)} AS control_total)"""
 
-    listed = rows.selectExpr(f"array({', '.join(map(figures, table.published))}) AS columns")
-    return listed.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+def _spelling(field: Field) -> str:
+    """What tells apart the values of a column that have the same amount."""
+    if field.is_long_text:
+        return f"unhex(sha2({field.name}, 256))"
+    return f"binary(string({field.name if field.type in (TEXT, DURATION) else 'NULL'}))"
 
 
 def _nulls(field: Field) -> str:
@@ -55,7 +83,7 @@ def _nulls(field: Field) -> str:
 
 
 def _total(field: Field) -> str:
-    return _exact_sum(_AMOUNTS[field.type].format(field.name))
+    return _exact_sum(_amount(field))
 
 
 def _exact_sum(amount: str) -> str:

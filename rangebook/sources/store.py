@@ -29,6 +29,9 @@ from rangebook.sources.layout import (
 )
 from rangebook.sources.scratch import scratch_path
 
+# A store keeps every version, so its files are packed tightly unless the session names a codec.
+_CODEC_SETTING, _CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 
 @dataclasses.dataclass(frozen=True)
 class Written:
@@ -118,7 +121,9 @@ class Store:
     def _write(self, name: str, rows: DataFrame, layout: Layout | None, **parts: Column) -> Written:
         layout = layout or (self.tables[name].layout if name in self else Layout())
         folder = _new_folder(name)
-        layout.write(layout.gather(rows).withColumns(parts), f"{self.root}/{folder}", *parts)
+        gathered = layout.gather(rows).withColumns(parts)
+        codec = self.spark.conf.get(_CODEC_SETTING, None) or _CODEC
+        layout.write(gathered, f"{self.root}/{folder}", *parts, compression=codec)
         return Written((folder,), rows.schema, layout)
 
     def commit(
