@@ -1,9 +1,12 @@
 """Move a finished term's activity into an archive that stands alone, leaving no orphan behind."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rangebook.database import VALIDATED_MARK, Database
 from rangebook.jobs.indexes import write_tables
@@ -11,9 +14,10 @@ from rangebook.jobs.load import load_export
 from rangebook.model import TABLES
 from rangebook.operators.components import connected_components
 from rangebook.operators.constraints import row_identity
+from rangebook.operators.id_sets import IdSet
 from rangebook.operators.relational import lookup, union_all
 from rangebook.sources.filesystem import Folder
-from rangebook.sources.revisions import dropping
+from rangebook.sources.revisions import Edit
 from rangebook.sources.scratch import materialize, materialize_all, scratch_path, scratch_scope
 from rangebook.sources.store import Store, existing_store
 
@@ -22,6 +26,9 @@ END_OF_TERM = datetime(2026, 2, 1)
 # The table in which an archive lists its rows.
 CONTENTS = "archived_rows"
 
+# Gives those of some rows that lie inside the term, or with ``inside=False`` the others.
+_Picker = Callable[..., DataFrame]
+
 
 def archive_closed_term(
     spark: SparkSession,
@@ -56,17 +63,30 @@ def archive_term(
         raise ValueError(f"{archive_dir} is a store, but not the archive of {term}")
     if archive.marks.get("receipt") not in live.marks:
         with scratch_scope(spark):
-            moved, receipt = _moved(db, cutoff), f"archived {uuid4().hex}"
-            _write_archive(db, archive, moved, {"term": term, "receipt": receipt})
-            removals = {name: dropping(rows.select("id")) for name, rows in moved.items()}
+            pickers, receipt = _pickers(db, cutoff), f"archived {uuid4().hex}"
+            leaving = (pick(_references(db, name)) for name, pick in pickers.items())
+            moved = dict(zip(pickers, materialize_all(*leaving)))
+            _write_archive(db, archive, pickers, moved, {"term": term, "receipt": receipt})
+            removals = {
+                name: Edit(moved[name].select("id"), partial(pick, inside=False))
+                for name, pick in pickers.items()
+            }
             db.edited(**removals).commit_to(live, marks={receipt: archive.root})
     return archive[CONTENTS]
 
 
-def _write_archive(db: Database, archive: Store, moved: dict[str, DataFrame], marks: dict) -> None:
+def _write_archive(
+    db: Database,
+    archive: Store,
+    pickers: dict[str, _Picker],
+    moved: dict[str, DataFrame],
+    marks: dict,
+) -> None:
     archived = _with_copies(db, moved)
-    tables = {
-        name: db[name].join(rows, list(TABLES[name].key), "semi") for name, rows in archived.items()
+    tables = {name: pick(db[name]) for name, pick in pickers.items()} | {
+        name: db[name].join(rows, list(TABLES[name].key), "semi")
+        for name, rows in archived.items()
+        if name not in moved
     }
     written = write_tables(archive, tables, {name: rows.count() for name, rows in archived.items()})
     actions = dict.fromkeys(archived, "copied") | dict.fromkeys(moved, "moved")
@@ -78,8 +98,8 @@ def _write_archive(db: Database, archive: Store, moved: dict[str, DataFrame], ma
     archive.start_over(written, marks | {VALIDATED_MARK: True})
 
 
-def _moved(db: Database, cutoff: datetime) -> dict[str, DataFrame]:
-    """The ``_references`` of the rows that leave, per table."""
+def _pickers(db: Database, cutoff: datetime) -> dict[str, _Picker]:
+    """Per table that rows leave, how they are told from those that stay, right at the scan."""
     has_ended = f"end_time <= TIMESTAMP_NTZ '{cutoff}'"
     cited = db.keyed("reports", "report_id", "exercise_id AS b")
     ties = lookup(db["grades"].selectExpr("report_id", "exercise_id AS a"), cited, "report_id")
@@ -87,14 +107,17 @@ def _moved(db: Database, cutoff: datetime) -> dict[str, DataFrame]:
     later = db.table("exercises", f"NOT {has_ended}").selectExpr("id AS node")
     open_tangles = tangles.join(later, "node", "semi").select("component").distinct()
     held_back = lookup(tangles, open_tangles, "component", "semi").selectExpr("node AS id")
-    exercises = materialize(_references(db, "exercises", has_ended).join(held_back, "id", "anti"))
+    exercises = IdSet.of(db.table("exercises", has_ended).join(held_back, "id", "anti"))
 
-    ids = exercises.selectExpr("id AS exercise_id")
-    others = {
-        name: lookup(_references(db, name), ids, "exercise_id", "semi")
-        for name in ("reports", "grades", "bonus_grades")
-    } | {"lab_reservations": _references(db, "lab_reservations", has_ended)}
-    return {"exercises": exercises} | dict(zip(others, materialize_all(*others.values())))
+    def pick_bookings(rows: DataFrame, inside: bool = True) -> DataFrame:
+        return rows.where(F.expr(has_ended) == inside)
+
+    by_exercise = partial(exercises.pick, column="exercise_id")
+    return {
+        "exercises": partial(exercises.pick, column="id"),
+        **dict.fromkeys(("reports", "grades", "bonus_grades"), by_exercise),
+        "lab_reservations": pick_bookings,
+    }
 
 
 def _with_copies(db: Database, moved: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -115,8 +138,8 @@ def _with_copies(db: Database, moved: dict[str, DataFrame]) -> dict[str, DataFra
     return archived
 
 
-def _references(db: Database, name: str, where: str | None = None) -> DataFrame:
+def _references(db: Database, name: str) -> DataFrame:
     """A table's key and foreign keys, which is all that it takes to decide on a row."""
     table = TABLES[name]
     columns = dict.fromkeys([*table.key, *(field.name for field in table.foreign_keys)])
-    return db.table(name, where).select(*columns)
+    return db[name].select(*columns)

@@ -5,10 +5,12 @@ import pytest
 from rangebook import Store, insert, open_database
 from rangebook.jobs.archive import archive_term
 from rangebook.jobs.browse import stored_table
+from rangebook.operators import id_sets
 from rangebook.plans.quality.checks import check_foreign_key
 from tests.support import serial
-from tests.support.settings import power_cut
-from tests.support.tables import at, bag, plain
+from tests.support.plans import NO_BROADCASTS, shuffles, watching_writes
+from tests.support.settings import overridden, power_cut
+from tests.support.tables import at, bag, frame, plain
 
 # Exercise 4 ends exactly now, and booking 4 a little later.
 CUTOFF = at(4 * 24 + 1.75)
@@ -46,3 +48,22 @@ def test_a_term_is_moved_once_and_leaves_no_orphan(spark, classroom_store, tmp_p
     assert sorted(plain(results, "student_id")) == [(1,), (2,), (4,)]
     with pytest.raises(ValueError, match="not the archive"):
         archive_term(spark, classroom_store, archive_dir, at(999))
+
+
+def test_reports_are_split_without_shuffling_their_texts(spark, classroom_store, tmp_path):
+    with overridden(spark, NO_BROADCASTS), watching_writes() as written:
+        archive_term(spark, classroom_store, str(tmp_path / "archive"), CUTOFF)
+    archived, live = written["reports"]
+    assert shuffles(archived) == shuffles(live) == []
+
+
+@pytest.mark.parametrize("max_words", [0, 1000])
+def test_an_id_set_is_exact_whether_or_not_it_is_broadcast(spark, monkeypatch, max_words):
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_WORDS", max_words)
+    members = [(n,) for n in (-(2**63), -65, -1, 0, 63, 63, 64, 2**40, 2**63 - 1)]
+    others = [(n,) for n in (None, -64, -2, 1, 31, 127, 5000, 2**40 + 32, 2**63 - 2)]
+    with overridden(spark, NO_BROADCASTS):
+        ids = id_sets.IdSet.of(frame(spark, "id bigint", members))
+        rows = frame(spark, "parent bigint", members + others)
+        assert bag(ids.pick(rows, "parent")) == bag(members)
+        assert bag(ids.pick(rows, "parent", inside=False)) == bag(others)
