@@ -1,5 +1,7 @@
 """The net changes between two versions of a store, with which a copy of it can catch up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from rangebook.database import EXPORT_MARK, Database
 from rangebook.model import MARK, TABLES, Table
 from rangebook.operators.constraints import row_identity
 from rangebook.operators.relational import union_all
+from rangebook.operators.sieve import may_match
 from rangebook.replay.job import QUEUE, replay_write_requests
+from rangebook.session import in_parallel, is_worth_filtering
 from rangebook.sources.revisions import rows_only_in
+from rangebook.sources.scratch import materialize, scratch_scope
 from rangebook.sources.store import Store, Written, existing_store, open_store
 
 # The value of a row that counts towards results.
@@ -38,7 +43,12 @@ def compare_versions(
     """
     store = existing_store(spark, store_dir)
     old, new = (Store(spark, store_dir, version) for version in (old_version, new_version))
-    changes = {f"{name}_changes": net_changes(old, new, name) for name in TABLES}
+
+    def write(name: str) -> tuple[str, Written]:
+        return f"{name}_changes", store.write(f"{name}_changes", net_changes(old, new, name))
+
+    with scratch_scope(spark):
+        changes = dict(in_parallel(spark, [partial(write, name) for name in TABLES]))
     store.commit(replace=changes, marks={"changes between": [old_version, new_version]})
     return union_all(_summary(store[f"{name}_changes"], table) for name, table in TABLES.items())
 
@@ -52,9 +62,13 @@ def net_changes(old: Store, new: Store, name: str) -> DataFrame | Written:
     if before and after:
         sides = rows_only_in(new, before, after), rows_only_in(new, after, before)
     else:
-        sides = (Database.of_store(version)[name] for version in (old, new))
-    differing = _differences(*sides, TABLES[name])
+        sides = [Database.of_store(version)[name] for version in (old, new)]
     is_same = before == after and old.marks.get(EXPORT_MARK) == new.marks.get(EXPORT_MARK)
+    if not is_same and TABLES[name].has_long_text:
+        if is_worth_filtering(new.spark, Database.of_store(new).row_estimate(name)):
+            may_differ = may_match(materialize(_differing_keys(*sides, TABLES[name])))
+            sides = [rows.where(may_differ) for rows in sides]
+    differing = _differences(*sides, TABLES[name])
     return Written((), differing.schema) if is_same else differing
 
 
@@ -65,15 +79,27 @@ def catch_up(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(changes.where("new IS NOT NULL").select("new.*"))
 
 
+def _differing_keys(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """The keys of the ``_differences``, found with each long text's SHA-256 in its place."""
+    digests = {f.name: F.unhex(F.sha2(f.name, 256)) for f in table.fields if f.is_long_text}
+    sides = (rows.withColumns(digests) for rows in (before, after))
+    return _differences(*sides, table).select(*table.key)
+
+
 def _differences(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    # Inside a struct, the null in an unvalidated link still matches itself.
     old, new = (
-        rows.select(F.struct(*table.key).alias("key"), F.struct(*table.columns).alias(age))
+        rows.select(
+            *(F.col(name).alias(f"{age}_{name}") for name in table.key),
+            F.struct(*table.columns).alias(age),
+        )
         for rows, age in ((before, "old"), (after, "new"))
     )
+    # The null in an unvalidated link matches itself. Plain keys sort faster than a struct of them.
+    same_key = F.expr(" AND ".join(f"old_{name} <=> new_{name}" for name in table.key))
+    key = (f"coalesce(old_{name}, new_{name}) AS {name}" for name in table.key)
     change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
-    differing = old.join(new, "key", "full").where("old IS DISTINCT FROM new")
-    return differing.selectExpr("key.*", f"{change} AS change", "old", "new")
+    differing = old.join(new, same_key, "full").where("old IS DISTINCT FROM new")
+    return differing.selectExpr(*key, f"{change} AS change", "old", "new")
 
 
 def _summary(changes: DataFrame, table: Table) -> DataFrame:

@@ -52,6 +52,12 @@ def _place(columns: Sequence[str], n_words: int) -> list[Column]:
     return [F.expr(f"int(pmod(shiftright({hashed}, 18), {n_words}))"), F.expr(bits)]
 
 
+def may_match(keys: DataFrame) -> Column:
+    """True for the rows that equal one of ``keys`` in all its columns, and for some others."""
+    sieve = Sieve.of(keys, keys.count())
+    return sieve.passes(*keys.columns) if sieve else F.lit(True)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1").drop("count")
 
