@@ -11,11 +11,12 @@ from rangebook.jobs.load import load_export
 from rangebook.operators.deletes import survivors
 from rangebook.operators.relational import lookup, union_all
 from rangebook.operators.scans import by_number, with_position, with_preceding
+from rangebook.operators.sieve import drop_copies
 from rangebook.operators.verdicts import ACCEPTED, REJECTED, refuse
 from rangebook.replay.bookings import replay_bookings
 from rangebook.replay.lifetimes import Kinds, Lifetimes, settle_lifetimes
 from rangebook.replay.values import IS_ERROR, replay_table, settle_statements
-from rangebook.session import in_parallel
+from rangebook.session import in_parallel, is_worth_filtering
 from rangebook.sources.requests import REPLAYABLE, named_row, read_log_with_catalogue
 from rangebook.sources.scratch import materialize, scratch_scope
 from rangebook.sources.store import Store, open_store
@@ -76,7 +77,7 @@ def _enqueue(store: Store, log: DataFrame, requests_per_step: int) -> None:
 
     The same commit moves the id sequences, so no writer between two steps gets one of these ids.
     """
-    db, requests = Database.of_store(store), log.dropDuplicates(["request_id"])
+    db, requests = Database.of_store(store), _each_once(log)
     if QUEUE in store:
         requests = requests.join(store[QUEUE], "request_id", "left_anti")
     requests = materialize(requests)
@@ -85,15 +86,26 @@ def _enqueue(store: Store, log: DataFrame, requests_per_step: int) -> None:
     first_step = store.marks.get(_PLANNED, 0)
     statements = with_preceding(_statements(requests), [], by_number("turn"), {"ahead": "size"})
     step = f"{first_step} + ahead div {requests_per_step} AS step"
-    numbered, reservations = _with_new_ids(db, requests)
-    planned = lookup(
+    # The plan is made on the headers, so that the wide requests are shuffled only once for it.
+    headers = requests.select("request_id", "statement_id", "verb", "target_table")
+    numbered, reservations = _with_new_ids(db, headers)
+    plan = lookup(
         numbered, statements.selectExpr("statement_id", "turn", step, "reason"), "statement_id"
     )
+    plan = plan.selectExpr("request_id AS _planned", "new_id", "turn", "step", "reason")
+    planned = requests.join(plan, F.expr("request_id <=> _planned")).drop("_planned")
     written = store.write(QUEUE, planned)
     (last_step,) = store.read(written).selectExpr(f"coalesce(max(step), {first_step})").first()
     store.commit(append={QUEUE: written}, marks=reservations | {_PLANNED: last_step + 1})
 
 
+def _each_once(log: DataFrame) -> DataFrame:
+    """One row per request. Of a long log, only the repeated requests are shuffled whole."""
+    if is_worth_filtering(log.sparkSession, n_rows := log.count()):
+        return drop_copies(log, ["request_id"], n_rows)
+    return log.dropDuplicates(["request_id"])
+
+
 def _statements(requests: DataFrame) -> DataFrame:
     statements = requests.groupBy("statement_id").agg(
         F.expr("min(request_id) AS turn"),
