@@ -6,13 +6,15 @@ from the table, and their rows are written anew. Nothing is deleted, so old vers
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rangebook.operators.relational import lookup
+from rangebook.operators.sieve import Sieve
+from rangebook.session import is_worth_filtering
 from rangebook.sources.filesystem import Folder
 from rangebook.sources.layout import FILE_OF_ROW, RANGE, File, is_in_files
 from rangebook.sources.store import Changes, Store, Written
@@ -20,6 +22,9 @@ from rangebook.sources.store import Changes, Store, Written
 # The most files that a table lists as retired. A change beyond that rewrites the whole table.
 MAX_RETIRED_FILES = 10_000
 
+# With more keys than this share of a table's rows, sifting saves less than its second scan costs.
+_SIFTED_SHARE = 0.25
+
 
 class Edit(NamedTuple):
     """A ``change`` to any part of a table. It alters or drops only rows that match the ``keys``."""
@@ -35,11 +40,19 @@ def dropping(keys: DataFrame) -> Edit:
 
 @dataclass(frozen=True)
 class Revision:
-    """A table as the stored files that it has ``kept``, and ``fresh`` rows yet to be written."""
+    """A table as the stored files that it has ``kept``, and ``fresh`` rows yet to be written.
+
+    Those are the ``altered`` ones, and the ``carried`` ones, which only shared a file with them.
+    """
 
     store: Store
     kept: Written
-    fresh: DataFrame | None = None
+    altered: DataFrame | None = None
+    carried: DataFrame | None = None
+
+    @property
+    def fresh(self) -> DataFrame | None:
+        return _united(self.carried, self.altered)
 
     @cached_property
     def _stored(self) -> DataFrame:
@@ -60,17 +73,38 @@ class Revision:
         return self._with_fresh(self._in_ranges(self._stored, ids))
 
     def extended(self, rows: DataFrame) -> "Revision":
-        return replace(self, fresh=rows if self.fresh is None else self.fresh.unionByName(rows))
+        return replace(self, altered=_united(self.altered, rows))
 
     def edited(self, edit: Edit) -> "Revision":
-        touched = self._files_holding(edit.keys)
+        """In a large table, the rows that surely match no key go past the change and its joins."""
+        may_match = self._sieve(edit.keys)
+        touched = self._files_holding(edit.keys, may_match)
         if len(touched) + len(self.kept.retired) > MAX_RETIRED_FILES:
             nothing = replace(self.kept, folders=(), retired=())
             return Revision(self.store, nothing, edit.change(self.rows()))
-        if not touched:
-            return self if self.fresh is None else replace(self, fresh=edit.change(self.fresh))
-        reopened = self._with_fresh(self._stored.where(is_in_files(touched)))
-        return Revision(self.store, self._retire(touched), edit.change(reopened))
+        kept, scanned, carried = self.kept, self.carried, None
+        if touched:
+            reopened = self._stored.where(is_in_files(touched)).select(kept.schema.names)
+            kept, scanned = self._retire(touched), _united(reopened, scanned)
+        if scanned is not None and may_match is not None:
+            scanned, carried = scanned.where(may_match), scanned.where(~may_match)
+        concerned = _united(scanned, self.altered)
+        if concerned is None:
+            return self
+        return Revision(self.store, kept, edit.change(concerned), carried)
+
+    def _sieve(self, keys: DataFrame) -> Column | None:
+        """A condition that all rows with one of the ``keys`` meet, if it spares many others."""
+        # Rows are carried only out of a large table, which may have no kept file left to show that.
+        schema, is_first = self.kept.schema, self.carried is None
+        if is_first and not is_worth_filtering(self.store.spark, self.n_bytes() / len(schema)):
+            return None
+        n_keys = keys.count()
+        if is_first and n_keys >= _SIFTED_SHARE * self._stored.count():
+            return None
+        typed = (F.col(name).try_cast(schema[name].dataType).alias(name) for name in keys.columns)
+        sieve = Sieve.of(keys.select(*typed), n_keys)
+        return sieve.passes(*keys.columns) if sieve else None
 
     def _with_fresh(self, stored: DataFrame) -> DataFrame:
         rows = stored.select(self.kept.schema.names)
@@ -84,12 +118,14 @@ class Revision:
         # There are at most MAX_RANGES. Spark prunes only by a side that has a filter of its own.
         return stored.join(F.broadcast(ranges.where("count > 0")), RANGE, "semi")
 
-    def _files_holding(self, keys: DataFrame) -> tuple[File, ...]:
+    def _files_holding(self, keys: DataFrame, may_match: Column | None) -> tuple[File, ...]:
         if not self.kept.folders:
             return ()
         # Inside a struct, a null in a key still matches itself.
         key = F.struct(*keys.columns).alias("_key")
         located = self._in_ranges(self._stored.select("*", F.expr(FILE_OF_ROW), key), keys)
+        if may_match is not None:
+            located = located.where(may_match)
         files = lookup(located, keys.select(key).distinct(), "_key", "semi").select("_file.*")
         return tuple(File(*row) for row in files.distinct().take(MAX_RETIRED_FILES + 1))
 
@@ -125,3 +161,8 @@ def rows_only_in(store: Store, one: Written, other: Written) -> DataFrame:
     if shared and (dropped := sorted(set(other.retired) - set(one.retired))):
         return rows.union(store.read(replace(one, folders=shared)).where(is_in_files(dropped)))
     return rows
+
+
+def _united(*parts: DataFrame | None) -> DataFrame | None:
+    present = [rows for rows in parts if rows is not None]
+    return reduce(DataFrame.unionByName, present) if present else None
